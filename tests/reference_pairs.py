@@ -1,10 +1,15 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import tapes
+from hypotheca.plans import macro, tapes
 
 PAIRS = {
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
     "active_exposures": (tapes.active_exposures_job, tapes.ACTIVE_EXPOSURES_SQL),
     "arrears_lags": (tapes.arrears_lags_job, tapes.ARREARS_LAGS_SQL),
     "file_period_parse": (tapes.file_period_parse_job, tapes.FILE_PERIOD_PARSE_SQL),
+    "macro_fill_latest": (macro.macro_fill_latest_job, macro.MACRO_FILL_LATEST_SQL),
+    "macro_scenario_refresh": (macro.macro_scenario_refresh_job, macro.MACRO_SCENARIO_REFRESH_SQL),
+    "macro_factors": (macro.macro_factors_job, macro.MACRO_FACTORS_SQL),
+    "macro_triggers": (macro.macro_triggers_job, macro.MACRO_TRIGGERS_SQL),
+    "macro_breaches": (macro.macro_breaches_job, macro.MACRO_BREACHES_SQL),
 }

@@ -36,15 +36,15 @@ def ecb_number(col, dtype: str = "double", no_data_value=None) -> Column:
     """A numeric field: no-data codes and any text with a letter give NULL
     (or ``no_data_value``), the rest is cast without raising."""
     c = _c(col)
-    bad = is_ecb_no_data(c) | has_letter(c)
+    # Every no-data code contains a letter, so the letter test covers both.
     fallback = F.lit(no_data_value).cast(dtype) if no_data_value is not None else F.lit(None).cast(dtype)
-    return F.when(bad, fallback).otherwise(c.try_cast(dtype))
+    return F.when(has_letter(c), fallback).otherwise(c.try_cast(dtype))
 
 
 def day_month_year(col) -> Column:
     """``DD-MM-YYYY`` with '.', '-' or '/' as separator, to a date; else NULL."""
     c = F.regexp_replace(F.trim(_c(col)), "[./]", "-")
-    return F.when(F.length(c) == 10, F.try_to_date(c, "dd-MM-yyyy"))
+    return F.when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, "dd-MM-yyyy"))
 
 
 def year_month_start(col) -> Column:
@@ -55,9 +55,8 @@ def year_month_start(col) -> Column:
 
 def ecb_date(col, style: str) -> Column:
     c = _c(col)
-    bad = is_ecb_no_data(c) | has_letter(c)
     parsed = day_month_year(c) if style == "dmy" else year_month_start(c)
-    return F.when(~bad, parsed)
+    return F.when(~has_letter(c), parsed)
 
 
 def esma_text(col) -> Column:

@@ -1,38 +1,42 @@
 """Row picking, snapshots, as-of lookups and group totals.
 
-All of these are expressed with aggregation and equi-joins so that Spark can
-combine partially before the shuffle; none uses an unpartitioned window, and
-none sends a group to a single task in full.
+Row picking is a ranked window per key that the optimizer reduces to a
+per-partition top-1 before the shuffle; group totals are aggregates joined
+back. No function here uses an unpartitioned window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranked_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (NULL sorts lowest), ties
     broken by the whole row so the result is deterministic.
 
-    Runs as a hash aggregate of ``max(struct)``, which combines map-side, so a
-    key with many rows costs no more shuffle than a key with few.
+    Written as ``row_number() = 1``, which the optimizer turns into a
+    per-partition top-1 before the shuffle (a map-side reduction) and a
+    final top-1 after it; the sort stays in generated code.
     """
     rest = [c for c in df.columns if c not in keys]
-    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *[F.col(r) for r in rest])
-    return (df.groupBy(*keys).agg(F.max(sort_key).alias("_best"))
-            .select(*keys, *[F.col(f"_best.{r}").alias(r) for r in rest]))
+    order_desc = [o.desc_nulls_last() for o in order] + [F.col(c).desc_nulls_last() for c in rest]
+    return _ranked_first(df, keys, order_desc)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (ascending; NULL sorts first, so
     callers place NULLs explicitly), ties broken by the whole row."""
     rest = [c for c in df.columns if c not in keys]
-    sort_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *[F.col(r) for r in rest])
-    return (df.groupBy(*keys).agg(F.min(sort_key).alias("_best"))
-            .select(*keys, *[F.col(f"_best.{r}").alias(r) for r in rest]))
+    order_asc = [o.asc_nulls_first() for o in order] + [F.col(c).asc_nulls_first() for c in rest]
+    return _ranked_first(df, keys, order_asc)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "etl_updated") -> DataFrame:

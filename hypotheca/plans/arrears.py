@@ -6,8 +6,8 @@ while the borrower stays in arrears. Two equivalent forms are provided:
 
 * ``roll_arrears`` advances one month from a stored previous month, for the
   monthly run;
-* ``arrears_history`` replays every cut-off at once as a fold over each part's
-  months, so a rerun recomputes all later months without a driver loop.
+* ``arrears_history`` replays every cut-off at once with windows over each
+  part's months, so a rerun recomputes all later months without a driver loop.
 
 Borrower totals are an aggregate joined back on (cut-off, borrower), which
 adaptive execution splits when one borrower holds a large share of rows.
@@ -15,7 +15,7 @@ adaptive execution splits when one borrower holds a large share of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypotheca.operators.relational import with_group_totals
@@ -28,15 +28,23 @@ STATE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier",
                  "arrears_balance_loan_level", "first_date_in_arrears", "last_arrears_info_date"]
 
 
-def arrears_inputs(tape: DataFrame) -> DataFrame:
+def arrears_inputs(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame:
     """Per cut-off, the parts on the books with a positive balance, with the
-    borrower's arrears split evenly over its parts and the arrears ratio."""
+    arrears ratio. Book A reports the borrower's arrears on every part, split
+    evenly here; book B reports each part's own arrears
+    (``per_part_arrears``), summed to the borrower."""
     parts = (tape.where(F.col("account_status").isNotNull() & (F.col("account_status") != 4)
                         & (F.col("current_balance") > 0))
              .select("pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
                      F.col("current_balance").alias("gross_balance"), "arrears_balance"))
     parts = with_group_totals(parts, ["pool_cut_off_date", "borrower_identifier"],
-                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross")])
+                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross"),
+                               F.sum("arrears_balance").alias("_arrears_sum")])
+    if per_part_arrears:
+        return parts.select(
+            "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
+            F.col("_arrears_sum").alias("total_arrears"), F.col("arrears_balance").alias("part_arrears"),
+            F.round(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
     return parts.select(
         "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
         F.col("arrears_balance").alias("total_arrears"),
@@ -68,44 +76,67 @@ def _step(cut: Column, status: Column, total: Column, part: Column, ratio: Colum
             "first": F.when(has_row, first).cast("date")}
 
 
-def arrears_history(tape: DataFrame) -> DataFrame:
+def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame:
     """The arrears state machine over every cut-off, starting empty.
 
-    Each part's months (bounded by the loan's life) are folded in date order;
-    the shuffle is one exchange on the part key.
+    The recursion is solved in closed form with windows over each part's
+    months, all inside whole-stage code generation:
+
+    * a *block* is a run of consecutive month-ends in which the part is
+      eligible (status known, part arrears of at least 5);
+    * a *chain* starts at the first month of a block whose borrower arrears
+      exceed 5 and lasts to the end of the block; chain months are the rows,
+      the counter is the month's position in the chain, the first arrears
+      date is the chain's first month;
+    * outside status 2 or 3 the label stays ``default`` while the last month
+      in status 2 or 3 of the chain was labelled default and every month since
+      had borrower arrears above 5.
+
+    Every window is partitioned by part, so one shuffle on the part key
+    serves them all. ``roll_arrears`` advances the same machine one month.
     """
-    inp = arrears_inputs(tape)
-    months = (inp.groupBy("loan_identifier")
-              .agg(F.sort_array(F.collect_list(F.struct(
-                  "pool_cut_off_date", "borrower_identifier", "account_status", "total_arrears", "part_arrears",
-                  "ratio"))).alias("months")))
-    out_type = ("array<struct<pool_cut_off_date:date,borrower_identifier:string,n:int,label:string,"
-                "first:date,total_arrears:double,part_arrears:double,ratio:double>>")
-    init = F.struct(F.lit(None).cast("date").alias("pd"), F.lit(None).cast("int").alias("pn"),
-                    F.lit(None).cast("string").alias("pl"), F.lit(None).cast("date").alias("pf"),
-                    F.array().cast(out_type).alias("out"))
-
-    def fold(acc, x):
-        s = _step(x["pool_cut_off_date"], x["account_status"], x["total_arrears"], x["part_arrears"], x["ratio"],
-                  acc["pd"], acc["pn"], acc["pl"], acc["pf"])
-        row = F.struct(x["pool_cut_off_date"].alias("pool_cut_off_date"),
-                       x["borrower_identifier"].alias("borrower_identifier"),
-                       s["n"].alias("n"), s["label"].alias("label"), s["first"].alias("first"),
-                       x["total_arrears"].alias("total_arrears"), x["part_arrears"].alias("part_arrears"),
-                       x["ratio"].alias("ratio"))
-        return F.struct(x["pool_cut_off_date"].alias("pd"), s["n"].alias("pn"), s["label"].alias("pl"),
-                        s["first"].alias("pf"), F.concat(acc["out"], F.array(row)).alias("out"))
-
-    states = months.select("loan_identifier", F.aggregate("months", init, fold)["out"].alias("out"))
-    return (states.select("loan_identifier", F.inline("out"))
-            .where(F.col("n").isNotNull())
-            .select("pool_cut_off_date", "loan_identifier", "borrower_identifier",
-                    F.col("n").alias("consecutive_months_in_arrears"), F.col("label").alias("months_in_arrears"),
-                    F.col("ratio").alias("arrears_balance_ratio"),
-                    F.col("total_arrears").alias("arrears_balance_customer_level"),
-                    F.col("part_arrears").alias("arrears_balance_loan_level"),
-                    F.col("first").alias("first_date_in_arrears"),
-                    F.col("pool_cut_off_date").alias("last_arrears_info_date")))
+    inp = arrears_inputs(tape, per_part_arrears)
+    by_part = Window.partitionBy("loan_identifier").orderBy("pool_cut_off_date")
+    cut = F.col("pool_cut_off_date")
+    eligible = (F.col("account_status").isNotNull() & F.col("part_arrears").isNotNull()
+                & (F.col("part_arrears") >= 5))
+    x = inp.withColumns({
+        "_eligible": F.coalesce(eligible, F.lit(False)),
+        "_consecutive": F.coalesce(F.lag(cut, 1).over(by_part) == F.last_day(F.add_months(cut, -1)), F.lit(False))})
+    x = x.withColumn("_prev_eligible", F.coalesce(F.lag("_eligible", 1).over(by_part), F.lit(False)))
+    new_block = F.col("_eligible") & ~(F.col("_consecutive") & F.col("_prev_eligible"))
+    x = x.withColumn("_block", F.sum(new_block.cast("int")).over(
+        by_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    x = x.where(F.col("_eligible"))
+    by_block = (Window.partitionBy("loan_identifier", "_block").orderBy("pool_cut_off_date")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_chain_start", F.min(F.when(F.col("total_arrears") > 5, cut)).over(by_block))
+    x = x.where(F.col("_chain_start").isNotNull())
+    n = F.months_between(cut, F.col("_chain_start")).cast("int") + 1
+    x = x.withColumn("_n", n)
+    in_arrears = F.col("account_status").isin(2, 3)
+    is_default_rule = F.coalesce(in_arrears & (F.col("_n") >= 3) & (F.col("ratio") >= 1), F.lit(False))
+    by_chain = (Window.partitionBy("loan_identifier", "_block").orderBy("pool_cut_off_date")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumns({
+        "_last_arrears": F.last(F.when(in_arrears, F.struct(cut.alias("c"), is_default_rule.alias("d"))),
+                                ignorenulls=True).over(by_chain),
+        "_last_low": F.max(F.when(~F.coalesce(F.col("total_arrears") > 5, F.lit(False)), cut)).over(by_chain)})
+    sticky = (F.col("_last_arrears").isNotNull() & F.col("_last_arrears.d")
+              & (F.col("_last_low").isNull() | (F.col("_last_low") <= F.col("_last_arrears.c"))))
+    label = (F.when(in_arrears & (F.col("_n") == 3) & (F.col("ratio") < 1), F.lit("3"))
+             .when(in_arrears & (F.col("_n") >= 3) & (F.col("ratio") >= 1), F.lit("default"))
+             .when(in_arrears & (F.col("_n") >= 3), F.lit(">3"))
+             .when(F.coalesce(sticky, F.lit(False)), F.lit("default"))
+             .otherwise(F.col("_n").cast("string")))
+    return x.select(
+        "pool_cut_off_date", "loan_identifier", "borrower_identifier",
+        F.col("_n").alias("consecutive_months_in_arrears"), label.alias("months_in_arrears"),
+        F.col("ratio").alias("arrears_balance_ratio"),
+        F.col("total_arrears").alias("arrears_balance_customer_level"),
+        F.col("part_arrears").alias("arrears_balance_loan_level"),
+        F.col("_chain_start").alias("first_date_in_arrears"),
+        F.col("pool_cut_off_date").alias("last_arrears_info_date"))
 
 
 def roll_arrears(tape: DataFrame, previous: DataFrame | None, cut_off) -> DataFrame:

@@ -124,7 +124,7 @@ def borrower_totals(tape: DataFrame, cut_off, bridge_months: int = BRIDGE_TERM_M
                     .alias("arrears_ratio"))
 
 
-def risk_weighted_assets(df: DataFrame, bal: str = "net_balance") -> Column:
+def risk_weighted_assets(df: DataFrame | None = None, bal: str = "net_balance") -> Column:
     """Standardised RWA: 7.5% for NHG; else 35% plus 40% of the part above 80% of value."""
     b = F.col(bal)
     above = F.coalesce(F.greatest(F.lit(0.0), b - 0.8 * F.col("current_valuation_amount")), F.lit(0.0))

@@ -20,7 +20,7 @@ from hypotheca.functions.parsing import (any_esma_date, day_month_year, ecb_date
 from hypotheca.operators.relational import latest_per_key
 from hypotheca.plans.params import as_date, latest_value
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
-from hypotheca.sources.tables import Tables
+from hypotheca.sources.tables import Tables, spread
 from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, with_ctes
 
 # Typed columns of the ECB layout, by type, in the stored order.
@@ -43,6 +43,7 @@ ZERO_WHEN_NO_DATA = ("original_balance", "current_balance")
 
 def typed_ecb_columns(raw: DataFrame) -> DataFrame:
     """Type every field of the raw ECB text tape; no rows are dropped here."""
+    raw = spread(raw)
     cut = F.trim(F.col("pool_cut_off_date"))
     cols = {"pool_cut_off_date": F.when(F.length(cut) == 10, day_month_year(cut)),
             "_cut_off_ok": F.length(cut) == 10}
@@ -119,7 +120,7 @@ ACTIVE_EXPOSURE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ide
 def book_b_records(esma_loans: DataFrame) -> DataFrame:
     """Book B's ESMA loan records: files named ``ANNEX2_...``, with cut-off and
     pool from the name, one record per (part, cut-off): the latest load."""
-    recs = (esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
+    recs = (spread(esma_loans).where(F.col("etl_source_file").startswith("ANNEX2_"))
             .withColumns({"cut_off": file_cut_off("etl_source_file"), "pool": file_pool("etl_source_file")}))
     return latest_per_key(recs, ["loan_identifier", "cut_off"])
 
@@ -271,6 +272,11 @@ def latest_book_a_cut_off(tape: DataFrame):
     return latest_value(tape, "pool_cut_off_date")
 
 
+def latest_raw_cut_off(raw: DataFrame):
+    """The latest cut-off delivered in the raw text tape (a one-column scan)."""
+    return raw.agg(F.max(day_month_year("pool_cut_off_date"))).first()[0]
+
+
 def active_exposures_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book A exposures at a cut-off (default: the latest delivered)."""
     tape = book_a_tape(Tables(spark, data_dir).ecb_tape_raw)

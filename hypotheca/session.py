@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
 }
 
 
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "hypotheca") -> SparkSession:
     """Session for local runs and tests; on a cluster use the cluster's own."""
@@ -30,6 +33,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", os.environ.get("SPARK_DRIVER_MEMORY", "8g"))
+    # Wide generated methods (typing a 40-column text tape) exceed the JIT's
+    # default method size; let the JIT compile them instead of interpreting.
+    builder = builder.config("spark.driver.defaultJavaOptions", JIT_OPTIONS)
+    builder = builder.config("spark.executor.defaultJavaOptions", JIT_OPTIONS)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -75,14 +75,17 @@ def nationality_control(records_b: DataFrame, persons: DataFrame, cut_off, since
     return j.groupBy("loan_origination_date").agg(F.count_distinct("borrower_identifier").alias("borrowers"))
 
 
-def energy_label_from_register(records_b: DataFrame, collateral: DataFrame, cut_off) -> DataFrame:
-    """Energy label per part from the main collateral of the latest register load."""
+def energy_label_from_register(records_b: DataFrame, collateral: DataFrame, cut_off=None) -> DataFrame:
+    """Energy label per part from the main collateral of the latest register
+    load, at one cut-off or (``None``) every cut-off."""
     reg = table_latest(collateral).where(F.col("is_main") == "T")
     main = (reg.groupBy("loan_number").agg(F.max(F.struct("collateral_id", "property_type_text", "energy_label",
                                                           "construction_year")).alias("m"))
             .select("loan_number", "m.*"))
-    parts = records_b.where(F.col("cut_off") == F.lit(as_date(cut_off))).select(
-        "loan_identifier", source.loan_of_part(F.col("loan_identifier")).alias("loan_number"))
+    if cut_off is not None:
+        records_b = records_b.where(F.col("cut_off") == F.lit(as_date(cut_off)))
+    parts = records_b.select(F.col("cut_off").alias("pool_cut_off_date"), "loan_identifier",
+                             source.loan_of_part(F.col("loan_identifier")).alias("loan_number"))
     j = parts.join(main, "loan_number", "left")
     cls = F.when(F.coalesce(F.lower(F.col("property_type_text")).contains("house"), F.lit(False)), F.lit("house")) \
         .otherwise(F.lit("apartment"))
@@ -90,7 +93,8 @@ def energy_label_from_register(records_b: DataFrame, collateral: DataFrame, cut_
     label = (F.when(F.col("energy_label").isNull(), exposure.imputed_label(cls, F.col("construction_year")))
              .when(lab.contains("gel"), F.lit("G")).when(lab.contains("a"), F.lit("A"))
              .otherwise(F.col("energy_label")))
-    return j.select("loan_identifier", "collateral_id", cls.alias("property_class"), label.alias("energy_label"))
+    return j.select("pool_cut_off_date", "loan_identifier", "collateral_id", cls.alias("property_class"),
+                    label.alias("energy_label"))
 
 
 def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
@@ -167,7 +171,7 @@ def nationality_control_job(spark: SparkSession, data_dir: str, cut_off=None, si
 
 def energy_label_from_register_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     t, recs, d = _recs(spark, data_dir, cut_off)
-    return energy_label_from_register(recs, t.source_collateral, d)
+    return energy_label_from_register(recs, t.source_collateral, d).drop("pool_cut_off_date")
 
 
 def monthly_control_suite_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

@@ -48,11 +48,12 @@ def months_between_calendar(start: Column, end: Column) -> Column:
     return (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
 
 
-def exposure_features(tape: DataFrame, cut_off, bridge_months: int = BRIDGE_TERM_MONTHS) -> DataFrame:
-    """Active parts of the cut-off with segment, bridge flag, income, undrawn
-    amount, guaranteed value, arrears dates and remaining term."""
-    d = F.lit(as_date(cut_off))
-    act = tapes.active_exposures(tape, as_date(cut_off))
+def exposure_features(tape: DataFrame, cut_off=None, bridge_months: int = BRIDGE_TERM_MONTHS) -> DataFrame:
+    """Active parts of the cut-off (every cut-off when ``None``) with segment,
+    bridge flag, income, undrawn amount, guaranteed value, arrears dates and
+    remaining term."""
+    d = F.col("pool_cut_off_date")
+    act = tapes.active_exposures(tape, cut_off)
     is_nhg = F.coalesce(F.col("type_of_guarantee_provider") == NHG, F.lit(False))
     first_arrears = F.when(F.coalesce(F.col("arrears_balance"), F.lit(0.0)) != 0,
                            F.last_day(F.date_add("date_last_current", 15)))
@@ -102,10 +103,11 @@ def imputed_label(cls: Column, year: Column) -> Column:
     return expr
 
 
-def energy_label_from_property(tape: DataFrame, cut_off) -> DataFrame:
+def energy_label_from_property(tape: DataFrame, cut_off=None) -> DataFrame:
+    """Energy label per active part from property class and construction era."""
     act = tapes.active_exposures(tape, cut_off)
     cls = property_class(F.col("property_type"))
-    return act.select("loan_identifier", cls.alias("property_class"),
+    return act.select("pool_cut_off_date", "loan_identifier", cls.alias("property_class"),
                       imputed_label(cls, F.col("construction_year")).alias("energy_label"))
 
 
@@ -147,8 +149,9 @@ def affordability(features: DataFrame) -> DataFrame:
         "prev_interest": (bal - u + F.col("paydown")) * i,
         "redemption": F.when(F.col("is_bridge"), F.lit(0.0))
         .otherwise(F.round(F.try_divide(F.col("original_balance"), F.col("loan_term")), 2))})
-    f = with_group_totals(f, ["borrower_identifier"], [F.sum("redemption").alias("_sum_redemption"),
-                                                        F.sum("prev_interest").alias("_sum_prev_interest")])
+    f = with_group_totals(f, ["pool_cut_off_date", "borrower_identifier"],
+                          [F.sum("redemption").alias("_sum_redemption"),
+                           F.sum("prev_interest").alias("_sum_prev_interest")])
     f = f.withColumn("debt_service", F.when(F.col("is_bridge"), F.lit(0.0))
                      .otherwise(F.col("_sum_redemption") + F.col("_sum_prev_interest")))
     return f.withColumn(
@@ -161,9 +164,9 @@ AFFORDABILITY_COLUMNS = ["loan_identifier", "next_interest", "paydown", "prev_in
                          "debt_service", "dti"]
 
 
-def risk_bands(afford: DataFrame, cut_off) -> DataFrame:
+def risk_bands(afford: DataFrame, cut_off=None) -> DataFrame:
     """The eight class columns the foreclosure-frequency grids are keyed on."""
-    d = F.lit(as_date(cut_off))
+    d = F.col("pool_cut_off_date")
     revision = F.try_to_date(F.col("interest_revision_date_1"), "yyyy-MM")
     term_years = months_between_calendar(d, revision) / 12
     dti_class = (F.when(F.col("loan_term").isNull(), F.lit(None).cast("int"))
@@ -271,7 +274,7 @@ def exposure_features_job(spark: SparkSession, data_dir: str, cut_off=None) -> D
 
 def energy_label_from_property_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     tape, d = _tape_and_date(spark, data_dir, cut_off)
-    return energy_label_from_property(tape, d)
+    return energy_label_from_property(tape, d).drop("pool_cut_off_date")
 
 
 def borrower_totals_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

@@ -227,12 +227,20 @@ def exposure_at_default() -> Column:
     return F.col("current_balance") - F.coalesce(F.col("deposit_amount"), F.lit(0.0))
 
 
+def _lgd_fraction(df: DataFrame) -> Column:
+    """The scenario-weighted LGD as a fraction: the model's ``lgd_w`` column
+    (percent) when present, else the stand-in weighted LGD."""
+    if "lgd_w" in df.columns:
+        return F.col("lgd_w") / 100
+    return F.lit(weighted_standin_lgd() / 100)
+
+
 def point_ecl(staged: DataFrame) -> DataFrame:
     """Twelve-month ECL in stage 1 (PD x LGD x EAD), loss in stage 3 (LGD x EAD)."""
-    lgd = weighted_standin_lgd() / 100
+    lgd = _lgd_fraction(staged)
     s = staged.where(F.col("stage").isin(1, 3)).withColumn("ead", exposure_at_default())
     ecl = F.when(F.col("stage") == 1, F.round(F.col("pd") / 100 * lgd * F.col("ead"), 2)) \
-        .otherwise(F.round(F.lit(lgd) * F.col("ead"), 2))
+        .otherwise(F.round(lgd * F.col("ead"), 2))
     return s.withColumn("ecl", ecl)
 
 
@@ -255,7 +263,7 @@ def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Discounted lifetime ECL of stage 2 parts: a per-row fold over the
     horizon (no row expansion, no shuffle). NULL terms are skipped; all NULL
     gives NULL."""
-    lgd = weighted_standin_lgd() / 100
+    lgd = _lgd_fraction(staged)
     s = staged.where(F.col("stage") == 2).withColumn("ead", exposure_at_default())
     p, r, n = F.col("pd") / 100, F.col("rate"), F.col("years")
 

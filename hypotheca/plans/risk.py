@@ -80,15 +80,18 @@ def _grid(grids: DataFrame, book: str, grid: str, k1: str, k2: str | None, value
 
 
 def model_inputs(tape: DataFrame, history: DataFrame, cut_off, profile: BookProfile) -> DataFrame:
-    """Exposure features, affordability, bands, borrower sums and arrears counter."""
-    d = as_date(cut_off)
-    f = exposure.affordability(exposure.exposure_features(tape, d, profile.bridge_months))
-    f = exposure.risk_bands(f, d)
-    f = with_group_totals(f, ["borrower_identifier"], [F.sum("net_balance").alias("borrower_balance"),
-                                                       F.sum("current_valuation_amount").alias("borrower_valuation")])
-    h = history.where(F.col("pool_cut_off_date") == F.lit(d)).select(
-        "loan_identifier", F.col("consecutive_months_in_arrears").alias("_hist_n"), "months_in_arrears")
-    f = f.join(h, "loan_identifier", "left")
+    """Exposure features, affordability, bands, borrower sums and arrears
+    counter, for one cut-off or (``None``) every cut-off at once."""
+    f = exposure.affordability(exposure.exposure_features(tape, cut_off, profile.bridge_months))
+    f = exposure.risk_bands(f)
+    f = with_group_totals(f, ["pool_cut_off_date", "borrower_identifier"],
+                          [F.sum("net_balance").alias("borrower_balance"),
+                           F.sum("current_valuation_amount").alias("borrower_valuation")])
+    h = history.select("pool_cut_off_date", "loan_identifier",
+                       F.col("consecutive_months_in_arrears").alias("_hist_n"), "months_in_arrears")
+    if cut_off is not None:
+        h = h.where(F.col("pool_cut_off_date") == F.lit(as_date(cut_off)))
+    f = f.join(h, ["pool_cut_off_date", "loan_identifier"], "left")
     n = F.col("arrears_counter") if profile.book == "A" else F.coalesce(F.col("_hist_n"), F.lit(0))
     ratio = F.round(F.try_divide(100 * F.col("arrears_balance"), F.col("borrower_balance")), 1)
     return f.withColumns({"n": n, "arrears_ratio": ratio})
@@ -99,7 +102,9 @@ def foreclosure_frequency(inputs: DataFrame, grids: DataFrame, labels: DataFrame
     """Annual foreclosure frequency from four grids, the arrears floor, the
     energy add-on and forced defaults; ``lookup_missing`` flags a missed grid."""
     b = profile.book
-    x = (inputs.join(labels.select("loan_identifier", "energy_label"), "loan_identifier", "left")
+    lab_keys = ["pool_cut_off_date", "loan_identifier"] if "pool_cut_off_date" in labels.columns \
+        else ["loan_identifier"]
+    x = (inputs.join(labels.select(*lab_keys, "energy_label"), lab_keys, "left")
          .join(_grid(grids, b, "baseline", "_k_ltv", "_k_dti", "baseline_ff"),
                (F.col("ltv_class").cast("string") == F.col("_k_ltv"))
                & (F.col("dti_class").cast("string") == F.col("_k_dti")), "left")
@@ -139,12 +144,14 @@ def foreclosure_frequency(inputs: DataFrame, grids: DataFrame, labels: DataFrame
         .withColumn("annual_ff", annual)
 
 
-def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame, cut_off,
+def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame,
                      profile: BookProfile) -> DataFrame:
-    """TTC PD grossed up for cures, times the month's macro PD factor."""
-    month = month_end(as_date(cut_off), -profile.macro_lag_months)
-    fac = factors.where(F.col("reference_date") == F.lit(month))
-    x = ff.crossJoin(F.broadcast(params_row)).crossJoin(F.broadcast(fac.drop("reference_date")))
+    """TTC PD grossed up for cures, times the macro PD factor of the month
+    the book's profile names (the cut-off or the month-end before). The
+    factors are one vintage's monthly rows, broadcast after a size check."""
+    month = F.last_day(F.add_months(F.col("pool_cut_off_date"), -profile.macro_lag_months))
+    x = ff.crossJoin(F.broadcast(params_row)).join(
+        checked_broadcast(factors), month == F.col("reference_date"), "left").drop("reference_date")
     hundred = F.col("annual_ff") == 100
     ttc = F.when(hundred, F.lit(100.0)).otherwise(F.col("annual_ff") / (1 - F.col("cure_rate")))
     pit = F.when(hundred, F.lit(100.0)).otherwise(ttc * F.col("pd_factor"))
@@ -211,12 +218,13 @@ RISK_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "
 def risk_run(tape: DataFrame, history: DataFrame, labels: DataFrame, series: DataFrame, params: DataFrame,
              grids: DataFrame, cut_off, profile: BookProfile, vintage=None,
              forced: DataFrame | None = None) -> DataFrame:
-    """The monthly risk steps of one book at one cut-off, as one plan."""
+    """The monthly risk steps of one book at one cut-off, or at every cut-off
+    of the history when ``cut_off`` is ``None``, as one plan."""
     v = vintage or latest_value(series, "scenario_date")
     factors = macro.macro_factors(macro.macro_features(series, v), params, profile.book)
     inputs = model_inputs(tape, history, cut_off, profile)
     ff = foreclosure_frequency(inputs, grids, labels, profile, forced)
-    pd = point_in_time_pd(ff, factors, portfolio_parameters(params, profile.book), cut_off, profile)
+    pd = point_in_time_pd(ff, factors, portfolio_parameters(params, profile.book), profile)
     return risk_table(pd, grids).select(*RISK_COLUMNS)
 
 

@@ -102,11 +102,12 @@ def store_by_cut_off(df: DataFrame, path: str, cut_off_col: str = "pool_cut_off_
      .partitionBy(cut_off_col).parquet(path))
 
 
-def active_exposures(tape: DataFrame, cut_off) -> DataFrame:
-    """Parts on the books at the cut-off, with the balance net of the undrawn
-    construction deposit. Negative balances stay."""
-    d = F.lit(as_date(cut_off))
-    return (tape.where((F.col("pool_cut_off_date") == d) & F.col("account_status").isNotNull()
+def active_exposures(tape: DataFrame, cut_off=None) -> DataFrame:
+    """Parts on the books at the cut-off (every cut-off when ``None``), with
+    the balance net of the undrawn construction deposit. Negative balances stay."""
+    if cut_off is not None:
+        tape = tape.where(F.col("pool_cut_off_date") == F.lit(as_date(cut_off)))
+    return (tape.where(F.col("account_status").isNotNull()
                        & (F.col("account_status") != 4) & (F.col("current_balance") != 0))
             .withColumns({"gross_balance": F.col("current_balance"),
                           "deposit": F.coalesce(F.col("retained_amount"), F.lit(0.0))})

@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 }
 
 
-JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+JIT_OPTIONS = os.environ.get("HYPOTHECA_JVM_OPTIONS", "-XX:-DontCompileHugeMethods")
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -49,3 +49,33 @@ def energy_cohort_outcomes_job(spark: SparkSession, data_dir: str, base=None) ->
     tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
     d = as_date(base) if base else month_end(latest_value(tape, "pool_cut_off_date"), -6)
     return energy_cohort_outcomes(tape, arrears.arrears_history(tape), d)
+
+
+def quarterly_report_pack(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+    """The quarterly pack as one table of (report, book, row JSON): exposure by
+    risk class, volume development, loan-to-income and arrears statistics of
+    book A, and ECL by stage and reason of book B."""
+    from hypotheca.plans import ifrs9
+    t = Tables(spark, data_dir)
+    tape = tapes.book_a_tape(t.ecb_tape_raw)
+    d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(t.ecb_tape_raw)
+    quarters = [month_end(d, -3 * k) for k in range(4)]
+    staged = ifrs9.staged_with_reason(spark, data_dir)
+    staged = staged.where(F.col("cut_off") == F.lit(d))
+    parts = {
+        ("exposure_by_risk_class", "A"): exposure.exposure_by_risk_class(tape, d),
+        ("volume_development", "A"): exposure.volume_development(tape, quarters),
+        ("loan_to_income", "A"): exposure.loan_to_income(exposure.exposure_features(tape, d)),
+        ("arrears_stats", "A"): arrears_stats(arrears.arrears_history(tape), exposure.exposure_features(tape, d), d),
+        ("ecl_by_stage", "B"): ifrs9.ecl_by_stage(ifrs9.ecl_per_part(staged)),
+    }
+    out = None
+    for (name, book), df in parts.items():
+        rows = df.select(F.lit(name).alias("report"), F.lit(book).alias("book"), F.lit(d).alias("cut_off"),
+                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def quarterly_report_pack_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+    return quarterly_report_pack(spark, data_dir, cut_off)

@@ -325,3 +325,33 @@ def bridge_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def over_first_valuation_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     recs, d = _booked(spark, data_dir, cut_off)
     return over_first_valuation(recs, Tables(spark, data_dir).source_collateral, d)
+
+
+def bureau_notifications(parts: DataFrame, min_months: int = 2) -> DataFrame:
+    """Parts of the latest back-office load that a credit bureau is notified
+    of: at least ``min_months`` months in arrears, with the borrower."""
+    p = table_latest(parts).where(F.col("arrears_months") >= min_months)
+    return p.select(part_key(F.col("loan_number"), F.col("part_number")).alias("loan_identifier"), "loan_number",
+                    "part_number", F.col("customer_number").alias("borrower_number"), "arrears_months", "outstanding",
+                    F.lit("arrears").alias("notice_type"), F.to_date("etl_updated").alias("snapshot_date"))
+
+
+def bureau_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bureau_notifications(Tables(spark, data_dir).source_loan_parts)
+
+
+def source_tape_reconciliation(rebuilt: DataFrame, delivered: DataFrame) -> DataFrame:
+    """All four reconciliation views stacked: (section, key, details as JSON)."""
+    def stack(name, df, key):
+        return df.select(F.lit(name).alias("section"), F.col(key).cast("string").alias("key"),
+                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("details"))
+    fields = reconcile_fields(rebuilt, delivered.withColumnRenamed("deposit_amount", "delivered_deposit"))
+    return (stack("fields", fields, "field")
+            .unionByName(stack("keys", reconcile_keys(rebuilt, delivered).where(F.col("side") != "both"),
+                               "loan_identifier"))
+            .unionByName(stack("value_breaks", value_breaks(rebuilt, delivered), "loan_identifier"))
+            .unionByName(stack("unmatched_rows", unmatched_rows(rebuilt, delivered), "loan_identifier")))
+
+
+def source_tape_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_tape_reconciliation(*_sides(spark, data_dir))

@@ -19,6 +19,7 @@ from hypotheca.operators.relational import greatest_per_key
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.functions.parsing import esma_number, iso_date
+from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
 # Master rating scale: upper PD bound (percent, inclusive) of classes 2-17;
@@ -485,3 +486,64 @@ def stage_changes_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataF
     d = cut_off or _latest(recs)
     new = ifrs9_stage_with_reason(recs, t.forbearance_register, insurance_register(t.insurance_sheets))
     return stage_changes(_at(ifrs9_stage(recs), d), _at(new, d))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+_STANDIN_PD_SQL = (f"CASE WHEN account_status = 'DFLT' THEN 100.0 ELSE "
+                   f"least(99.99, round(CAST(0.15 * pow(2, coalesce({esma_num('number_months_in_arrears')}, 0)) "
+                   f"AS DECIMAL(38,10)), 4)) END")
+_CLASS_SQL = ("CASE WHEN pd IS NULL THEN NULL WHEN pd < 0.01 THEN 1 "
+              + " ".join(f"WHEN pd <= {b} THEN {k}" for k, b in enumerate(MASTER_SCALE_BOUNDS, start=2))
+              + " WHEN account_status = 'DFLT' OR pd = 100 THEN 18 END")
+_SCALE_LIST = "[" + ", ".join(str(float(x)) for x in MASTER_SCALE_PD) + "]"
+
+# Each book B part's first month and its stand-in PD then.
+INITIAL_RECOGNITION_SQL = with_ctes(f"""
+SELECT loan_identifier, min(cut_off) AS first_cut_off, arg_min(pd, cut_off) AS initial_pd
+FROM (SELECT loan_identifier, cut_off, CAST({_STANDIN_PD_SQL} AS DOUBLE) AS pd FROM recs)
+GROUP BY loan_identifier
+""", recs=BOOK_B_RECORDS_SQL)
+
+# Rates backfilled with the part's earliest known rate.
+BACKFILL_RATE_SQL = with_ctes(f"""
+SELECT loan_identifier, cut_off, rate,
+       coalesce(rate, (SELECT arg_min(r2.rate, r2.cut_off) FROM rated r2
+                       WHERE r2.loan_identifier = rated.loan_identifier AND r2.rate IS NOT NULL)) AS rate_filled
+FROM rated
+""", recs=BOOK_B_RECORDS_SQL,
+    rated=f"SELECT loan_identifier, cut_off, {esma_num('current_interest_rate')} AS rate FROM recs")
+
+# Master-scale class of the stand-in PD at the latest book B cut-off.
+MASTER_SCALE_SQL = with_ctes(f"""
+SELECT loan_identifier, pd, rating_class, {_SCALE_LIST}[rating_class] AS scale_pd
+FROM (SELECT loan_identifier, pd, account_status, {_CLASS_SQL} AS rating_class
+      FROM (SELECT loan_identifier, account_status, CAST({_STANDIN_PD_SQL} AS DOUBLE) AS pd FROM recs
+            WHERE cut_off = (SELECT max(cut_off) FROM recs)))
+""", recs=BOOK_B_RECORDS_SQL)
+
+# The cleaned insurance-evidence register.
+INSURANCE_REGISTER_LOAD_SQL = """
+SELECT DISTINCT
+  last_day(CAST(try_strptime(trim(sheet_name), '%B %y') AS DATE)) AS as_of_date,
+  regexp_replace(regexp_replace(trim(nr_pers), '\\.0$', ''), '\\.', '', 'g') AS borrower_identifier,
+  CASE WHEN trim(provided) IS NULL OR trim(provided) = '' OR lower(trim(provided)) = 'nan' THEN 'No'
+       ELSE trim(provided) END AS provided
+FROM insurance_sheets
+"""
+
+# Latest forbearance record per part as of the register's latest date.
+FORBEARANCE_AS_OF_SQL = """
+WITH d AS (SELECT DISTINCT * FROM forbearance_register
+           WHERE pool_cut_off_date <= (SELECT max(pool_cut_off_date) FROM forbearance_register)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_identifier ORDER BY pool_cut_off_date DESC, etl_updated DESC,
+      forbearance_date DESC NULLS LAST, pool_cut_off_date DESC NULLS LAST, borrower_identifier DESC NULLS LAST,
+      eligibility_reason DESC NULLS LAST, forbearance_date DESC NULLS LAST, forbearance_flag DESC NULLS LAST,
+      forborne_exposure DESC NULLS LAST, etl_updated DESC NULLS LAST) AS rn
+  FROM d)
+SELECT loan_identifier, borrower_identifier, pool_cut_off_date, eligibility_reason, forbearance_date,
+       forbearance_flag, forborne_exposure
+FROM ranked WHERE rn = 1
+"""

@@ -13,6 +13,7 @@ from hypotheca.functions.parsing import day_month_year, esma_number, iso_date
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off, file_pool
+from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
 
@@ -190,3 +191,34 @@ def purchase_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> Da
     recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw)
     d = cut_off or latest_value(recs, "cut_off")
     return purchase_summary(recs, d)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+# Account-status codes of book B as delivered, with domain membership.
+CODE_DOMAIN_SQL = f"""
+SELECT account_status, count(*) AS row_count,
+       coalesce(account_status IN ({", ".join(repr(c) for c in codes.ACCOUNT_STATUS_DOMAIN)}), false) AS in_domain
+FROM esma_loans_raw WHERE starts_with(etl_source_file, 'ANNEX2_') GROUP BY account_status
+"""
+
+# Raw book A keys delivered more than once.
+DUPLICATE_KEYS_SQL = """
+SELECT pool_cut_off_date, loan_identifier, count(*) AS copies, count(DISTINCT ecb_tape_raw) AS versions
+FROM ecb_tape_raw GROUP BY pool_cut_off_date, loan_identifier HAVING count(*) > 1
+"""
+
+# Book B records with a negative balance.
+NEGATIVE_BALANCES_SQL = with_ctes(f"""
+SELECT loan_identifier, cut_off, bal AS current_balance, dep AS deposit, bal - dep AS net FROM (
+  SELECT loan_identifier, cut_off, {esma_num('current_balance')} AS bal,
+         coalesce({esma_num('deposit_amount')}, 0) AS dep FROM recs)
+WHERE bal < 0
+""", recs=BOOK_B_RECORDS_SQL)
+
+# Book B records reporting a realised loss on sale.
+REALISED_LOSSES_SQL = with_ctes("""
+SELECT loan_identifier, cut_off, TRY_CAST(trim(loss_on_sale) AS DOUBLE) AS loss_on_sale FROM recs
+WHERE loss_on_sale IS NOT NULL AND loss_on_sale <> 'ND5' AND TRY_CAST(trim(loss_on_sale) AS DOUBLE) <> 0
+""", recs=BOOK_B_RECORDS_SQL)

@@ -355,3 +355,64 @@ def source_tape_reconciliation(rebuilt: DataFrame, delivered: DataFrame) -> Data
 
 def source_tape_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_tape_reconciliation(*_sides(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LATEST_PARTS = "SELECT * FROM source_loan_parts WHERE etl_updated = (SELECT max(etl_updated) FROM source_loan_parts)"
+_LATEST_COLL = "SELECT * FROM source_collateral WHERE etl_updated = (SELECT max(etl_updated) FROM source_collateral)"
+
+# Current status per application: latest date, then highest sequence, then first status.
+LATEST_APPLICATION_STATUS_SQL = """
+SELECT loan_number, application_index, sequence_number, status_date, status, application_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_number, application_index
+                               ORDER BY status_date DESC, sequence_number DESC, status ASC,
+                                        application_type ASC NULLS FIRST) AS rn
+  FROM application_status)
+WHERE rn = 1
+"""
+
+# Book B's part tape rebuilt from the latest source loads.
+SOURCE_TAPE_REBUILD_SQL = f"""
+WITH p AS ({_LATEST_PARTS}), c AS ({_LATEST_COLL}),
+open_parts AS (SELECT * FROM p WHERE pool_end_date IS NULL),
+main AS (SELECT loan_number, max(collateral_id) AS main_collateral_id FROM c WHERE is_main = 'T' GROUP BY 1),
+val AS (SELECT loan_number, CAST(sum(valuation_amount) AS DECIMAL(28,2)) AS valuation FROM c
+        WHERE status = 'active' GROUP BY 1),
+lo AS (SELECT loan_number, sum(outstanding) AS loan_outstanding FROM open_parts GROUP BY 1)
+SELECT lpad(CAST(o.loan_number AS VARCHAR), 7, '0') || lpad(CAST(o.part_number AS VARCHAR), 2, '0') AS loan_identifier,
+  o.loan_number, o.part_number, o.principal, o.outstanding, o.interest_rate, o.term_months, o.repayment_type,
+  o.deposit_amount, o.arrears_months, main.main_collateral_id, val.valuation,
+  CASE WHEN val.valuation IS NULL OR val.valuation = 0 THEN NULL
+       ELSE CAST(round(CAST(100 * lo.loan_outstanding AS DECIMAL(38,10)) / val.valuation, 2) AS DOUBLE) END
+    AS current_ltv
+FROM open_parts o LEFT JOIN main USING (loan_number) LEFT JOIN val USING (loan_number)
+LEFT JOIN lo USING (loan_number)
+"""
+
+# Loans whose consumer amount exceeds half of the active collateral value.
+CONSUMER_SHARE_SQL = f"""
+WITH p AS (SELECT loan_number, max(consumer_amount) AS consumer_amount FROM ({_LATEST_PARTS}) GROUP BY 1),
+c AS (SELECT loan_number, CAST(sum(v) AS DECIMAL(28,2)) AS valuation FROM (
+        SELECT loan_number, collateral_id, max(valuation_amount) AS v FROM ({_LATEST_COLL})
+        WHERE status = 'active' GROUP BY 1, 2) GROUP BY 1)
+SELECT loan_number, consumer_amount, valuation FROM p JOIN c USING (loan_number)
+WHERE consumer_amount > 0.5 * valuation
+"""
+
+# Collateral valued by a method outside the allowed four, with borrowers affected.
+VALUATION_TYPE_CONTROL_SQL = f"""
+WITH c AS (SELECT DISTINCT collateral_id, loan_number, valuation_type FROM ({_LATEST_COLL})
+           WHERE valuation_type NOT IN ('full', 'desktop', 'index', 'new_build')),
+p AS (SELECT DISTINCT loan_number, customer_number FROM ({_LATEST_PARTS}))
+SELECT collateral_id, max(valuation_type) AS valuation_type, count(DISTINCT customer_number) AS borrowers
+FROM c LEFT JOIN p USING (loan_number) GROUP BY collateral_id
+"""
+
+# Parts with a 30-month fixed period and their active collateral.
+BRIDGE_LOANS_SQL = f"""
+WITH p AS (SELECT loan_number, part_number, term_months FROM ({_LATEST_PARTS}) WHERE fixed_rate_months = 30),
+c AS (SELECT DISTINCT loan_number, collateral_id, is_bridging FROM ({_LATEST_COLL}) WHERE status = 'active')
+SELECT p.loan_number, part_number, term_months, term_months <= 30 AS term_check, collateral_id, is_bridging
+FROM p LEFT JOIN c USING (loan_number)
+"""

@@ -345,3 +345,20 @@ SELECT etl_source_file,
          THEN last_day(CAST(try_strptime(substr(etl_source_file, 1, 6), '%Y%m') AS DATE)) END AS cut_off
 FROM (SELECT etl_source_file FROM esma_loans_raw UNION SELECT etl_source_file FROM esma_collateral_raw)
 """
+
+
+def _case_map(col: str, mapping) -> str:
+    return "CASE " + col + " " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in mapping.items()) + " END"
+
+
+# Numeric ECB codes of book B's categorical fields.
+ESMA_CODE_TRANSLATION_SQL = with_ctes(f"""
+SELECT loan_identifier, cut_off,
+  {_case_map('borrowers_employment_status', codes.EMPLOYMENT)} AS employment,
+  {_case_map('purpose', codes.PURPOSE)} AS purpose,
+  {_case_map('payment_type', codes.PAYMENT_TYPE)} AS payment_type,
+  CASE WHEN payment_type = 'BLLT' THEN 1 ELSE 2 END AS repayment_method,
+  {_case_map('account_status', codes.ACCOUNT_STATUS)} AS account_status,
+  {_case_map('origination_channel', codes.CHANNEL)} AS origination_channel
+FROM recs
+""", recs=BOOK_B_RECORDS_SQL)

@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import macro, tapes
+from hypotheca.plans import ifrs9, macro, quality, source, tapes
 
 PAIRS = {
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
@@ -12,4 +12,19 @@ PAIRS = {
     "macro_factors": (macro.macro_factors_job, macro.MACRO_FACTORS_SQL),
     "macro_triggers": (macro.macro_triggers_job, macro.MACRO_TRIGGERS_SQL),
     "macro_breaches": (macro.macro_breaches_job, macro.MACRO_BREACHES_SQL),
+    "esma_code_translation": (tapes.esma_code_translation_job, tapes.ESMA_CODE_TRANSLATION_SQL),
+    "initial_recognition": (ifrs9.initial_recognition_job, ifrs9.INITIAL_RECOGNITION_SQL),
+    "backfill_rate": (ifrs9.backfill_rate_job, ifrs9.BACKFILL_RATE_SQL),
+    "master_scale": (ifrs9.master_scale_job, ifrs9.MASTER_SCALE_SQL),
+    "insurance_register_load": (ifrs9.insurance_register_load_job, ifrs9.INSURANCE_REGISTER_LOAD_SQL),
+    "forbearance_as_of": (ifrs9.forbearance_as_of_job, ifrs9.FORBEARANCE_AS_OF_SQL),
+    "latest_application_status": (source.latest_application_status_job, source.LATEST_APPLICATION_STATUS_SQL),
+    "source_tape_rebuild": (source.source_tape_rebuild_job, source.SOURCE_TAPE_REBUILD_SQL),
+    "consumer_share": (source.consumer_share_job, source.CONSUMER_SHARE_SQL),
+    "valuation_type_control": (source.valuation_type_control_job, source.VALUATION_TYPE_CONTROL_SQL),
+    "bridge_loans": (source.bridge_loans_job, source.BRIDGE_LOANS_SQL),
+    "code_domain": (quality.code_domain_job, quality.CODE_DOMAIN_SQL),
+    "duplicate_keys": (quality.duplicate_keys_job, quality.DUPLICATE_KEYS_SQL),
+    "negative_balances": (quality.negative_balances_job, quality.NEGATIVE_BALANCES_SQL),
+    "realised_losses": (quality.realised_losses_job, quality.REALISED_LOSSES_SQL),
 }

@@ -28,7 +28,7 @@ def new_applications(status: DataFrame, parts: DataFrame, records_b: DataFrame,
     p = table_latest(parts)
     booked = p.groupBy("loan_number").agg(F.count(F.lit(1)).alias("booked_parts"),
                                           F.max("customer_number").alias("customer_number"))
-    d = latest_value(records_b, "cut_off")
+    d = latest_value(records_b.select("cut_off").distinct(), "cut_off")
     balances = (records_b.where(F.col("cut_off") == F.lit(d)).groupBy("borrower_identifier")
                 .agg(F.sum(esma_number("current_balance")).alias("borrower_balance")))
     j = (apps.join(booked, "loan_number", "left")

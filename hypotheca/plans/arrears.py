@@ -237,14 +237,14 @@ def default_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_defaults_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Parts first in default within the period (default: the last six cut-offs)."""
     tape = _tape(spark, data_dir)
-    e = as_date(end) if end else latest_value(tape, "pool_cut_off_date")
+    e = as_date(end) if end else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     s = as_date(start) if start else month_end(e, -5)
     return new_defaults(tape, s, e)
 
 
 def forbearance_candidates_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     tape = _tape(spark, data_dir)
-    d = cut_off or latest_value(tape, "pool_cut_off_date")
+    d = cut_off or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     return forbearance_candidates(arrears_history(tape), tape, d)
 
 
@@ -252,11 +252,11 @@ def arrears_incidence_job(spark: SparkSession, data_dir: str, start=None, end=No
     """Borrowers per label over a period (default: the whole delivered history)."""
     tape = _tape(spark, data_dir)
     s = start or tape.agg(F.min("pool_cut_off_date")).first()[0]
-    e = end or latest_value(tape, "pool_cut_off_date")
+    e = end or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     return arrears_incidence(arrears_history(tape), s, e)
 
 
 def trailing_defaults_job(spark: SparkSession, data_dir: str, date=None, years: int = 1) -> DataFrame:
     tape = _tape(spark, data_dir)
-    d = date or latest_value(tape, "pool_cut_off_date")
+    d = date or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     return trailing_defaults(arrears_history(tape), d, years)

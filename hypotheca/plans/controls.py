@@ -101,7 +101,7 @@ def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> D
     """Every control's breaches for one cut-off as (control, cut_off, key, details JSON)."""
     t = Tables(spark, data_dir)
     recs = tapes.book_b_records(t.esma_loans_raw)
-    d = as_date(cut_off) if cut_off else latest_value(recs, "cut_off")
+    d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     asm = assembled_book_b(recs, t.esma_collateral_raw, d)
     booked = source.booked_loans(recs, d)
     since = month_end(d, -12) + dt.timedelta(days=1)
@@ -142,7 +142,7 @@ def store_control_breaches(breaches: DataFrame, path: str) -> None:
 def _recs(spark, data_dir, cut_off):
     t = Tables(spark, data_dir)
     recs = tapes.book_b_records(t.esma_loans_raw)
-    return t, recs, (as_date(cut_off) if cut_off else latest_value(recs, "cut_off"))
+    return t, recs, (as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw))
 
 
 def interest_only_share_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

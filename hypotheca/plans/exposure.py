@@ -264,7 +264,7 @@ def loan_history(tape: DataFrame, prefixes: DataFrame, borrowers: DataFrame) ->
 
 def _tape_and_date(spark, data_dir, cut_off):
     tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
-    return tape, as_date(cut_off) if cut_off else latest_value(tape, "pool_cut_off_date")
+    return tape, as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
 
 
 def exposure_features_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

@@ -364,8 +364,8 @@ def _records(spark, data_dir):
     return staging_records(Tables(spark, data_dir).esma_loans_raw)
 
 
-def _latest(recs):
-    return latest_value(recs, "cut_off")
+def _latest(spark, data_dir):
+    return tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
 
 
 def _at(df, d):
@@ -390,43 +390,43 @@ def backfill_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_scale_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Master-scale class of each part's stand-in PD at a cut-off (default: latest)."""
     recs = _records(spark, data_dir)
-    d = cut_off or _latest(recs)
+    d = cut_off or _latest(spark, data_dir)
     return master_scale(_at(recs, d)).select("loan_identifier", "pd", "rating_class", "scale_pd")
 
 
 def ifrs9_stage_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     recs = _records(spark, data_dir)
-    d = cut_off or _latest(recs)
+    d = cut_off or _latest(spark, data_dir)
     return _at(ifrs9_stage(recs), d).select("loan_identifier", "borrower_identifier", "part_stage", "stage")
 
 
 def ifrs9_stage_with_reason_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    d = cut_off or _latest(s)
+    d = cut_off or _latest(spark, data_dir)
     return _at(s, d).select("loan_identifier", "borrower_identifier", "stage", "reason", "pd")
 
 
 def point_ecl_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    d = cut_off or _latest(s)
+    d = cut_off or _latest(spark, data_dir)
     return point_ecl(_at(s, d)).select("loan_identifier", "stage", "ead", "ecl")
 
 
 def lifetime_ecl_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    d = cut_off or _latest(s)
+    d = cut_off or _latest(spark, data_dir)
     return lifetime_ecl(_at(s, d)).select("loan_identifier", "ead", "ecl")
 
 
 def ecl_by_stage_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    d = cut_off or _latest(s)
+    d = cut_off or _latest(spark, data_dir)
     return ecl_by_stage(ecl_per_part(_at(s, d)))
 
 
 def stage_group_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    d = cut_off or _latest(s)
+    d = cut_off or _latest(spark, data_dir)
     return stage_group_summary(ecl_per_part(_at(s, d)))
 
 
@@ -439,7 +439,7 @@ def coverage_ratio_job(spark: SparkSession, data_dir: str, cut_offs=None) -> Dat
 
 
 def _quarter(s, start, end):
-    e = as_date(end) if end else _latest(s)
+    e = as_date(end) if end else _latest(spark, data_dir)
     a = as_date(start) if start else month_end(e, -3)
     return a, e
 
@@ -476,14 +476,14 @@ def forbearance_as_of_job(spark: SparkSession, data_dir: str, date=None) -> Data
 def uninsured_stage_impact_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     t = Tables(spark, data_dir)
     recs = staging_records(t.esma_loans_raw)
-    d = cut_off or _latest(recs)
+    d = cut_off or _latest(spark, data_dir)
     return uninsured_stage_impact(_at(ifrs9_stage(recs), d), insurance_register(t.insurance_sheets))
 
 
 def stage_changes_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     t = Tables(spark, data_dir)
     recs = staging_records(t.esma_loans_raw)
-    d = cut_off or _latest(recs)
+    d = cut_off or _latest(spark, data_dir)
     new = ifrs9_stage_with_reason(recs, t.forbearance_register, insurance_register(t.insurance_sheets))
     return stage_changes(_at(ifrs9_stage(recs), d), _at(new, d))
 

@@ -177,7 +177,7 @@ def attach_source_balance_job(spark: SparkSession, data_dir: str, cut_off=None,
     t = Tables(spark, data_dir)
     tape = tapes.book_a_tape(t.ecb_tape_raw)
     recs = tapes.book_b_records(t.esma_loans_raw)
-    d = as_date(cut_off) if cut_off else latest_value(tape, "pool_cut_off_date")
+    d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     if keys is None:
         keys = (t.forbearance_register.select("loan_identifier")
                 .unionByName(tape.where((F.col("pool_cut_off_date") == F.lit(d)) & (F.col("account_status") == 3))
@@ -189,7 +189,7 @@ def attach_source_balance_job(spark: SparkSession, data_dir: str, cut_off=None,
 
 def purchase_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw)
-    d = cut_off or latest_value(recs, "cut_off")
+    d = cut_off or tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     return purchase_summary(recs, d)
 
 

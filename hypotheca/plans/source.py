@@ -298,7 +298,7 @@ def consumer_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _booked(spark, data_dir, cut_off):
     recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw)
-    d = cut_off or latest_value(recs, "cut_off")
+    d = cut_off or tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     return recs, d
 
 

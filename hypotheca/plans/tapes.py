@@ -273,6 +273,12 @@ def latest_book_a_cut_off(tape: DataFrame):
     return latest_value(tape, "pool_cut_off_date")
 
 
+def latest_book_b_cut_off(esma_loans: DataFrame):
+    """The latest book B delivery month, read from the distinct file names only."""
+    names = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_")).select("etl_source_file").distinct()
+    return names.agg(F.max(file_cut_off("etl_source_file"))).first()[0]
+
+
 def latest_raw_cut_off(raw: DataFrame):
     """The latest cut-off delivered in the raw text tape (a one-column scan)."""
     return raw.agg(F.max(day_month_year("pool_cut_off_date"))).first()[0]
@@ -280,8 +286,9 @@ def latest_raw_cut_off(raw: DataFrame):
 
 def active_exposures_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book A exposures at a cut-off (default: the latest delivered)."""
-    tape = book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
-    d = cut_off or latest_book_a_cut_off(tape)
+    raw = Tables(spark, data_dir).ecb_tape_raw
+    tape = book_a_tape(raw)
+    d = cut_off or latest_raw_cut_off(raw)
     return active_exposures(tape, d).select(*ACTIVE_EXPOSURE_COLUMNS)
 
 

@@ -260,3 +260,13 @@ def trailing_defaults_job(spark: SparkSession, data_dir: str, date=None, years:
     tape = _tape(spark, data_dir)
     d = date or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     return trailing_defaults(arrears_history(tape), d, years)
+
+
+def store_arrears_history(history: DataFrame, path: str, from_cut_off=None) -> None:
+    """Store the monthly states so the next month's run can read its previous
+    month. With ``from_cut_off``, only that month and later months are
+    rewritten (a rerun from a corrected month); earlier months stay."""
+    if from_cut_off is not None:
+        history = history.where(F.col("pool_cut_off_date") >= F.lit(as_date(from_cut_off)))
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pool_cut_off_date").parquet(path))

@@ -16,6 +16,7 @@ from hypotheca.functions.parsing import esma_number, iso_date
 from hypotheca.operators.relational import table_latest
 from hypotheca.plans import exposure, quality, source, tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, with_ctes
 from hypotheca.sources.tables import Tables
 
 # Nationalities that pass: EU member states, then the EFTA states.
@@ -176,3 +177,40 @@ def energy_label_from_register_job(spark: SparkSession, data_dir: str, cut_off=N
 
 def monthly_control_suite_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     return monthly_control_suite(spark, data_dir, cut_off)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ASSEMBLED_B = with_ctes("""
+SELECT r.*, c.property_identifier, c.current_valuation_amount AS valuation_text
+FROM recs r JOIN coll c ON r.loan_identifier = c.loan_identifier AND r.cut_off = c.cut_off AND r.pool = c.pool
+WHERE r.cut_off = (SELECT max(cut_off) FROM recs)
+""", recs=BOOK_B_RECORDS_SQL, coll="""
+SELECT DISTINCT *,
+  CASE WHEN starts_with(etl_source_file, 'ANNEX2_')
+         THEN last_day(CAST(try_strptime(substr(etl_source_file, 42, 7), '%Y_%m') AS DATE))
+       WHEN regexp_matches(etl_source_file, '^[0-9]{6}')
+         THEN last_day(CAST(try_strptime(substr(etl_source_file, 1, 6), '%Y%m') AS DATE)) END AS cut_off,
+  CASE WHEN starts_with(etl_source_file, 'ANNEX2_') THEN substr(etl_source_file, 38, 3)
+       WHEN regexp_matches(etl_source_file, '^[0-9]{6}') THEN substr(etl_source_file, 18, 3) END AS pool
+FROM esma_collateral_raw""")
+
+# Book B borrowers with more than one distinct property at the latest cut-off.
+MULTI_PROPERTY_BORROWERS_SQL = f"""
+SELECT borrower_identifier, count(DISTINCT property_identifier) AS properties
+FROM ({_ASSEMBLED_B}) GROUP BY borrower_identifier HAVING count(DISTINCT property_identifier) > 1
+"""
+
+_EU_EFTA_SQL = ", ".join(f"'{c}'" for c in EU_EFTA)
+
+# New borrowers outside the EU and EFTA per origination date, latest cut-off, twelve months back.
+NATIONALITY_CONTROL_SQL = with_ctes(f"""
+SELECT orig AS loan_origination_date, count(DISTINCT r.borrower_identifier) AS borrowers
+FROM (SELECT *, CASE WHEN regexp_matches(trim(loan_origination_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                     THEN TRY_CAST(trim(loan_origination_date) AS DATE) END AS orig
+      FROM recs WHERE cut_off = (SELECT max(cut_off) FROM recs)) r
+JOIN persons p ON CAST(p.person_number AS VARCHAR) = r.borrower_identifier
+WHERE orig >= (SELECT last_day(max(cut_off) - INTERVAL 12 MONTH) + INTERVAL 1 DAY FROM recs)
+  AND p.nationality IS NOT NULL AND upper(p.nationality) NOT IN ({_EU_EFTA_SQL})
+GROUP BY orig
+""", recs=BOOK_B_RECORDS_SQL)

@@ -14,6 +14,7 @@ from hypotheca.functions.banding import band, range_labels
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
 from hypotheca.sources.tables import Tables
 
 NHG = 7
@@ -344,3 +345,93 @@ def loan_history_job(spark: SparkSession, data_dir: str, prefixes=None, borrower
     elif isinstance(borrowers, (list, tuple, set)):
         borrowers = spark.createDataFrame([(b,) for b in borrowers], "borrower_identifier string")
     return loan_history(tape, prefixes, borrowers)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ACT = """
+SELECT *, current_balance AS gross_balance, coalesce(retained_amount, 0) AS deposit,
+       current_balance - coalesce(retained_amount, 0) AS net_balance
+FROM tape
+WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
+  AND account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
+"""
+
+# Book A model inputs per active part at the latest cut-off.
+EXPOSURE_FEATURES_SQL = with_ctes("""
+SELECT loan_identifier, borrower_identifier,
+  CASE WHEN type_of_guarantee_provider = 7 THEN 'NHG' ELSE 'Non-NHG' END AS segment,
+  coalesce(loan_term <= 24, false) AS is_bridge,
+  primary_income + coalesce(secondary_income, 0) AS total_income,
+  coalesce(borrowers_employment_status, 10) AS employment,
+  deposit AS undrawn,
+  CASE WHEN type_of_guarantee_provider = 7 THEN greatest(0, current_balance - 0.1 * original_balance) ELSE 0 END
+    AS guaranteed_value,
+  fad AS first_arrears_date, lid AS last_info_date,
+  CAST((year(lid) - year(fad)) * 12 + month(lid) - month(fad) + 1 AS INTEGER) AS arrears_counter,
+  CAST(year(date_of_loan_maturity) - year(pool_cut_off_date) AS INTEGER) AS remaining_term
+FROM (SELECT *,
+        CASE WHEN coalesce(arrears_balance, 0) <> 0
+             THEN last_day(CAST(date_last_current + INTERVAL 15 DAY AS DATE)) END AS fad,
+        coalesce(date_last_in_arrears, CASE WHEN date_last_current IS NOT NULL THEN pool_cut_off_date END) AS lid
+      FROM act)
+""", tape=BOOK_A_TAPE_SQL, act=_ACT)
+
+_LABEL_LISTS = " ".join(f"WHEN '{k}' THEN {v}" for k, v in ENERGY_LABELS.items())
+_ERA = ("CASE WHEN construction_year IS NULL THEN 0 "
+        + " ".join(f"WHEN construction_year <= {y} THEN {i}" for i, y in enumerate(ERA_LAST_YEARS))
+        + f" ELSE {len(ERA_LAST_YEARS)} END")
+
+# Energy label per active part from property class and construction era.
+ENERGY_LABEL_FROM_PROPERTY_SQL = with_ctes(f"""
+SELECT loan_identifier, cls AS property_class, (CASE cls {_LABEL_LISTS} END)[era + 1] AS energy_label
+FROM (SELECT loan_identifier,
+        CASE WHEN property_type IN (1, 3, 5, 6, 7) THEN 'house' WHEN property_type = 2 THEN 'apartment'
+             WHEN property_type = 4 THEN 'terraced' ELSE 'other' END AS cls,
+        {_ERA} AS era
+      FROM act)
+""", tape=BOOK_A_TAPE_SQL, act=_ACT)
+
+# Borrower totals at the latest cut-off.
+BORROWER_TOTALS_SQL = with_ctes("""
+SELECT borrower_identifier, count(*) AS parts, sum(original_balance) AS original_total,
+  sum(net_balance) AS current_total, sum(current_valuation_amount) AS valuation_total,
+  sum(CASE WHEN loan_term <= 24 THEN net_balance END) AS bridge_total,
+  CASE WHEN sum(net_balance) = 0 THEN NULL
+       ELSE CAST(round(CAST(100 * max(arrears_balance) / sum(net_balance) AS DECIMAL(38,10)), 1) AS DOUBLE) END
+    AS arrears_ratio
+FROM act GROUP BY borrower_identifier
+""", tape=BOOK_A_TAPE_SQL, act=_ACT)
+
+# Standardised RWA per active part.
+RISK_WEIGHTED_ASSETS_SQL = with_ctes("""
+SELECT loan_identifier, net_balance,
+  CASE WHEN type_of_guarantee_provider = 7 THEN 0.075 * net_balance
+       ELSE 0.35 * net_balance + 0.4 * CASE WHEN current_valuation_amount IS NULL THEN 0
+                                            ELSE greatest(0, net_balance - 0.8 * current_valuation_amount) END
+  END AS rwa
+FROM act
+""", tape=BOOK_A_TAPE_SQL, act=_ACT)
+
+# Exposure in thousands by report risk class.
+EXPOSURE_BY_RISK_CLASS_SQL = with_ctes("""
+SELECT risk_class, count(*) AS parts,
+  CAST(round(CAST(sum(net_balance) / 1000 AS DECIMAL(38,10)), 2) AS DOUBLE) AS exposure_k,
+  CAST(round(CAST(sum(CASE WHEN loan_term <= 24 THEN net_balance END) / 1000 AS DECIMAL(38,10)), 2) AS DOUBLE)
+    AS bridge_k,
+  CAST(round(CAST(sum(deposit) / 1000 AS DECIMAL(38,10)), 2) AS DOUBLE) AS off_balance_k
+FROM (SELECT *, CASE WHEN type_of_guarantee_provider = 7 THEN 0 WHEN current_loan_to_value IS NULL THEN 6
+                     WHEN current_loan_to_value < 60 THEN 1 WHEN current_loan_to_value < 70 THEN 2
+                     WHEN current_loan_to_value < 80 THEN 3 WHEN current_loan_to_value < 90 THEN 4
+                     WHEN current_loan_to_value < 100 THEN 5 ELSE 6 END AS risk_class FROM act)
+GROUP BY risk_class
+""", tape=BOOK_A_TAPE_SQL, act=_ACT)
+
+# Parts originated in the twelve months up to the latest cut-off.
+NEW_LOANS_SQL = with_ctes("""
+SELECT loan_identifier, borrower_identifier, loan_origination_date, original_balance AS commitment, current_balance
+FROM tape
+WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
+  AND loan_origination_date >= (SELECT last_day(max(pool_cut_off_date) - INTERVAL 12 MONTH) + INTERVAL 1 DAY
+                                FROM tape)
+""", tape=BOOK_A_TAPE_SQL)

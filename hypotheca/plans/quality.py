@@ -13,7 +13,7 @@ from hypotheca.functions.parsing import day_month_year, esma_number, iso_date
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off, file_pool
-from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
+from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
 
@@ -222,3 +222,16 @@ REALISED_LOSSES_SQL = with_ctes("""
 SELECT loan_identifier, cut_off, TRY_CAST(trim(loss_on_sale) AS DOUBLE) AS loss_on_sale FROM recs
 WHERE loss_on_sale IS NOT NULL AND loss_on_sale <> 'ND5' AND TRY_CAST(trim(loss_on_sale) AS DOUBLE) <> 0
 """, recs=BOOK_B_RECORDS_SQL)
+
+# Parts, gross and net balance per book and month, as exact decimals.
+GROSS_NET_BALANCES_SQL = with_ctes(f"""
+SELECT book, cut_off, count(*) AS parts, CAST(sum(gross) AS DECIMAL(28,2)) AS gross,
+       CAST(sum(gross - deposit) AS DECIMAL(28,2)) AS net
+FROM (
+  SELECT 'A' AS book, pool_cut_off_date AS cut_off, CAST(current_balance AS DECIMAL(18,2)) AS gross,
+         coalesce(CAST(retained_amount AS DECIMAL(18,2)), 0) AS deposit FROM tape
+  UNION ALL
+  SELECT 'B', cut_off, {esma_num('current_balance', 'DECIMAL(18,2)')},
+         coalesce({esma_num('deposit_amount', 'DECIMAL(18,2)')}, 0) FROM recs)
+GROUP BY book, cut_off
+""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)

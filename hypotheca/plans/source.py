@@ -17,6 +17,7 @@ from hypotheca.functions.parsing import esma_number, parse_amount
 from hypotheca.operators.relational import first_per_key, table_latest
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
 ALLOWED_VALUATION_TYPES = ["full", "desktop", "index", "new_build"]
@@ -416,3 +417,39 @@ c AS (SELECT DISTINCT loan_number, collateral_id, is_bridging FROM ({_LATEST_COL
 SELECT p.loan_number, part_number, term_months, term_months <= 30 AS term_check, collateral_id, is_bridging
 FROM p LEFT JOIN c USING (loan_number)
 """
+
+_DELIVERED = with_ctes(f"""
+SELECT loan_identifier, {esma_num('original_balance')} AS original_balance,
+  {esma_num('current_balance')} AS current_balance, {esma_num('current_interest_rate')} AS current_interest_rate,
+  {esma_num('loan_term', 'INTEGER')} AS loan_term
+FROM recs
+WHERE cut_off = (SELECT last_day(CAST(max(etl_updated) AS DATE) - INTERVAL 1 MONTH) FROM source_loan_parts)
+""", recs=BOOK_B_RECORDS_SQL)
+
+# Which parts exist in the source rebuild, the delivered tape, or both.
+RECONCILE_KEYS_SQL = f"""
+WITH l AS (SELECT DISTINCT loan_identifier FROM ({SOURCE_TAPE_REBUILD_SQL}) WHERE loan_identifier IS NOT NULL),
+r AS (SELECT DISTINCT loan_identifier FROM ({_DELIVERED}) WHERE loan_identifier IS NOT NULL)
+SELECT coalesce(l.loan_identifier, r.loan_identifier) AS loan_identifier,
+  CASE WHEN l.loan_identifier IS NOT NULL AND r.loan_identifier IS NOT NULL THEN 'both'
+       WHEN l.loan_identifier IS NOT NULL THEN 'source only' ELSE 'tape only' END AS side
+FROM l FULL OUTER JOIN r ON l.loan_identifier = r.loan_identifier
+"""
+
+# Parts whose balances differ by at least 1.00 between rebuild and tape.
+VALUE_BREAKS_SQL = f"""
+SELECT loan_identifier, source_balance, tape_balance,
+       abs(coalesce(source_balance, 0) - coalesce(tape_balance, 0)) AS gap
+FROM (SELECT l.loan_identifier, CAST(l.outstanding AS DOUBLE) AS source_balance, r.current_balance AS tape_balance
+      FROM ({SOURCE_TAPE_REBUILD_SQL}) l JOIN ({_DELIVERED}) r USING (loan_identifier))
+WHERE abs(coalesce(source_balance, 0) - coalesce(tape_balance, 0)) >= 1.0
+ORDER BY gap DESC, loan_identifier
+"""
+
+# Collateral outside NL of loans with a book B record at the latest cut-off.
+COLLATERAL_COUNTRY_CONTROL_SQL = with_ctes(f"""
+SELECT DISTINCT collateral_id, loan_number, country FROM ({_LATEST_COLL}) c
+WHERE country <> 'NL'
+  AND loan_number IN (SELECT TRY_CAST(substr(loan_identifier, 1, 7) AS BIGINT) FROM recs
+                      WHERE cut_off = (SELECT max(cut_off) FROM recs))
+""", recs=BOOK_B_RECORDS_SQL)

@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import ifrs9, macro, quality, source, tapes
+from hypotheca.plans import controls, exposure, ifrs9, macro, quality, source, tapes
 
 PAIRS = {
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
@@ -27,4 +27,16 @@ PAIRS = {
     "duplicate_keys": (quality.duplicate_keys_job, quality.DUPLICATE_KEYS_SQL),
     "negative_balances": (quality.negative_balances_job, quality.NEGATIVE_BALANCES_SQL),
     "realised_losses": (quality.realised_losses_job, quality.REALISED_LOSSES_SQL),
+    "exposure_features": (exposure.exposure_features_job, exposure.EXPOSURE_FEATURES_SQL),
+    "energy_label_from_property": (exposure.energy_label_from_property_job, exposure.ENERGY_LABEL_FROM_PROPERTY_SQL),
+    "borrower_totals": (exposure.borrower_totals_job, exposure.BORROWER_TOTALS_SQL),
+    "risk_weighted_assets": (exposure.risk_weighted_assets_job, exposure.RISK_WEIGHTED_ASSETS_SQL),
+    "exposure_by_risk_class": (exposure.exposure_by_risk_class_job, exposure.EXPOSURE_BY_RISK_CLASS_SQL),
+    "new_loans": (exposure.new_loans_job, exposure.NEW_LOANS_SQL),
+    "multi_property_borrowers": (controls.multi_property_borrowers_job, controls.MULTI_PROPERTY_BORROWERS_SQL),
+    "nationality_control": (controls.nationality_control_job, controls.NATIONALITY_CONTROL_SQL),
+    "reconcile_keys": (source.reconcile_keys_job, source.RECONCILE_KEYS_SQL),
+    "value_breaks": (source.value_breaks_job, source.VALUE_BREAKS_SQL),
+    "collateral_country_control": (source.collateral_country_control_job, source.COLLATERAL_COUNTRY_CONTROL_SQL),
+    "gross_net_balances": (quality.gross_net_balances_job, quality.GROSS_NET_BALANCES_SQL),
 }

@@ -438,7 +438,7 @@ def coverage_ratio_job(spark: SparkSession, data_dir: str, cut_offs=None) -> Dat
     return coverage_ratio(ecl_per_part(s)).select("cut_off", "ead", "ecl", "coverage")
 
 
-def _quarter(s, start, end):
+def _quarter(spark, data_dir, start, end):
     e = as_date(end) if end else _latest(spark, data_dir)
     a = as_date(start) if start else month_end(e, -3)
     return a, e
@@ -447,14 +447,14 @@ def _quarter(s, start, end):
 def ecl_movement_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Roll-forward over the last quarter (or between the given cut-offs)."""
     s = staged_with_reason(spark, data_dir)
-    a, e = _quarter(s, start, end)
+    a, e = _quarter(spark, data_dir, start, end)
     rng = s.where(F.col("cut_off").between(F.lit(a), F.lit(e)))
     return ecl_movement(ecl_per_part(rng), a, e)
 
 
 def ecl_vs_peak_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     s = staged_with_reason(spark, data_dir)
-    a, e = _quarter(s, start, end)
+    a, e = _quarter(spark, data_dir, start, end)
     rng = s.where(F.col("cut_off").between(F.lit(a), F.lit(e)))
     return ecl_vs_peak(ecl_per_part(rng), a, e)
 

@@ -14,7 +14,7 @@ from hypotheca.functions.banding import band, range_labels
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
-from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
+from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, round_sql, with_ctes
 from hypotheca.sources.tables import Tables
 
 NHG = 7
@@ -435,3 +435,27 @@ WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
   AND loan_origination_date >= (SELECT last_day(max(pool_cut_off_date) - INTERVAL 12 MONTH) + INTERVAL 1 DAY
                                 FROM tape)
 """, tape=BOOK_A_TAPE_SQL)
+
+# Volume per quarter-end cut-off of the delivered history.
+VOLUME_DEVELOPMENT_SQL = with_ctes(f"""
+SELECT pool_cut_off_date, count(*) AS parts, count(DISTINCT borrower_identifier) AS borrowers,
+  {round_sql('sum(current_balance - coalesce(retained_amount, 0)) / 1000', 2)} AS exposure_k,
+  {round_sql('sum(CASE WHEN loan_term <= 24 THEN current_balance - coalesce(retained_amount, 0) END) / 1000', 2)}
+    AS bridge_k,
+  {round_sql('sum(coalesce(retained_amount, 0)) / 1000', 2)} AS off_balance_k
+FROM tape
+WHERE month(pool_cut_off_date) IN (3, 6, 9, 12)
+  AND account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
+GROUP BY pool_cut_off_date
+""", tape=BOOK_A_TAPE_SQL)
+
+# Exposure-weighted and maximum loan-to-income at the latest cut-off.
+LOAN_TO_INCOME_SQL = with_ctes("""
+SELECT (SELECT sum(a.net_balance * b.lti) / sum(CASE WHEN b.lti IS NOT NULL THEN a.net_balance END)
+        FROM act a JOIN b USING (borrower_identifier)) AS weighted_lti,
+       (SELECT max(lti) FROM b) AS max_lti, (SELECT count(lti) FROM b) AS borrowers
+""", tape=BOOK_A_TAPE_SQL, act=_ACT, b="""
+SELECT borrower_identifier,
+       CASE WHEN max(primary_income + coalesce(secondary_income, 0)) <> 0
+            THEN sum(net_balance) / max(primary_income + coalesce(secondary_income, 0)) END AS lti
+FROM act GROUP BY borrower_identifier""")

@@ -547,3 +547,127 @@ SELECT loan_identifier, borrower_identifier, pool_cut_off_date, eligibility_reas
        forbearance_flag, forborne_exposure
 FROM ranked WHERE rn = 1
 """
+
+
+def _class_sql(pd: str, defaulted: str) -> str:
+    return (f"CASE WHEN {pd} IS NULL THEN NULL WHEN {pd} < 0.01 THEN 1 "
+            + " ".join(f"WHEN {pd} <= {b} THEN {k}" for k, b in enumerate(MASTER_SCALE_BOUNDS, start=2))
+            + f" WHEN ({defaulted}) OR {pd} = 100 THEN 18 END")
+
+
+def _ltpd_sql(p: str) -> str:
+    return f"CASE WHEN {p} = 0 THEN 0 ELSE 100 * (1 - pow(1 - {p} / 100, years)) END"
+
+
+_LGD_SQL = repr(weighted_standin_lgd() / 100)
+
+# Stand-in staging terms of every book B record (all cut-offs).
+_TERMS_SQL = with_ctes(f"""
+SELECT *, {_SCALE_LIST}[rating_class] AS p, {_SCALE_LIST}[init_class] AS p0 FROM (
+  SELECT r.*, i.initial_pd, {_class_sql('r.pd', "r.account_status = 'DFLT'")} AS rating_class,
+         {_class_sql('i.initial_pd', 'false')} AS init_class
+  FROM r JOIN i USING (loan_identifier))
+""", recs=BOOK_B_RECORDS_SQL, r=f"""
+SELECT loan_identifier, borrower_identifier, cut_off, account_status, payment_type,
+  {esma_num('number_months_in_arrears')} AS mpd, {esma_num('arrears_balance')} AS arrears,
+  {esma_num('current_balance')} AS current_balance, {esma_num('deposit_amount')} AS deposit_amount,
+  {esma_num('current_interest_rate')} AS rate,
+  CAST(year(CASE WHEN regexp_matches(trim(date_of_loan_maturity), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                 THEN TRY_CAST(trim(date_of_loan_maturity) AS DATE) END) - year(cut_off) AS DOUBLE) AS years,
+  CAST({_STANDIN_PD_SQL} AS DOUBLE) AS pd
+FROM recs""", i="SELECT loan_identifier, arg_min(pd, cut_off) AS initial_pd FROM r GROUP BY loan_identifier")
+
+# Original-rule stages at the latest book B cut-off.
+IFRS9_STAGE_SQL = f"""
+WITH t AS ({_TERMS_SQL}),
+ps AS (SELECT *, CASE WHEN p = 100 THEN 3
+                      WHEN mpd >= 2 AND p < 100 AND arrears > 0 THEN 2
+                      WHEN {_ltpd_sql('p')} > 3 * ({_ltpd_sql('p0')}) THEN 2
+                      WHEN rating_class IN (15, 16, 17) THEN 2 ELSE 1 END AS part_stage
+       FROM t WHERE cut_off = (SELECT max(cut_off) FROM t))
+SELECT loan_identifier, borrower_identifier, part_stage,
+       max(part_stage) OVER (PARTITION BY borrower_identifier) AS stage
+FROM ps
+"""
+
+_INSURANCE = INSURANCE_REGISTER_LOAD_SQL
+
+# Later-rule stages with reasons for every book B record (all cut-offs).
+_STAGED_SQL = f"""
+WITH t AS ({_TERMS_SQL}),
+lagged AS (SELECT *, lag(arrears, 1) OVER (PARTITION BY loan_identifier ORDER BY cut_off) AS arrears_lag_1 FROM t),
+cuts AS (SELECT DISTINCT cut_off FROM t),
+fb AS (SELECT * FROM (
+         SELECT c.cut_off, f.*, row_number() OVER (PARTITION BY c.cut_off, f.loan_identifier
+             ORDER BY f.pool_cut_off_date DESC, f.etl_updated DESC, f.forbearance_date DESC NULLS LAST,
+                      f.borrower_identifier DESC NULLS LAST, f.eligibility_reason DESC NULLS LAST,
+                      f.forbearance_flag DESC NULLS LAST, f.forborne_exposure DESC NULLS LAST) AS rn
+         FROM (SELECT DISTINCT * FROM forbearance_register) f JOIN cuts c ON f.pool_cut_off_date <= c.cut_off)
+       WHERE rn = 1),
+ins AS (SELECT * FROM (
+          SELECT c.cut_off, g.borrower_identifier, g.provided, row_number() OVER (
+              PARTITION BY c.cut_off, g.borrower_identifier ORDER BY g.as_of_date DESC, g.provided DESC) AS rn
+          FROM ({_INSURANCE}) g JOIN cuts c ON g.as_of_date <= last_day(c.cut_off - INTERVAL 1 MONTH))
+        WHERE rn = 1),
+j AS (SELECT l.*, fb.forbearance_flag AS fl, ins.provided
+      FROM lagged l LEFT JOIN fb ON fb.cut_off = l.cut_off AND fb.loan_identifier = l.loan_identifier
+      LEFT JOIN ins ON ins.cut_off = l.cut_off AND ins.borrower_identifier = l.borrower_identifier),
+ruled AS (SELECT *,
+  CASE WHEN p = 100 OR account_status = 'DFLT' THEN 3 WHEN fl = 'Default' THEN 3
+       WHEN fl IN ('Performing', 'Probation') THEN 2
+       WHEN provided IS NOT NULL AND provided <> 'Yes' THEN 2
+       WHEN mpd >= 2 AND p < 100 AND arrears > 0 AND arrears > 0 AND arrears_lag_1 > 0 THEN 2
+       WHEN mpd >= 2 AND p < 100 AND arrears > 0 THEN 2
+       WHEN {_ltpd_sql('p')} > 3 * ({_ltpd_sql('p0')}) THEN 2
+       WHEN rating_class IN (15, 16, 17) THEN 2 ELSE 1 END AS part_stage,
+  CASE WHEN p = 100 OR account_status = 'DFLT' THEN '{REASON_PD}' WHEN fl = 'Default' THEN '{REASON_FORB_NPE}'
+       WHEN fl IN ('Performing', 'Probation') THEN '{REASON_FORB_PE}'
+       WHEN provided IS NOT NULL AND provided <> 'Yes' THEN '{REASON_INSURANCE}'
+       WHEN mpd >= 2 AND p < 100 AND arrears > 0 AND arrears > 0 AND arrears_lag_1 > 0 THEN '{REASON_ARREARS}'
+       WHEN mpd >= 2 AND p < 100 AND arrears > 0 THEN '{REASON_METHOD}'
+       WHEN {_ltpd_sql('p')} > 3 * ({_ltpd_sql('p0')}) THEN '{REASON_LIFETIME}'
+       WHEN rating_class IN (15, 16, 17) THEN '{REASON_RATING}' ELSE '{REASON_STAGE1}' END AS part_reason
+  FROM j),
+worst AS (SELECT cut_off, borrower_identifier, max(part_stage) AS stage FROM ruled GROUP BY 1, 2),
+reasons AS (SELECT r.cut_off, r.borrower_identifier, min(r.part_reason) AS reason
+            FROM ruled r JOIN worst w ON r.cut_off = w.cut_off AND r.borrower_identifier = w.borrower_identifier
+                                      AND r.part_stage = w.stage GROUP BY 1, 2)
+SELECT ruled.*, w.stage, rs.reason, CASE WHEN w.stage = 3 THEN 100.0 ELSE ruled.p END AS stage_pd,
+       current_balance - coalesce(deposit_amount, 0) AS ead
+FROM ruled JOIN worst w USING (cut_off, borrower_identifier) JOIN reasons rs USING (cut_off, borrower_identifier)
+"""
+
+_LATEST_STAGED = f"SELECT * FROM ({_STAGED_SQL}) WHERE cut_off = (SELECT max(cut_off) FROM ({_STAGED_SQL}))"
+
+# Later-rule stage, reason and PD at the latest book B cut-off.
+IFRS9_STAGE_WITH_REASON_SQL = f"""
+SELECT loan_identifier, borrower_identifier, stage, reason, stage_pd AS pd FROM ({_LATEST_STAGED})
+"""
+
+# Point ECL of stage 1 and 3 parts at the latest cut-off.
+POINT_ECL_SQL = f"""
+SELECT loan_identifier, stage, ead,
+  CASE WHEN stage = 1 THEN round(CAST(stage_pd / 100 * {_LGD_SQL} * ead AS DECIMAL(38,10)), 2)
+       ELSE round(CAST({_LGD_SQL} * ead AS DECIMAL(38,10)), 2) END AS ecl
+FROM ({_LATEST_STAGED}) WHERE stage IN (1, 3)
+"""
+
+_E_K = ("CASE WHEN payment_type = 'FRXX' THEN ("
+        "CASE WHEN rate = 0 THEN (CASE WHEN years <= 0 THEN 0 ELSE "
+        "round(CAST(greatest(ead - k * ead / years, 0) AS DECIMAL(38,10)), 2) END) "
+        "WHEN years <= 0 THEN (CASE WHEN k = 0 THEN ead ELSE 0 END) WHEN k = 0 THEN ead "
+        "ELSE round(CAST(ead * (pow(1 + rate / 1200, years) - pow(1 + rate / 1200, least(k, years))) "
+        "/ nullif(pow(1 + rate / 1200, years) - 1, 0) AS DECIMAL(38,10)), 2) END) "
+        "WHEN payment_type = 'FIXE' THEN (CASE WHEN years <= 0 THEN 0 ELSE "
+        "round(CAST(greatest(ead - k * ead / years, 0) AS DECIMAL(38,10)), 2) END) "
+        "WHEN payment_type = 'BLLT' THEN (CASE WHEN k <= years THEN ead ELSE 0 END) END")
+
+# Discounted lifetime ECL of stage 2 parts at the latest cut-off.
+LIFETIME_ECL_SQL = f"""
+SELECT loan_identifier, ead,
+  round(CAST(sum((pow(1 - stage_pd / 100, k) - pow(1 - stage_pd / 100, k + 1)) * {_LGD_SQL}
+                 * CAST({_E_K} AS DOUBLE) * pow(1 + rate / 100, -k)) AS DECIMAL(38,10)), 2) AS ecl
+FROM ({_LATEST_STAGED}) s, (SELECT CAST(range AS DOUBLE) AS k FROM range(0, 37))
+WHERE stage = 2
+GROUP BY loan_identifier, ead
+"""

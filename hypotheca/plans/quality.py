@@ -13,7 +13,8 @@ from hypotheca.functions.parsing import day_month_year, esma_number, iso_date
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off, file_pool
-from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, with_ctes
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, file_cut_off_sql, iso_date_sql,
+                                     with_ctes)
 from hypotheca.sources.tables import Tables
 
 
@@ -235,3 +236,34 @@ FROM (
          coalesce({esma_num('deposit_amount', 'DECIMAL(18,2)')}, 0) FROM recs)
 GROUP BY book, cut_off
 """, tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
+
+# Purchases of the latest book B month: parts added to the pool in that month.
+PURCHASE_SUMMARY_SQL = with_ctes(f"""
+SELECT count(*) AS parts, count(DISTINCT borrower_identifier) AS borrowers,
+  sum({esma_num('original_balance')}) AS original, sum({esma_num('current_balance')}) AS gross,
+  sum({esma_num('deposit_amount')}) AS deposit,
+  sum({esma_num('current_balance')}) - sum({esma_num('deposit_amount')}) AS net
+FROM recs
+WHERE cut_off = (SELECT max(cut_off) FROM recs)
+  AND last_day({iso_date_sql('pool_additional_date')}) = (SELECT max(cut_off) FROM recs)
+""", recs=BOOK_B_RECORDS_SQL)
+
+_TEXT_AMOUNT = ("CASE WHEN NOT starts_with(current_balance, 'ND') AND NOT regexp_matches(current_balance, '[A-Za-z]') "
+                "THEN TRY_CAST(trim(current_balance) AS DOUBLE) END")
+_RAW_CUT = ("CASE WHEN regexp_matches(regexp_replace(trim(pool_cut_off_date), '[./]', '-', 'g'), "
+            "'^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN CAST(try_strptime(regexp_replace(trim(pool_cut_off_date), "
+            "'[./]', '-', 'g'), '%d-%m-%Y') AS DATE) END")
+_BOOK = "CASE WHEN contains(loan_identifier, '-') THEN 'A' ELSE 'B' END"
+
+# Rows, parts and balance per layer, book and cut-off.
+CONTROL_TOTALS_SQL = with_ctes(f"""
+SELECT layer, book, cut_off, count(*) AS row_count, count(DISTINCT loan_identifier) AS parts, sum(balance) AS balance
+FROM (
+  SELECT 'ecb_raw' AS layer, {_BOOK} AS book, {_RAW_CUT} AS cut_off, loan_identifier, {_TEXT_AMOUNT} AS balance
+  FROM ecb_tape_raw
+  UNION ALL
+  SELECT 'ecb_typed', {_BOOK}, pool_cut_off_date, loan_identifier, current_balance FROM tape
+  UNION ALL
+  SELECT 'esma_raw', {_BOOK}, {file_cut_off_sql()}, loan_identifier, {_TEXT_AMOUNT} FROM esma_loans_raw)
+GROUP BY layer, book, cut_off
+""", tape=BOOK_A_TAPE_SQL)

@@ -125,3 +125,25 @@ def latest_cut_off_a() -> str:
     return "(SELECT max(pool_cut_off_date) FROM tape)"
 
 
+
+
+def file_cut_off_sql(c: str = "etl_source_file") -> str:
+    return (f"CASE WHEN starts_with({c}, 'ANNEX2_') "
+            f"THEN last_day(CAST(try_strptime(substr({c}, 42, 7), '%Y_%m') AS DATE)) "
+            f"WHEN regexp_matches({c}, '^[0-9]{{6}}') "
+            f"THEN last_day(CAST(try_strptime(substr({c}, 1, 6), '%Y%m') AS DATE)) END")
+
+
+def file_pool_sql(c: str = "etl_source_file") -> str:
+    return (f"CASE WHEN starts_with({c}, 'ANNEX2_') THEN substr({c}, 38, 3) "
+            f"WHEN regexp_matches({c}, '^[0-9]{{6}}') THEN substr({c}, 18, 3) END")
+
+
+def iso_date_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+            f"THEN TRY_CAST(trim({c}) AS DATE) END")
+
+
+def round_sql(expr: str, digits: int) -> str:
+    """Half-away-from-zero rounding of a double on its decimal form."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), {digits}) AS DOUBLE)"

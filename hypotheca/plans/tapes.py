@@ -21,7 +21,8 @@ from hypotheca.operators.relational import latest_per_key
 from hypotheca.plans.params import as_date, latest_value
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
 from hypotheca.sources.tables import Tables, spread
-from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, with_ctes
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
+                                     file_pool_sql, tiebreak, with_ctes)
 
 # Typed columns of the ECB layout, by type, in the stored order.
 ECB_TEXT = ["pool_identifier", "loan_identifier", "borrower_identifier", "property_identifier",
@@ -369,3 +370,23 @@ SELECT loan_identifier, cut_off,
   {_case_map('origination_channel', codes.CHANNEL)} AS origination_channel
 FROM recs
 """, recs=BOOK_B_RECORDS_SQL)
+
+# Loan and collateral records of the same delivery, one row per part and property.
+ESMA_TAPE_ASSEMBLY_SQL = f"""
+WITH loans AS (
+  SELECT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool,
+         CASE WHEN starts_with(etl_source_file, 'ANNEX2_') THEN 'B'
+              WHEN regexp_matches(etl_source_file, '^[0-9]{{6}}') THEN 'A' END AS book
+  FROM esma_loans_raw),
+rl AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off, pool
+                                 ORDER BY etl_updated DESC, {tiebreak(ESMA_LOAN_COLUMNS, ('loan_identifier',))},
+                                          book DESC NULLS LAST) AS rn
+    FROM loans) WHERE rn = 1),
+coll AS (SELECT DISTINCT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool FROM esma_collateral_raw)
+SELECT rl.cut_off, rl.pool, rl.loan_identifier, c.property_identifier, rl.borrower_identifier, rl.current_balance,
+       rl.account_status, rl.payment_type, c.current_valuation_amount, c.current_loan_to_value,
+       c.type_of_guarantee_provider
+FROM rl JOIN coll c ON rl.loan_identifier = c.loan_identifier AND rl.cut_off = c.cut_off AND rl.pool = c.pool
+"""

@@ -39,4 +39,13 @@ PAIRS = {
     "value_breaks": (source.value_breaks_job, source.VALUE_BREAKS_SQL),
     "collateral_country_control": (source.collateral_country_control_job, source.COLLATERAL_COUNTRY_CONTROL_SQL),
     "gross_net_balances": (quality.gross_net_balances_job, quality.GROSS_NET_BALANCES_SQL),
+    "esma_tape_assembly": (tapes.esma_tape_assembly_job, tapes.ESMA_TAPE_ASSEMBLY_SQL),
+    "purchase_summary": (quality.purchase_summary_job, quality.PURCHASE_SUMMARY_SQL),
+    "control_totals": (quality.control_totals_job, quality.CONTROL_TOTALS_SQL),
+    "volume_development": (exposure.volume_development_job, exposure.VOLUME_DEVELOPMENT_SQL),
+    "loan_to_income": (exposure.loan_to_income_job, exposure.LOAN_TO_INCOME_SQL),
+    "ifrs9_stage": (ifrs9.ifrs9_stage_job, ifrs9.IFRS9_STAGE_SQL),
+    "ifrs9_stage_with_reason": (ifrs9.ifrs9_stage_with_reason_job, ifrs9.IFRS9_STAGE_WITH_REASON_SQL),
+    "point_ecl": (ifrs9.point_ecl_job, ifrs9.POINT_ECL_SQL),
+    "lifetime_ecl": (ifrs9.lifetime_ecl_job, ifrs9.LIFETIME_ECL_SQL),
 }

@@ -19,6 +19,7 @@ from hypotheca.operators.relational import greatest_per_key
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.functions.parsing import esma_number, iso_date
+from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
@@ -240,8 +241,8 @@ def point_ecl(staged: DataFrame) -> DataFrame:
     """Twelve-month ECL in stage 1 (PD x LGD x EAD), loss in stage 3 (LGD x EAD)."""
     lgd = _lgd_fraction(staged)
     s = staged.where(F.col("stage").isin(1, 3)).withColumn("ead", exposure_at_default())
-    ecl = F.when(F.col("stage") == 1, F.round(F.col("pd") / 100 * lgd * F.col("ead"), 2)) \
-        .otherwise(F.round(lgd * F.col("ead"), 2))
+    ecl = F.when(F.col("stage") == 1, round_half_away(F.col("pd") / 100 * lgd * F.col("ead"), 2)) \
+        .otherwise(round_half_away(lgd * F.col("ead"), 2))
     return s.withColumn("ecl", ecl)
 
 
@@ -249,12 +250,13 @@ def exposure_profile(k: Column, ead: Column, rate: Column, years: Column, paymen
     """Exposure ``k`` months ahead: annuity, linear or bullet; other types NULL."""
     g = 1 + rate / 1200
     linear = F.when(years <= 0, F.lit(0.0)).otherwise(
-        F.round(F.greatest(ead - k * ead / years, F.lit(0.0)), 2))
+        round_half_away(F.greatest(ead - k * ead / years, F.lit(0.0)), 2))
     annuity = (F.when(rate == 0, linear)
                .when(years <= 0, F.when(k == 0, ead).otherwise(F.lit(0.0)))
                .when(k == 0, ead)
-               .otherwise(F.round(ead * F.try_divide(F.pow(g, years) - F.pow(g, F.least(k.cast("double"), years)),
-                                                     F.pow(g, years) - 1), 2)))
+               .otherwise(round_half_away(ead * F.try_divide(F.pow(g, years)
+                                                             - F.pow(g, F.least(k.cast("double"), years)),
+                                                             F.pow(g, years) - 1), 2)))
     bullet = F.when(k <= years, ead).otherwise(F.lit(0.0))
     return (F.when(payment_type == "FRXX", annuity).when(payment_type == "FIXE", linear)
             .when(payment_type == "BLLT", bullet))
@@ -276,7 +278,7 @@ def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
 
     total = F.aggregate(F.sequence(F.lit(0), F.lit(horizon)), F.lit(None).cast("double"),
                         lambda acc, k: F.when(term(k).isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + term(k)))
-    return s.withColumn("ecl", F.round(total, 2))
+    return s.withColumn("ecl", round_half_away(total, 2))
 
 
 def ecl_per_part(staged: DataFrame) -> DataFrame:

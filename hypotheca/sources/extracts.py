@@ -18,10 +18,14 @@ SAMPLE_ROWS = 10
 
 
 def _lines(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    return (spark.read.option("encoding", encoding).option("lineSep", "\n").text(folder)
+    """Whole lines with their file, read by the CSV reader (which honours the
+    encoding) with a separator and quote that never occur."""
+    return (spark.read.schema("line string").option("encoding", encoding).option("sep", "\u0001")
+            .option("quote", "\u0000").option("escape", "\u0000").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(folder)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
+                    F.monotonically_increasing_id().alias("_pos"), F.coalesce(F.col("line"), F.lit("")).alias("line")))
 
 
 def extract_catalog(spark: SparkSession, folder: str, mapping: DataFrame) -> DataFrame:

@@ -291,8 +291,8 @@ def ecl_per_part(staged: DataFrame) -> DataFrame:
 
 def ecl_by_stage(ecl: DataFrame) -> DataFrame:
     return ecl.groupBy("stage", "reason").agg(
-        F.count(F.lit(1)).alias("parts"), F.round(F.sum("ead") / 1e6, 2).alias("ead_m"),
-        F.round(F.sum("ecl") / 1000, 2).alias("ecl_k"))
+        F.count(F.lit(1)).alias("parts"), round_half_away(F.sum("ead") / 1e6, 2).alias("ead_m"),
+        round_half_away(F.sum("ecl") / 1000, 2).alias("ecl_k"))
 
 
 def stage_group_summary(ecl: DataFrame) -> DataFrame:
@@ -302,8 +302,8 @@ def stage_group_summary(ecl: DataFrame) -> DataFrame:
     labelled = ecl.select(F.explode(groups).alias("stage_group"), "ead", "ecl").where(
         F.col("stage_group").isNotNull())
     agg = labelled.groupBy("stage_group").agg(
-        F.count(F.lit(1)).alias("parts"), F.round(F.sum("ead") / 1e6, 2).alias("ead_m"),
-        F.round(F.sum("ecl") / 1e6, 2).alias("ecl_m"))
+        F.count(F.lit(1)).alias("parts"), round_half_away(F.sum("ead") / 1e6, 2).alias("ead_m"),
+        round_half_away(F.sum("ecl") / 1e6, 2).alias("ecl_m"))
     all_groups = ecl.sparkSession.createDataFrame([("1&2",), ("3",), ("total",)], "stage_group string")
     return all_groups.join(F.broadcast(agg), "stage_group", "left").select(
         "stage_group", F.coalesce(F.col("parts"), F.lit(0)).cast("bigint").alias("parts"), "ead_m", "ecl_m")
@@ -673,3 +673,97 @@ FROM ({_LATEST_STAGED}) s, (SELECT CAST(range AS DOUBLE) AS k FROM range(0, 37))
 WHERE stage = 2
 GROUP BY loan_identifier, ead
 """
+
+# Point or lifetime ECL of every book B record (all cut-offs).
+_ECL_ALL_SQL = f"""
+WITH st AS ({_STAGED_SQL}),
+pt AS (SELECT cut_off, loan_identifier, borrower_identifier, stage, reason, ead,
+         CASE WHEN stage = 1 THEN round(CAST(stage_pd / 100 * {_LGD_SQL} * ead AS DECIMAL(38,10)), 2)
+              ELSE round(CAST({_LGD_SQL} * ead AS DECIMAL(38,10)), 2) END AS ecl
+       FROM st WHERE stage IN (1, 3)),
+lt AS (SELECT cut_off, loan_identifier, borrower_identifier, stage, reason, ead,
+         round(CAST(sum((pow(1 - stage_pd / 100, k) - pow(1 - stage_pd / 100, k + 1)) * {_LGD_SQL}
+                        * CAST({_E_K} AS DOUBLE) * pow(1 + rate / 100, -k)) AS DECIMAL(38,10)), 2) AS ecl
+       FROM st, (SELECT CAST(range AS DOUBLE) AS k FROM range(0, 37))
+       WHERE stage = 2 GROUP BY cut_off, loan_identifier, borrower_identifier, stage, reason, ead)
+SELECT cut_off, loan_identifier, borrower_identifier, stage, reason, ead, CAST(ecl AS DOUBLE) AS ecl FROM pt
+UNION ALL
+SELECT cut_off, loan_identifier, borrower_identifier, stage, reason, ead, CAST(ecl AS DOUBLE) FROM lt
+"""
+
+# EAD and ECL by stage and reason at the latest cut-off.
+ECL_BY_STAGE_SQL = f"""
+WITH e AS ({_ECL_ALL_SQL})
+SELECT stage, reason, count(*) AS parts,
+  CAST(round(CAST(sum(ead) / 1e6 AS DECIMAL(38,10)), 2) AS DOUBLE) AS ead_m,
+  CAST(round(CAST(sum(ecl) / 1000 AS DECIMAL(38,10)), 2) AS DOUBLE) AS ecl_k
+FROM e WHERE cut_off = (SELECT max(cut_off) FROM e) GROUP BY stage, reason
+"""
+
+# Stages 1 and 2 together, stage 3 and the total at the latest cut-off.
+STAGE_GROUP_SUMMARY_SQL = f"""
+WITH e AS (SELECT * FROM ({_ECL_ALL_SQL}) WHERE cut_off = (SELECT max(cut_off) FROM ({_ECL_ALL_SQL}))),
+g AS (SELECT '1&2' AS stage_group, ead, ecl FROM e WHERE stage IN (1, 2)
+      UNION ALL SELECT '3', ead, ecl FROM e WHERE stage = 3
+      UNION ALL SELECT 'total', ead, ecl FROM e),
+names AS (SELECT * FROM (VALUES ('1&2'), ('3'), ('total')) v(stage_group))
+SELECT n.stage_group, count(g.stage_group) AS parts,
+  CAST(round(CAST(sum(g.ead) / 1e6 AS DECIMAL(38,10)), 2) AS DOUBLE) AS ead_m,
+  CAST(round(CAST(sum(g.ecl) / 1e6 AS DECIMAL(38,10)), 2) AS DOUBLE) AS ecl_m
+FROM names n LEFT JOIN g USING (stage_group) GROUP BY n.stage_group
+"""
+
+# Coverage per delivered cut-off.
+COVERAGE_RATIO_SQL = f"""
+SELECT cut_off, sum(ead) AS ead, sum(ecl) AS ecl,
+       CASE WHEN sum(ead) <> 0 THEN 100 * sum(ecl) / sum(ead) END AS coverage
+FROM ({_ECL_ALL_SQL}) GROUP BY cut_off
+"""
+
+_QUARTER = f"""
+WITH e AS ({_ECL_ALL_SQL}),
+bounds AS (SELECT last_day(max(cut_off) - INTERVAL 3 MONTH) AS a, max(cut_off) AS z FROM e),
+rng AS (SELECT e.* FROM e, bounds WHERE e.cut_off BETWEEN bounds.a AND bounds.z)
+"""
+
+# Roll-forward per part over the last quarter.
+ECL_MOVEMENT_SQL = _QUARTER + """
+, per AS (
+  SELECT loan_identifier,
+    coalesce(max(CASE WHEN cut_off = (SELECT a FROM bounds) THEN coalesce(ecl, 0) END), 0) AS s,
+    coalesce(max(CASE WHEN cut_off = (SELECT z FROM bounds) THEN coalesce(ecl, 0) END), 0) AS en,
+    coalesce(max(coalesce(ecl, 0)), 0) AS m
+  FROM rng GROUP BY loan_identifier
+  HAVING bool_or(cut_off = (SELECT a FROM bounds)) OR bool_or(cut_off = (SELECT z FROM bounds)))
+SELECT loan_identifier, s AS opening, en AS closing, m AS peak, greatest(0, en - s) AS addition,
+  greatest(s - en - 0, 0) AS release, least(0, s) AS usage, en - s AS change, greatest(0, m - s) AS peak_addition,
+  greatest(m - en - 0, 0) AS peak_release, least(0, m) AS direct_write_off, greatest(0 - s, 0) AS uncovered,
+  en - s - greatest(0, en - s) + greatest(s - en - 0, 0) + least(0, s) AS check_value
+FROM per
+"""
+
+# Total ECL against the sum of each part's peak over the last quarter.
+ECL_VS_PEAK_SQL = _QUARTER + """
+, peaks AS (SELECT loan_identifier, max(ecl) AS peak FROM rng GROUP BY loan_identifier)
+SELECT cut_off, sum(ecl) AS total_ecl, sum(peak) AS peak_sum FROM rng JOIN peaks USING (loan_identifier)
+GROUP BY cut_off
+"""
+
+# Parts whose stage differs between the original and later rules at the latest cut-off.
+STAGE_CHANGES_SQL = f"""
+WITH o AS ({IFRS9_STAGE_SQL}), n AS ({_LATEST_STAGED})
+SELECT o.loan_identifier, o.stage AS old_stage, n.stage AS new_stage, n.reason, n.ead
+FROM o JOIN n USING (loan_identifier) WHERE o.stage IS DISTINCT FROM n.stage
+"""
+
+# Parts of borrowers without insurance evidence, stage before and after the insurance rule.
+UNINSURED_STAGE_IMPACT_SQL = f"""
+WITH o AS ({IFRS9_STAGE_SQL}),
+d AS (SELECT max(cut_off) AS d FROM ({BOOK_B_RECORDS_SQL})),
+ins AS (SELECT * FROM (
+          SELECT g.borrower_identifier, g.provided,
+                 row_number() OVER (PARTITION BY g.borrower_identifier ORDER BY g.as_of_date DESC, g.provided DESC) AS rn
+          FROM ({INSURANCE_REGISTER_LOAD_SQL}) g, d WHERE g.as_of_date <= d.d) WHERE rn = 1)
+SELECT loan_identifier, borrower_identifier, stage AS old_stage, CASE WHEN stage = 1 THEN 2 ELSE stage END AS new_stage
+FROM o WHERE borrower_identifier IN (SELECT borrower_identifier FROM ins WHERE provided <> 'Yes')
+"""

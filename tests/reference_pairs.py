@@ -48,4 +48,11 @@ PAIRS = {
     "ifrs9_stage_with_reason": (ifrs9.ifrs9_stage_with_reason_job, ifrs9.IFRS9_STAGE_WITH_REASON_SQL),
     "point_ecl": (ifrs9.point_ecl_job, ifrs9.POINT_ECL_SQL),
     "lifetime_ecl": (ifrs9.lifetime_ecl_job, ifrs9.LIFETIME_ECL_SQL),
+    "ecl_by_stage": (ifrs9.ecl_by_stage_job, ifrs9.ECL_BY_STAGE_SQL),
+    "stage_group_summary": (ifrs9.stage_group_summary_job, ifrs9.STAGE_GROUP_SUMMARY_SQL),
+    "coverage_ratio": (ifrs9.coverage_ratio_job, ifrs9.COVERAGE_RATIO_SQL),
+    "ecl_movement": (ifrs9.ecl_movement_job, ifrs9.ECL_MOVEMENT_SQL),
+    "ecl_vs_peak": (ifrs9.ecl_vs_peak_job, ifrs9.ECL_VS_PEAK_SQL),
+    "stage_changes": (ifrs9.stage_changes_job, ifrs9.STAGE_CHANGES_SQL),
+    "uninsured_stage_impact": (ifrs9.uninsured_stage_impact_job, ifrs9.UNINSURED_STAGE_IMPACT_SQL),
 }

@@ -453,3 +453,99 @@ WHERE country <> 'NL'
   AND loan_number IN (SELECT TRY_CAST(substr(loan_identifier, 1, 7) AS BIGINT) FROM recs
                       WHERE cut_off = (SELECT max(cut_off) FROM recs))
 """, recs=BOOK_B_RECORDS_SQL)
+
+_DELIVERED_FULL = with_ctes(f"""
+SELECT loan_identifier, {esma_num('original_balance')} AS original_balance,
+  {esma_num('current_balance')} AS current_balance, {esma_num('deposit_amount')} AS deposit_amount,
+  {esma_num('current_interest_rate')} AS current_interest_rate, {esma_num('loan_term', 'INTEGER')} AS loan_term,
+  {esma_num('number_months_in_arrears', 'INTEGER')} AS number_months_in_arrears,
+  CASE payment_type WHEN 'FRXX' THEN 1 WHEN 'FIXE' THEN 2 WHEN 'BLLT' THEN 6 END AS payment_type
+FROM recs
+WHERE cut_off = (SELECT last_day(CAST(max(etl_updated) AS DATE) - INTERVAL 1 MONTH) FROM source_loan_parts)
+""", recs=BOOK_B_RECORDS_SQL)
+
+# Match and mismatch counts per field between the source rebuild and the delivered tape.
+RECONCILE_FIELDS_SQL = f"""
+WITH j AS (SELECT l.*, r.original_balance, r.current_balance, r.deposit_amount AS tape_deposit,
+                  r.current_interest_rate, r.loan_term, r.number_months_in_arrears, r.payment_type
+           FROM ({SOURCE_TAPE_REBUILD_SQL}) l JOIN ({_DELIVERED_FULL}) r USING (loan_identifier)),
+c AS (
+  SELECT 'principal' AS field, abs(coalesce(principal, 0) - coalesce(original_balance, 0)) < 1.0 AS ok FROM j
+  UNION ALL SELECT 'outstanding', abs(coalesce(outstanding, 0) - coalesce(current_balance, 0)) < 1.0 FROM j
+  UNION ALL SELECT 'deposit_amount', abs(coalesce(deposit_amount, 0) - coalesce(tape_deposit, 0)) < 1.0 FROM j
+  UNION ALL SELECT 'interest_rate', abs(coalesce(interest_rate, 0) - coalesce(current_interest_rate, 0)) < 0.01 FROM j
+  UNION ALL SELECT 'term_months', coalesce(term_months = loan_term, false) FROM j
+  UNION ALL SELECT 'arrears_months', coalesce(arrears_months, 0) = coalesce(number_months_in_arrears, 0) FROM j
+  UNION ALL SELECT 'repayment_type', coalesce(repayment_type, 0) = coalesce(payment_type, 0) FROM j)
+SELECT field, count(*) FILTER (WHERE ok) AS matched, count(*) FILTER (WHERE NOT ok) AS mismatched
+FROM c GROUP BY field
+"""
+
+# Rows present on one side only of the source-versus-tape reconciliation.
+UNMATCHED_ROWS_SQL = f"""
+WITH l AS ({SOURCE_TAPE_REBUILD_SQL}), r AS ({_DELIVERED_FULL})
+SELECT 'source' AS side, loan_identifier, CAST(outstanding AS DOUBLE) AS balance, interest_rate, term_months AS term
+FROM l WHERE loan_identifier IS NULL OR loan_identifier NOT IN (SELECT loan_identifier FROM r
+                                                                 WHERE loan_identifier IS NOT NULL)
+UNION ALL
+SELECT 'tape', loan_identifier, current_balance, current_interest_rate, loan_term
+FROM r WHERE loan_identifier IS NULL OR loan_identifier NOT IN (SELECT loan_identifier FROM l
+                                                                 WHERE loan_identifier IS NOT NULL)
+"""
+
+# Open parts of every pool at the latest load, per active collateral row, with allocated deposits.
+POOL_COMPOSITION_REPORT_SQL = f"""
+WITH p AS ({_LATEST_PARTS}),
+per_loan AS (SELECT loan_number, CAST(sum(coalesce(deposit_amount, 0)) AS DECIMAL(28,2)) AS deposits,
+                    min(part_number) AS lowest FROM p GROUP BY 1),
+c AS (SELECT DISTINCT loan_number, collateral_id, valuation_amount FROM ({_LATEST_COLL}) WHERE status = 'active')
+SELECT p.loan_number, p.part_number, p.pool_number, p.outstanding, p.interest_rate, c.collateral_id,
+       c.valuation_amount,
+       CAST(CASE WHEN p.part_number = per_loan.lowest THEN per_loan.deposits ELSE 0 END AS DECIMAL(28,2))
+         AS allocated_deposit
+FROM p JOIN per_loan USING (loan_number) LEFT JOIN c USING (loan_number)
+WHERE p.pool_end_date IS NULL
+"""
+
+# Loans whose top-valued active collateral is bridging and whose largest part exceeds 98% of it.
+BRIDGE_OVER_VALUE_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT loan_number, collateral_id, valuation_amount, is_bridging,
+             row_number() OVER (PARTITION BY loan_number ORDER BY valuation_amount DESC NULLS LAST, collateral_id,
+                                valuation_amount, is_bridging NULLS FIRST) AS rn
+           FROM ({_LATEST_COLL}) WHERE status = 'active') WHERE rn = 1),
+p AS (SELECT * FROM (SELECT loan_number, part_number, outstanding,
+             row_number() OVER (PARTITION BY loan_number ORDER BY outstanding DESC NULLS LAST, part_number) AS rn
+           FROM ({_LATEST_PARTS})) WHERE rn = 1)
+SELECT loan_number, c.collateral_id, c.valuation_amount, p.part_number, p.outstanding
+FROM c JOIN p USING (loan_number)
+WHERE c.is_bridging = 'T' AND p.outstanding > 0.98 * c.valuation_amount
+"""
+
+# Collateral with missing or unacceptable valuation evidence at the latest cut-off.
+VALUATION_EVIDENCE_SQL = with_ctes(f"""
+SELECT DISTINCT * FROM (
+  SELECT collateral_id, loan_number, 'no report' AS issue, report_type, valuation_type FROM c
+  WHERE report_type IS NULL
+  UNION ALL
+  SELECT collateral_id, loan_number, 'report not allowed', report_type, valuation_type FROM c
+  WHERE report_type IS NOT NULL AND report_type NOT IN ('full', 'desktop')
+  UNION ALL
+  SELECT collateral_id, loan_number, 'tax valuation, loan not booked', report_type, valuation_type FROM c
+  WHERE valuation_type = 'tax' AND loan_number NOT IN (SELECT loan_number FROM booked WHERE loan_number IS NOT NULL))
+""", recs=BOOK_B_RECORDS_SQL, c=f"SELECT DISTINCT collateral_id, loan_number, report_type, valuation_type FROM ({_LATEST_COLL})",
+    booked="""SELECT DISTINCT TRY_CAST(substr(loan_identifier, 1, 7) AS BIGINT) AS loan_number FROM recs
+              WHERE cut_off = (SELECT max(cut_off) FROM recs)""")
+
+# Loans whose bullet balance exceeds 98% of their first recorded valuation.
+OVER_FIRST_VALUATION_SQL = with_ctes(f"""
+SELECT b.loan_number, b.bullet_original, f.valuation_amount AS first_valuation,
+       f.valuation_date AS first_valuation_date
+FROM (SELECT TRY_CAST(substr(loan_identifier, 1, 7) AS BIGINT) AS loan_number,
+             sum({esma_num('original_balance')}) AS bullet_original
+      FROM recs WHERE cut_off = (SELECT max(cut_off) FROM recs) AND payment_type = 'BLLT' GROUP BY 1) b
+JOIN (SELECT * FROM (SELECT loan_number, valuation_amount, valuation_date, row_number() OVER (
+          PARTITION BY loan_number ORDER BY valuation_date NULLS LAST, collateral_id, etl_updated,
+                                            valuation_amount NULLS FIRST) AS rn
+        FROM source_collateral WHERE is_main = 'T') WHERE rn = 1) f USING (loan_number)
+WHERE b.bullet_original > 0.98 * f.valuation_amount
+""", recs=BOOK_B_RECORDS_SQL)

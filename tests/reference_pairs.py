@@ -55,4 +55,10 @@ PAIRS = {
     "ecl_vs_peak": (ifrs9.ecl_vs_peak_job, ifrs9.ECL_VS_PEAK_SQL),
     "stage_changes": (ifrs9.stage_changes_job, ifrs9.STAGE_CHANGES_SQL),
     "uninsured_stage_impact": (ifrs9.uninsured_stage_impact_job, ifrs9.UNINSURED_STAGE_IMPACT_SQL),
+    "reconcile_fields": (source.reconcile_fields_job, source.RECONCILE_FIELDS_SQL),
+    "unmatched_rows": (source.unmatched_rows_job, source.UNMATCHED_ROWS_SQL),
+    "pool_composition_report": (source.pool_composition_report_job, source.POOL_COMPOSITION_REPORT_SQL),
+    "bridge_over_value": (source.bridge_over_value_job, source.BRIDGE_OVER_VALUE_SQL),
+    "valuation_evidence": (source.valuation_evidence_job, source.VALUATION_EVIDENCE_SQL),
+    "over_first_valuation": (source.over_first_valuation_job, source.OVER_FIRST_VALUATION_SQL),
 }

@@ -16,7 +16,7 @@ from hypotheca.functions.parsing import esma_number, iso_date
 from hypotheca.operators.relational import table_latest
 from hypotheca.plans import exposure, quality, source, tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
-from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, with_ctes
+from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 
 # Nationalities that pass: EU member states, then the EFTA states.
@@ -214,3 +214,52 @@ WHERE orig >= (SELECT last_day(max(cut_off) - INTERVAL 12 MONTH) + INTERVAL 1 DA
   AND p.nationality IS NOT NULL AND upper(p.nationality) NOT IN ({_EU_EFTA_SQL})
 GROUP BY orig
 """, recs=BOOK_B_RECORDS_SQL)
+
+# Borrowers whose long-term bullet parts exceed half of their property value.
+INTEREST_ONLY_SHARE_SQL = f"""
+WITH asm AS ({_ASSEMBLED_B}),
+parts AS (SELECT DISTINCT borrower_identifier, loan_identifier, payment_type,
+                 {esma_num('loan_term')} AS lt, {esma_num('original_balance')} AS ob FROM asm),
+bullet AS (SELECT borrower_identifier, sum(CASE WHEN payment_type = 'BLLT' AND lt > 30 THEN ob END) AS bullet_original
+           FROM parts GROUP BY 1),
+props AS (SELECT borrower_identifier, CAST(ceil(sum(v)) AS DOUBLE) AS valuation FROM (
+            SELECT borrower_identifier, property_identifier, max({esma_num('valuation_text')}) AS v
+            FROM asm GROUP BY 1, 2) GROUP BY 1)
+SELECT borrower_identifier, bullet_original, valuation, bullet_original / nullif(valuation, 0) AS share
+FROM bullet JOIN props USING (borrower_identifier) WHERE bullet_original > 0.5 * valuation
+"""
+
+# Bullet parts whose original balance exceeds 98% of their properties' value.
+BULLET_OVER_VALUE_SQL = f"""
+WITH pp AS (SELECT loan_identifier, property_identifier, max({esma_num('valuation_text')}) AS v,
+                   max({esma_num('original_balance')}) AS ob
+            FROM ({_ASSEMBLED_B}) WHERE payment_type = 'BLLT' GROUP BY 1, 2)
+SELECT loan_identifier, max(ob) AS original_balance, sum(v) AS valuation FROM pp GROUP BY 1
+HAVING max(ob) > 0.98 * sum(v)
+"""
+
+_LABELS_SQL = " ".join(f"WHEN '{k}' THEN {v}" for k, v in exposure.ENERGY_LABELS.items())
+_ERA_SQL = ("CASE WHEN construction_year IS NULL THEN 0 "
+            + " ".join(f"WHEN construction_year <= {y} THEN {i}" for i, y in enumerate(exposure.ERA_LAST_YEARS))
+            + f" ELSE {len(exposure.ERA_LAST_YEARS)} END")
+
+# Energy label of every book B part at the latest cut-off from the main register collateral.
+ENERGY_LABEL_FROM_REGISTER_SQL = with_ctes(f"""
+SELECT loan_identifier, collateral_id, cls AS property_class,
+  CASE WHEN energy_label IS NULL THEN (CASE cls {_LABELS_SQL} END)[({_ERA_SQL}) + 1]
+       WHEN contains(lower(energy_label), 'gel') THEN 'G' WHEN contains(lower(energy_label), 'a') THEN 'A'
+       ELSE energy_label END AS energy_label
+FROM (SELECT p.loan_identifier, reg.collateral_id, reg.energy_label, reg.construction_year,
+        CASE WHEN coalesce(contains(lower(reg.property_type_text), 'house'), false) THEN 'house'
+             ELSE 'apartment' END AS cls
+      FROM (SELECT loan_identifier, TRY_CAST(substr(loan_identifier, 1, 7) AS BIGINT) AS loan_number FROM recs
+            WHERE cut_off = (SELECT max(cut_off) FROM recs)) p
+      LEFT JOIN reg USING (loan_number))
+""", recs=BOOK_B_RECORDS_SQL, reg="""
+SELECT * FROM (
+  SELECT loan_number, collateral_id, property_type_text, energy_label, construction_year,
+         row_number() OVER (PARTITION BY loan_number ORDER BY collateral_id DESC, property_type_text DESC NULLS LAST,
+                            energy_label DESC NULLS LAST, construction_year DESC NULLS LAST) AS rn
+  FROM source_collateral
+  WHERE etl_updated = (SELECT max(etl_updated) FROM source_collateral) AND is_main = 'T')
+WHERE rn = 1""")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from hypotheca.functions import codes
 from hypotheca.functions.banding import recode
 from hypotheca.functions.parsing import day_month_year, esma_number, iso_date
+from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off, file_pool
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, file_cut_off_sql, iso_date_sql,
-                                     with_ctes)
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
+                                     file_pool_sql, iso_date_sql, tiebreak, with_ctes)
 from hypotheca.sources.tables import Tables
 
 
@@ -99,7 +100,7 @@ def compare_feeds(tape_a: DataFrame, esma_loans: DataFrame, cut_off) -> DataFram
     new = tapes.book_a_esma_records(esma_loans).where(F.col("cut_off") == d).select(
         "loan_identifier", esma_number("current_balance").alias("new_balance"),
         esma_number("current_interest_rate").alias("new_rate"),
-        F.round(esma_number("number_months_in_arrears") / 30).cast("int").alias("new_months_arrears"),
+        round_half_away(esma_number("number_months_in_arrears") / 30).cast("int").alias("new_months_arrears"),
         recode(F.when(~F.col("account_status").startswith("ND"), F.col("account_status")),
                codes.LEGACY_ACCOUNT_STATUS).alias("new_status"))
     return legacy.join(new, "loan_identifier", "left").select(
@@ -267,3 +268,56 @@ FROM (
   SELECT 'esma_raw', {_BOOK}, {file_cut_off_sql()}, loan_identifier, {_TEXT_AMOUNT} FROM esma_loans_raw)
 GROUP BY layer, book, cut_off
 """, tape=BOOK_A_TAPE_SQL)
+
+_BOOK_A_ESMA_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off
+                               ORDER BY etl_updated DESC, {tiebreak(ESMA_LOAN_COLUMNS, ('loan_identifier',))},
+                                        pool DESC NULLS LAST) AS rn
+  FROM (SELECT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool FROM esma_loans_raw
+        WHERE regexp_matches(etl_source_file, '^[0-9]{{6}}')))
+WHERE rn = 1
+"""
+
+# Legacy tape beside the ESMA feed of book A in the latest month both exist.
+COMPARE_FEEDS_SQL = with_ctes(f"""
+SELECT l.loan_identifier, l.current_balance AS old_balance, n.new_balance, l.current_interest_rate AS old_rate,
+       n.new_rate, l.number_months_in_arrears AS old_months_arrears, n.new_months_arrears,
+       l.account_status AS old_status, n.new_status
+FROM (SELECT * FROM tape WHERE pool_cut_off_date = (SELECT max(cut_off) FROM ar)) l
+LEFT JOIN (
+  SELECT loan_identifier, {esma_num('current_balance')} AS new_balance,
+         {esma_num('current_interest_rate')} AS new_rate,
+         CAST(round(CAST({esma_num('number_months_in_arrears')} / 30 AS DECIMAL(38,10)), 0) AS INTEGER)
+           AS new_months_arrears,
+         CASE WHEN starts_with(account_status, 'ND') THEN NULL
+              ELSE CASE account_status WHEN 'PERF' THEN 1 WHEN 'ARRE' THEN 2 WHEN 'DFLT' THEN 3 WHEN 'RDMD' THEN 4 END
+         END AS new_status
+  FROM ar WHERE cut_off = (SELECT max(cut_off) FROM ar)) n USING (loan_identifier)
+""", tape=BOOK_A_TAPE_SQL, ar=_BOOK_A_ESMA_SQL)
+
+# Balances and pools of the register's parts and book A's defaulted parts at the latest cut-off.
+ATTACH_SOURCE_BALANCE_SQL = with_ctes(f"""
+SELECT k.loan_identifier,
+       CASE WHEN a.a_bal IS NOT NULL THEN 'A' WHEN b.b_bal IS NOT NULL THEN 'B' END AS book,
+       coalesce(a.a_pool, b.b_pool) AS pool, coalesce(a.a_bal, b.b_bal) AS balance
+FROM (SELECT DISTINCT loan_identifier FROM (
+        SELECT loan_identifier FROM forbearance_register
+        UNION ALL SELECT loan_identifier FROM tape
+        WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape) AND account_status = 3)) k
+LEFT JOIN (SELECT loan_identifier, current_balance AS a_bal, pool_identifier AS a_pool FROM tape
+           WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)) a USING (loan_identifier)
+LEFT JOIN (SELECT loan_identifier, {esma_num('current_balance')} AS b_bal, pool AS b_pool FROM recs
+           WHERE cut_off = (SELECT max(pool_cut_off_date) FROM tape)) b USING (loan_identifier)
+""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
+
+# Book A parts first in default status within the last six cut-offs.
+NEW_DEFAULTS_SQL = with_ctes("""
+SELECT loan_identifier, borrower_identifier, first_default_date, current_balance FROM (
+  SELECT loan_identifier, min(pool_cut_off_date) AS first_default_date,
+         arg_min(borrower_identifier, pool_cut_off_date) AS borrower_identifier,
+         arg_min(current_balance, pool_cut_off_date) AS current_balance
+  FROM tape WHERE account_status = 3 GROUP BY loan_identifier)
+WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 5 MONTH) FROM tape)
+                             AND (SELECT max(pool_cut_off_date) FROM tape)
+""", tape=BOOK_A_TAPE_SQL)

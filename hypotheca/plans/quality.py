@@ -310,14 +310,3 @@ LEFT JOIN (SELECT loan_identifier, current_balance AS a_bal, pool_identifier AS
 LEFT JOIN (SELECT loan_identifier, {esma_num('current_balance')} AS b_bal, pool AS b_pool FROM recs
            WHERE cut_off = (SELECT max(pool_cut_off_date) FROM tape)) b USING (loan_identifier)
 """, tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
-
-# Book A parts first in default status within the last six cut-offs.
-NEW_DEFAULTS_SQL = with_ctes("""
-SELECT loan_identifier, borrower_identifier, first_default_date, current_balance FROM (
-  SELECT loan_identifier, min(pool_cut_off_date) AS first_default_date,
-         arg_min(borrower_identifier, pool_cut_off_date) AS borrower_identifier,
-         arg_min(current_balance, pool_cut_off_date) AS current_balance
-  FROM tape WHERE account_status = 3 GROUP BY loan_identifier)
-WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 5 MONTH) FROM tape)
-                             AND (SELECT max(pool_cut_off_date) FROM tape)
-""", tape=BOOK_A_TAPE_SQL)

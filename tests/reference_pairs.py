@@ -63,7 +63,7 @@ PAIRS = {
     "over_first_valuation": (source.over_first_valuation_job, source.OVER_FIRST_VALUATION_SQL),
     "compare_feeds": (quality.compare_feeds_job, quality.COMPARE_FEEDS_SQL),
     "attach_source_balance": (quality.attach_source_balance_job, quality.ATTACH_SOURCE_BALANCE_SQL),
-    "new_defaults": (arrears.new_defaults_job, quality.NEW_DEFAULTS_SQL),
+    "new_defaults": (arrears.new_defaults_job, arrears.NEW_DEFAULTS_SQL),
     "interest_only_share": (controls.interest_only_share_job, controls.INTEREST_ONLY_SHARE_SQL),
     "bullet_over_value": (controls.bullet_over_value_job, controls.BULLET_OVER_VALUE_SQL),
     "energy_label_from_register": (controls.energy_label_from_register_job, controls.ENERGY_LABEL_FROM_REGISTER_SQL),

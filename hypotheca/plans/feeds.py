@@ -78,8 +78,10 @@ def expected_credit_loss(records: DataFrame, forbearance: DataFrame, insurance:
     staged = ifrs9.ifrs9_stage_with_reason(records.drop("rating_class"), forbearance, insurance)
     cols = ["book", "cut_off", "loan_identifier", "borrower_identifier", "pool", "stage", "reason", "pd", "p0",
             "rating_class", "lgd_w", "ead", "ecl", "undrawn", "mpd", "maturity", "gross_balance", "payment_type"]
-    return (ifrs9.point_ecl(staged).select(*cols)
-            .unionByName(ifrs9.lifetime_ecl(staged).select(*cols)))
+    lgd = F.col("lgd_w") / 100
+    s = staged.withColumn("ead", ifrs9.exposure_at_default())
+    ecl = F.when(F.col("stage") == 2, ifrs9.lifetime_ecl_column(lgd)).otherwise(ifrs9.point_ecl_column(lgd))
+    return s.withColumn("ecl", ecl).select(*cols)
 
 
 def finance_feed(ecl: DataFrame, report_date, subsidiary_pools=()) -> DataFrame:

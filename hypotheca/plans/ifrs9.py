@@ -237,13 +237,16 @@ def _lgd_fraction(df: DataFrame) -> Column:
     return F.lit(weighted_standin_lgd() / 100)
 
 
+def point_ecl_column(lgd: Column) -> Column:
+    return (F.when(F.col("stage") == 1, round_half_away(F.col("pd") / 100 * lgd * F.col("ead"), 2))
+            .when(F.col("stage") == 3, round_half_away(lgd * F.col("ead"), 2)))
+
+
 def point_ecl(staged: DataFrame) -> DataFrame:
     """Twelve-month ECL in stage 1 (PD x LGD x EAD), loss in stage 3 (LGD x EAD)."""
     lgd = _lgd_fraction(staged)
     s = staged.where(F.col("stage").isin(1, 3)).withColumn("ead", exposure_at_default())
-    ecl = F.when(F.col("stage") == 1, round_half_away(F.col("pd") / 100 * lgd * F.col("ead"), 2)) \
-        .otherwise(round_half_away(lgd * F.col("ead"), 2))
-    return s.withColumn("ecl", ecl)
+    return s.withColumn("ecl", point_ecl_column(lgd))
 
 
 def exposure_profile(k: Column, ead: Column, rate: Column, years: Column, payment_type: Column) -> Column:
@@ -262,12 +265,9 @@ def exposure_profile(k: Column, ead: Column, rate: Column, years: Column, paymen
             .when(payment_type == "BLLT", bullet))
 
 
-def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Discounted lifetime ECL of stage 2 parts: a per-row fold over the
-    horizon (no row expansion, no shuffle). NULL terms are skipped; all NULL
-    gives NULL."""
-    lgd = _lgd_fraction(staged)
-    s = staged.where(F.col("stage") == 2).withColumn("ead", exposure_at_default())
+def lifetime_ecl_column(lgd: Column, horizon: int = HORIZON_MONTHS) -> Column:
+    """Discounted lifetime ECL as a per-row fold over the horizon (no row
+    expansion, no shuffle). NULL terms are skipped; all NULL gives NULL."""
     p, r, n = F.col("pd") / 100, F.col("rate"), F.col("years")
 
     def term(k):
@@ -278,13 +278,24 @@ def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
 
     total = F.aggregate(F.sequence(F.lit(0), F.lit(horizon)), F.lit(None).cast("double"),
                         lambda acc, k: F.when(term(k).isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + term(k)))
-    return s.withColumn("ecl", round_half_away(total, 2))
+    return round_half_away(total, 2)
+
+
+def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Discounted lifetime ECL of stage 2 parts."""
+    lgd = _lgd_fraction(staged)
+    s = staged.where(F.col("stage") == 2).withColumn("ead", exposure_at_default())
+    return s.withColumn("ecl", lifetime_ecl_column(lgd, horizon))
 
 
 def ecl_per_part(staged: DataFrame) -> DataFrame:
-    """ECL per part and cut-off: point ECL in stages 1 and 3, lifetime in 2."""
-    cols = ["cut_off", "loan_identifier", "borrower_identifier", "stage", "reason", "pd", "ead", "ecl"]
-    return point_ecl(staged).select(*cols).unionByName(lifetime_ecl(staged).select(*cols))
+    """ECL per part and cut-off in one pass over the staged rows: point ECL in
+    stages 1 and 3, lifetime ECL in stage 2."""
+    lgd = _lgd_fraction(staged)
+    s = staged.withColumn("ead", exposure_at_default())
+    ecl = F.when(F.col("stage") == 2, lifetime_ecl_column(lgd)).otherwise(point_ecl_column(lgd))
+    return s.withColumn("ecl", ecl).select("cut_off", "loan_identifier", "borrower_identifier", "stage", "reason",
+                                           "pd", "ead", "ecl")
 
 
 # ---------------------------------------------------------------- reports on ECL

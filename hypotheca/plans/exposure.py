@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypotheca.functions.banding import band, range_labels
+from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
@@ -149,7 +150,7 @@ def affordability(features: DataFrame) -> DataFrame:
     f = f.withColumns({
         "prev_interest": (bal - u + F.col("paydown")) * i,
         "redemption": F.when(F.col("is_bridge"), F.lit(0.0))
-        .otherwise(F.round(F.try_divide(F.col("original_balance"), F.col("loan_term")), 2))})
+        .otherwise(round_half_away(F.try_divide(F.col("original_balance"), F.col("loan_term")), 2))})
     f = with_group_totals(f, ["pool_cut_off_date", "borrower_identifier"],
                           [F.sum("redemption").alias("_sum_redemption"),
                            F.sum("prev_interest").alias("_sum_prev_interest")])
@@ -459,3 +460,53 @@ SELECT borrower_identifier,
        CASE WHEN max(primary_income + coalesce(secondary_income, 0)) <> 0
             THEN sum(net_balance) / max(primary_income + coalesce(secondary_income, 0)) END AS lti
 FROM act GROUP BY borrower_identifier""")
+
+_AFFORD_CTES = dict(tape=BOOK_A_TAPE_SQL, act=_ACT, f="""
+SELECT *, coalesce(loan_term <= 24, false) AS is_bridge, deposit AS u, current_interest_rate / 1200 AS i,
+       primary_income + coalesce(secondary_income, 0) AS total_income,
+       (current_balance - deposit - deposit) * current_interest_rate / 1200 AS next_interest
+FROM act""", h="""
+SELECT *, CASE WHEN payment_due - next_interest IS NOT NULL THEN greatest(0, payment_due - next_interest) END AS paydown
+FROM f""", k=f"""
+SELECT *, (net_balance - u + paydown) * i AS prev_interest,
+       CASE WHEN is_bridge THEN 0 ELSE {round_sql('original_balance / nullif(loan_term, 0)', 2)} END AS redemption
+FROM h""", af="""
+SELECT k.*, CASE WHEN is_bridge THEN 0 ELSE sr + sp END AS debt_service,
+  CASE WHEN is_bridge OR net_balance = 0 THEN 0
+       ELSE 100 * (CASE WHEN is_bridge THEN 0 ELSE sr + sp END) / nullif(total_income / 12, 0) END AS dti
+FROM k JOIN (SELECT borrower_identifier, sum(redemption) AS sr, sum(prev_interest) AS sp FROM k GROUP BY 1) b
+  USING (borrower_identifier)""")
+
+# Debt service and DTI per active part at the latest cut-off.
+AFFORDABILITY_SQL = with_ctes("""
+SELECT loan_identifier, next_interest, paydown, prev_interest, redemption, debt_service, dti FROM af
+""", **_AFFORD_CTES)
+
+
+def _band_sql(expr: str, edges, labels, null_label="NULL") -> str:
+    def lit(x):
+        return f"'{x}'" if isinstance(x, str) else str(x)
+    parts = [f"WHEN ({expr}) IS NULL THEN {null_label}"]
+    parts += [f"WHEN ({expr}) < {e} THEN {lit(lab)}" for e, lab in zip(edges, labels[:-1])]
+    return "CASE " + " ".join(parts) + f" ELSE {lit(labels[-1])} END"
+
+
+_TERM_YEARS = ("((year(CAST(try_strptime(interest_revision_date_1 || '-01', '%Y-%m-%d') AS DATE)) "
+               "- year(pool_cut_off_date)) * 12 + month(CAST(try_strptime(interest_revision_date_1 || '-01', "
+               "'%Y-%m-%d') AS DATE)) - month(pool_cut_off_date)) / 12")
+_REMAINING = "(year(date_of_loan_maturity) - year(pool_cut_off_date))"
+
+# The eight foreclosure-frequency class columns per active part at the latest cut-off.
+RISK_BANDS_SQL = with_ctes(f"""
+SELECT loan_identifier,
+  {_band_sql('current_loan_to_value', LTV_CLASS_EDGES, [1, 2, 3, 4])} AS ltv_class,
+  {_band_sql(_TERM_YEARS, TERM_CLASS_EDGES, [1, 2, 3, 4, 5])} AS term_class,
+  CASE WHEN loan_term IS NULL THEN NULL WHEN is_bridge THEN 0 WHEN dti IS NULL THEN 5
+       ELSE {_band_sql('dti', DTI_CLASS_EDGES, [1, 2, 3, 4, 5])} END AS dti_class,
+  {_band_sql('original_loan_to_value', LTV_RANGE_EDGES, range_labels(LTV_RANGE_EDGES))} AS oltv_class,
+  {_band_sql('current_loan_to_value', LTV_RANGE_EDGES, range_labels(LTV_RANGE_EDGES))} AS cltv_class,
+  {_band_sql(_REMAINING, REMAINING_TERM_EDGES, range_labels(REMAINING_TERM_EDGES))} AS remaining_term_class,
+  {_band_sql('original_loan_to_value', LTV_TERM_EDGES, range_labels(LTV_TERM_EDGES))} AS oltv_term_class,
+  {_band_sql('current_loan_to_value', LTV_TERM_EDGES, range_labels(LTV_TERM_EDGES))} AS cltv_term_class
+FROM af
+""", **_AFFORD_CTES)

@@ -67,4 +67,6 @@ PAIRS = {
     "interest_only_share": (controls.interest_only_share_job, controls.INTEREST_ONLY_SHARE_SQL),
     "bullet_over_value": (controls.bullet_over_value_job, controls.BULLET_OVER_VALUE_SQL),
     "energy_label_from_register": (controls.energy_label_from_register_job, controls.ENERGY_LABEL_FROM_REGISTER_SQL),
+    "affordability": (exposure.affordability_job, exposure.AFFORDABILITY_SQL),
+    "risk_bands": (exposure.risk_bands_job, exposure.RISK_BANDS_SQL),
 }

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
@@ -45,12 +46,12 @@ def arrears_inputs(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame
         return parts.select(
             "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
             F.col("_arrears_sum").alias("total_arrears"), F.col("arrears_balance").alias("part_arrears"),
-            F.round(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
+            round_half_away(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
     return parts.select(
         "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
         F.col("arrears_balance").alias("total_arrears"),
         (F.col("arrears_balance") / F.col("_parts")).alias("part_arrears"),
-        F.round(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
+        round_half_away(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
 
 
 def _step(cut: Column, status: Column, total: Column, part: Column, ratio: Column,
@@ -285,3 +286,82 @@ SELECT loan_identifier, borrower_identifier, first_default_date, current_balance
 WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 5 MONTH) FROM tape)
                              AND (SELECT max(pool_cut_off_date) FROM tape)
 """, tape=BOOK_A_TAPE_SQL)
+
+# Months the reference statement of the state machine unrolls; later months give no rows.
+UNROLLED_MONTHS = 36
+
+_INPUTS_SQL = with_ctes("""
+SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_status,
+       p.arrears_balance AS total_arrears, p.arrears_balance / b.parts AS part_arrears,
+       CAST(round(CAST(100 * p.arrears_balance / nullif(b.gross, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS ratio,
+       dense_rank() OVER (ORDER BY p.pool_cut_off_date) AS idx
+FROM pos p JOIN (SELECT pool_cut_off_date, borrower_identifier, count(*) AS parts, sum(current_balance) AS gross
+                 FROM pos GROUP BY 1, 2) b USING (pool_cut_off_date, borrower_identifier)
+""", tape=BOOK_A_TAPE_SQL, pos="""
+SELECT * FROM tape WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance > 0""")
+
+
+def _month_step(k: int) -> str:
+    prev = f"s{k - 1}" if k > 1 else "(SELECT NULL::DATE AS pool_cut_off_date, NULL::VARCHAR AS loan_identifier, " \
+                                     "NULL::INTEGER AS n, NULL::VARCHAR AS label, NULL::DATE AS first WHERE false)"
+    return f"""
+SELECT * FROM (
+  SELECT x.pool_cut_off_date, x.loan_identifier, x.borrower_identifier, x.total_arrears, x.part_arrears, x.ratio,
+    CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END AS n,
+    CASE WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) = 3
+              AND x.ratio < 1 THEN '3'
+         WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) >= 3
+              AND x.ratio >= 1 THEN 'default'
+         WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) >= 3
+              THEN '>3'
+         WHEN c.cont AND c.pl = 'default' AND x.total_arrears > 5 THEN 'default'
+         ELSE CAST(CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END AS VARCHAR) END AS label,
+    CASE WHEN c.cont THEN c.pf ELSE x.pool_cut_off_date END AS first,
+    x.account_status
+  FROM (SELECT * FROM inp WHERE idx = {k}) x
+  LEFT JOIN (SELECT loan_identifier, n AS pn, label AS pl, first AS pf, pool_cut_off_date AS pc,
+                    true AS cont FROM {prev}) c
+    ON c.loan_identifier = x.loan_identifier AND c.pc = last_day(x.pool_cut_off_date - INTERVAL 1 MONTH))
+WHERE account_status IS NOT NULL AND n IS NOT NULL AND part_arrears IS NOT NULL AND part_arrears >= 5"""
+
+
+# The arrears state machine, month by month, each month reading the previous month's rows.
+ARREARS_HISTORY_SQL = (
+    "WITH inp AS (" + _INPUTS_SQL + "),\n"
+    + ",\n".join(f"s{k} AS ({_month_step(k)})" for k in range(1, UNROLLED_MONTHS + 1))
+    + "\nSELECT pool_cut_off_date, loan_identifier, borrower_identifier, n AS consecutive_months_in_arrears,\n"
+      "  label AS months_in_arrears, ratio AS arrears_balance_ratio, total_arrears AS arrears_balance_customer_level,\n"
+      "  part_arrears AS arrears_balance_loan_level, first AS first_date_in_arrears,\n"
+      "  pool_cut_off_date AS last_arrears_info_date FROM (\n"
+    + "\n  UNION ALL ".join(f"SELECT * FROM s{k}" for k in range(1, UNROLLED_MONTHS + 1)) + ")")
+
+# First and last default month per borrower.
+DEFAULT_DATES_SQL = f"""
+SELECT borrower_identifier, min(pool_cut_off_date) AS first_default_date, max(pool_cut_off_date) AS last_default_date
+FROM ({ARREARS_HISTORY_SQL}) WHERE months_in_arrears = 'default' GROUP BY borrower_identifier
+"""
+
+# Distinct borrowers per label over the delivered history.
+ARREARS_INCIDENCE_SQL = f"""
+SELECT months_in_arrears, count(DISTINCT borrower_identifier) AS borrowers
+FROM ({ARREARS_HISTORY_SQL}) GROUP BY months_in_arrears
+"""
+
+# Distinct defaulted borrowers over the year up to the latest cut-off.
+TRAILING_DEFAULTS_SQL = with_ctes(f"""
+SELECT count(DISTINCT borrower_identifier) AS defaulted_borrowers FROM ({ARREARS_HISTORY_SQL})
+WHERE months_in_arrears = 'default'
+  AND pool_cut_off_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 12 MONTH) FROM tape)
+                            AND (SELECT max(pool_cut_off_date) FROM tape)
+""", tape=BOOK_A_TAPE_SQL)
+
+# Forbearance candidates at the latest cut-off.
+FORBEARANCE_CANDIDATES_SQL = with_ctes(f"""
+SELECT t.pool_cut_off_date, t.loan_identifier, t.borrower_identifier, '60 DPD+' AS eligibility_reason,
+       NULL::DATE AS forbearance_date, NULL::VARCHAR AS forbearance_flag,
+       CAST(round(CAST(t.current_balance AS DECIMAL(20,4)), 2) AS DECIMAL(18,2)) AS forborne_exposure
+FROM (SELECT * FROM ({ARREARS_HISTORY_SQL}) WHERE consecutive_months_in_arrears >= 2) h
+JOIN tape t ON t.loan_identifier = h.loan_identifier AND t.pool_cut_off_date = h.pool_cut_off_date
+WHERE t.pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
+  AND t.account_status IS NOT NULL AND t.account_status <> 4 AND t.current_balance <> 0
+""", tape=BOOK_A_TAPE_SQL)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hypotheca.plans import arrears, exposure, tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
 from hypotheca.sources.tables import Tables
 
 
@@ -79,3 +80,45 @@ def quarterly_report_pack(spark: SparkSession, data_dir: str, cut_off=None) -> D
 
 def quarterly_report_pack_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     return quarterly_report_pack(spark, data_dir, cut_off)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ACTIVE_ALL = """
+SELECT *, current_balance - coalesce(retained_amount, 0) AS net_balance,
+       CASE WHEN type_of_guarantee_provider = 7 THEN 'NHG' ELSE 'Non-NHG' END AS segment
+FROM tape WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
+"""
+
+# Arrears statistics by label, per segment and in total, at the latest cut-off.
+ARREARS_STATS_SQL = with_ctes("""
+SELECT segment, months_in_arrears, count(DISTINCT borrower_identifier) AS customers, sum(net_balance) AS principal,
+       sum(arrears_balance_loan_level) AS arrears FROM j GROUP BY segment, months_in_arrears
+UNION ALL
+SELECT 'total', months_in_arrears, count(DISTINCT borrower_identifier), sum(net_balance),
+       sum(arrears_balance_loan_level) FROM j GROUP BY months_in_arrears
+""", tape=BOOK_A_TAPE_SQL, act=_ACTIVE_ALL, h=arrears.ARREARS_HISTORY_SQL, j="""
+SELECT h.*, a.segment, a.net_balance FROM h JOIN act a
+  ON a.loan_identifier = h.loan_identifier AND a.pool_cut_off_date = h.pool_cut_off_date
+WHERE h.pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)""")
+
+# Outcomes by energy label of the cohort six months before the latest cut-off.
+ENERGY_COHORT_OUTCOMES_SQL = with_ctes(f"""
+SELECT energy_label, count(DISTINCT loan_identifier) AS cohort_parts,
+       count(DISTINCT CASE WHEN worst = 'due' THEN loan_identifier END) AS due_parts,
+       count(DISTINCT CASE WHEN worst = 'default' THEN loan_identifier END) AS default_parts
+FROM (SELECT c.loan_identifier, c.energy_label,
+             CASE WHEN l.any_default THEN 'default' WHEN l.any_default IS NOT NULL THEN 'due' END AS worst
+      FROM cohort c LEFT JOIN later l USING (loan_identifier))
+GROUP BY energy_label
+""", tape=BOOK_A_TAPE_SQL, act=_ACTIVE_ALL, h=arrears.ARREARS_HISTORY_SQL,
+    base="SELECT last_day(max(pool_cut_off_date) - INTERVAL 6 MONTH) AS d FROM tape",
+    cohort=f"""
+SELECT loan_identifier, (CASE cls {exposure._LABEL_LISTS} END)[era + 1] AS energy_label FROM (
+  SELECT loan_identifier,
+    CASE WHEN property_type IN (1, 3, 5, 6, 7) THEN 'house' WHEN property_type = 2 THEN 'apartment'
+         WHEN property_type = 4 THEN 'terraced' ELSE 'other' END AS cls, {exposure._ERA} AS era
+  FROM act WHERE pool_cut_off_date = (SELECT d FROM base))""",
+    later="""
+SELECT loan_identifier, bool_or(months_in_arrears = 'default') AS any_default FROM h
+WHERE pool_cut_off_date > (SELECT d FROM base) GROUP BY loan_identifier""")

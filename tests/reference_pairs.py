@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, source, tapes
+from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, reports, source, tapes
 
 PAIRS = {
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
@@ -69,4 +69,11 @@ PAIRS = {
     "energy_label_from_register": (controls.energy_label_from_register_job, controls.ENERGY_LABEL_FROM_REGISTER_SQL),
     "affordability": (exposure.affordability_job, exposure.AFFORDABILITY_SQL),
     "risk_bands": (exposure.risk_bands_job, exposure.RISK_BANDS_SQL),
+    "arrears_history": (arrears.arrears_history_job, arrears.ARREARS_HISTORY_SQL),
+    "default_dates": (arrears.default_dates_job, arrears.DEFAULT_DATES_SQL),
+    "arrears_incidence": (arrears.arrears_incidence_job, arrears.ARREARS_INCIDENCE_SQL),
+    "trailing_defaults": (arrears.trailing_defaults_job, arrears.TRAILING_DEFAULTS_SQL),
+    "forbearance_candidates": (arrears.forbearance_candidates_job, arrears.FORBEARANCE_CANDIDATES_SQL),
+    "arrears_stats": (reports.arrears_stats_job, reports.ARREARS_STATS_SQL),
+    "energy_cohort_outcomes": (reports.energy_cohort_outcomes_job, reports.ENERGY_COHORT_OUTCOMES_SQL),
 }

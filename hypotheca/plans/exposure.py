@@ -510,3 +510,15 @@ SELECT loan_identifier,
   {_band_sql('current_loan_to_value', LTV_TERM_EDGES, range_labels(LTV_TERM_EDGES))} AS cltv_term_class
 FROM af
 """, **_AFFORD_CTES)
+
+# History of loans with a defaulted part and of borrowers with a part in arrears at the latest cut-off.
+LOAN_HISTORY_SQL = with_ctes("""
+SELECT pool_cut_off_date, loan_identifier, borrower_identifier, account_status, current_balance, arrears_balance,
+       number_months_in_arrears
+FROM tape t
+WHERE EXISTS (SELECT 1 FROM p WHERE starts_with(t.loan_identifier, p.prefix))
+   OR borrower_identifier IN (SELECT borrower_identifier FROM w)
+""", tape=BOOK_A_TAPE_SQL,
+    latest="SELECT * FROM tape WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)",
+    p="SELECT DISTINCT split_part(loan_identifier, '-', 1) AS prefix FROM latest WHERE account_status = 3",
+    w="SELECT DISTINCT borrower_identifier FROM latest WHERE account_status = 2")

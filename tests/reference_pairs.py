@@ -76,4 +76,5 @@ PAIRS = {
     "forbearance_candidates": (arrears.forbearance_candidates_job, arrears.FORBEARANCE_CANDIDATES_SQL),
     "arrears_stats": (reports.arrears_stats_job, reports.ARREARS_STATS_SQL),
     "energy_cohort_outcomes": (reports.energy_cohort_outcomes_job, reports.ENERGY_COHORT_OUTCOMES_SQL),
+    "loan_history": (exposure.loan_history_job, exposure.LOAN_HISTORY_SQL),
 }

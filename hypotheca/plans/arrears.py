@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
-from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
 from hypotheca.sources.tables import Tables
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hypotheca.functions.parsing import esma_number, iso_date
 from hypotheca.operators.relational import table_latest
 from hypotheca.plans import exposure, quality, source, tapes
-from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.sources.tables import Tables
 

@@ -9,12 +9,9 @@ scenario-weighted LGD.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hypotheca.functions.banding import band
 from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, risk, tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.sinks import materialize

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from hypotheca.functions.parsing import day_month_year, esma_number, iso_date
 from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
-from hypotheca.sources.files import file_cut_off, file_pool
+from hypotheca.sources.files import file_cut_off
 from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
                                      file_pool_sql, iso_date_sql, tiebreak, with_ctes)
 from hypotheca.sources.tables import Tables

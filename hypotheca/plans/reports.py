@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypotheca.plans import arrears, exposure, tapes
-from hypotheca.plans.params import as_date, latest_value, month_end
+from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
 from hypotheca.sources.tables import Tables
 

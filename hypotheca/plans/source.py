@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hypotheca.functions import codes
 from hypotheca.functions.banding import recode
-from hypotheca.functions.parsing import esma_number, parse_amount
+from hypotheca.functions.parsing import esma_number
 from hypotheca.operators.relational import first_per_key, table_latest
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end

@@ -54,8 +54,8 @@ def energy_cohort_outcomes_job(spark: SparkSession, data_dir: str, base=None) ->
 
 def quarterly_report_pack(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """The quarterly pack as one table of (report, book, row JSON): exposure by
-    risk class, volume development, loan-to-income and arrears statistics of
-    book A, and ECL by stage and reason of book B."""
+    risk class and volume development of both books, loan-to-income and
+    arrears statistics of book A, and ECL by stage and reason of book B."""
     from hypotheca.plans import ifrs9
     t = Tables(spark, data_dir)
     tape = tapes.book_a_tape(t.ecb_tape_raw)
@@ -63,12 +63,15 @@ def quarterly_report_pack(spark: SparkSession, data_dir: str, cut_off=None) -> D
     quarters = [month_end(d, -3 * k) for k in range(4)]
     staged = ifrs9.staged_with_reason(spark, data_dir)
     staged = staged.where(F.col("cut_off") == F.lit(d))
+    tape_b = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
     parts = {
         ("exposure_by_risk_class", "A"): exposure.exposure_by_risk_class(tape, d),
         ("volume_development", "A"): exposure.volume_development(tape, quarters),
         ("loan_to_income", "A"): exposure.loan_to_income(exposure.exposure_features(tape, d)),
         ("arrears_stats", "A"): arrears_stats(arrears.arrears_history(tape), exposure.exposure_features(tape, d), d),
         ("ecl_by_stage", "B"): ifrs9.ecl_by_stage(ifrs9.ecl_per_part(staged)),
+        ("exposure_by_risk_class", "B"): exposure.exposure_by_risk_class(tape_b, d),
+        ("volume_development", "B"): exposure.volume_development(tape_b, quarters),
     }
     out = None
     for (name, book), df in parts.items():

@@ -97,3 +97,23 @@ def esma_file_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
     q = start_ingest(spark, landing, target, quarantine, checkpoint)
     q.awaitTermination()
     return ingested_records(spark, target)
+
+
+def _reference_sql() -> str:
+    from hypotheca.plans.sqltext import file_cut_off_sql, file_pool_sql, tiebreak
+    order = tiebreak(ESMA_LOAN_COLUMNS, ("loan_identifier", "etl_source_file"))
+    return f"""
+SELECT etl_source_file, loan_identifier,
+       CASE WHEN starts_with(etl_source_file, 'ANNEX2_') THEN 'B' ELSE 'A' END AS book,
+       {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool, borrower_identifier, current_balance,
+       arrears_balance, account_status, etl_updated
+FROM (SELECT *, row_number() OVER (PARTITION BY etl_source_file, loan_identifier
+                                   ORDER BY etl_updated DESC, {order}) AS rn
+      FROM esma_loans_raw
+      WHERE loan_identifier IS NOT NULL AND etl_updated IS NOT NULL AND ({file_cut_off_sql()}) IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+# The ingested table after the whole stream: latest record per (file, part).
+ESMA_FILE_STREAM_INGEST_SQL = _reference_sql()

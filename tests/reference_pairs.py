@@ -1,6 +1,7 @@
 """Jobs paired with the reference SQL that states their result."""
 
 from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, reports, source, tapes
+from hypotheca.streaming import esma_ingest
 
 PAIRS = {
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
@@ -77,4 +78,5 @@ PAIRS = {
     "arrears_stats": (reports.arrears_stats_job, reports.ARREARS_STATS_SQL),
     "energy_cohort_outcomes": (reports.energy_cohort_outcomes_job, reports.ENERGY_COHORT_OUTCOMES_SQL),
     "loan_history": (exposure.loan_history_job, exposure.LOAN_HISTORY_SQL),
+    "esma_file_stream_ingest": (esma_ingest.esma_file_stream_ingest_job, esma_ingest.ESMA_FILE_STREAM_INGEST_SQL),
 }

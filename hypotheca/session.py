@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,31 +44,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_local_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh temporary folder, since there the driver's disk is
-    the executors' disk too; on a cluster the setting is required.
+    setting gets a fresh temporary folder, one per application, since there
+    the driver's disk is the executors' disk too; on a cluster the setting is
+    required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder on the cluster")
-    path = tempfile.mkdtemp(prefix="hypotheca-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    app = spark.sparkContext.applicationId
+    if app not in _local_dirs:
+        _local_dirs[app] = tempfile.mkdtemp(prefix="hypotheca-")
+    return _local_dirs[app]
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder for one job run."""
-    base = shared_dir(spark)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """Path of a new, unused folder below the shared folder for one job run."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -49,7 +49,7 @@ class _Places(dict):
     """Place of every word seen by this worker, forgotten when there are too many."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         place = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORDS
         return place

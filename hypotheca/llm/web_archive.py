@@ -38,6 +38,7 @@ from hypotheca.sources.tables import read_table
 SMALLEST_REVISIT = 100
 LARGEST_GAP = 64 << 10  # bytes between two records that are still read at once
 LARGEST_READ = 8 << 20
+BYTES_PER_TASK = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "file string, offset bigint, length bigint, page_id bigint, url string, digest string"
 RECORD_SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -148,7 +149,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                 records = [parse(zlib.decompress(data[o - first[1]:o - first[1] + n], wbits=31)) for _, o, n in run]
                 yield _frame(records if with_payload else [(*r[:-1], None) for r in records], RECORD_SCHEMA)
 
-    ranges = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # Index rows are small, so tasks are counted by the archive bytes that they will read.
+    stored = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    ranges = index.select("file", "offset", "length").repartitionByRange(stored // BYTES_PER_TASK + 1, "file", "offset")
     return ranges.sortWithinPartitions("file", "offset").mapInPandas(read, RECORD_SCHEMA)
 
 

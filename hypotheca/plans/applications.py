@@ -15,16 +15,17 @@ from hypotheca.sources.tables import Tables
 
 
 def new_applications(status: DataFrame, parts: DataFrame, records_b: DataFrame, start, end) -> DataFrame:
-    """Applications other than for existing parts whose latest status falls in
+    """Applications other than for existing parts made (first status) in
     [start, end]: requested credit, latest status, parts booked at the latest
     source load and the borrower's delivered balance at the latest cut-off."""
     latest = source.latest_application_status(status)
     requested = (status.groupBy("loan_number", "application_index")
                  .agg(F.max(F.struct("status_date", "sequence_number", "requested_amount"))
-                      ["requested_amount"].alias("_requested_text")))
-    apps = (latest.where((F.col("application_type") != "existing")
-                         & F.col("status_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
-            .join(requested, ["loan_number", "application_index"], "left"))
+                      ["requested_amount"].alias("_requested_text"),
+                      F.min("status_date").alias("application_date")))
+    apps = (latest.where(F.col("application_type") != "existing")
+            .join(requested, ["loan_number", "application_index"])
+            .where(F.col("application_date").between(F.lit(as_date(start)), F.lit(as_date(end)))))
     p = table_latest(parts)
     booked = p.groupBy("loan_number").agg(F.count(F.lit(1)).alias("booked_parts"),
                                           F.max("customer_number").alias("customer_number"))
@@ -33,7 +34,7 @@ def new_applications(status: DataFrame, parts: DataFrame, records_b: DataFrame,
                 .agg(F.sum(esma_number("current_balance")).alias("borrower_balance")))
     j = (apps.join(booked, "loan_number", "left")
          .join(balances, F.col("customer_number").cast("string") == F.col("borrower_identifier"), "left"))
-    return j.select("loan_number", "application_index", "application_type",
+    return j.select("loan_number", "application_index", "application_type", "application_date",
                     parse_amount(F.col("_requested_text")).alias("requested_amount"),
                     F.col("status").alias("latest_status"), F.col("status_date").alias("latest_status_date"),
                     F.coalesce(F.col("booked_parts"), F.lit(0)).alias("booked_parts"), "customer_number",

@@ -23,6 +23,8 @@ from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
+from hypotheca.session import new_work_dir
+from hypotheca.sources.sinks import replace_partitions
 from hypotheca.sources.tables import Tables
 
 STATE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "consecutive_months_in_arrears",
@@ -199,11 +201,10 @@ def forbearance_candidates(history: DataFrame, tape: DataFrame, cut_off) -> Data
                     .alias("forborne_exposure")))
 
 
-def store_forbearance_candidates(candidates: DataFrame, register_path: str) -> None:
+def store_forbearance_candidates(candidates: DataFrame, register_path: str) -> DataFrame:
     """Replace the cut-off's candidates in the stored register; earlier
-    cut-offs, with their hand-set flags, are untouched (dynamic partitions)."""
-    (candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pool_cut_off_date").parquet(register_path))
+    cut-offs, with their hand-set flags, are untouched."""
+    return replace_partitions(candidates, register_path, "pool_cut_off_date")
 
 
 def arrears_incidence(history: DataFrame, start, end) -> DataFrame:
@@ -228,8 +229,11 @@ def _tape(spark, data_dir):
     return tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
 
 
-def arrears_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrears_history(_tape(spark, data_dir))
+def arrears_history_job(spark: SparkSession, data_dir: str, path: str | None = None, from_cut_off=None) -> DataFrame:
+    """Run the state machine and store each month's state at ``path`` (default: a
+    new table); ``from_cut_off`` rewrites only that month and later ones."""
+    return store_arrears_history(arrears_history(_tape(spark, data_dir)), path or new_work_dir(spark, "arrears_history"),
+                                 from_cut_off)
 
 
 def default_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +248,14 @@ def new_defaults_job(spark: SparkSession, data_dir: str, start=None, end=None) -
     return new_defaults(tape, s, e)
 
 
-def forbearance_candidates_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+def forbearance_candidates_job(spark: SparkSession, data_dir: str, cut_off=None, path: str | None = None) -> DataFrame:
+    """Replace one cut-off's candidates (default: the latest) in the register at
+    ``path`` (default: a new one); returns them as stored."""
     tape = _tape(spark, data_dir)
     d = cut_off or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
-    return forbearance_candidates(arrears_history(tape), tape, d)
+    stored = store_forbearance_candidates(forbearance_candidates(arrears_history(tape), tape, d),
+                                          path or new_work_dir(spark, "forbearance_register"))
+    return stored.where(F.col("pool_cut_off_date") == F.lit(as_date(d)))
 
 
 def arrears_incidence_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -264,14 +272,13 @@ def trailing_defaults_job(spark: SparkSession, data_dir: str, date=None, years:
     return trailing_defaults(arrears_history(tape), d, years)
 
 
-def store_arrears_history(history: DataFrame, path: str, from_cut_off=None) -> None:
+def store_arrears_history(history: DataFrame, path: str, from_cut_off=None) -> DataFrame:
     """Store the monthly states so the next month's run can read its previous
     month. With ``from_cut_off``, only that month and later months are
     rewritten (a rerun from a corrected month); earlier months stay."""
     if from_cut_off is not None:
         history = history.where(F.col("pool_cut_off_date") >= F.lit(as_date(from_cut_off)))
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pool_cut_off_date").parquet(path))
+    return replace_partitions(history, path, "pool_cut_off_date")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -287,53 +294,49 @@ WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTER
                              AND (SELECT max(pool_cut_off_date) FROM tape)
 """, tape=BOOK_A_TAPE_SQL)
 
-# Months the reference statement of the state machine unrolls; later months give no rows.
-UNROLLED_MONTHS = 36
-
 _INPUTS_SQL = with_ctes("""
 SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_status,
        p.arrears_balance AS total_arrears, p.arrears_balance / b.parts AS part_arrears,
        CAST(round(CAST(100 * p.arrears_balance / nullif(b.gross, 0) AS DECIMAL(38,10)), 1) AS DOUBLE) AS ratio,
-       dense_rank() OVER (ORDER BY p.pool_cut_off_date) AS idx
+       row_number() OVER (PARTITION BY p.loan_identifier ORDER BY p.pool_cut_off_date) AS pos
 FROM pos p JOIN (SELECT pool_cut_off_date, borrower_identifier, count(*) AS parts, sum(current_balance) AS gross
                  FROM pos GROUP BY 1, 2) b USING (pool_cut_off_date, borrower_identifier)
 """, tape=BOOK_A_TAPE_SQL, pos="""
 SELECT * FROM tape WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance > 0""")
 
 
-def _month_step(k: int) -> str:
-    prev = f"s{k - 1}" if k > 1 else "(SELECT NULL::DATE AS pool_cut_off_date, NULL::VARCHAR AS loan_identifier, " \
-                                     "NULL::INTEGER AS n, NULL::VARCHAR AS label, NULL::DATE AS first WHERE false)"
+def _month_sql(goes_on: str, source: str) -> str:
+    """One month of each part; ``p`` is its month before, if the state ``goes_on``."""
     return f"""
-SELECT * FROM (
-  SELECT x.pool_cut_off_date, x.loan_identifier, x.borrower_identifier, x.total_arrears, x.part_arrears, x.ratio,
-    CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END AS n,
-    CASE WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) = 3
-              AND x.ratio < 1 THEN '3'
-         WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) >= 3
-              AND x.ratio >= 1 THEN 'default'
-         WHEN x.account_status IN (2, 3) AND (CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END) >= 3
-              THEN '>3'
-         WHEN c.cont AND c.pl = 'default' AND x.total_arrears > 5 THEN 'default'
-         ELSE CAST(CASE WHEN c.cont THEN c.pn + 1 WHEN x.total_arrears > 5 THEN 1 END AS VARCHAR) END AS label,
-    CASE WHEN c.cont THEN c.pf ELSE x.pool_cut_off_date END AS first,
-    x.account_status
-  FROM (SELECT * FROM inp WHERE idx = {k}) x
-  LEFT JOIN (SELECT loan_identifier, n AS pn, label AS pl, first AS pf, pool_cut_off_date AS pc,
-                    true AS cont FROM {prev}) c
-    ON c.loan_identifier = x.loan_identifier AND c.pc = last_day(x.pool_cut_off_date - INTERVAL 1 MONTH))
-WHERE account_status IS NOT NULL AND n IS NOT NULL AND part_arrears IS NOT NULL AND part_arrears >= 5"""
-
-
-# The arrears state machine, month by month, each month reading the previous month's rows.
-ARREARS_HISTORY_SQL = (
-    "WITH inp AS (" + _INPUTS_SQL + "),\n"
-    + ",\n".join(f"s{k} AS ({_month_step(k)})" for k in range(1, UNROLLED_MONTHS + 1))
-    + "\nSELECT pool_cut_off_date, loan_identifier, borrower_identifier, n AS consecutive_months_in_arrears,\n"
-      "  label AS months_in_arrears, ratio AS arrears_balance_ratio, total_arrears AS arrears_balance_customer_level,\n"
-      "  part_arrears AS arrears_balance_loan_level, first AS first_date_in_arrears,\n"
-      "  pool_cut_off_date AS last_arrears_info_date FROM (\n"
-    + "\n  UNION ALL ".join(f"SELECT * FROM s{k}" for k in range(1, UNROLLED_MONTHS + 1)) + ")")
+SELECT loan_identifier, pos, pool_cut_off_date, borrower_identifier, total_arrears, part_arrears, ratio,
+       CASE WHEN has_row THEN n END AS n,
+       CASE WHEN NOT has_row THEN NULL WHEN account_status IN (2, 3) AND n = 3 AND ratio < 1 THEN '3'
+            WHEN account_status IN (2, 3) AND n >= 3 AND ratio >= 1 THEN 'default'
+            WHEN account_status IN (2, 3) AND n >= 3 THEN '>3'
+            WHEN goes_on AND last_label = 'default' AND total_arrears > 5 THEN 'default'
+            ELSE CAST(n AS VARCHAR) END AS label,
+       CASE WHEN NOT has_row THEN NULL WHEN goes_on THEN last_first ELSE pool_cut_off_date END AS first
+FROM (SELECT *, coalesce(account_status IS NOT NULL AND n IS NOT NULL AND part_arrears >= 5, false) AS has_row
+      FROM (SELECT x.*, p.label AS last_label, p.first AS last_first, {goes_on} AS goes_on,
+                   CASE WHEN {goes_on} THEN p.n + 1 WHEN x.total_arrears > 5 THEN 1 END AS n
+            FROM {source}))"""
+
+
+_NO_MONTH = "(SELECT NULL::INTEGER AS n, NULL::VARCHAR AS label, NULL::DATE AS first)"
+
+# The arrears state machine: each month of a part reads the part's month before, however many there are.
+ARREARS_HISTORY_SQL = f"""
+WITH RECURSIVE inp AS ({_INPUTS_SQL}), state AS (
+{_month_sql("false", f"inp x, {_NO_MONTH} p WHERE x.pos = 1")}
+UNION ALL
+{_month_sql("(p.n IS NOT NULL AND p.pool_cut_off_date = last_day(x.pool_cut_off_date - INTERVAL 1 MONTH))",
+            "state p JOIN inp x ON x.loan_identifier = p.loan_identifier AND x.pos = p.pos + 1")})
+SELECT pool_cut_off_date, loan_identifier, borrower_identifier, n AS consecutive_months_in_arrears,
+       label AS months_in_arrears, ratio AS arrears_balance_ratio, total_arrears AS arrears_balance_customer_level,
+       part_arrears AS arrears_balance_loan_level, first AS first_date_in_arrears,
+       pool_cut_off_date AS last_arrears_info_date
+FROM state WHERE n IS NOT NULL
+"""
 
 # First and last default month per borrower.
 DEFAULT_DATES_SQL = f"""

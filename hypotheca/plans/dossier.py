@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hypotheca.plans import source
 from hypotheca.plans.params import latest_value
+from hypotheca.session import new_work_dir
 from hypotheca.sources.tables import Tables
 
 
@@ -52,14 +53,17 @@ def loan_dossier(t: Tables, loans: DataFrame, load_time) -> DataFrame:
     return out
 
 
-def write_dossier(dossier: DataFrame, folder: str) -> None:
-    """Write one request's dossier as JSON text files in its own folder."""
+def write_dossier(dossier: DataFrame, folder: str) -> DataFrame:
+    """Write one request's dossier as JSON text files in its own folder; returns it as written."""
     dossier.write.mode("overwrite").json(folder)
+    return dossier.sparkSession.read.schema(dossier.schema).json(folder)
 
 
-def loan_dossier_export_job(spark: SparkSession, data_dir: str, loans=None, load_time=None) -> DataFrame:
+def loan_dossier_export_job(spark: SparkSession, data_dir: str, loans=None, load_time=None,
+                            folder: str | None = None) -> DataFrame:
     """Dossier of the loans named in the forbearance register (or given loans)
-    at the latest source load (or a given load time)."""
+    at the latest source load (or a given load time), written to ``folder``
+    (default: a new one)."""
     t = Tables(spark, data_dir)
     if loans is None:
         loans = (t.forbearance_register.where(F.length("loan_identifier") == 9)
@@ -67,4 +71,4 @@ def loan_dossier_export_job(spark: SparkSession, data_dir: str, loans=None, load
     elif isinstance(loans, (list, tuple, set)):
         loans = spark.createDataFrame([(int(x),) for x in loans], "loan_number bigint")
     ts = load_time or latest_value(t.source_loan_parts, "etl_updated")
-    return loan_dossier(t, loans, ts)
+    return write_dossier(loan_dossier(t, loans, ts), folder or new_work_dir(spark, "loan_dossier"))

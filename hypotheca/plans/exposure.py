@@ -210,10 +210,11 @@ def exposure_by_risk_class(tape: DataFrame, cut_off) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("parts"), *_volume_measures()))
 
 
-def volume_development(tape: DataFrame, cut_offs) -> DataFrame:
-    """Volume per cut-off over a set of cut-offs, in one aggregation."""
-    dates = [as_date(x) for x in cut_offs]
-    act = tape.where(F.col("pool_cut_off_date").isin(dates) & F.col("account_status").isNotNull()
+def volume_development(tape: DataFrame, cut_offs=None) -> DataFrame:
+    """Volume per cut-off, of all or of a set of cut-offs, in one aggregation."""
+    if cut_offs is not None:
+        tape = tape.where(F.col("pool_cut_off_date").isin([as_date(x) for x in cut_offs]))
+    act = tape.where(F.col("account_status").isNotNull()
                      & (F.col("account_status") != 4) & (F.col("current_balance") != 0)).withColumns({
                          "deposit": F.coalesce(F.col("retained_amount"), F.lit(0.0))}).withColumn(
         "net_balance", F.col("current_balance") - F.col("deposit"))
@@ -310,11 +311,8 @@ def quarter_ends(tape: DataFrame) -> DataFrame:
 
 
 def volume_development_job(spark: SparkSession, data_dir: str, cut_offs=None) -> DataFrame:
-    """Volume per quarter-end cut-off of the delivered history (or the given set)."""
-    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
-    if cut_offs is None:
-        cut_offs = [r[0] for r in quarter_ends(tape).collect()]
-    return volume_development(tape, cut_offs)
+    """Volume at every delivered cut-off (or at the given ones)."""
+    return volume_development(tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw), cut_offs)
 
 
 def loan_to_income_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
@@ -445,8 +443,7 @@ SELECT pool_cut_off_date, count(*) AS parts, count(DISTINCT borrower_identifier)
     AS bridge_k,
   {round_sql('sum(coalesce(retained_amount, 0)) / 1000', 2)} AS off_balance_k
 FROM tape
-WHERE month(pool_cut_off_date) IN (3, 6, 9, 12)
-  AND account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
+WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
 GROUP BY pool_cut_off_date
 """, tape=BOOK_A_TAPE_SQL)
 

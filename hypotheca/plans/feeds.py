@@ -103,14 +103,14 @@ def finance_feed(ecl: DataFrame, report_date, subsidiary_pools=()) -> DataFrame:
         F.round(F.col("mpd") / DAYS_PER_MONTH_FACTOR).alias("dpd"), "gross_balance", "payment_type")
 
 
-def regulatory_feed(feed: DataFrame, history_a: DataFrame | None = None) -> DataFrame:
+def regulatory_feed(feed: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Deduplicated finance feed with EAD, total ECL, default dates, ratings
     and regulatory codes per instrument."""
     w = Window.partitionBy("reportdate", "instrument_id").orderBy(
         F.col("onbalance_ead").desc_nulls_last(), F.col("stage").desc_nulls_last(), F.col("user_id").asc_nulls_last())
     f = feed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    if history_a is not None:
-        dd = arrears.default_dates(history_a).select(F.col("borrower_identifier").alias("user_id"),
+    if history is not None:
+        dd = arrears.default_dates(history).select(F.col("borrower_identifier").alias("user_id"),
                                                      "first_default_date")
         f = f.join(dd, "user_id", "left")
     else:
@@ -152,18 +152,19 @@ def loan_tape(reg: DataFrame, triggers: DataFrame) -> DataFrame:
 
 
 def kri_report(reg: DataFrame, history: DataFrame) -> DataFrame:
-    """Exposure, ECL, stage-3 exposure and NHG / non-NHG exposure with LTV over 80, per book."""
+    """Exposure on and off balance, ECL, stage-3 exposure, guaranteed (NHG) exposure and
+    other exposure with LTV over 80, per book."""
     ltv = history.select(F.col("pool_cut_off_date").alias("calcdate"), F.col("loan_identifier").alias("instrument_id"),
                          "segment", "current_loan_to_value")
     j = reg.join(ltv, ["calcdate", "instrument_id"], "left")
-    ead = F.col("onbalance_ead")
+    ead = F.col("ead")
     high = F.col("current_loan_to_value") > 80
     g = j.groupBy("reportdate", "book").agg(
         F.sum(ead).alias("exposure"), F.sum("ecl").alias("ecl"), F.sum(F.when(F.col("stage") == 3, ead)).alias("stage3"),
-        F.sum(F.when((F.col("segment") == "NHG") & high, ead)).alias("nhg_ltv80"),
+        F.sum(F.when(F.col("segment") == "NHG", ead)).alias("nhg"),
         F.sum(F.when((F.col("segment") == "Non-NHG") & high, ead)).alias("non_nhg_ltv80"))
     pct = {f"{c}_pct": F.round(F.try_divide(100 * F.col(c), F.col("exposure")), 2)
-           for c in ["ecl", "stage3", "nhg_ltv80", "non_nhg_ltv80"]}
+           for c in ["ecl", "stage3", "nhg", "non_nhg_ltv80"]}
     return g.withColumns(pct)
 
 
@@ -179,6 +180,13 @@ def ecl_history(spark: SparkSession, data_dir: str, books=("A", "B")) -> DataFra
                        "ecl_history")
 
 
+def arrears_histories(t: Tables) -> DataFrame:
+    """Monthly arrears states of both books, for their borrowers' default dates."""
+    book_b = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
+    return arrears.arrears_history(tapes.book_a_tape(t.ecb_tape_raw)).unionByName(
+        arrears.arrears_history(book_b, per_part_arrears=True))
+
+
 def _report_date(spark, data_dir, report_date):
     if report_date:
         return as_date(report_date)
@@ -200,16 +208,13 @@ def finance_feed_build_job(spark: SparkSession, data_dir: str, report_date=None)
 
 def regulatory_feed_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
-    t = Tables(spark, data_dir)
-    hist_a = arrears.arrears_history(tapes.book_a_tape(t.ecb_tape_raw))
-    return regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), hist_a)
+    return regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), arrears_histories(Tables(spark, data_dir)))
 
 
 def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist_a = arrears.arrears_history(tapes.book_a_tape(t.ecb_tape_raw))
-    reg = regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), hist_a)
+    reg = regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), arrears_histories(t))
     series = t.macro_series
     return loan_tape(reg, macro.macro_triggers(series, latest_value(series, "scenario_date")))
 
@@ -225,8 +230,15 @@ def kri_report_job(spark: SparkSession, data_dir: str, report_date=None) -> Data
 
 def monthly_provision_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """The month-end run: macro features, both books' tapes, arrears, risk,
-    staging and ECL, ending in the regulatory feed of the report date."""
-    return regulatory_feed_build_job(spark, data_dir, report_date)
+    staging and ECL, ending in both feeds of the report date, stacked as (feed,
+    report date, instrument, JSON row)."""
+    feed = finance_feed(ecl_history(spark, data_dir), _report_date(spark, data_dir, report_date))
+    regulatory = regulatory_feed(feed, arrears_histories(Tables(spark, data_dir)))
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(name).alias("feed"), "reportdate", "instrument_id",
+                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
+    return rows("finance", feed).unionByName(rows("regulatory", regulatory))
 
 
 def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
@@ -238,7 +250,8 @@ def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -
     recs = model_records(model_history(spark, t, "A")).unionByName(model_records(model_history(spark, t, "B")))
     ecl = expected_credit_loss(recs, t.forbearance_register, ifrs9.insurance_register(t.insurance_sheets))
     reg = regulatory_feed(finance_feed(ecl, rd))
-    old = ifrs9.ifrs9_stage(recs.where(F.col("cut_off") == F.lit(calc)).drop("rating_class")).select(
+    # The initial PD is that of a part's first month, so the whole history is staged before the month is picked.
+    old = ifrs9.ifrs9_stage(recs.drop("rating_class")).where(F.col("cut_off") == F.lit(calc)).select(
         F.col("loan_identifier").alias("instrument_id"), F.col("stage").alias("original_stage"))
     return reg.join(old, "instrument_id", "left").withColumn(
         "stage_changed", ~F.col("stage").eqNullSafe(F.col("original_stage")))

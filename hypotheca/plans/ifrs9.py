@@ -21,6 +21,8 @@ from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.functions.parsing import esma_number, iso_date
 from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
+from hypotheca.session import new_work_dir
+from hypotheca.sources.sinks import replace_table
 from hypotheca.sources.tables import Tables
 
 # Master rating scale: upper PD bound (percent, inclusive) of classes 2-17;
@@ -155,11 +157,6 @@ def insurance_register(sheets: DataFrame) -> DataFrame:
                          provided.alias("provided")).distinct()
 
 
-def store_insurance_register(register: DataFrame, path: str) -> None:
-    """Replace the stored register as a whole."""
-    register.write.mode("overwrite").parquet(path)
-
-
 def cut_off_list(records: DataFrame) -> DataFrame:
     """The distinct cut-offs of a history: one row per month, small by construction."""
     return records.select("cut_off").distinct()
@@ -252,7 +249,7 @@ def point_ecl(staged: DataFrame) -> DataFrame:
 def exposure_profile(k: Column, ead: Column, rate: Column, years: Column, payment_type: Column) -> Column:
     """Exposure ``k`` months ahead: annuity, linear or bullet; other types NULL."""
     g = 1 + rate / 1200
-    linear = F.when(years <= 0, F.lit(0.0)).otherwise(
+    linear = F.when(years.isNull() | ead.isNull(), F.lit(None).cast("double")).when(years <= 0, F.lit(0.0)).otherwise(
         round_half_away(F.greatest(ead - k * ead / years, F.lit(0.0)), 2))
     annuity = (F.when(rate == 0, linear)
                .when(years <= 0, F.when(k == 0, ead).otherwise(F.lit(0.0)))
@@ -472,8 +469,10 @@ def ecl_vs_peak_job(spark: SparkSession, data_dir: str, start=None, end=None) ->
     return ecl_vs_peak(ecl_per_part(rng), a, e)
 
 
-def insurance_register_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insurance_register(Tables(spark, data_dir).insurance_sheets)
+def insurance_register_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Replace the whole register stored at ``path`` (default: a new one)."""
+    register = insurance_register(Tables(spark, data_dir).insurance_sheets)
+    return replace_table(register, path or new_work_dir(spark, "insurance_register"))
 
 
 def forbearance_as_of_job(spark: SparkSession, data_dir: str, date=None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypotheca.plans.params import as_date, latest_value
+from hypotheca.session import new_work_dir
+from hypotheca.sources.sinks import replace_partitions
 from hypotheca.sources.tables import Tables
 
 SERIES = ["gdp_growth", "inflation", "unemployment", "house_price_index", "mortgage_rate", "gdp_forecast",
@@ -55,10 +57,9 @@ def macro_features(series: DataFrame, vintage) -> DataFrame:
         "d_ur", "d_ir", "d_hpi", "d_gdp", "d_gdp_down", "d_gdp_neu", "d_gdp_up")
 
 
-def store_macro_features(features: DataFrame, path: str) -> None:
+def store_macro_features(features: DataFrame, path: str) -> DataFrame:
     """Store one vintage's features; writing a vintage again replaces it only."""
-    (features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scenario_date").parquet(path))
+    return replace_partitions(features, path, "scenario_date")
 
 
 def model_coefficients(params: DataFrame, book: str) -> DataFrame:
@@ -138,10 +139,13 @@ def macro_fill_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "scenario_date", "reference_date", *SERIES)
 
 
-def macro_scenario_refresh_job(spark: SparkSession, data_dir: str, vintage=None) -> DataFrame:
-    """Macro features of one vintage (default: the latest)."""
+def macro_scenario_refresh_job(spark: SparkSession, data_dir: str, vintage=None, path: str | None = None) -> DataFrame:
+    """Refresh one vintage (default: the latest) in the feature table at ``path``
+    (default: a new one); returns the vintage as stored."""
     series = Tables(spark, data_dir).macro_series
-    return macro_features(series, vintage or latest_vintage(series))
+    vintage = as_date(vintage) or latest_vintage(series)
+    stored = store_macro_features(macro_features(series, vintage), path or new_work_dir(spark, "macro_features"))
+    return stored.where(F.col("scenario_date") == F.lit(vintage))
 
 
 def macro_factors_job(spark: SparkSession, data_dir: str, vintage=None, book: str = "A") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypotheca.functions import codes
@@ -59,6 +59,37 @@ def gross_net_balances(tape_a: DataFrame, records_b: DataFrame) -> DataFrame:
                  F.sum(F.col("gross") - F.col("deposit")).cast("decimal(28,2)").alias("net")))
 
 
+def exposure_rollforward(tape_a: DataFrame, records_b: DataFrame) -> DataFrame:
+    """Gross balance of each book from one delivered cut-off to the next:
+    opening, new parts, increases, repayments, parts that left, closing.
+
+    Every balance counts once at its own cut-off and once at the next one, so one
+    shuffle on the part brings both sides of a month together."""
+    money = "decimal(28,2)"
+    parts = (tape_a.select(F.lit("A").alias("book"), F.col("pool_cut_off_date").alias("cut_off"), "loan_identifier",
+                           F.col("current_balance").cast("decimal(18,2)").alias("gross"))
+             .unionByName(records_b.select(F.lit("B").alias("book"), "cut_off", "loan_identifier",
+                                           esma_number("current_balance", "decimal(18,2)").alias("gross")))
+             .where(F.col("cut_off").isNotNull()))
+    w = Window.partitionBy("book").orderBy("cut_off")  # one row per delivered month
+    months = parts.select("book", "cut_off").distinct().select(
+        "book", "cut_off", F.lag("cut_off").over(w).alias("previous_cut_off"), F.lead("cut_off").over(w).alias("_next"))
+    held = parts.where(F.col("gross") != 0).join(months, ["book", "cut_off"])
+    none = F.lit(None).cast("decimal(18,2)")
+    sides = held.select("book", "cut_off", "loan_identifier", F.col("gross").alias("now"), none.alias("before")).unionByName(
+        held.where(F.col("_next").isNotNull()).select("book", F.col("_next").alias("cut_off"), "loan_identifier",
+                                                      none.alias("now"), F.col("gross").alias("before")))
+    pairs = sides.groupBy("book", "cut_off", "loan_identifier").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    change = F.col("now") - F.col("before")
+    sums = pairs.groupBy("book", "cut_off").agg(
+        F.sum("before").alias("opening"), F.sum(F.when(F.col("before").isNull(), F.col("now"))).alias("new_parts"),
+        F.sum(F.when(change > 0, change)).alias("increases"), F.sum(F.when(change < 0, -change)).alias("repayments"),
+        F.sum(F.when(F.col("now").isNull(), F.col("before"))).alias("left_parts"), F.sum("now").alias("closing"))
+    amounts = ["opening", "new_parts", "increases", "repayments", "left_parts", "closing"]
+    return months.where(F.col("previous_cut_off").isNotNull()).join(sums, ["book", "cut_off"], "left").select(
+        "book", "cut_off", "previous_cut_off", *[F.coalesce(F.col(c), F.lit(0)).cast(money).alias(c) for c in amounts])
+
+
 def code_domain(esma_loans: DataFrame) -> DataFrame:
     """Frequency of each account-status code in book B and whether it is a valid ESMA code."""
     b = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
@@ -146,6 +177,11 @@ def gross_net_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gross_net_balances(tapes.book_a_tape(t.ecb_tape_raw), tapes.book_b_records(t.esma_loans_raw))
 
 
+def exposure_rollforward_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exposure_rollforward(tapes.book_a_tape(t.ecb_tape_raw), tapes.book_b_records(t.esma_loans_raw))
+
+
 def code_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_domain(Tables(spark, data_dir).esma_loans_raw)
 
@@ -308,3 +344,21 @@ LEFT JOIN (SELECT loan_identifier, current_balance AS a_bal, pool_identifier AS
 LEFT JOIN (SELECT loan_identifier, {esma_num('current_balance')} AS b_bal, pool AS b_pool FROM recs
            WHERE cut_off = (SELECT max(pool_cut_off_date) FROM tape)) b USING (loan_identifier)
 """, tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
+
+# Roll-forward of both books' gross balance between delivered cut-offs.
+EXPOSURE_ROLLFORWARD_SQL = with_ctes(f"""
+SELECT m.book, m.cut_off, m.prev AS previous_cut_off,
+       coalesce(sum(o.gross), 0) AS opening, coalesce(sum(c.gross) FILTER (o.gross IS NULL), 0) AS new_parts,
+       coalesce(sum(c.gross - o.gross) FILTER (c.gross > o.gross), 0) AS increases,
+       coalesce(sum(o.gross - c.gross) FILTER (c.gross < o.gross), 0) AS repayments,
+       coalesce(sum(o.gross) FILTER (c.gross IS NULL), 0) AS left_parts, coalesce(sum(c.gross), 0) AS closing
+FROM (SELECT *, lag(cut_off) OVER (PARTITION BY book ORDER BY cut_off) AS prev FROM (SELECT DISTINCT book, cut_off FROM parts)) m
+JOIN (SELECT DISTINCT book, loan_identifier FROM parts) l ON l.book = m.book
+LEFT JOIN parts o ON o.book = m.book AND o.cut_off = m.prev AND o.loan_identifier = l.loan_identifier AND o.gross <> 0
+LEFT JOIN parts c ON c.book = m.book AND c.cut_off = m.cut_off AND c.loan_identifier = l.loan_identifier AND c.gross <> 0
+WHERE m.prev IS NOT NULL GROUP BY ALL
+""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL, parts=f"""
+SELECT 'A' AS book, pool_cut_off_date AS cut_off, loan_identifier, CAST(current_balance AS DECIMAL(18,2)) AS gross
+FROM tape WHERE pool_cut_off_date IS NOT NULL
+UNION ALL SELECT 'B', cut_off, loan_identifier, {esma_num('current_balance', 'DECIMAL(18,2)')} FROM recs
+WHERE cut_off IS NOT NULL""")

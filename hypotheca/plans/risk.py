@@ -32,7 +32,6 @@ LGD_FLOOR = 5.0
 # Yearly survival in the performance trigger, capped at seven years.
 TRIGGER_SURVIVAL = 0.997
 TRIGGER_MAX_YEARS = 7
-MAX_BROADCAST_ROWS = 100_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,13 +52,6 @@ BOOK_B = BookProfile("B", bridge_months=30, macro_lag_months=1, missing_income_f
                      class18_needs_arrears=True, forced_default_by_ratio=False)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a parameter table only when its row count is within bounds;
-    a larger table is joined with a shuffle instead."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def portfolio_parameters(params: DataFrame, book: str) -> DataFrame:
     """The book's scalar parameters pivoted to one row."""
     p = params.where(F.col("book") == book)
@@ -75,7 +67,7 @@ def portfolio_parameters(params: DataFrame, book: str) -> DataFrame:
 def _grid(grids: DataFrame, book: str, grid: str, k1: str, k2: str | None, value: str) -> DataFrame:
     g = grids.where((F.col("book") == book) & (F.col("grid") == grid))
     cols = [F.col("key_1").alias(k1)] + ([F.col("key_2").alias(k2)] if k2 else []) + [F.col("value").alias(value)]
-    return checked_broadcast(g.select(*cols))
+    return g.select(*cols)
 
 
 def model_inputs(tape: DataFrame, history: DataFrame, cut_off, profile: BookProfile) -> DataFrame:
@@ -147,10 +139,11 @@ def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame,
                      profile: BookProfile) -> DataFrame:
     """TTC PD grossed up for cures, times the macro PD factor of the month
     the book's profile names (the cut-off or the month-end before). The
-    factors are one vintage's monthly rows, broadcast after a size check."""
+    factors are one vintage's monthly rows. A scenario has a PD of its own where
+    ``factors`` has a ``pd_factor_<scenario>``, and the base PD otherwise."""
     month = F.last_day(F.add_months(F.col("pool_cut_off_date"), -profile.macro_lag_months))
     x = ff.crossJoin(F.broadcast(params_row)).join(
-        checked_broadcast(factors), month == F.col("reference_date"), "left").drop("reference_date")
+        factors, month == F.col("reference_date"), "left").drop("reference_date")
     hundred = F.col("annual_ff") == 100
     ttc = F.when(hundred, F.lit(100.0)).otherwise(F.col("annual_ff") / (1 - F.col("cure_rate")))
     pit = F.when(hundred, F.lit(100.0)).otherwise(ttc * F.col("pd_factor"))
@@ -160,7 +153,15 @@ def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame,
     if profile.class18_needs_arrears:
         default_test = (status3 & (F.col("n") >= 3) & (F.col("arrears_ratio") >= 1)) | hundred
     cls = ifrs9.rating_class(F.col("pd_pit"), default_test)
-    return x.withColumn("rating_class", cls).withColumn("scale_pd", ifrs9.scale_pd(F.col("rating_class")))
+    x = x.withColumn("rating_class", cls).withColumn("scale_pd", ifrs9.scale_pd(F.col("rating_class")))
+
+    def scenario_pd(scenario: str) -> Column:
+        factor = f"pd_factor_{scenario}"
+        if factor not in factors.columns:
+            return F.col("scale_pd")
+        return ifrs9.scale_pd(ifrs9.rating_class(F.when(hundred, F.lit(100.0)).otherwise(F.col("pd_ttc") * F.col(factor)),
+                                                 default_test))
+    return x.withColumns({f"pd_{s}": scenario_pd(s) for s in SCENARIOS})
 
 
 def foreclosure_value(pd: DataFrame, scalar_col: str = "hpi_scalar") -> Column:
@@ -190,19 +191,19 @@ def risk_table(pd: DataFrame, grids: DataFrame) -> DataFrame:
     x = pd.withColumns(cols)
     w = {s: F.col(f"w_{s}") for s in SCENARIOS}
     x = x.withColumns({
-        "pd_weighted": sum(w[s] * F.col("scale_pd") for s in SCENARIOS),
+        "pd_weighted": sum(w[s] * F.col(f"pd_{s}") for s in SCENARIOS),
+        **{f"loss_{s}": F.col(f"pd_{s}") / 100 * F.col(f"lgd_{s}") / 100 * F.col("net_balance") for s in SCENARIOS},
         "lgd_weighted": sum(w[s] * F.col(f"lgd_{s}") for s in SCENARIOS)})
     x = x.withColumns({
         "loss_1y": F.col("scale_pd") / 100 * F.col("lgd") / 100 * F.col("net_balance"),
-        "loss_1y_weighted": sum(w[s] * F.col("scale_pd") / 100 * F.col(f"lgd_{s}") / 100 * F.col("net_balance")
-                                for s in SCENARIOS),
+        "loss_1y_weighted": sum(w[s] * F.col(f"loss_{s}") for s in SCENARIOS),
         "performance_trigger": (1 - F.pow(F.lit(TRIGGER_SURVIVAL), F.least(F.greatest(
             F.col("remaining_term"), F.lit(0)), F.lit(TRIGGER_MAX_YEARS)).cast("double"))) * F.col("original_balance"),
         "rwa": exposure.risk_weighted_assets(None)})
     prov = grids.where(F.col("grid") == "province").select(
         F.col("key_1").alias("geographic_region_list"), F.col("key_2").alias("province_name"),
         F.col("value").cast("int").alias("province_code"))
-    return x.join(checked_broadcast(prov), "geographic_region_list", "left")
+    return x.join(prov, "geographic_region_list", "left")
 
 
 RISK_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "segment", "account_status",
@@ -210,7 +211,7 @@ RISK_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "
                 "current_interest_rate", "current_loan_to_value", "energy_label", "n", "arrears_ratio",
                 "ff", "annual_ff", "forced_default", "lookup_missing", "pd_factor", "pd_ttc", "pd_pit",
                 "rating_class", "scale_pd", "hpi_scalar", "collateral_value", "recovery", "lgd", "lgd_down",
-                "lgd_neu", "lgd_up", "pd_weighted", "lgd_weighted", "loss_1y", "loss_1y_weighted",
+                "lgd_neu", "lgd_up", "pd_down", "pd_neu", "pd_up", "loss_down", "loss_neu", "loss_up", "pd_weighted", "lgd_weighted", "loss_1y", "loss_1y_weighted",
                 "performance_trigger", "province_name", "province_code", "rwa"]
 
 
@@ -272,6 +273,12 @@ def portfolio_summary(stats: DataFrame, report_date) -> DataFrame:
         "weighted_lgd", "capital", "roe")
 
 
+def scenario_divergence(risk: DataFrame) -> DataFrame:
+    """Parts whose PD differs between the down and the up scenario."""
+    return (risk.select("loan_identifier", "pd_down", "pd_up")
+            .where(~F.col("pd_down").eqNullSafe(F.col("pd_up"))))
+
+
 # ---------------------------------------------------------------- jobs
 
 def book_a_inputs(spark: SparkSession, data_dir: str, cut_off=None):
@@ -331,16 +338,14 @@ def scenario_risk_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataF
     """Scenario PD, LGD and loss of both books' parts."""
     a = book_a_risk(spark, data_dir, cut_off).withColumn("book", F.lit("A"))
     b = book_b_risk(spark, data_dir, cut_off).withColumn("book", F.lit("B"))
-    cols = ["book", "loan_identifier", "scale_pd", "pd_weighted", "lgd_down", "lgd_neu", "lgd_up", "lgd_weighted",
-            "loss_1y_weighted"]
+    cols = ["book", "loan_identifier", *[f"{what}_{s}" for what in ("pd", "lgd", "loss") for s in SCENARIOS],
+            "pd_weighted", "lgd_weighted", "loss_1y_weighted"]
     return a.select(*cols).unionByName(b.select(*cols))
 
 
 def scenario_divergence_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Parts whose down and up PD differ; empty when only LGD varies by scenario."""
-    r = book_a_risk(spark, data_dir, cut_off)
-    x = r.select("loan_identifier", F.col("scale_pd").alias("pd_down"), F.col("scale_pd").alias("pd_up"))
-    return x.where(~F.col("pd_down").eqNullSafe(F.col("pd_up")))
+    return scenario_divergence(book_a_risk(spark, data_dir, cut_off))
 
 
 def portfolio_stats_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

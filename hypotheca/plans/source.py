@@ -52,7 +52,8 @@ def source_tape_rebuild(parts: DataFrame, collateral: DataFrame) -> DataFrame:
     loan_out = p.groupBy("loan_number").agg(F.sum("outstanding").alias("_loan_outstanding"))
     j = p.join(per_loan, "loan_number", "left").join(loan_out, "loan_number", "left")
     ltv = F.when(F.col("valuation").isNotNull() & (F.col("valuation") != 0),
-                 F.round(100 * F.col("_loan_outstanding") / F.col("valuation"), 2).cast("double"))
+                 F.round(F.col("_loan_outstanding").cast("decimal(22,2)") * 100
+                         / F.col("valuation").cast("decimal(14,2)"), 2).cast("double"))
     return j.select(part_key(F.col("loan_number"), F.col("part_number")).alias("loan_identifier"),
                     "loan_number", "part_number", "principal", "outstanding", "interest_rate", "term_months",
                     "repayment_type", "deposit_amount", "arrears_months", "main_collateral_id", "valuation",
@@ -61,8 +62,9 @@ def source_tape_rebuild(parts: DataFrame, collateral: DataFrame) -> DataFrame:
 
 def reconciliation_cut_off(parts: DataFrame):
     """The delivered month compared with a source load: the month-end before it."""
-    latest = latest_value(parts, "etl_updated")
-    return month_end(latest.date(), -1)
+    # The date is taken in Spark, in the session's time zone, not in that of the machine that runs this.
+    latest = parts.agg(F.to_date(F.max("etl_updated"))).first()[0]
+    return month_end(latest, -1)
 
 
 def delivered_side(records_b: DataFrame, cut_off) -> DataFrame:
@@ -328,17 +330,39 @@ def over_first_valuation_job(spark: SparkSession, data_dir: str, cut_off=None) -
     return over_first_valuation(recs, Tables(spark, data_dir).source_collateral, d)
 
 
-def bureau_notifications(parts: DataFrame, min_months: int = 2) -> DataFrame:
-    """Parts of the latest back-office load that a credit bureau is notified
-    of: at least ``min_months`` months in arrears, with the borrower."""
-    p = table_latest(parts).where(F.col("arrears_months") >= min_months)
-    return p.select(part_key(F.col("loan_number"), F.col("part_number")).alias("loan_identifier"), "loan_number",
-                    "part_number", F.col("customer_number").alias("borrower_number"), "arrears_months", "outstanding",
-                    F.lit("arrears").alias("notice_type"), F.to_date("etl_updated").alias("snapshot_date"))
+def bureau_notifications(parts: DataFrame, notices: DataFrame) -> DataFrame:
+    """The credit bureau's notices at the latest load, each with the part's
+    borrower, months in arrears and balance at the latest back-office load."""
+    held = table_latest(parts).select("loan_number", "part_number", "customer_number", "arrears_months", "outstanding")
+    return table_latest(notices).join(held, ["loan_number", "part_number"], "left").select(
+        part_key(F.col("loan_number"), F.col("part_number")).alias("loan_identifier"), "notice_id", "notice_code",
+        "contract_type", "start_date", "end_date", "remark", "customer_number", "arrears_months", "outstanding")
 
 
 def bureau_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bureau_notifications(Tables(spark, data_dir).source_loan_parts)
+    t = Tables(spark, data_dir)
+    return bureau_notifications(t.source_loan_parts, t.bureau_notices)
+
+
+def bureau_notice_control(parts: DataFrame, notices: DataFrame, months: int = 2) -> DataFrame:
+    """Parts ``months`` or more in arrears without an open notice, and open
+    notices without arrears or without a part, at the latest loads."""
+    key = ["loan_number", "part_number"]
+    held = table_latest(parts).select(*key, "customer_number", "arrears_months", "outstanding", F.lit(True).alias("_known"))
+    opened = (table_latest(notices).where(F.col("end_date").isNull()).groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("open_notices"), F.min("start_date").alias("first_start_date")))
+    late = F.coalesce("arrears_months", F.lit(0))
+    issue = (F.when(F.col("_known").isNull(), "unknown part")
+             .when((late >= months) & F.col("open_notices").isNull(), "missing notice")
+             .when((late == 0) & F.col("open_notices").isNotNull(), "notice without arrears"))
+    return held.join(opened, key, "full").withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        *key, "issue", "customer_number", "arrears_months", "outstanding",
+        F.coalesce("open_notices", F.lit(0)).cast("bigint").alias("open_notices"), "first_start_date")
+
+
+def bureau_notice_control_job(spark: SparkSession, data_dir: str, months: int = 2) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bureau_notice_control(t.source_loan_parts, t.bureau_notices, months)
 
 
 def source_tape_reconciliation(rebuilt: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -549,3 +573,20 @@ JOIN (SELECT * FROM (SELECT loan_number, valuation_amount, valuation_date, row_n
         FROM source_collateral WHERE is_main = 'T') WHERE rn = 1) f USING (loan_number)
 WHERE b.bullet_original > 0.98 * f.valuation_amount
 """, recs=BOOK_B_RECORDS_SQL)
+
+# Parts in arrears without an open bureau notice, and open notices without arrears or part.
+BUREAU_NOTICE_CONTROL_SQL = """
+WITH p AS (SELECT * FROM source_loan_parts WHERE etl_updated = (SELECT max(etl_updated) FROM source_loan_parts)),
+n AS (SELECT loan_number, part_number, count(*) AS open_notices, min(start_date) AS first_start_date FROM bureau_notices
+      WHERE etl_updated = (SELECT max(etl_updated) FROM bureau_notices) AND end_date IS NULL GROUP BY ALL)
+SELECT p.loan_number, p.part_number, 'missing notice' AS issue, customer_number, arrears_months, outstanding,
+       0 AS open_notices, NULL::DATE AS first_start_date
+FROM p ANTI JOIN n USING (loan_number, part_number) WHERE arrears_months >= 2
+UNION ALL
+SELECT loan_number, part_number, 'notice without arrears', customer_number, arrears_months, outstanding, open_notices,
+       first_start_date
+FROM p JOIN n USING (loan_number, part_number) WHERE coalesce(arrears_months, 0) = 0
+UNION ALL
+SELECT n.loan_number, n.part_number, 'unknown part', NULL, NULL, NULL, open_notices, first_start_date
+FROM n ANTI JOIN p USING (loan_number, part_number)
+"""

@@ -19,8 +19,10 @@ from hypotheca.functions.parsing import (any_esma_date, day_month_year, ecb_date
                                          esma_number, esma_text)
 from hypotheca.operators.relational import latest_per_key
 from hypotheca.plans.params import as_date, latest_value
+from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
-from hypotheca.sources.tables import Tables, spread
+from hypotheca.sources.sinks import replace_partitions, replace_table
+from hypotheca.sources.tables import Tables
 from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
                                      file_pool_sql, tiebreak, with_ctes)
 
@@ -38,13 +40,14 @@ ECB_DOUBLES = ["original_balance", "current_balance", "retained_amount", "paymen
                "debt_service_coverage_ratio"]
 ECB_COLUMNS = (["pool_cut_off_date"] + ECB_TEXT + ECB_MONTH_DATES + ECB_DAY_DATES + ["interest_revision_date_1"]
                + ECB_INTS + ECB_DOUBLES)
+# The delivered tape is text throughout, but for the load time.
+RAW_TAPE_SCHEMA = ", ".join([*(f"{c} string" for c in ECB_COLUMNS), "etl_source_file string", "etl_updated timestamp"])
 # Balances whose no-data code means zero rather than unknown.
 ZERO_WHEN_NO_DATA = ("original_balance", "current_balance")
 
 
 def typed_ecb_columns(raw: DataFrame) -> DataFrame:
     """Type every field of the raw ECB text tape; no rows are dropped here."""
-    raw = spread(raw)
     cut = F.trim(F.col("pool_cut_off_date"))
     cols = {"pool_cut_off_date": F.when(F.length(cut) == 10, day_month_year(cut)),
             "_cut_off_ok": F.length(cut) == 10}
@@ -96,11 +99,12 @@ def book_a_tape_drop_counts(raw: DataFrame) -> DataFrame:
     return reasons.unionByName(superseded).select("reason", F.col("count").cast("bigint").alias("rows"))
 
 
-def store_by_cut_off(df: DataFrame, path: str, cut_off_col: str = "pool_cut_off_date") -> None:
-    """Write a monthly table partitioned by cut-off. With dynamic partition
-    overwrite, rerunning a month replaces that month only."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(cut_off_col).parquet(path))
+def store_book_a_tape(raw: DataFrame, folder: str) -> DataFrame:
+    """Store the typed tape by cut-off below ``folder``, and beside it how many
+    rows were dropped for which reason; returns the stored tape. Rerunning a
+    month replaces that month only."""
+    replace_table(book_a_tape_drop_counts(raw), f"{folder}/dropped_rows")
+    return replace_partitions(book_a_tape(raw), f"{folder}/tape", "pool_cut_off_date")
 
 
 def active_exposures(tape: DataFrame, cut_off=None) -> DataFrame:
@@ -122,7 +126,7 @@ ACTIVE_EXPOSURE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ide
 def book_b_records(esma_loans: DataFrame) -> DataFrame:
     """Book B's ESMA loan records: files named ``ANNEX2_...``, with cut-off and
     pool from the name, one record per (part, cut-off): the latest load."""
-    recs = (spread(esma_loans).where(F.col("etl_source_file").startswith("ANNEX2_"))
+    recs = (esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
             .withColumns({"cut_off": file_cut_off("etl_source_file"), "pool": file_pool("etl_source_file")}))
     return latest_per_key(recs, ["loan_identifier", "cut_off"])
 
@@ -259,9 +263,11 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame, book: str = "
 
 # ---------------------------------------------------------------- jobs
 
-def book_a_tape_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book A's typed tape over every delivered cut-off."""
-    return book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
+def book_a_tape_load_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load every delivered cut-off of book A's text tape into the stored typed
+    tape below ``folder`` (default: a new one)."""
+    raw = spark.read.schema(RAW_TAPE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/ecb_tape_raw.parquet")
+    return store_book_a_tape(raw, folder or new_work_dir(spark, "book_a_tape"))
 
 
 def book_b_tape_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

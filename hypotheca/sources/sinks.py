@@ -19,12 +19,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a stored table as a whole."""
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a stored table as a whole; returns what is stored."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_period(df: DataFrame, path: str, period_col: str) -> None:
-    """Write one or more periods; rerunning a period replaces only that period."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(period_col).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
+    """Replace the partitions that ``df`` has rows for (a month, a vintage, a
+    file) and leave all others; returns the whole stored table."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

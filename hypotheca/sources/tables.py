@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "ecb_tape_raw", "esma_loans_raw", "esma_collateral_raw", "source_loan_parts",
     "source_collateral", "application_status", "persons", "insurance_sheets",
-    "forbearance_register", "macro_series", "model_parameters", "ff_lookup",
+    "forbearance_register", "macro_series", "model_parameters", "ff_lookup", "forbearance_amendments",
+    "bureau_notices", "forced_defaults", "pool_entities",
 )
 
 
@@ -31,15 +32,3 @@ class Tables:
             self._read[name] = read_table(self.spark, self.data_dir, name)
         return self._read[name]
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    Heavy per-row parsing of a small, unsplittable file would otherwise run
-    in one task. A large table already arrives in many splits and is left
-    alone, so no shuffle is added where it would not pay.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -5,29 +5,26 @@ micro-batch:
 
 * sends records that do not fit (no part key, no load time, or a file name
   under neither naming scheme) to a quarantine table;
-* keeps the latest record per (file, part) within the batch, with the
-  book, month-end and pool read from the file name;
-* writes that batch into its own partition of the target, overwriting the
-  partition, so a batch replayed after a restart replaces itself.
+* merges the rest with what the target holds for the same files and replaces
+  those files' partitions: one row per (file, part), the latest load time wins,
+  so a batch that is replayed after a restart changes nothing.
 
 The checkpoint records which files were read and which batches committed,
-so a stop and restart neither loses nor repeats records. The target read by
-``ingested_records`` keeps the latest record per (file, part) over all
-batches, so a record that arrives late, after later files, still wins on its
-load time.
+so a stop and restart neither loses nor repeats records. A record that arrives
+late, after later files, still wins on its load time.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from hypotheca.operators.relational import latest_per_key
 from hypotheca.plans.sqltext import ESMA_LOAN_COLUMNS
+from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_book, file_cut_off, file_pool
+from hypotheca.sources.sinks import materialize, replace_partitions
 
 ESMA_LOAN_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ESMA_LOAN_COLUMNS if c != "etl_updated"]
@@ -36,6 +33,8 @@ ESMA_LOAN_SCHEMA = StructType(
 KEY = ["etl_source_file", "loan_identifier"]
 OUTPUT_COLUMNS = ["etl_source_file", "loan_identifier", "book", "cut_off", "pool", "borrower_identifier",
                   "current_balance", "arrears_balance", "account_status", "etl_updated"]
+TARGET_SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'etl_updated' else 'date' if c == 'cut_off' else 'string'}"
+                          for c in OUTPUT_COLUMNS)
 
 
 def _fits(df: DataFrame):
@@ -54,14 +53,18 @@ def _upsert_batch(target: str, quarantine: str):
             "etl_source_file", "loan_identifier", book.alias("book"), file_cut_off("etl_source_file").alias("cut_off"),
             file_pool("etl_source_file").alias("pool"), "borrower_identifier", "current_balance", "arrears_balance",
             "account_status", "etl_updated")
-        (shaped.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+        files = shaped.select("etl_source_file").distinct()
+        held = ingested_records(batch.sparkSession, target).join(files, "etl_source_file", "left_semi")
+        merged = latest_per_key(shaped.unionByName(held), KEY)
+        # Stored apart first: the target can't be read and replaced in one step.
+        replace_partitions(materialize(merged, "ingest_batch"), target, "etl_source_file")
     return run
 
 
 def start_ingest(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start (or resume, from the checkpoint) the ingestion stream."""
+    """Start (or resume, from the checkpoint) the ingestion stream; the target exists from then on."""
+    spark.createDataFrame([], TARGET_SCHEMA).write.mode("append").parquet(target)
     reader = spark.readStream.schema(ESMA_LOAN_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -73,25 +76,15 @@ def start_ingest(spark: SparkSession, landing: str, target: str, quarantine: str
 
 
 def ingested_records(spark: SparkSession, target: str) -> DataFrame:
-    """The target as readers see it: the latest record per (file, part) over all batches."""
-    if not os.path.exists(target.replace("file:", "")) and target.startswith(("/", "file:")):
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'timestamp' if c == 'etl_updated' else 'date' if c == 'cut_off' else 'string'}"
-            for c in OUTPUT_COLUMNS))
-    return latest_per_key(spark.read.parquet(target).drop("batch_id"), KEY).select(*OUTPUT_COLUMNS)
-
-
-def compact_target(spark: SparkSession, target: str, compacted: str) -> None:
-    """Rewrite the batches as one deduplicated table (run between streams)."""
-    ingested_records(spark, target).write.mode("overwrite").parquet(compacted)
+    """The ingested table: one row per (file, part)."""
+    return spark.read.schema(TARGET_SCHEMA).parquet(target).select(*OUTPUT_COLUMNS)
 
 
 def esma_file_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stored ESMA loan files as a stream into a fresh target, to
     completion, and return the resulting table."""
-    from hypotheca.session import new_work_dir
     work = new_work_dir(spark, "esma_ingest")
-    target, quarantine, checkpoint = (os.path.join(work, x) for x in ("target", "quarantine", "checkpoint"))
+    target, quarantine, checkpoint = (f"{work}/{x}" for x in ("target", "quarantine", "checkpoint"))
     # The landing path is a pattern, so a single stored file streams like a folder of files.
     landing = f"{data_dir.rstrip('/')}/esma_loans_raw*.parquet"
     q = start_ingest(spark, landing, target, quarantine, checkpoint)

@@ -1,9 +1,12 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, reports, source, tapes
+from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, registers, reports, source, tapes
 from hypotheca.streaming import esma_ingest
 
 PAIRS = {
+    "bureau_notice_control": (source.bureau_notice_control_job, source.BUREAU_NOTICE_CONTROL_SQL),
+    "exposure_rollforward": (quality.exposure_rollforward_job, quality.EXPOSURE_ROLLFORWARD_SQL),
+    "forbearance_amendments_apply": (registers.forbearance_amendments_apply_job, registers.AMENDED_REGISTER_SQL),
     "book_a_tape_load": (tapes.book_a_tape_load_job, tapes.BOOK_A_TAPE_SQL),
     "active_exposures": (tapes.active_exposures_job, tapes.ACTIVE_EXPOSURES_SQL),
     "arrears_lags": (tapes.arrears_lags_job, tapes.ARREARS_LAGS_SQL),

@@ -22,7 +22,7 @@ from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, month_end
-from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
+from hypotheca.plans.sqltext import book_a_tape_sql, with_ctes
 from hypotheca.session import new_work_dir
 from hypotheca.sources.sinks import replace_partitions
 from hypotheca.sources.tables import Tables
@@ -226,7 +226,7 @@ def trailing_defaults(history: DataFrame, date, years: int) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _tape(spark, data_dir):
-    return tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
+    return tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS)
 
 
 def arrears_history_job(spark: SparkSession, data_dir: str, path: str | None = None, from_cut_off=None) -> DataFrame:
@@ -283,6 +283,8 @@ def store_arrears_history(history: DataFrame, path: str, from_cut_off=None) -> D
 
 # ---------------------------------------------------------------- reference SQL
 
+_TAPE_SQL = book_a_tape_sql(tapes.EXPOSURE_TAPE_COLUMNS)
+
 # Book A parts first in default status within the last six cut-offs.
 NEW_DEFAULTS_SQL = with_ctes("""
 SELECT loan_identifier, borrower_identifier, first_default_date, current_balance FROM (
@@ -292,7 +294,7 @@ SELECT loan_identifier, borrower_identifier, first_default_date, current_balance
   FROM tape WHERE account_status = 3 GROUP BY loan_identifier)
 WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 5 MONTH) FROM tape)
                              AND (SELECT max(pool_cut_off_date) FROM tape)
-""", tape=BOOK_A_TAPE_SQL)
+""", tape=_TAPE_SQL)
 
 _INPUTS_SQL = with_ctes("""
 SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_status,
@@ -301,7 +303,7 @@ SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_
        row_number() OVER (PARTITION BY p.loan_identifier ORDER BY p.pool_cut_off_date) AS pos
 FROM pos p JOIN (SELECT pool_cut_off_date, borrower_identifier, count(*) AS parts, sum(current_balance) AS gross
                  FROM pos GROUP BY 1, 2) b USING (pool_cut_off_date, borrower_identifier)
-""", tape=BOOK_A_TAPE_SQL, pos="""
+""", tape=_TAPE_SQL, pos="""
 SELECT * FROM tape WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance > 0""")
 
 
@@ -356,7 +358,7 @@ SELECT count(DISTINCT borrower_identifier) AS defaulted_borrowers FROM ({ARREARS
 WHERE months_in_arrears = 'default'
   AND pool_cut_off_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 12 MONTH) FROM tape)
                             AND (SELECT max(pool_cut_off_date) FROM tape)
-""", tape=BOOK_A_TAPE_SQL)
+""", tape=_TAPE_SQL)
 
 # Forbearance candidates at the latest cut-off.
 FORBEARANCE_CANDIDATES_SQL = with_ctes(f"""
@@ -367,4 +369,4 @@ FROM (SELECT * FROM ({ARREARS_HISTORY_SQL}) WHERE consecutive_months_in_arrears
 JOIN tape t ON t.loan_identifier = h.loan_identifier AND t.pool_cut_off_date = h.pool_cut_off_date
 WHERE t.pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
   AND t.account_status IS NOT NULL AND t.account_status <> 4 AND t.current_balance <> 0
-""", tape=BOOK_A_TAPE_SQL)
+""", tape=_TAPE_SQL)

@@ -12,11 +12,16 @@ from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, book_a_tape_sql,
+                                     book_b_records_sql, esma_num, file_cut_off_sql,
                                      file_pool_sql, iso_date_sql, tiebreak, with_ctes)
 from hypotheca.sources.tables import Tables
 
 
+# What balance checks need of the two books.
+BALANCES_A = ["pool_cut_off_date", "loan_identifier", "current_balance", "retained_amount"]
+BALANCES_B = ["current_balance", "deposit_amount"]
+
 def _text_amount(col: str):
     """Amount text as a number; no-data codes and text with letters are skipped."""
     c = F.col(col)
@@ -174,12 +179,14 @@ def control_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_net_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return gross_net_balances(tapes.book_a_tape(t.ecb_tape_raw), tapes.book_b_records(t.esma_loans_raw))
+    return gross_net_balances(tapes.book_a_tape(t.ecb_tape_raw, BALANCES_A),
+                             tapes.book_b_records(t.esma_loans_raw, BALANCES_B))
 
 
 def exposure_rollforward_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return exposure_rollforward(tapes.book_a_tape(t.ecb_tape_raw), tapes.book_b_records(t.esma_loans_raw))
+    return exposure_rollforward(tapes.book_a_tape(t.ecb_tape_raw, BALANCES_A),
+                               tapes.book_b_records(t.esma_loans_raw, BALANCES_B))
 
 
 def code_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +198,11 @@ def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return negative_balances(tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw))
+    return negative_balances(tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw, BALANCES_B))
 
 
 def realised_losses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return realised_losses(tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw))
+    return realised_losses(tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw, ["loss_on_sale"]))
 
 
 def compare_feeds_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
@@ -251,13 +258,13 @@ SELECT loan_identifier, cut_off, bal AS current_balance, dep AS deposit, bal - d
   SELECT loan_identifier, cut_off, {esma_num('current_balance')} AS bal,
          coalesce({esma_num('deposit_amount')}, 0) AS dep FROM recs)
 WHERE bal < 0
-""", recs=BOOK_B_RECORDS_SQL)
+""", recs=book_b_records_sql(BALANCES_B))
 
 # Book B records reporting a realised loss on sale.
 REALISED_LOSSES_SQL = with_ctes("""
 SELECT loan_identifier, cut_off, TRY_CAST(trim(loss_on_sale) AS DOUBLE) AS loss_on_sale FROM recs
 WHERE loss_on_sale IS NOT NULL AND loss_on_sale <> 'ND5' AND TRY_CAST(trim(loss_on_sale) AS DOUBLE) <> 0
-""", recs=BOOK_B_RECORDS_SQL)
+""", recs=book_b_records_sql(["loss_on_sale"]))
 
 # Parts, gross and net balance per book and month, as exact decimals.
 GROSS_NET_BALANCES_SQL = with_ctes(f"""
@@ -270,7 +277,7 @@ FROM (
   SELECT 'B', cut_off, {esma_num('current_balance', 'DECIMAL(18,2)')},
          coalesce({esma_num('deposit_amount', 'DECIMAL(18,2)')}, 0) FROM recs)
 GROUP BY book, cut_off
-""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
+""", tape=book_a_tape_sql(BALANCES_A), recs=book_b_records_sql(BALANCES_B))
 
 # Purchases of the latest book B month: parts added to the pool in that month.
 PURCHASE_SUMMARY_SQL = with_ctes(f"""
@@ -357,7 +364,7 @@ JOIN (SELECT DISTINCT book, loan_identifier FROM parts) l ON l.book = m.book
 LEFT JOIN parts o ON o.book = m.book AND o.cut_off = m.prev AND o.loan_identifier = l.loan_identifier AND o.gross <> 0
 LEFT JOIN parts c ON c.book = m.book AND c.cut_off = m.cut_off AND c.loan_identifier = l.loan_identifier AND c.gross <> 0
 WHERE m.prev IS NOT NULL GROUP BY ALL
-""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL, parts=f"""
+""", tape=book_a_tape_sql(BALANCES_A), recs=book_b_records_sql(BALANCES_B), parts=f"""
 SELECT 'A' AS book, pool_cut_off_date AS cut_off, loan_identifier, CAST(current_balance AS DECIMAL(18,2)) AS gross
 FROM tape WHERE pool_cut_off_date IS NOT NULL
 UNION ALL SELECT 'B', cut_off, loan_identifier, {esma_num('current_balance', 'DECIMAL(18,2)')} FROM recs

@@ -274,9 +274,13 @@ def portfolio_summary(stats: DataFrame, report_date) -> DataFrame:
 
 
 def scenario_divergence(risk: DataFrame) -> DataFrame:
-    """Parts whose PD differs between the down and the up scenario."""
-    return (risk.select("loan_identifier", "pd_down", "pd_up")
-            .where(~F.col("pd_down").eqNullSafe(F.col("pd_up"))))
+    """Parts whose PD is not the same in every scenario."""
+    rows = risk.select("loan_identifier", F.explode(F.create_map(
+        *[x for s in SCENARIOS for x in (F.lit(s), F.col(f"pd_{s}"))])).alias("scenario", "pd"))
+    return (rows.groupBy("loan_identifier")
+            .agg(*[F.max(F.when(F.col("scenario") == s, F.col("pd"))).alias(f"pd_{s}") for s in SCENARIOS],
+                 F.count_distinct("pd").alias("_values"))
+            .where(F.col("_values") > 1).drop("_values"))
 
 
 # ---------------------------------------------------------------- jobs

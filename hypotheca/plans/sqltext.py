@@ -60,10 +60,15 @@ _typed_cols = ",\n    ".join(
     + [f"{_num(c, 'DOUBLE', c in ('original_balance', 'current_balance'))} AS {c}" for c in _DOUBLES]
     + ["etl_updated"])
 
-_all_desc = ", ".join(f"{c} DESC NULLS LAST" for c in _ALL)
 
-# Book A's typed tape: one row per (cut-off, part), latest load wins.
-BOOK_A_TAPE_SQL = f"""
+def tiebreak(columns, skip=()) -> str:
+    """ORDER BY items that break ties by the whole row, greatest first."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in skip)
+
+
+def book_a_tape_sql(columns) -> str:
+    """Book A's typed tape, with ties within one load broken by ``columns``."""
+    return f"""
 WITH typed AS (
   SELECT
     {_typed_cols}
@@ -73,12 +78,16 @@ WITH typed AS (
   SELECT * FROM typed WHERE current_balance > 0 OR retained_amount > 0
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY pool_cut_off_date, loan_identifier
-                               ORDER BY etl_updated DESC, {_all_desc}) AS rn
+                               ORDER BY etl_updated DESC, {tiebreak([c for c in _ALL if c in columns])}) AS rn
   FROM kept
 )
-SELECT {", ".join(_ALL)} FROM ranked WHERE rn = 1
+SELECT {", ".join(columns)} FROM ranked WHERE rn = 1
 """
 
+
+# Book A's typed tape: one row per (cut-off, part), latest load wins.
+BOOK_A_TAPE_SQL = book_a_tape_sql(_ALL)
+
 # Columns of the ESMA loan files, in stored order.
 ESMA_LOAN_COLUMNS = [
     "loan_identifier", "loan_identifier_number", "loan_identifier_part", "borrower_identifier",
@@ -92,16 +101,15 @@ ESMA_LOAN_COLUMNS = [
     "cumulative_recoveries", "etl_source_file", "etl_updated"]
 
 
-def tiebreak(columns, skip=()) -> str:
-    """ORDER BY items that break ties by the whole row, greatest first."""
-    return ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in skip)
 
-
-# Book B's ESMA loan records, latest load per (part, cut-off).
-BOOK_B_RECORDS_SQL = f"""
+def book_b_records_sql(columns) -> str:
+    """Book B's ESMA loan records, latest load per (part, cut-off), with ties
+    within one load broken by ``columns`` and the file."""
+    used = [c for c in ESMA_LOAN_COLUMNS if c in columns or c == "etl_source_file"]
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off
-                               ORDER BY etl_updated DESC, {tiebreak(ESMA_LOAN_COLUMNS, ('loan_identifier',))},
+                               ORDER BY etl_updated DESC, {tiebreak(used, ('loan_identifier',))},
                                         pool DESC NULLS LAST) AS rn
   FROM (
     SELECT *, last_day(CAST(try_strptime(substr(etl_source_file, 42, 7), '%Y_%m') AS DATE)) AS cut_off,
@@ -111,6 +119,9 @@ WHERE rn = 1
 """
 
 
+BOOK_B_RECORDS_SQL = book_b_records_sql(ESMA_LOAN_COLUMNS)
+
+
 def esma_num(c: str, t: str = "DOUBLE") -> str:
     return f"CASE WHEN starts_with({c}, 'ND') THEN NULL ELSE TRY_CAST(trim({c}) AS {t}) END"
 

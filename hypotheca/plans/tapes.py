@@ -23,7 +23,7 @@ from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
 from hypotheca.sources.sinks import replace_partitions, replace_table
 from hypotheca.sources.tables import Tables
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, esma_num, file_cut_off_sql,
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, book_a_tape_sql, book_b_records_sql, esma_num, file_cut_off_sql,
                                      file_pool_sql, tiebreak, with_ctes)
 
 # Typed columns of the ECB layout, by type, in the stored order.
@@ -42,12 +42,15 @@ ECB_COLUMNS = (["pool_cut_off_date"] + ECB_TEXT + ECB_MONTH_DATES + ECB_DAY_DATE
                + ECB_INTS + ECB_DOUBLES)
 # The delivered tape is text throughout, but for the load time.
 RAW_TAPE_SCHEMA = ", ".join([*(f"{c} string" for c in ECB_COLUMNS), "etl_source_file string", "etl_updated timestamp"])
+# What exposures and the arrears state machine need of the tape.
+EXPOSURE_TAPE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
+                         "current_balance", "retained_amount", "arrears_balance"]
 # Balances whose no-data code means zero rather than unknown.
 ZERO_WHEN_NO_DATA = ("original_balance", "current_balance")
 
 
-def typed_ecb_columns(raw: DataFrame) -> DataFrame:
-    """Type every field of the raw ECB text tape; no rows are dropped here."""
+def typed_ecb_columns(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
+    """Type fields of the raw ECB text tape; no rows are dropped here."""
     cut = F.trim(F.col("pool_cut_off_date"))
     cols = {"pool_cut_off_date": F.when(F.length(cut) == 10, day_month_year(cut)),
             "_cut_off_ok": F.length(cut) == 10}
@@ -61,9 +64,11 @@ def typed_ecb_columns(raw: DataFrame) -> DataFrame:
         cols[c] = ecb_number(c, "int")
     for c in ECB_DOUBLES:
         cols[c] = ecb_number(c, "double", 0.0 if c in ZERO_WHEN_NO_DATA else None)
-    typed = raw.select(*[cols[k].alias(k) for k in ECB_COLUMNS], cols["_cut_off_ok"].alias("_cut_off_ok"),
+    typed = raw.select(*[cols[k].alias(k) for k in columns], cols["_cut_off_ok"].alias("_cut_off_ok"),
                        "etl_updated")
     # Months in arrears only count when the arrears amount exceeds five.
+    if "number_months_in_arrears" not in columns:
+        return typed
     return typed.withColumn(
         "number_months_in_arrears",
         F.when(F.col("arrears_balance") > 5, F.col("number_months_in_arrears")))
@@ -73,16 +78,18 @@ def _kept():
     return (F.col("current_balance") > 0) | (F.col("retained_amount") > 0)
 
 
-def book_a_tape(raw: DataFrame) -> DataFrame:
+def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
     """Book A's clean tape: one typed row per (cut-off, part).
 
     Rows with an over-long cut-off text are dropped; no-data codes become NULL
     (zero for the two balances); only rows with a positive balance or
     construction deposit stay; of several deliveries of one part-month the
-    latest load wins.
+    latest load wins, and of different rows of one load the greatest one. Only
+    ``columns`` (which include the key, both balances and, with the months in
+    arrears, their amount) are read, typed and moved.
     """
-    typed = typed_ecb_columns(raw).where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
-    return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*ECB_COLUMNS)
+    typed = typed_ecb_columns(raw, columns).where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
+    return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*columns)
 
 
 def book_a_tape_drop_counts(raw: DataFrame) -> DataFrame:
@@ -123,9 +130,12 @@ ACTIVE_EXPOSURE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ide
                            "gross_balance", "deposit", "net_balance"]
 
 
-def book_b_records(esma_loans: DataFrame) -> DataFrame:
+def book_b_records(esma_loans: DataFrame, columns=None) -> DataFrame:
     """Book B's ESMA loan records: files named ``ANNEX2_...``, with cut-off and
-    pool from the name, one record per (part, cut-off): the latest load."""
+    pool from the name, one record per (part, cut-off): the latest load. With
+    ``columns``, only those and the key are read and moved."""
+    if columns is not None:
+        esma_loans = esma_loans.select("loan_identifier", *columns, "etl_source_file", "etl_updated")
     recs = (esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
             .withColumns({"cut_off": file_cut_off("etl_source_file"), "pool": file_pool("etl_source_file")}))
     return latest_per_key(recs, ["loan_identifier", "cut_off"])
@@ -294,13 +304,13 @@ def latest_raw_cut_off(raw: DataFrame):
 def active_exposures_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book A exposures at a cut-off (default: the latest delivered)."""
     raw = Tables(spark, data_dir).ecb_tape_raw
-    tape = book_a_tape(raw)
+    tape = book_a_tape(raw, EXPOSURE_TAPE_COLUMNS)
     d = cut_off or latest_raw_cut_off(raw)
     return active_exposures(tape, d).select(*ACTIVE_EXPOSURE_COLUMNS)
 
 
 def arrears_lags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrears_lags(book_b_records(Tables(spark, data_dir).esma_loans_raw))
+    return arrears_lags(book_b_records(Tables(spark, data_dir).esma_loans_raw, ["arrears_balance"]))
 
 
 def esma_code_translation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +344,7 @@ SELECT pool_cut_off_date, loan_identifier, borrower_identifier, account_status,
 FROM tape
 WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
   AND account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
-""", tape=BOOK_A_TAPE_SQL)
+""", tape=book_a_tape_sql(EXPOSURE_TAPE_COLUMNS))
 
 # Arrears one and two deliveries earlier per book B part.
 ARREARS_LAGS_SQL = with_ctes(f"""
@@ -342,7 +352,7 @@ SELECT loan_identifier, cut_off, arrears,
        lag(arrears, 1) OVER (PARTITION BY loan_identifier ORDER BY cut_off) AS arrears_lag_1,
        lag(arrears, 2) OVER (PARTITION BY loan_identifier ORDER BY cut_off) AS arrears_lag_2
 FROM (SELECT loan_identifier, cut_off, {esma_num('arrears_balance')} AS arrears FROM recs)
-""", recs=BOOK_B_RECORDS_SQL)
+""", recs=book_b_records_sql(["arrears_balance"]))
 
 # Month-end and pool of every ESMA source file.
 FILE_PERIOD_PARSE_SQL = """

@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hypotheca.functions import codes
+from hypotheca.functions.banding import recode
+from hypotheca.functions.parsing import esma_number
 from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
@@ -32,23 +35,16 @@ STATE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier",
                  "arrears_balance_loan_level", "first_date_in_arrears", "last_arrears_info_date"]
 
 
-def arrears_inputs(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame:
-    """Per cut-off, the parts on the books with a positive balance, with the
-    arrears ratio. Book A reports the borrower's arrears on every part, split
-    evenly here; book B reports each part's own arrears
-    (``per_part_arrears``), summed to the borrower."""
+def arrears_inputs(tape: DataFrame) -> DataFrame:
+    """Book A's parts on the books with a positive balance, per cut-off, with the
+    arrears ratio. The tape repeats the borrower's arrears on every part; they are
+    split evenly here."""
     parts = (tape.where(F.col("account_status").isNotNull() & (F.col("account_status") != 4)
                         & (F.col("current_balance") > 0))
              .select("pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
                      F.col("current_balance").alias("gross_balance"), "arrears_balance"))
     parts = with_group_totals(parts, ["pool_cut_off_date", "borrower_identifier"],
-                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross"),
-                               F.sum("arrears_balance").alias("_arrears_sum")])
-    if per_part_arrears:
-        return parts.select(
-            "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
-            F.col("_arrears_sum").alias("total_arrears"), F.col("arrears_balance").alias("part_arrears"),
-            round_half_away(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
+                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross")])
     return parts.select(
         "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
         F.col("arrears_balance").alias("total_arrears"),
@@ -56,6 +52,25 @@ def arrears_inputs(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame
         round_half_away(F.try_divide(100 * F.col("arrears_balance"), F.col("_gross")), 1).alias("ratio"))
 
 
+BOOK_B_COLUMNS = ["borrower_identifier", "account_status", "current_balance", "deposit_amount", "arrears_balance"]
+
+
+def book_b_arrears_inputs(esma_loans: DataFrame) -> DataFrame:
+    """Book B's parts with a positive net balance, per cut-off. Its files give each
+    part's own arrears, which are summed to the borrower."""
+    records = tapes.book_b_records(esma_loans, BOOK_B_COLUMNS)
+    parts = records.select(
+        F.col("cut_off").alias("pool_cut_off_date"), "loan_identifier", "borrower_identifier",
+        recode(F.col("account_status"), codes.ACCOUNT_STATUS).alias("account_status"),
+        esma_number("arrears_balance").alias("part_arrears"),
+        (esma_number("current_balance") - F.coalesce(esma_number("deposit_amount"), F.lit(0.0))).alias("_net"))
+    parts = with_group_totals(parts.where(F.col("_net") > 0), ["pool_cut_off_date", "borrower_identifier"],
+                              [F.sum("part_arrears").alias("total_arrears"), F.sum("_net").alias("_net_sum")])
+    return parts.select(
+        "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status", "total_arrears", "part_arrears",
+        round_half_away(F.try_divide(100 * F.col("part_arrears"), F.col("_net_sum")), 1).alias("ratio"))
+
+
 def _step(cut: Column, status: Column, total: Column, part: Column, ratio: Column,
           prev_date: Column, prev_n: Column, prev_label: Column, prev_first: Column) -> dict[str, Column]:
     """One month of the state machine for one part.
@@ -80,7 +95,19 @@ def _step(cut: Column, status: Column, total: Column, part: Column, ratio: Colum
             "first": F.when(has_row, first).cast("date")}
 
 
-def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFrame:
+def arrears_history(tape: DataFrame) -> DataFrame:
+    """Book A's arrears states at every cut-off."""
+    return _states(arrears_inputs(tape), counts_small_arrears=False)
+
+
+def book_b_arrears_history(esma_loans: DataFrame) -> DataFrame:
+    """Book B's arrears states at every cut-off. Its counter starts with the part's
+    first month in arrears, whatever the borrower's total; the first arrears date
+    is only set once that total exceeds five."""
+    return _states(book_b_arrears_inputs(esma_loans), counts_small_arrears=True)
+
+
+def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:
     """The arrears state machine over every cut-off, starting empty.
 
     The recursion is solved in closed form with windows over each part's
@@ -89,9 +116,10 @@ def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFram
     * a *block* is a run of consecutive month-ends in which the part is
       eligible (status known, part arrears of at least 5);
     * a *chain* starts at the first month of a block whose borrower arrears
-      exceed 5 and lasts to the end of the block; chain months are the rows,
-      the counter is the month's position in the chain, the first arrears
-      date is the chain's first month;
+      exceed 5 (or, with ``counts_small_arrears``, at the block's first month)
+      and lasts to the end of the block; chain months are the rows, the counter is
+      the month's position in the chain, the first arrears date is the first month
+      whose borrower arrears exceed 5;
     * outside status 2 or 3 the label stays ``default`` while the last month
       in status 2 or 3 of the chain was labelled default and every month since
       had borrower arrears above 5.
@@ -99,7 +127,6 @@ def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFram
     Every window is partitioned by part, so one shuffle on the part key
     serves them all. ``roll_arrears`` advances the same machine one month.
     """
-    inp = arrears_inputs(tape, per_part_arrears)
     by_part = Window.partitionBy("loan_identifier").orderBy("pool_cut_off_date")
     cut = F.col("pool_cut_off_date")
     eligible = (F.col("account_status").isNotNull() & F.col("part_arrears").isNotNull()
@@ -114,7 +141,8 @@ def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFram
     x = x.where(F.col("_eligible"))
     by_block = (Window.partitionBy("loan_identifier", "_block").orderBy("pool_cut_off_date")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_chain_start", F.min(F.when(F.col("total_arrears") > 5, cut)).over(by_block))
+    x = x.withColumn("_first", F.min(F.when(F.col("total_arrears") > 5, cut)).over(by_block))
+    x = x.withColumn("_chain_start", F.min(cut).over(by_block) if counts_small_arrears else F.col("_first"))
     x = x.where(F.col("_chain_start").isNotNull())
     n = F.months_between(cut, F.col("_chain_start")).cast("int") + 1
     x = x.withColumn("_n", n)
@@ -139,7 +167,7 @@ def arrears_history(tape: DataFrame, per_part_arrears: bool = False) -> DataFram
         F.col("ratio").alias("arrears_balance_ratio"),
         F.col("total_arrears").alias("arrears_balance_customer_level"),
         F.col("part_arrears").alias("arrears_balance_loan_level"),
-        F.col("_chain_start").alias("first_date_in_arrears"),
+        F.col("_first").alias("first_date_in_arrears"),
         F.col("pool_cut_off_date").alias("last_arrears_info_date"))
 
 
@@ -177,6 +205,14 @@ def default_dates(history: DataFrame) -> DataFrame:
                  F.max("pool_cut_off_date").alias("last_default_date")))
 
 
+def arrears_register(book_a: DataFrame, book_b: DataFrame) -> DataFrame:
+    """Both books' arrears states with each borrower's first and last default month in either book."""
+    states = (book_a.select(F.lit("A").alias("book"), *STATE_COLUMNS)
+              .unionByName(book_b.select(F.lit("B").alias("book"), *STATE_COLUMNS)))
+    return states.join(default_dates(states), "borrower_identifier", "left").select(
+        "book", *STATE_COLUMNS, "first_default_date", "last_default_date")
+
+
 def new_defaults(tape: DataFrame, start, end) -> DataFrame:
     """Parts whose first month in default status (3) falls in [start, end]."""
     first = (tape.where(F.col("account_status") == 3).groupBy("loan_identifier")
@@ -236,6 +272,18 @@ def arrears_history_job(spark: SparkSession, data_dir: str, path: str | None = N
                                  from_cut_off)
 
 
+def arrears_register_build_job(spark: SparkSession, data_dir: str, path: str | None = None,
+                               from_cut_off=None) -> DataFrame:
+    """Both books' monthly arrears states, stored at ``path`` (default: a new table);
+    ``from_cut_off`` rewrites only that month and later ones. Default dates span the
+    whole history, so they are derived from the stored states when these are read."""
+    loans = Tables(spark, data_dir).esma_loans_raw
+    path = path or new_work_dir(spark, "arrears_register")
+    stored = [store_arrears_history(history, f"{path}/{book}", from_cut_off) for book, history in
+              (("book_a", arrears_history(_tape(spark, data_dir))), ("book_b", book_b_arrears_history(loans)))]
+    return arrears_register(*stored)
+
+
 def default_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_dates(arrears_history(_tape(spark, data_dir)))
 

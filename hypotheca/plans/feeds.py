@@ -37,7 +37,7 @@ def model_history(spark: SparkSession, t: Tables, book: str) -> DataFrame:
     else:
         tape = materialize(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B"), "book_b_tape")
         labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw), t.source_collateral)
-        hist = materialize(arrears.arrears_history(tape, per_part_arrears=True), "book_b_arrears")
+        hist = materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears")
         profile = risk.BOOK_B
     r = risk.risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, profile)
     extra = tape.select("pool_cut_off_date", "loan_identifier", "date_of_loan_maturity", "number_months_in_arrears",
@@ -77,8 +77,7 @@ def expected_credit_loss(records: DataFrame, forbearance: DataFrame, insurance:
             "rating_class", "lgd_w", "ead", "ecl", "undrawn", "mpd", "maturity", "gross_balance", "payment_type"]
     lgd = F.col("lgd_w") / 100
     s = staged.withColumn("ead", ifrs9.exposure_at_default())
-    ecl = F.when(F.col("stage") == 2, ifrs9.lifetime_ecl_column(lgd)).otherwise(ifrs9.point_ecl_column(lgd))
-    return s.withColumn("ecl", ecl).select(*cols)
+    return s.withColumn("ecl", ifrs9.ecl_column(lgd)).select(*cols)
 
 
 def finance_feed(ecl: DataFrame, report_date, subsidiary_pools=()) -> DataFrame:
@@ -182,9 +181,8 @@ def ecl_history(spark: SparkSession, data_dir: str, books=("A", "B")) -> DataFra
 
 def arrears_histories(t: Tables) -> DataFrame:
     """Monthly arrears states of both books, for their borrowers' default dates."""
-    book_b = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
-    return arrears.arrears_history(tapes.book_a_tape(t.ecb_tape_raw)).unionByName(
-        arrears.arrears_history(book_b, per_part_arrears=True))
+    book_a = tapes.book_a_tape(t.ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS)
+    return arrears.arrears_history(book_a).unionByName(arrears.book_b_arrears_history(t.esma_loans_raw))
 
 
 def _report_date(spark, data_dir, report_date):

@@ -285,13 +285,17 @@ def lifetime_ecl(staged: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     return s.withColumn("ecl", lifetime_ecl_column(lgd, horizon))
 
 
+def ecl_column(lgd: Column) -> Column:
+    """Lifetime ECL in stage 2, point ECL in stages 1 and 3."""
+    return F.when(F.col("stage") == 2, lifetime_ecl_column(lgd)).otherwise(point_ecl_column(lgd))
+
+
 def ecl_per_part(staged: DataFrame) -> DataFrame:
     """ECL per part and cut-off in one pass over the staged rows: point ECL in
     stages 1 and 3, lifetime ECL in stage 2."""
     lgd = _lgd_fraction(staged)
     s = staged.withColumn("ead", exposure_at_default())
-    ecl = F.when(F.col("stage") == 2, lifetime_ecl_column(lgd)).otherwise(point_ecl_column(lgd))
-    return s.withColumn("ecl", ecl).select("cut_off", "loan_identifier", "borrower_identifier", "stage", "reason",
+    return s.withColumn("ecl", ecl_column(lgd)).select("cut_off", "loan_identifier", "borrower_identifier", "stage", "reason",
                                            "pd", "ead", "ecl")
 
 
@@ -665,12 +669,12 @@ FROM ({_LATEST_STAGED}) WHERE stage IN (1, 3)
 """
 
 _E_K = ("CASE WHEN payment_type = 'FRXX' THEN ("
-        "CASE WHEN rate = 0 THEN (CASE WHEN years <= 0 THEN 0 ELSE "
+        "CASE WHEN rate = 0 THEN (CASE WHEN years IS NULL OR ead IS NULL THEN NULL WHEN years <= 0 THEN 0 ELSE "
         "round(CAST(greatest(ead - k * ead / years, 0) AS DECIMAL(38,10)), 2) END) "
         "WHEN years <= 0 THEN (CASE WHEN k = 0 THEN ead ELSE 0 END) WHEN k = 0 THEN ead "
         "ELSE round(CAST(ead * (pow(1 + rate / 1200, years) - pow(1 + rate / 1200, least(k, years))) "
         "/ nullif(pow(1 + rate / 1200, years) - 1, 0) AS DECIMAL(38,10)), 2) END) "
-        "WHEN payment_type = 'FIXE' THEN (CASE WHEN years <= 0 THEN 0 ELSE "
+        "WHEN payment_type = 'FIXE' THEN (CASE WHEN years IS NULL OR ead IS NULL THEN NULL WHEN years <= 0 THEN 0 ELSE "
         "round(CAST(greatest(ead - k * ead / years, 0) AS DECIMAL(38,10)), 2) END) "
         "WHEN payment_type = 'BLLT' THEN (CASE WHEN k <= years THEN ead ELSE 0 END) END")
 

@@ -307,7 +307,7 @@ def book_b_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     recs = tapes.book_b_records(t.esma_loans_raw)
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw)
     labels = controls.energy_label_from_register(recs, t.source_collateral, d)
-    hist = arrears.arrears_history(tape, per_part_arrears=True)
+    hist = arrears.book_b_arrears_history(t.esma_loans_raw)
     return risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, d, BOOK_B)
 
 

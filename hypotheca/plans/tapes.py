@@ -9,7 +9,7 @@ reads one schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from hypotheca.functions.banding import recode
 from hypotheca.functions.parsing import (any_esma_date, day_month_year, ecb_date, ecb_number, ecb_text,
                                          esma_number, esma_text)
 from hypotheca.operators.relational import latest_per_key
-from hypotheca.plans.params import as_date, latest_value
+from hypotheca.plans.params import as_date, earliest_value, latest_value
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
 from hypotheca.sources.sinks import replace_partitions, replace_table
@@ -197,8 +197,8 @@ def esma_tape_assembly(esma_loans: DataFrame, esma_collateral: DataFrame, full:
     coll = esma_collateral_records(esma_collateral).select(
         "loan_identifier", "cut_off", "pool", "property_identifier", "current_valuation_amount",
         "current_loan_to_value", "type_of_guarantee_provider", *(
-            ["occupancy_type", "property_type", "original_loan_to_value", "valuation_amount",
-             "original_valuation_type", "current_valuation_type"] if full else []))
+            ["occupancy_type", "property_type", "original_loan_to_value", "valuation_amount", "valuation_date",
+             "original_valuation_type", "current_valuation_type", "current_valuation_date"] if full else []))
     keep = ["book", "loan_identifier", "cut_off", "pool", "borrower_identifier", "current_balance",
             "account_status", "payment_type"]
     if full:
@@ -271,6 +271,55 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame, book: str = "
         F.when(F.col("arrears_balance") > 5, F.col("number_months_in_arrears"))).select(*ECB_COLUMNS)
 
 
+def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
+    """Book A's ESMA deliveries in the ECB layout, one row per part and property.
+
+    Records without a readable pool-addition date are dropped. The balance is net of
+    the construction deposit, loan-to-values become percent and days in arrears
+    months; text that does not read as its column's type or code gives NULL."""
+    t = esma_tape_assembly(esma_loans, esma_collateral, full=True).where(
+        (F.col("book") == "A") & day_month_year("pool_additional_date").isNotNull())
+    deposit = F.coalesce(esma_number("deposit_amount"), F.lit(0.0))
+    arrears = esma_number("arrears_balance")
+    rate = esma_number("current_interest_rate")
+    margin = (F.when(F.col("interest_rate_type").isin(codes.FIXED_RATE_TYPES), F.coalesce(rate, F.lit(0.0)))
+              .when(~F.col("interest_rate_type").eqNullSafe("OTHR"), esma_number("current_interest_rate_margin")))
+    months = F.floor(esma_number("number_months_in_arrears") / 30 + 0.5).cast("int")
+
+    def coded(name: str, code_list: dict) -> Column:
+        return recode(F.col(name), code_list).alias(name)
+
+    def number(name: str, dtype: str = "double") -> Column:
+        return esma_number(name, dtype).alias(name)
+
+    def day(name: str) -> Column:
+        return day_month_year(name).alias(name)
+    return t.select(
+        F.col("cut_off").alias("pool_cut_off_date"), F.col("pool").alias("pool_identifier"), "loan_identifier",
+        "borrower_identifier", "property_identifier",
+        coded("borrowers_employment_status", codes.EMPLOYMENT), number("primary_income"),
+        coded("income_verification_for_primary_income", codes.INCOME_VERIFICATION), number("secondary_income"),
+        coded("income_verification_for_secondary_income", codes.INCOME_VERIFICATION),
+        day("loan_origination_date"), day("date_of_loan_maturity"), number("loan_term", "int"),
+        coded("origination_channel", codes.CHANNEL), coded("purpose", codes.PURPOSE),
+        F.coalesce(esma_number("original_balance"), F.lit(0.0)).alias("original_balance"),
+        (F.coalesce(esma_number("current_balance"), F.lit(0.0)) - deposit).alias("current_balance"),
+        F.nullif(deposit, F.lit(0.0)).alias("retained_amount"),
+        F.when(F.col("payment_type") == codes.BULLET_CODE, 1).otherwise(2).alias("repayment_method"),
+        coded("payment_type", codes.PAYMENT_TYPE), coded("principal_payment_frequency", codes.FREQUENCY),
+        number("payment_due"), number("debt_to_income"), coded("type_of_guarantee_provider", codes.GUARANTOR),
+        coded("interest_rate_type", codes.RATE_TYPE), rate.alias("current_interest_rate"),
+        margin.alias("current_interest_rate_margin"), number("interest_rate_reset_interval", "int"),
+        F.date_format(day_month_year("interest_revision_date_1"), "yyyy-MM").alias("interest_revision_date_1"),
+        coded("occupancy_type", codes.OCCUPANCY), coded("property_type", codes.PROPERTY_TYPE),
+        (esma_number("original_loan_to_value") * 100).alias("original_loan_to_value"), number("valuation_amount"),
+        coded("original_valuation_type", codes.VALUATION_METHOD), day("valuation_date"),
+        (esma_number("current_loan_to_value") * 100).alias("current_loan_to_value"), number("current_valuation_amount"),
+        coded("current_valuation_type", codes.VALUATION_METHOD), day("current_valuation_date"),
+        coded("account_status", codes.ACCOUNT_STATUS), day("date_last_in_arrears"), arrears.alias("arrears_balance"),
+        F.when(arrears > 5, months).alias("number_months_in_arrears"), day("redemption_date"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def book_a_tape_load_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -280,20 +329,38 @@ def book_a_tape_load_job(spark: SparkSession, data_dir: str, folder: str | None
     return store_book_a_tape(raw, folder or new_work_dir(spark, "book_a_tape"))
 
 
-def book_b_tape_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book B's ESMA deliveries converted to the typed ECB layout."""
+def book_b_tape_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Book B's ESMA deliveries converted to the typed ECB layout and stored per
+    cut-off at ``path`` (default: a new table)."""
     t = Tables(spark, data_dir)
-    return esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
+    return replace_partitions(esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B"),
+                              path or new_work_dir(spark, "book_b_tape"), "pool_cut_off_date")
+
+
+def book_a_esma_tape_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Book A's ESMA deliveries in the ECB layout, stored per cut-off at ``path``
+    (default: a new table); a rerun replaces the delivered months only."""
+    t = Tables(spark, data_dir)
+    return replace_partitions(book_a_esma_tape(t.esma_loans_raw, t.esma_collateral_raw),
+                              path or new_work_dir(spark, "book_a_esma_tape"), "pool_cut_off_date")
 
 
 def latest_book_a_cut_off(tape: DataFrame):
     return latest_value(tape, "pool_cut_off_date")
 
 
-def latest_book_b_cut_off(esma_loans: DataFrame):
-    """The latest book B delivery month, read from the distinct file names only."""
+def _book_b_cut_offs(esma_loans: DataFrame) -> DataFrame:
+    """Book B's delivery months, read from the distinct file names only."""
     names = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_")).select("etl_source_file").distinct()
-    return names.agg(F.max(file_cut_off("etl_source_file"))).first()[0]
+    return names.select(file_cut_off("etl_source_file").alias("cut_off"))
+
+
+def latest_book_b_cut_off(esma_loans: DataFrame):
+    return latest_value(_book_b_cut_offs(esma_loans), "cut_off")
+
+
+def first_book_b_cut_off(esma_loans: DataFrame):
+    return earliest_value(_book_b_cut_offs(esma_loans), "cut_off")
 
 
 def latest_raw_cut_off(raw: DataFrame):
@@ -387,8 +454,7 @@ SELECT loan_identifier, cut_off,
 FROM recs
 """, recs=BOOK_B_RECORDS_SQL)
 
-# Loan and collateral records of the same delivery, one row per part and property.
-ESMA_TAPE_ASSEMBLY_SQL = f"""
+_DELIVERED_SQL = f"""
 WITH loans AS (
   SELECT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool,
          CASE WHEN starts_with(etl_source_file, 'ANNEX2_') THEN 'B'
@@ -401,8 +467,57 @@ rl AS (
                                           book DESC NULLS LAST) AS rn
     FROM loans) WHERE rn = 1),
 coll AS (SELECT DISTINCT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool FROM esma_collateral_raw)
+"""
+
+# Loan and collateral records of the same delivery, one row per part and property.
+ESMA_TAPE_ASSEMBLY_SQL = _DELIVERED_SQL + """
 SELECT rl.cut_off, rl.pool, rl.loan_identifier, c.property_identifier, rl.borrower_identifier, rl.current_balance,
        rl.account_status, rl.payment_type, c.current_valuation_amount, c.current_loan_to_value,
        c.type_of_guarantee_provider
 FROM rl JOIN coll c ON rl.loan_identifier = c.loan_identifier AND rl.cut_off = c.cut_off AND rl.pool = c.pool
 """
+
+
+def _coded_sql(c: str, code_list: dict) -> str:
+    return f"CASE {c} {' '.join(f"WHEN '{k}' THEN {v}" for k, v in code_list.items())} END AS {c}"
+
+
+def _day_sql(c: str) -> str:
+    return f"CAST(try_strptime(trim({c}), '%d-%m-%Y') AS DATE)"
+
+
+_PLAIN_NUMBERS = ["primary_income", "secondary_income", "payment_due", "debt_to_income", "current_interest_rate",
+                  "valuation_amount", "current_valuation_amount", "arrears_balance"]
+_DAYS = ["loan_origination_date", "date_of_loan_maturity", "valuation_date", "current_valuation_date",
+         "date_last_in_arrears", "redemption_date"]
+_CODED = {"borrowers_employment_status": codes.EMPLOYMENT, "origination_channel": codes.CHANNEL, "purpose": codes.PURPOSE,
+          "income_verification_for_primary_income": codes.INCOME_VERIFICATION,
+          "income_verification_for_secondary_income": codes.INCOME_VERIFICATION, "payment_type": codes.PAYMENT_TYPE,
+          "principal_payment_frequency": codes.FREQUENCY, "type_of_guarantee_provider": codes.GUARANTOR,
+          "interest_rate_type": codes.RATE_TYPE, "occupancy_type": codes.OCCUPANCY, "property_type": codes.PROPERTY_TYPE,
+          "original_valuation_type": codes.VALUATION_METHOD, "current_valuation_type": codes.VALUATION_METHOD,
+          "account_status": codes.ACCOUNT_STATUS}
+
+# Book A's ESMA deliveries in the ECB layout, one row per part and property.
+BOOK_A_ESMA_TAPE_SQL = f"""
+{_DELIVERED_SQL}, t AS (
+  SELECT rl.*, c.* EXCLUDE (loan_identifier, cut_off, pool, etl_source_file, etl_updated)
+  FROM rl JOIN coll c ON rl.loan_identifier = c.loan_identifier AND rl.cut_off = c.cut_off AND rl.pool = c.pool
+  WHERE book = 'A' AND {_day_sql("pool_additional_date")} IS NOT NULL)
+SELECT cut_off AS pool_cut_off_date, pool AS pool_identifier, loan_identifier, borrower_identifier, property_identifier,
+  {", ".join(f"{esma_num(c)} AS {c}" for c in _PLAIN_NUMBERS)},
+  {", ".join(f"{esma_num(c, 'INTEGER')} AS {c}" for c in ("loan_term", "interest_rate_reset_interval"))},
+  {", ".join(f"{_day_sql(c)} AS {c}" for c in _DAYS)},
+  {", ".join(_coded_sql(c, code_list) for c, code_list in _CODED.items())},
+  CASE WHEN payment_type = 'BLLT' THEN 1 ELSE 2 END AS repayment_method,
+  coalesce({esma_num("original_balance")}, 0) AS original_balance,
+  coalesce({esma_num("current_balance")}, 0) - coalesce({esma_num("deposit_amount")}, 0) AS current_balance,
+  nullif({esma_num("deposit_amount")}, 0) AS retained_amount,
+  CASE WHEN interest_rate_type IN ('FXRL', 'FXPR', 'FLCF') THEN coalesce({esma_num("current_interest_rate")}, 0)
+       WHEN interest_rate_type = 'OTHR' THEN NULL ELSE {esma_num("current_interest_rate_margin")} END AS current_interest_rate_margin,
+  strftime({_day_sql("interest_revision_date_1")}, '%Y-%m') AS interest_revision_date_1,
+  {", ".join(f"100 * ({esma_num(c)}) AS {c}" for c in ("original_loan_to_value", "current_loan_to_value"))},
+  CASE WHEN {esma_num("arrears_balance")} > 5
+       THEN CAST(floor({esma_num("number_months_in_arrears")} / 30 + 0.5) AS INTEGER) END AS number_months_in_arrears
+FROM t
+"""

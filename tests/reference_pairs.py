@@ -1,9 +1,13 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, quality, registers, reports, source, tapes
+from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, provisions, quality, registers, reports, source, tapes
 from hypotheca.streaming import esma_ingest
 
 PAIRS = {
+    "book_a_esma_tape": (tapes.book_a_esma_tape_load_job, tapes.BOOK_A_ESMA_TAPE_SQL),
+    "provision_movement_by_stage": (provisions.provision_movement_by_stage_job, provisions.PROVISION_MOVEMENT_BY_STAGE_SQL),
+    "provision_history": (provisions.provision_history_build_job, provisions.PROVISION_HISTORY_SQL),
+    "rating_backtest": (provisions.rating_backtest_job, provisions.RATING_BACKTEST_SQL),
     "bureau_notice_control": (source.bureau_notice_control_job, source.BUREAU_NOTICE_CONTROL_SQL),
     "exposure_rollforward": (quality.exposure_rollforward_job, quality.EXPOSURE_ROLLFORWARD_SQL),
     "forbearance_amendments_apply": (registers.forbearance_amendments_apply_job, registers.AMENDED_REGISTER_SQL),

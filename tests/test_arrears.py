@@ -102,3 +102,53 @@ def test_one_month_roll_equals_history(spark):
         state = spark.createDataFrame(step, arrears.arrears_history(df).schema) if step else None
     key = lambda r: (r.pool_cut_off_date, r.loan_identifier, r.consecutive_months_in_arrears, r.months_in_arrears)
     assert sorted(map(key, rolled)) == sorted(map(key, arrears.arrears_history(df).collect()))
+
+
+def book_b_rules(rows):
+    """Book B's rules month by month. ``rows``: cut-off, part, borrower, ECB status, net balance, arrears."""
+    state, out = {}, []
+    for cut in sorted({r[0] for r in rows}):
+        parts, new = [r for r in rows if r[0] == cut and r[4] > 0], {}
+        for _, part, borrower, status, _, a in parts:
+            siblings = [r for r in parts if r[2] == borrower]
+            total, net = sum(r[5] or 0 for r in siblings), sum(r[4] for r in siblings)
+            prev = state.get(part)
+            prev = prev if prev and prev[0] == month_end(cut, -1) else None
+            if status is None or a is None or a < 5:
+                continue
+            n, ratio = (prev[1] + 1 if prev else 1), round(100 * a / net + 1e-12, 1)
+            if status in (2, 3) and n >= 3:
+                label = "default" if ratio >= 1 else "3" if n == 3 else ">3"
+            else:
+                label = "default" if prev and prev[2] == "default" and total > 5 else str(n)
+            first = prev and prev[3] or (cut if total > 5 else None)
+            new[part] = (cut, n, label, first)
+            out.append((part, *new[part]))
+        state = new
+    return sorted(out, key=str)
+
+
+def test_book_b_history_and_register_match_month_by_month_rules(spark):
+    rng, codes = random.Random(5), {1: "PERF", 2: "ARRE", 3: "DFLT", 4: "RDMD", None: "ND5"}
+    rows = [(d, f"1000{b}-{p}", f"B{b}", rng.choice([1, 2, 2, 3, None, 4]), rng.choice([0.0, 9000.0, 60000.0, 90000.0]),
+             rng.choice([None, 4.99, 5.0, 5.01, 300.0, 900.0, 900.0]))
+            for b in range(25) for p in range(rng.choice([1, 1, 2])) for d in _months(12) if rng.random() > 0.08]
+    loans = spark.createDataFrame(
+        [(part, borrower, codes[status], str(net + 100), "100", "ND1" if a is None else str(a),
+          f"ANNEX2_{'x' * 30}P01_{d:%Y_%m}.csv", dt.datetime(2026, 10, 1)) for d, part, borrower, status, net, a in rows],
+        "loan_identifier string, borrower_identifier string, account_status string, current_balance string, "
+        "deposit_amount string, arrears_balance string, etl_source_file string, etl_updated timestamp")
+    history = arrears.book_b_arrears_history(loans)
+    got = [(r.loan_identifier, r.pool_cut_off_date, r.consecutive_months_in_arrears, r.months_in_arrears,
+            r.first_date_in_arrears) for r in history.collect()]
+    want = book_b_rules(rows)
+    assert sorted(got, key=str) == want
+
+    register = arrears.arrears_register(history.limit(0), history).collect()
+    assert len(register) == len(want)
+    defaults = {}
+    for part, cut, _, label, _ in want:
+        if label == "default":
+            defaults.setdefault(f"B{part[4:].split('-')[0]}", []).append(cut)
+    assert all((r.first_default_date, r.last_default_date) ==
+               ((min(d), max(d)) if (d := defaults.get(r.borrower_identifier)) else (None, None)) for r in register)

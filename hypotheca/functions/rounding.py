@@ -1,4 +1,4 @@
-"""Rounding and safe arithmetic."""
+"""Rounding."""
 
 from __future__ import annotations
 
@@ -14,8 +14,3 @@ def round_half_away(col: Column, digits: int = 0) -> Column:
     rounded: 7.345 gives 7.35.
     """
     return F.round(col.cast("decimal(38,10)"), digits).cast("double")
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that gives NULL for a zero or NULL denominator."""
-    return F.try_divide(num, den)

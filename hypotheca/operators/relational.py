@@ -55,13 +55,10 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
     """Attach per-group aggregates to every row of the group.
 
     An aggregate then an equi-join back, rather than a window: the aggregate
-    combines map-side, and adaptive execution splits a hot group across tasks
-    in the join, where a window would hold the whole group in one task.
+    combines map-side, and a hot group's rows can be spread over tasks in the
+    join, where a window would hold the whole group in one. Adaptive execution
+    only splits a join between two shuffles, so the hash of the keys is a join
+    key too: the totals, partitioned by the keys alone, get a shuffle of their own.
     """
-    totals = df.groupBy(*keys).agg(*aggs)
-    return df.join(totals, list(keys), "left")
-
-
-def weighted_avg(x: Column, w: Column) -> Column:
-    """``sum(x*w) / sum(w)``; a row with NULL ``x`` still counts in the weight."""
-    return F.try_divide(F.sum(x * w), F.sum(w))
+    totals = df.groupBy(*keys).agg(*aggs).withColumn("_keys_hash", F.xxhash64(*keys))
+    return df.withColumn("_keys_hash", F.xxhash64(*keys)).join(totals, [*keys, "_keys_hash"], "left").drop("_keys_hash")

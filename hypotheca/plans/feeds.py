@@ -25,6 +25,11 @@ DAYS_PER_MONTH_FACTOR = 0.0329
 DPD_BUCKETS = [(30, "3295"), (90, "5032"), (180, "2792"), (365, "2785"), (730, "3280")]
 DPD_OVER = "3282"
 NEGATIVE_EAD_LGD = 0.05
+# Risk drivers of the investor loan tape: as delivered, and from the risk model.
+TAPE_DRIVERS = ["purpose", "loan_origination_date", "original_balance", "original_loan_to_value", "valuation_amount",
+                "current_valuation_amount", "interest_revision_date_1"]
+MODEL_DRIVERS = ["segment", "energy_label", "province_name", "is_bridge", "loan_term", "remaining_term",
+                 "current_interest_rate", "current_loan_to_value", "recovery", "rwa"]
 
 
 def model_history(spark: SparkSession, t: Tables, book: str) -> DataFrame:
@@ -39,9 +44,10 @@ def model_history(spark: SparkSession, t: Tables, book: str) -> DataFrame:
         labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw), t.source_collateral)
         hist = materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears")
         profile = risk.BOOK_B
-    r = risk.risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, profile)
+    r = risk.risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, profile,
+                      forced=t.forced_defaults)
     extra = tape.select("pool_cut_off_date", "loan_identifier", "date_of_loan_maturity", "number_months_in_arrears",
-                        "arrears_balance", "current_balance", "pool_identifier")
+                        "arrears_balance", "current_balance", "pool_identifier", *TAPE_DRIVERS)
     out = r.join(extra, ["pool_cut_off_date", "loan_identifier"], "left").withColumn("book", F.lit(book))
     return materialize(out, f"book_{book.lower()}_risk")
 
@@ -80,20 +86,19 @@ def expected_credit_loss(records: DataFrame, forbearance: DataFrame, insurance:
     return s.withColumn("ecl", ifrs9.ecl_column(lgd)).select(*cols)
 
 
-def finance_feed(ecl: DataFrame, report_date, subsidiary_pools=()) -> DataFrame:
+def finance_feed(ecl: DataFrame, report_date, entities: DataFrame) -> DataFrame:
     """Last month's ECL per instrument, as fractions, with off-balance EAD
     and ECL and days past due. ``calcdate`` is the month-end before the report
-    date; book B parts in ``subsidiary_pools`` belong to the subsidiary."""
+    date; ``entities`` names the legal entity that holds each pool."""
     rd = as_date(report_date)
     calc = month_end(rd, -1)
-    e = ecl.where(F.col("cut_off") == F.lit(calc))
-    sub = (F.col("book") == "B") & F.col("pool").isin(list(subsidiary_pools)) if subsidiary_pools else F.lit(False)
+    held = entities.select("book", F.col("pool_identifier").alias("pool"), "legal_entity", "country").distinct()
+    e = ecl.where(F.col("cut_off") == F.lit(calc)).join(held, ["book", "pool"], "left")
     lgd = F.when(F.col("ead") < 0, F.lit(NEGATIVE_EAD_LGD)).otherwise(F.col("lgd_w") / 100)
     return e.select(
         F.lit(rd).alias("reportdate"), F.lit(calc).alias("calcdate"), F.col("maturity").alias("maturitydate"),
         F.col("loan_identifier").alias("instrument_id"), F.col("borrower_identifier").alias("user_id"), "book",
-        F.when(sub, F.lit("subsidiary")).otherwise(F.lit("parent")).alias("legalentity"),
-        F.when(sub, F.lit("NLD")).otherwise(F.lit("EU")).alias("country"),
+        F.col("legal_entity").alias("legalentity"), "country",
         "stage", "reason", F.col("rating_class").alias("currentrating"),
         F.col("ead").alias("onbalance_ead"), F.col("undrawn").alias("offbalance_ead"),
         (F.col("p0") / 100).alias("initialpd"), (F.col("pd") / 100).alias("pd"), lgd.alias("lgd"),
@@ -139,10 +144,13 @@ def regulatory_feed(feed: DataFrame, history: DataFrame | None = None) -> DataFr
         tpd.alias("tpdfi"), "gross_balance", "payment_type")
 
 
-def loan_tape(reg: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Investor loan tape: feed fields, bullet flag, management stage and the
-    macro trigger of the calculation month."""
+def loan_tape(reg: DataFrame, triggers: DataFrame, history: DataFrame) -> DataFrame:
+    """Investor loan tape: feed fields, risk drivers, bullet flag, management stage
+    and the macro trigger of the calculation month."""
+    drivers = history.select(F.col("pool_cut_off_date").alias("calcdate"), F.col("loan_identifier").alias("instrument_id"),
+                             "book", *MODEL_DRIVERS, *TAPE_DRIVERS)
     t = triggers.select(F.col("reference_date").alias("calcdate"), F.col("control_flag").alias("macro_trigger"))
+    reg = reg.join(drivers, ["calcdate", "instrument_id", "book"], "left")
     return (reg.join(F.broadcast(t), "calcdate", "left").withColumns({
         "bullet": F.when(F.col("payment_type") == "BLLT", F.lit("bullet")).otherwise(F.lit("non-bullet")),
         "management_stage": F.when(F.col("stage") == 3, F.lit("problem loan"))
@@ -169,14 +177,19 @@ def kri_report(reg: DataFrame, history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def ecl_history(spark: SparkSession, data_dir: str, books=("A", "B")) -> DataFrame:
+def model_histories(spark: SparkSession, t: Tables) -> DataFrame:
+    return model_history(spark, t, "A").unionByName(model_history(spark, t, "B"))
+
+
+def ecl_of(t: Tables, history: DataFrame) -> DataFrame:
+    """ECL per part and cut-off of a model history."""
+    return expected_credit_loss(model_records(history), t.forbearance_register,
+                                ifrs9.insurance_register(t.insurance_sheets))
+
+
+def ecl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    recs = None
-    for b in books:
-        r = model_records(model_history(spark, t, b))
-        recs = r if recs is None else recs.unionByName(r)
-    return materialize(expected_credit_loss(recs, t.forbearance_register, ifrs9.insurance_register(t.insurance_sheets)),
-                       "ecl_history")
+    return materialize(ecl_of(t, model_histories(spark, t)), "ecl_history")
 
 
 def arrears_histories(t: Tables) -> DataFrame:
@@ -201,37 +214,38 @@ def expected_credit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def finance_feed_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """The feed reported the month after the latest cut-off (or at a given date)."""
     rd = _report_date(spark, data_dir, report_date)
-    return finance_feed(ecl_history(spark, data_dir), rd)
+    return finance_feed(ecl_history(spark, data_dir), rd, Tables(spark, data_dir).pool_entities)
 
 
 def regulatory_feed_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
-    return regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), arrears_histories(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd, t.pool_entities), arrears_histories(t))
 
 
 def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    reg = regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd), arrears_histories(t))
+    hist = model_histories(spark, t)
+    reg = regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities), arrears_histories(t))
     series = t.macro_series
-    return loan_tape(reg, macro.macro_triggers(series, latest_value(series, "scenario_date")))
+    return loan_tape(reg, macro.macro_triggers(series, latest_value(series, "scenario_date")), hist)
 
 
 def kri_report_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist = model_history(spark, t, "A").unionByName(model_history(spark, t, "B"))
-    recs = model_records(hist)
-    ecl = expected_credit_loss(recs, t.forbearance_register, ifrs9.insurance_register(t.insurance_sheets))
-    return kri_report(regulatory_feed(finance_feed(ecl, rd)), hist)
+    hist = model_histories(spark, t)
+    return kri_report(regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities)), hist)
 
 
 def monthly_provision_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """The month-end run: macro features, both books' tapes, arrears, risk,
     staging and ECL, ending in both feeds of the report date, stacked as (feed,
     report date, instrument, JSON row)."""
-    feed = finance_feed(ecl_history(spark, data_dir), _report_date(spark, data_dir, report_date))
-    regulatory = regulatory_feed(feed, arrears_histories(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    feed = finance_feed(ecl_history(spark, data_dir), _report_date(spark, data_dir, report_date), t.pool_entities)
+    regulatory = regulatory_feed(feed, arrears_histories(t))
 
     def rows(name: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(name).alias("feed"), "reportdate", "instrument_id",
@@ -245,11 +259,10 @@ def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
     calc = month_end(rd, -1)
-    recs = model_records(model_history(spark, t, "A")).unionByName(model_records(model_history(spark, t, "B")))
-    ecl = expected_credit_loss(recs, t.forbearance_register, ifrs9.insurance_register(t.insurance_sheets))
-    reg = regulatory_feed(finance_feed(ecl, rd))
+    hist = model_histories(spark, t)
+    reg = regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities))
     # The initial PD is that of a part's first month, so the whole history is staged before the month is picked.
-    old = ifrs9.ifrs9_stage(recs.drop("rating_class")).where(F.col("cut_off") == F.lit(calc)).select(
+    old = ifrs9.ifrs9_stage(model_records(hist).drop("rating_class")).where(F.col("cut_off") == F.lit(calc)).select(
         F.col("loan_identifier").alias("instrument_id"), F.col("stage").alias("original_stage"))
     return reg.join(old, "instrument_id", "left").withColumn(
         "stage_changed", ~F.col("stage").eqNullSafe(F.col("original_stage")))

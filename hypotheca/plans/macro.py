@@ -33,15 +33,16 @@ def fill_with_latest(series: DataFrame, cols=SERIES) -> DataFrame:
     return series.withColumns({c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(whole)) for c in cols})
 
 
-def macro_features(series: DataFrame, vintage) -> DataFrame:
-    """Twelve-month differences per country for one vintage, after filling.
+def macro_features(series: DataFrame, vintage=None) -> DataFrame:
+    """Twelve-month differences per country for one vintage (``None``: each), after filling.
 
     ``d_ur``, ``d_ir``: twelve-row differences of unemployment and mortgage
     rate; ``d_hpi``: log house-price growth from 13 to 1 rows back; ``d_gdp``
     and its scenarios: the forecast twelve rows ahead minus actual growth.
     """
-    v = F.lit(as_date(vintage))
-    filled = fill_with_latest(series.where(F.col("scenario_date") == v))
+    if vintage is not None:
+        series = series.where(F.col("scenario_date") == F.lit(as_date(vintage)))
+    filled = fill_with_latest(series)
     w = _series_window()
     feats = {
         "d_ur": F.col("unemployment") - F.lag("unemployment", 12).over(w),
@@ -75,7 +76,7 @@ def model_coefficients(params: DataFrame, book: str) -> DataFrame:
 
 
 def macro_factors(features: DataFrame, params: DataFrame, book: str, country: str = "NL") -> DataFrame:
-    """PD factor and house-price scalar per month, base and per GDP scenario.
+    """PD factor and house-price scalar per vintage and month, base and per GDP scenario.
 
     The coefficients are one row, so the cross join is a broadcast of a row.
     """
@@ -85,12 +86,21 @@ def macro_factors(features: DataFrame, params: DataFrame, book: str, country: st
     def scalar(gdp):
         return F.exp(F.col("k0") + F.col("k1") * F.col("d_hpi") + F.col("k2") * F.col(gdp))
     return f.select(
-        "reference_date",
+        "scenario_date", "reference_date",
         F.exp(F.col("c0") + F.col("c1") * F.col("d_ur") + F.col("c2") * F.col("d_ir")).alias("pd_factor"),
         scalar("d_gdp").alias("hpi_scalar"),
         *[scalar(f"d_gdp_{s}").alias(f"hpi_scalar_{s}") for s in SCENARIOS])
 
 
+def factors_as_known(factors: DataFrame, lag_months: int) -> DataFrame:
+    """One row per month out of the factors of every vintage: the latest one known at
+    the cut-off that reads the month, which lies ``lag_months`` after it."""
+    cut_off = F.last_day(F.add_months("reference_date", lag_months))
+    rest = [c for c in factors.columns if c != "reference_date"]
+    return (factors.where(F.col("scenario_date") <= cut_off).groupBy("reference_date")
+            .agg(F.max_by(F.struct(*rest), "scenario_date").alias("f")).select("reference_date", "f.*"))
+
+
 def macro_triggers(series: DataFrame, vintage, country: str = "NL") -> DataFrame:
     """Months where unemployment, mortgage rate or inflation breach the
     investor-tape trigger levels, changes taken four rows earlier, unfilled."""
@@ -151,7 +161,7 @@ def macro_scenario_refresh_job(spark: SparkSession, data_dir: str, vintage=None,
 def macro_factors_job(spark: SparkSession, data_dir: str, vintage=None, book: str = "A") -> DataFrame:
     t = Tables(spark, data_dir)
     series = t.macro_series
-    return macro_factors(macro_features(series, vintage or latest_vintage(series)), t.model_parameters, book)
+    return macro_factors(macro_features(series, vintage or latest_vintage(series)), t.model_parameters, book).drop("scenario_date")
 
 
 def macro_triggers_job(spark: SparkSession, data_dir: str, vintage=None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import arrears, exposure, ifrs9, macro, tapes
-from hypotheca.plans.params import as_date, latest_value
+from hypotheca.plans.params import as_date
 from hypotheca.sources.tables import Tables
 
 SCENARIOS = ["down", "neu", "up"]
@@ -91,7 +91,8 @@ def model_inputs(tape: DataFrame, history: DataFrame, cut_off, profile: BookProf
 def foreclosure_frequency(inputs: DataFrame, grids: DataFrame, labels: DataFrame, profile: BookProfile,
                           forced: DataFrame | None = None) -> DataFrame:
     """Annual foreclosure frequency from four grids, the arrears floor, the
-    energy add-on and forced defaults; ``lookup_missing`` flags a missed grid."""
+    energy add-on and forced defaults; ``lookup_missing`` flags a missed grid.
+    ``forced`` lists book B's borrowers whose default was set by hand, and since when."""
     b = profile.book
     lab_keys = ["pool_cut_off_date", "loan_identifier"] if "pool_cut_off_date" in labels.columns \
         else ["loan_identifier"]
@@ -123,11 +124,9 @@ def foreclosure_frequency(inputs: DataFrame, grids: DataFrame, labels: DataFrame
     if profile.forced_default_by_ratio:
         forced_col = F.coalesce(status.isin(2, 3) & (ratio > 1), F.lit(False))
     else:
-        forced_col = F.col("_forced").isNotNull()
-        if forced is None:
-            forced = inputs.sparkSession.createDataFrame([], "borrower_identifier string")
-        x = x.join(forced.select("borrower_identifier", F.lit(True).alias("_forced")).distinct(),
-                   "borrower_identifier", "left")
+        forced_col = F.coalesce(F.col("_forced_since") <= F.col("pool_cut_off_date"), F.lit(False))
+        x = x.join(forced.groupBy(F.col("person_number").cast("string").alias("borrower_identifier"))
+                   .agg(F.min("since_date").alias("_forced_since")), "borrower_identifier", "left")
     annual = F.when(forced_col, F.lit(100.0)).otherwise(100 * (1 - F.pow(1 - ff / 100, ANNUALISE_POWER)))
     missing = (F.col("baseline_ff").isNull() & ~F.col("is_bridge")) | F.col("income_factor").isNull() \
         | (F.col("io_factor").isNull() & (F.col("payment_type") == 6) & (F.col("dti_class") != 0))
@@ -138,8 +137,8 @@ def foreclosure_frequency(inputs: DataFrame, grids: DataFrame, labels: DataFrame
 def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame,
                      profile: BookProfile) -> DataFrame:
     """TTC PD grossed up for cures, times the macro PD factor of the month
-    the book's profile names (the cut-off or the month-end before). The
-    factors are one vintage's monthly rows. A scenario has a PD of its own where
+    the book's profile names (the cut-off or the month-end before); ``factors``
+    has one row per month. A scenario has a PD of its own where
     ``factors`` has a ``pd_factor_<scenario>``, and the base PD otherwise."""
     month = F.last_day(F.add_months(F.col("pool_cut_off_date"), -profile.macro_lag_months))
     x = ff.crossJoin(F.broadcast(params_row)).join(
@@ -219,9 +218,11 @@ def risk_run(tape: DataFrame, history: DataFrame, labels: DataFrame, series: Dat
              grids: DataFrame, cut_off, profile: BookProfile, vintage=None,
              forced: DataFrame | None = None) -> DataFrame:
     """The monthly risk steps of one book at one cut-off, or at every cut-off
-    of the history when ``cut_off`` is ``None``, as one plan."""
-    v = vintage or latest_value(series, "scenario_date")
-    factors = macro.macro_factors(macro.macro_features(series, v), params, profile.book)
+    of the history when ``cut_off`` is ``None``, as one plan. Each cut-off reads the
+    macro vintage that was the latest then, unless a ``vintage`` is given."""
+    factors = macro.macro_factors(macro.macro_features(series, vintage), params, profile.book)
+    if vintage is None:
+        factors = macro.factors_as_known(factors, profile.macro_lag_months)
     inputs = model_inputs(tape, history, cut_off, profile)
     ff = foreclosure_frequency(inputs, grids, labels, profile, forced)
     pd = point_in_time_pd(ff, factors, portfolio_parameters(params, profile.book), profile)
@@ -308,7 +309,8 @@ def book_b_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw)
     labels = controls.energy_label_from_register(recs, t.source_collateral, d)
     hist = arrears.book_b_arrears_history(t.esma_loans_raw)
-    return risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, d, BOOK_B)
+    return risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, d, BOOK_B,
+                    forced=t.forced_defaults)
 
 
 def foreclosure_frequency_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

@@ -132,12 +132,6 @@ def with_ctes(body: str, **ctes: str) -> str:
     return f"WITH {parts}\n{body}"
 
 
-def latest_cut_off_a() -> str:
-    return "(SELECT max(pool_cut_off_date) FROM tape)"
-
-
-
-
 def file_cut_off_sql(c: str = "etl_source_file") -> str:
     return (f"CASE WHEN starts_with({c}, 'ANNEX2_') "
             f"THEN last_day(CAST(try_strptime(substr({c}, 42, 7), '%Y_%m') AS DATE)) "

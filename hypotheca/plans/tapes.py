@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hypotheca.functions import codes
 from hypotheca.functions.banding import recode
 from hypotheca.functions.parsing import (any_esma_date, day_month_year, ecb_date, ecb_number, ecb_text,
-                                         esma_number, esma_text)
+                                         esma_number)
 from hypotheca.operators.relational import latest_per_key
 from hypotheca.plans.params import as_date, earliest_value, latest_value
 from hypotheca.session import new_work_dir
@@ -226,7 +226,7 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame, book: str = "
         any_esma_date("date_of_loan_maturity").alias("date_of_loan_maturity"),
         F.lit(None).cast("date").alias("date_last_current"),
         any_esma_date("date_last_in_arrears").alias("date_last_in_arrears"),
-        esma_text("interest_revision_date_1").alias("interest_revision_date_1"),
+        F.date_format(any_esma_date("interest_revision_date_1"), "yyyy-MM").alias("interest_revision_date_1"),
         esma_number("loan_term", "int").alias("loan_term"),
         recode(F.col("payment_type"), codes.PAYMENT_TYPE).alias("payment_type"),
         F.when(F.col("payment_type") == codes.BULLET_CODE, 1).otherwise(2).alias("repayment_method"),

@@ -25,6 +25,23 @@ def test_group_totals_with_a_hot_key(spark):
     assert all(got[n] == (sums[k], counts[k]) for k, n, _, _ in rows)
 
 
+def test_group_totals_spread_a_hot_key(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.createDataFrame(_rows(), "key string, n int, x double, tag string").repartition(8)
+        joined = with_group_totals(df, ["key"], [F.sum("x").alias("total")])
+        rows = joined.select("key", "n", "total", F.spark_partition_id().alias("task")).collect()
+        assert len({r.task for r in rows if r.key == "hot"}) > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_greatest_and_first_per_key(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "key string, n int, x double, tag string")

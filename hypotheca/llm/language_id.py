@@ -6,12 +6,12 @@ cross-entropy per character over the whole text is chosen, and the score is its
 calibrated probability. ``accepted`` is false where the text fits even the best
 language worse than nearly all of that language's own texts.
 
-Words are counted per language over all training documents in Spark. An n-gram
-stays in a model if it makes up at least ``SMALLEST_SHARE`` of its language's, so
-a model has at most ``1 / SMALLEST_SHARE`` of them. All languages share one sorted
-array of n-gram hashes per order with a log probability per language beside it,
-searched by bisection. A word's score does not depend on its neighbours, so each
-task scores a word once and documents add up their words.
+Words are counted per language over all training documents in Spark, and every
+n-gram seen stays in the model, so models grow with the corpus's letter
+combinations. All languages share one sorted array of n-gram hashes per order with
+a log probability per language beside it, searched by bisection. A word's score
+does not depend on its neighbours, so each task scores a word once and documents
+add up their words.
 
 Defined results for odd input: a text that is null or has no letter is ``und``
 with score 0, not accepted; documents with a null language or identifier are not
@@ -34,7 +34,6 @@ from hypotheca.sources.tables import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-SMALLEST_SHARE = 1 / 200_000
 START, END = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
 CALIBRATION_ROWS = 4_000  # training documents that set the score's scale and the acceptance limits
@@ -54,10 +53,9 @@ def ngram_counts(training: DataFrame) -> pd.DataFrame:
              .where("word != ''").groupBy("lang", "word").count())
     padded = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))
     places = F.sequence(F.lit(1), F.length("word") + 1)
-    grams = (words.select("lang", "count", padded.alias("padded"), F.explode(places).alias("at"))
-             .groupBy("lang", F.expr(f"substring(padded, at, {ORDER})").alias("gram")).agg(F.sum("count").alias("n")))
-    totals = words.groupBy("lang").agg(F.sum(F.col("count") * (F.length("word") + 1)).alias("total"))
-    return grams.join(totals, "lang").where(F.col("n") >= F.col("total") * SMALLEST_SHARE).drop("total").toPandas()
+    return (words.select("lang", "count", padded.alias("padded"), F.explode(places).alias("at"))
+            .groupBy("lang", F.expr(f"substring(padded, at, {ORDER})").alias("gram")).agg(F.sum("count").alias("n"))
+            .toPandas())
 
 
 def hashes(chars: np.ndarray) -> np.ndarray:

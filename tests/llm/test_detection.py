@@ -91,6 +91,11 @@ def test_ngram_probabilities_sum_to_one(spark):
         assert 0.8 < np.exp(models.log_probabilities(rows)).sum() <= 1.0001
 
 
+def test_rare_ngrams_stay_in_large_models(spark):
+    counts = language_id.ngram_counts(documents(spark, ["the " * 60_000, "ýq"], "xx"))
+    assert dict(zip(counts["gram"], counts["n"]))["\x02ýq\x03"] == 1
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(5)
     good = lambda: " ".join(rng.choices("the thing was on and in there over land".split(), k=40))

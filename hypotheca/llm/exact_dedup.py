@@ -62,12 +62,13 @@ def content_groups(rows: DataFrame) -> DataFrame:
         part = F.pmod(F.xxhash64("_id"), F.lit(SPLITS))
         keyed = keyed.withColumn("_split", F.when(F.col("_hash").isin(frequent), part).otherwise(F.lit(-1)))
         keys.append("_split")
-    dealt = keyed.repartitionByRange(*keys).withColumn("_content", content)
+    dealt = (keyed.repartitionByRange(*keys).withColumn("_content", content)
+             .withColumn("_chars", F.coalesce(F.length("_text"), F.lit(0))))
     equal = (Window.partitionBy(*keys, "_content")
-             .orderBy(F.length("_text").desc_nulls_last(), F.col("_id").asc_nulls_last()))
+             .orderBy(F.desc("_chars"), F.col("_id").asc_nulls_last()))
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grouped = dealt.select(
-        "_row", "_id", *keys[2:], F.coalesce(F.length("_text"), F.lit(0)).alias("_chars"),
+        "_row", "_id", *keys[2:], "_chars",
         F.row_number().over(equal).alias("_rank"), F.first("_id").over(whole).alias("keep_id"),
         F.count(F.lit(1)).over(whole).alias("group_size"), F.sha2("_content", 256).alias("text_sha256"))
     return _joined_splits(grouped) if frequent else grouped.withColumn("kept", F.col("_rank") == 1)

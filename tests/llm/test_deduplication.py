@@ -52,6 +52,13 @@ def test_exact_groups_with_a_split_content(spark, texts, monkeypatch):
     assert kept.count() == len({re.sub("[\x20\x09-\x0D]", "", t or "") for _, t in texts})
 
 
+@pytest.mark.parametrize("share", [exact_dedup.SAMPLE_SHARE, 1.0])
+def test_null_and_empty_texts_tie(spark, monkeypatch, share):
+    monkeypatch.setattr(exact_dedup, "SAMPLE_SHARE", share)
+    docs = documents(spark, [(i, None if i % 2 else "") for i in range(1, 11)])
+    assert {(r["keep_id"], r["group_size"]) for r in exact_dedup.duplicate_report(docs).collect()} == {(1, 10)}
+
+
 def test_repeated_and_null_identifiers_keep_one_row(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "ab"), (None, "only here")])
     assert sorted(r["text"] for r in exact_dedup.deduplicate(docs).collect()) == ["a b", "only here"]

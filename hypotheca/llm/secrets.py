@@ -7,10 +7,13 @@ do not overlap within a kind; one that fails its length is dropped.
 
 Beyond those, source code and configuration are read as assignments: each ``name
 = value``, ``name: value``, ``name := value`` or ``name => value`` gives a pair of
-a name and a literal. A value that is itself a name assigned earlier stands for
-that name's literal, so constants are followed to where they are used. A literal
-is scored by the most sensitive word in its target's name and by how much it
-looks like a random key; those over ``REPORTED`` are spans of kind ``literal``.
+a name and a literal. In a typed declaration, ``name: type = value`` or ``name
+string = value``, the literal belongs to the declared name. A value that is itself
+a name assigned earlier stands for that name's literal, so constants are followed
+to where they are used. A literal is scored by the most sensitive word in its
+target's name and by how much it looks like a random key; those over ``REPORTED``
+are spans of kind ``literal``. Phrases of several words count only under names
+that say outright that their value is secret.
 
 Positions are code points, the end exclusive. Defined results for odd input: a
 null or empty text has no spans; null and repeated identifiers are carried
@@ -36,7 +39,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 VALUE = re.compile(r"""(?::=|=>|[:=])\s*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""")
-NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]?[ \t]*\Z""", re.A)
+NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]?(?:[ \t]+string)?[ \t]*\Z""", re.A)
+# From a declared name to the equals sign: str, Optional[str], Map<string, string>, string | null, &'static str.
+TYPE = re.compile(r""":[ \t]*(?:&(?:'\w+[ \t]+)?)?[A-Za-z_][\w.]*(?:[<\[][^\n;="]*[>\]])?[?!]?(?:[ \t]*\|[^\n;,="]*)?[ \t]*""")
+LONGEST_TYPE = 128
 LONGEST_NAME = 128
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How strongly a word in a name says that its value is secret.
@@ -55,25 +61,38 @@ def sensitivity(name: str) -> float:
 
 
 def randomness(literal: str) -> float:
-    """0 to 1, from the characters' entropy; words and phrases score low."""
-    if len(literal) < SHORTEST_LITERAL or re.search(r"\s", literal):
+    """0 to 1, from the characters' entropy; single words score low."""
+    if len(literal) < SHORTEST_LITERAL:
         return 0.0
     counts = Counter(literal)
     bits = -sum(n * math.log2(n / len(literal)) for n in counts.values())
-    mixed = bool(re.search(r"\d", literal)) + bool(re.search(r"[^\W\d_]", literal))
+    mixed = bool(re.search(r"[\d\s]", literal)) + bool(re.search(r"[^\W\d_]", literal))
     return min(1.0, bits / RANDOM_BITS) * (1.0 if mixed == 2 else 0.5)
 
 
+def is_secret(name: str, literal: str) -> bool:
+    target = sensitivity(name)
+    if not target or target < 1 and re.search(r"\s", literal):
+        return False
+    return target * randomness(literal) >= REPORTED
+
+
 def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
     """Target name and span of every literal, constants followed to their uses."""
     known: dict[str, tuple[int, int]] = {}
+    declared, colon = None, 0  # the name before the last operator, and where that operator is
     for match in VALUE.finditer(text):
         start = match.start()
         name = NAME.search(text[max(0, start - LONGEST_NAME):start])
-        if name:
-            span = known.get(match[3]) if match[3] else None
-            span = known[name[1]] = span or match.span(match.lastindex)
-            yield name[1], *span
+        targets = [name[1]] if name else []
+        if declared and text[start] == "=" and start - colon <= LONGEST_TYPE and TYPE.fullmatch(text, colon, start):
+            targets.append(declared)
+        span = known.get(match[3]) if match[3] else None
+        span = span or match.span(match.lastindex)
+        for target in targets:
+            known[target] = span
+            yield target, *span
+        declared, colon = name and name[1], start
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -83,8 +102,7 @@ def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tup
     base = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     base += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     base += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    literals = {(start, 3, end) for name, start, end in assigned_literals(text)
-                if (target := sensitivity(name)) and target * randomness(text[start:end]) >= REPORTED}
+    literals = {(start, 3, end) for name, start, end in assigned_literals(text) if is_secret(name, text[start:end])}
     return sorted(base), sorted([*base, *literals])
 
 

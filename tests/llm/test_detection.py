@@ -61,6 +61,21 @@ def test_secrets_follow_constants_to_sensitive_names(spark):
     assert str(text.index("q7Rz81LmPx02Vu")) not in row["spans"]
 
 
+@pytest.mark.parametrize("declaration", [
+    'API_KEY: str = "{}"', 'const token: string = "{}";', "let token: string | null = '{}'", 'token: Optional[str] = "{}"',
+    'secret: Map<string, string> = "{}"', "const TOKEN: &'static str = \"{}\";", 'const apiKey string = "{}"'])
+def test_typed_declarations_keep_their_secret(declaration):
+    text = declaration.format("q7Rz81LmPx02Vt")
+    start = text.index("q7Rz")
+    assert (start, 3, start + 14) in secrets.find_secrets(text)[1]
+
+
+def test_phrases_count_under_names_of_secrets_only():
+    phrase = "correct horse battery staple"
+    assert secrets.find_secrets(f'passphrase = "{phrase}"')[1] == [(14, 3, 14 + len(phrase))]
+    assert secrets.find_secrets(f'session_title = "{phrase}"\nif token:\n    colour = "q7Rz81LmPx02Vt"')[1] == []
+
+
 def test_secrets_of_odd_texts(spark):
     texts = [None, "", "token" * 30000, "a=b;b=a;a=b;password=a", "AKIA" + "A" * 13, "AKIA" + "A" * 14]
     rows = sorted(secrets.scan(documents(spark, texts)).collect())

@@ -1,8 +1,8 @@
-"""Lending-policy and data-quality controls on book B's delivered tape.
+"""Lending-policy and data-quality controls on the delivered tapes.
 
 Each control returns the breaching rows for a cut-off, with the thresholds as
-arguments. ``monthly_control_suite`` runs them all and stacks the breaches
-into one table for a dashboard.
+arguments. ``monthly_control_suite`` runs them all and stacks the breaches, which
+``store_control_breaches`` keeps in one table for a dashboard.
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypotheca.functions.parsing import esma_number, iso_date
+from hypotheca.functions.parsing import ecb_date, esma_number, iso_date
 from hypotheca.operators.relational import table_latest
 from hypotheca.plans import exposure, quality, source, tapes
 from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
+from hypotheca.session import new_work_dir
+from hypotheca.sources.files import file_cut_off
+from hypotheca.sources.sinks import replace_partitions
 from hypotheca.sources.tables import Tables
 
 # Nationalities that pass: EU member states, then the EFTA states.
@@ -99,13 +102,19 @@ def energy_label_from_register(records_b: DataFrame, collateral: DataFrame, cut_
 
 
 def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    """Every control's breaches for one cut-off as (control, cut_off, key, details JSON)."""
+    """Every control's breaches for one cut-off as (control, cut_off, key, details JSON).
+
+    Of the parts that look like bridge loans those with a longer term are breaches,
+    of the account-status codes those outside the domain."""
     t = Tables(spark, data_dir)
     recs = tapes.book_b_records(t.esma_loans_raw)
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     asm = assembled_book_b(recs, t.esma_collateral_raw, d)
     booked = source.booked_loans(recs, d)
     since = month_end(d, -12) + dt.timedelta(days=1)
+    at_cut_off = recs.where(F.col("cut_off") == F.lit(d))
+    delivered = t.esma_loans_raw.where(file_cut_off("etl_source_file") == F.lit(d))
+    tape_a = t.ecb_tape_raw.where(ecb_date("pool_cut_off_date", "dmy") == F.lit(d))
     checks = {
         "interest_only_share": (interest_only_share(asm), "borrower_identifier"),
         "bullet_over_value": (bullet_over_value(asm), "loan_identifier"),
@@ -119,8 +128,12 @@ def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> D
                                    "collateral_id"),
         "collateral_country_control": (source.collateral_country_control(t.source_collateral, booked),
                                        "collateral_id"),
-        "negative_balances": (quality.negative_balances(recs.where(F.col("cut_off") == F.lit(d))),
-                              "loan_identifier"),
+        "bridge_loans": (source.bridge_loans(t.source_loan_parts, t.source_collateral)
+                         .where(~F.coalesce("term_check", F.lit(False))), "loan_number"),
+        "negative_balances": (quality.negative_balances(at_cut_off), "loan_identifier"),
+        "realised_losses": (quality.realised_losses(at_cut_off), "loan_identifier"),
+        "duplicate_keys": (quality.duplicate_keys(tape_a), "loan_identifier"),
+        "code_domain": (quality.code_domain(delivered).where(~F.col("in_domain")), "account_status"),
     }
     out = None
     for name, (df, key) in checks.items():
@@ -132,10 +145,9 @@ def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> D
     return out
 
 
-def store_control_breaches(breaches: DataFrame, path: str) -> None:
-    """Replace the cut-off's breaches in the dashboard table."""
-    (breaches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cut_off").parquet(path))
+def store_control_breaches(breaches: DataFrame, path: str) -> DataFrame:
+    """Replace the cut-off's breaches in the dashboard table; returns what is stored."""
+    return replace_partitions(breaches, path, "cut_off")
 
 
 # ---------------------------------------------------------------- jobs
@@ -175,8 +187,10 @@ def energy_label_from_register_job(spark: SparkSession, data_dir: str, cut_off=N
     return energy_label_from_register(recs, t.source_collateral, d).drop("pool_cut_off_date")
 
 
-def monthly_control_suite_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    return monthly_control_suite(spark, data_dir, cut_off)
+def monthly_control_suite_job(spark: SparkSession, data_dir: str, cut_off=None, path: str | None = None) -> DataFrame:
+    """Every control's breaches of one cut-off, stored at ``path`` (default: a new table)."""
+    return store_control_breaches(monthly_control_suite(spark, data_dir, cut_off),
+                                  path or new_work_dir(spark, "control_breaches"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,10 +1,11 @@
 """Catalogue of a folder of semicolon-separated source extracts.
 
-One distributed job over every file: lines are read as text with their file
-name; the header of a file is its first line (the first row of the split
+An extract is a file, or a folder named ``*.csv`` of part files that each start
+with the header. One distributed job over every file: lines are read as text with
+their file and extract; the header of a file is its first line (the first row of the split
 that starts at byte 0, where rows keep file order); each column's type is
-voted over all of the file's values; ten sample rows per file are kept; a
-file name without a mapping gets the table name ``Unknown / Unmapped``.
+voted over all of the extract's values; ten sample rows per extract are kept; an
+extract name without a mapping gets the table name ``Unknown / Unmapped``.
 Files that are not valid UTF-8 are read as Latin-1.
 """
 
@@ -18,29 +19,33 @@ SAMPLE_ROWS = 10
 
 
 def _lines(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    """Whole lines with their file, read by the CSV reader (which honours the
+    """Whole lines with their file and extract, read by the CSV reader (which honours the
     encoding) with a separator and quote that never occur."""
+    path = F.col("_metadata.file_path")
+    part_folder = F.regexp_extract(path, r"([^/]+\.csv)/[^/]+$", 1)
+    extract = (F.when(part_folder != "", F.url_decode(F.replace(part_folder, F.lit("+"), F.lit("%2B"))))
+               .otherwise(F.col("_metadata.file_name")))
     return (spark.read.schema("line string").option("encoding", encoding).option("sep", "\u0001")
             .option("quote", "\u0000").option("escape", "\u0000").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(folder)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+            .select(extract.alias("file_name"), path.alias("_path"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_pos"), F.coalesce(F.col("line"), F.lit("")).alias("line")))
 
 
 def extract_catalog(spark: SparkSession, folder: str, mapping: DataFrame) -> DataFrame:
-    """One row per file: table name, columns, inferred types, sample rows, error."""
+    """One row per extract: table name, columns, inferred types, sample rows, error."""
     lines = _lines(spark, folder, "UTF-8")
-    bad_utf8 = lines.where(F.col("line").contains("�")).select("file_name").distinct()
-    latin = _lines(spark, folder, "ISO-8859-1").join(bad_utf8, "file_name", "left_semi")
-    lines = lines.join(bad_utf8, "file_name", "left_anti").unionByName(latin)
+    bad_utf8 = lines.where(F.col("line").contains("�")).select("_path").distinct()
+    latin = _lines(spark, folder, "ISO-8859-1").join(bad_utf8, "_path", "left_semi")
+    lines = lines.join(bad_utf8, "_path", "left_anti").unionByName(latin)
     lines = lines.where(F.length(F.trim("line")) > 0)
-    first = (lines.where(F.col("_block") == 0).groupBy("file_name").agg(F.min("_pos").alias("_hdr_pos")))
-    tagged = lines.join(first, "file_name", "left")
-    header = tagged.where(F.col("_pos") == F.col("_hdr_pos")).select(
-        "file_name", F.split(F.regexp_replace("line", "\r$", ""), ";").alias("columns"))
+    first = (lines.where(F.col("_block") == 0).groupBy("_path").agg(F.min("_pos").alias("_hdr_pos")))
+    tagged = lines.join(first, "_path", "left")
+    header = (tagged.where(F.col("_pos") == F.col("_hdr_pos")).groupBy("file_name").agg(F.min_by("line", "_path").alias("line"))
+              .select("file_name", F.split(F.regexp_replace("line", "\r$", ""), ";").alias("columns")))
     data = tagged.where(F.col("_pos") != F.col("_hdr_pos")).select(
-        "file_name", "_pos", F.split(F.regexp_replace("line", "\r$", ""), ";").alias("values"))
+        "file_name", "_path", "_pos", F.split(F.regexp_replace("line", "\r$", ""), ";").alias("values"))
     cells = data.select("file_name", F.posexplode("values").alias("col_index", "value")).withColumn(
         "value", F.nullif(F.trim("value"), F.lit("")))
     votes = cells.groupBy("file_name", "col_index").agg(
@@ -54,7 +59,7 @@ def extract_catalog(spark: SparkSession, folder: str, mapping: DataFrame) -> Dat
     types = (votes.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("col_index", kind.alias("t"))))
                                             .alias("_types"))
              .select("file_name", F.transform("_types", lambda x: x["t"]).alias("types")))
-    w = Window.partitionBy("file_name").orderBy("_pos")
+    w = Window.partitionBy("file_name").orderBy("_path", "_pos")
     samples = (data.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= SAMPLE_ROWS)
                .groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("_rn", F.array_join("values", ";")
                                                                                 .alias("row")))).alias("_s"))

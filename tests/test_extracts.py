@@ -26,3 +26,13 @@ def test_catalogue(spark):
     assert got["persons_20261001.csv"].sample_rows == ["7;Müller-Straße"]
     assert got["odd_20261001.csv"].table_name == UNMAPPED
     assert got["odd_20261001.csv"].error == "rows wider than the header"
+
+
+def test_a_folder_of_part_files_is_one_extract(spark):
+    folder = tempfile.mkdtemp(prefix="extracts-test-")
+    rows = spark.range(0, 40, 1, 4).selectExpr("id AS loan", "'x' AS city")
+    rows.write.option("sep", ";").option("header", True).csv(f"{folder}/loans_20261001.csv")
+    mapping = spark.createDataFrame([("loans", "dwh_loans", "loans")], "filename string, dwh_table_name string, eng_name string")
+    [got] = extract_catalog(spark, folder + "/*.csv", mapping).collect()
+    assert (got.file_name, got.table_name, got.data_rows) == ("loans_20261001.csv", "dwh_loans", 40)
+    assert (got.columns, got.types, len(got.sample_rows)) == (["loan", "city"], ["integer", "text"], 10)

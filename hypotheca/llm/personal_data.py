@@ -3,14 +3,16 @@
 Strict patterns find e-mail addresses, IPv4 addresses, payment card numbers that
 pass the Luhn check, and international phone numbers; their matches always count.
 
-Beyond those, a generator proposes every number written in groups, overlapping
-what the patterns found. Gradient-boosted trees judge a candidate by its format
-(digits, groups, separators, brackets, Luhn check) and by the word before it. They
-learn from the corpus itself: candidates that a strict pattern confirms against
-those that none does, without seeing the sign that makes a pattern strict, such as
-the plus of a phone number. So a phone number written without its country code
-is recognised by the company that its format keeps. The score above which
-candidates become redactions is calibrated to ``PRECISION`` on the same counts.
+Beyond those, generators propose overlapping candidates: e-mail addresses with the
+signs spelled out, card numbers by their usual groups, telephone numbers by theirs,
+and every longer number written in groups. So a number is found although another
+one follows a space later. Cards must pass the Luhn check. Gradient-boosted trees
+judge telephone numbers by the lengths of their last groups and by the word before.
+They learn from the corpus itself: numbers with a plus are known examples, all
+others are unlabelled. Plus and country code are hidden from the trees, so a number
+without them is recognised by its format. As unlabelled numbers may well be
+telephone numbers, they do not count as errors: the score from which candidates
+become redactions is the one that finds ``RECALL`` of the known examples.
 
 Format and context are small categories, so candidates are counted per
 combination: the trees see the whole corpus as at most a few thousand weighted
@@ -42,10 +44,15 @@ PATTERNS = {
     CARD: r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     PHONE: r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
+SPELLED_EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[](?:at|AT|@)[)\]]\x20?[A-Za-z0-9-]++"
+                 r"(?:(?:\.|\x20?[(\[](?:dot|DOT|\.)[)\]]\x20?)[A-Za-z0-9-]++)++")
+GROUPED_CARD = (r"(?<![0-9])(?:[0-9]{4}(?:[\x20.-]?[0-9]{4}){3}|3[47][0-9]{2}[\x20.-]?[0-9]{6}[\x20.-]?[0-9]{5})(?![0-9])")
+GROUPED_PHONE = (r"(?<![A-Za-z0-9])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]{0,2}[0-9]{3,4}[\x20.-]?[0-9]{4}"
+                 r"(?![A-Za-z0-9])")
+LONG_NUMBER = r"(?:\+|(?<![A-Za-z0-9+]))[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 CONTEXT = {"phone": 1, "call": 1, "tel": 1, "mobile": 1, "fax": 1, "card": 2, "visa": 2, "account": 2, "ip": 3, "host": 3, "server": 3}
-FEATURES = ["digits", "groups", "separator", "bracket", "luhn", "context"]
-PRECISION = 0.98
+FEATURES = ["third_last", "second_last", "last", "context"]
+RECALL = 0.98
 TREES, DEPTH = 8, 4
 BLOCK = 256  # matches summed at once
 
@@ -115,20 +122,14 @@ def strict_spans(text: Column, kind: int) -> Column:
 
 
 def features(match: Column) -> dict[str, Column]:
-    """Format and context categories of a candidate."""
-    found, digits = match["found"], _digits(match["found"])
+    """Format and context categories of a number; a country code in front does not change them."""
+    groups = F.reverse(F.regexp_extract_all(match["found"], F.lit("[0-9]+"), F.lit(0)))
+    length = lambda i: F.least(F.coalesce(F.length(F.get(groups, F.lit(i))), F.lit(0)), F.lit(20))
     word = F.regexp_extract(F.lower(match["before"]), r"([a-z]+)[^a-z]*$", 1)
     context = F.lit(0)
     for known, category in CONTEXT.items():
         context = F.when(word == known, category).otherwise(context)
-    return {
-        "digits": F.least(F.length(digits), F.lit(20)),
-        "groups": F.least(F.size(F.split(found, "[^0-9]+")), F.lit(6)),
-        "separator": F.when(found.rlike(r"^[0-9]+$"), 0).when(found.rlike(r"^[0-9.]+$"), 1).otherwise(2),
-        "bracket": found.contains(")").cast("int"),
-        "luhn": luhn(digits).cast("int"),
-        "context": context,
-    }
+    return {"third_last": length(2), "second_last": length(1), "last": length(0), "context": context}
 
 
 def _cell(match: Column) -> Column:
@@ -139,24 +140,16 @@ def _cell(match: Column) -> Column:
     return cell
 
 
-def _kind(match: Column) -> Column:
-    """What a candidate is if it is personal data."""
-    return (F.when(match["found"].rlike(PATTERNS[IP].replace("++", "+") + "$") & match["found"].rlike(r"^[0-9.]+$"), IP)
-            .when(F.length(_digits(match["found"])) >= 12, CARD).otherwise(PHONE))
-
-
-def _confirmed(match: Column) -> Column:
-    """Whether a strict pattern accepts the candidate."""
-    found, kind = match["found"], _kind(match)
-    return (F.when(match["before"].endswith("+"), _is_phone(found)).when(kind == IP, _is_ip(found))
-            .when(kind == CARD, _is_card(found) & found.rlike(r"^[0-9\x20-]+$")).otherwise(F.lit(False)))
+def _phone_candidates(text: Column) -> Column:
+    found = F.concat(*[F.coalesce(matches(text, pattern), F.array()) for pattern in (GROUPED_PHONE, LONG_NUMBER)])
+    return F.filter(found, lambda m: _is_phone(m["found"]) & ~m["found"].rlike(r"^[0-9]+(\.[0-9]+){3}$"))
 
 
 def accepted_cells(docs: DataFrame) -> list[int]:
-    """Fit the trees on the whole corpus; the combinations that count as personal data."""
+    """Fit the trees on the whole corpus; the combinations that count as telephone numbers."""
     text = F.coalesce("text", F.lit(""))
-    found = docs.select(F.explode(matches(text, CANDIDATE)).alias("m"))
-    rows = found.select(_cell(F.col("m")).alias("cell"), _confirmed(F.col("m")).cast("int").alias("label"),
+    found = docs.select(F.explode(_phone_candidates(text)).alias("m"))
+    rows = found.select(_cell(F.col("m")).alias("cell"), F.col("m.found").startswith("+").cast("int").alias("label"),
                         *[c.alias(name) for name, c in features(F.col("m")).items()])
     counts = materialize(rows.groupBy("cell", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
                          .coalesce(1), "candidate_counts")
@@ -165,15 +158,15 @@ def accepted_cells(docs: DataFrame) -> list[int]:
     table = VectorAssembler(inputCols=FEATURES, outputCol="x").transform(counts)
     trees = GBTClassifier(featuresCol="x", labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=3).fit(table)
     scored = (trees.transform(table).groupBy("cell")
-              .agg(F.first(vector_to_array("probability")[1]).alias("score"), F.sum("n").alias("n"),
-                   F.sum(F.col("n") * F.col("label")).alias("right")).orderBy(F.desc("score"), "cell").collect())
-    accepted, seen, right, best = [], 0.0, 0.0, 0
+              .agg(F.first(vector_to_array("probability")[1]).alias("score"), F.sum(F.col("n") * F.col("label")).alias("known"))
+              .orderBy(F.desc("score"), "cell").collect())
+    wanted, accepted, found = RECALL * sum(row["known"] for row in scored), [], 0.0
     for row in scored:
+        if found >= wanted:
+            break
         accepted.append(row["cell"])
-        seen, right = seen + row["n"], right + row["right"]
-        if right >= PRECISION * seen:
-            best = len(accepted)
-    return accepted[:best]
+        found += row["known"]
+    return accepted
 
 
 def _joined(spans: Column) -> Column:
@@ -188,12 +181,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text.alias("text"))
     found = found.select("doc_id", "text", *[strict_spans(F.col("text"), k).alias(name) for k, name in enumerate(KINDS)])
     found = found.withColumn("base", F.array_sort(F.concat(*KINDS)))
+    text = F.col("text")
+    emails = F.coalesce(matches(text, SPELLED_EMAIL), F.array())
+    cards = F.filter(F.coalesce(matches(text, GROUPED_CARD), F.array()), lambda m: _is_card(m["found"]))
+    more = [F.transform(emails, lambda m: _span(F.lit(EMAIL), m)), F.transform(cards, lambda m: _span(F.lit(CARD), m))]
     if cells:
-        more = F.filter(matches(F.col("text"), CANDIDATE), lambda m: _cell(m).isin(cells) & ~_confirmed(m))
-        more = F.coalesce(F.transform(more, lambda m: _span(_kind(m), m)), F.array())
-        found = found.withColumn("spans", F.array_sort(F.concat("base", more)))
-    else:
-        found = found.withColumn("spans", F.col("base"))
+        phones = F.filter(_phone_candidates(text), lambda m: _cell(m).isin(cells))
+        more.append(F.transform(phones, lambda m: _span(F.lit(PHONE), m)))
+    found = found.withColumn("spans", F.array_sort(F.array_distinct(F.concat("base", *more))))
     return found.select("doc_id", *[F.size(name).cast("bigint").alias(f"n_{name}") for name in KINDS],
                         F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 

@@ -52,6 +52,15 @@ def test_trees_find_phone_numbers_without_country_code(spark):
     assert (last["n_phone"], last["spans"]) == (0, "phone:5:21")
 
 
+def test_common_national_numbers_are_found_one_by_one(spark):
+    rng = random.Random(3)
+    number = lambda: f"{rng.randint(100, 999)}-{rng.randint(100, 999)}-{rng.randint(1000, 9999)}"
+    texts = [f"see {'+1 ' * (i % 10 == 0)}{number()} or part {rng.randint(10 ** 9, 10 ** 10 - 1)} today" for i in range(200)]
+    texts += ["ring 555-123-4567 555-987-6543 now", "pay 4111 1111 1111 1111 12 now", "ask ann (at) mail.example (dot) org", "part 5551234567"]
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents(spark, texts)).where("doc_id >= 200").collect()}
+    assert got == {200: "phone:5:17,phone:18:30", 201: "card:4:23", 202: "email:4:35", 203: ""}
+
+
 def test_secrets_follow_constants_to_sensitive_names(spark):
     text = 'K = "q7Rz81LmPx02Vt"\nretries = 3\nDB_PASSWD_VALUE = K\ncolour = "q7Rz81LmPx02Vu"\napi_key: abcdefgh1234\nhash deadbeefdeadbeef'
     start = text.index("q7Rz81LmPx02Vt")

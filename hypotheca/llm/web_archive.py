@@ -46,14 +46,14 @@ RECORD_SCHEMA = ("page_id bigint, url string, record_type string, refers_to bigi
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload an earlier page has."""
+    """``page_id``, payload ``digest`` and ``refers_to`` of the pages whose payload an earlier page has."""
     digests = materialize(pages.where((F.octet_length("html") >= SMALLEST_REVISIT) & F.col("page_id").isNotNull())
                           .select("page_id", F.sha2("html", 256).alias("digest")), "page_digests")
     first = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
     # Stored first: a join of two stored tables can be split where very many pages share a payload.
     first = materialize(first, "first_payloads")
-    return digests.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None) -> tuple[bytes, str]:
@@ -92,7 +92,9 @@ def parse(data: bytes) -> tuple:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as archives below ``folder``; their stored index."""
     pages = pages.select("page_id", "url", "html")
-    planned = pages.join(materialize(_revisits(pages), "revisits"), "page_id", "left")
+    # By digest too: pages repeated with the same identifier can have different payloads.
+    planned = (pages.withColumn("digest", F.sha2("html", 256))
+               .join(materialize(_revisits(pages), "revisits"), ["page_id", "digest"], "left").drop("digest"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)

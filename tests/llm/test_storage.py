@@ -33,6 +33,14 @@ def test_archives_return_every_page(spark, tmp_path):
     assert [bytes(r["payload"]) for r in one] == [b"small"]
 
 
+def test_repeated_identifiers_keep_each_payload(spark, tmp_path):
+    pages = [(1, "a", "x" * 200), (2, "b", "x" * 200), (2, "c", "y" * 200)]
+    folder = str(tmp_path / "archives")
+    index = web_archive.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), folder)
+    got = {r["url"]: r["record_type"] for r in web_archive.read_records(index, folder).collect()}
+    assert got == {"a": "response", "b": "revisit", "c": "response"}
+
+
 def test_neighbouring_ranges_are_read_at_once():
     gap = web_archive.LARGEST_GAP
     rows = [("a", 0, 10), ("a", 10, 5), ("a", 16 + gap, 5), ("b", 0, 5)]

@@ -1,10 +1,10 @@
+import glob
 import os
 
 import duckdb
 import pytest
 
 from hypotheca.session import build_session
-from hypotheca.sources.tables import TABLE_NAMES
 
 
 def data_root() -> str:
@@ -31,8 +31,7 @@ def odd_dir():
 def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -62,3 +62,19 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
     """
     totals = df.groupBy(*keys).agg(*aggs).withColumn("_keys_hash", F.xxhash64(*keys))
     return df.withColumn("_keys_hash", F.xxhash64(*keys)).join(totals, [*keys, "_keys_hash"], "left").drop("_keys_hash")
+
+
+def as_of(points: DataFrame, events: DataFrame, key: str, at: str, event_at: str, values: Sequence[str]) -> DataFrame:
+    """``points`` with the latest event of their ``key`` on or before ``at``, as the
+    struct ``event`` of ``event_at`` and ``values`` (NULL if there is none); of
+    events on one day, the greatest by ``values`` in their order.
+
+    Points and events are sorted together per key and the last event is carried
+    forward in one pass: no inequality join, and no copy of an event per point.
+    """
+    dated = events.where(F.col(event_at).isNotNull()).select(
+        key, F.col(event_at).alias(at), F.struct(event_at, *values).alias("event"), F.lit(False).alias("_point"))
+    so_far = (Window.partitionBy(key).orderBy(at, "_point", "event")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = points.withColumn("_point", F.lit(True)).unionByName(dated, allowMissingColumns=True)
+    return both.withColumn("event", F.last("event", ignorenulls=True).over(so_far)).where("_point").drop("_point")

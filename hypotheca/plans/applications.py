@@ -46,4 +46,4 @@ def new_applications_report_job(spark: SparkSession, data_dir: str, start=None,
     t = Tables(spark, data_dir)
     e = as_date(end) if end else latest_value(t.application_status, "status_date")
     s = as_date(start) if start else month_end(e, -12) + dt.timedelta(days=1)
-    return new_applications(t.application_status, t.source_loan_parts, tapes.book_b_records(t.esma_loans_raw), s, e)
+    return new_applications(t.application_status, t.source_loan_parts, tapes.book_b_records(t.esma_loans_raw, ["borrower_identifier", "current_balance"]), s, e)

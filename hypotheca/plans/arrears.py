@@ -2,12 +2,14 @@
 
 The arrears state of a month depends on the state of the month before: a
 counter of consecutive months in arrears, and a ``default`` label that sticks
-while the borrower stays in arrears. Two equivalent forms are provided:
+while the borrower stays in arrears. Three forms are provided:
 
-* ``roll_arrears`` advances one month from a stored previous month, for the
-  monthly run;
+* ``next_state`` is the rule for one part and month; ``monthly_state`` applies it
+  to a stored previous month;
 * ``arrears_history`` replays every cut-off at once with windows over each
-  part's months, so a rerun recomputes all later months without a driver loop.
+  part's months, so a rerun recomputes all later months without a driver loop;
+* ``probation_states`` folds ``next_state`` over each part's months, for the rules
+  in which a cured default stays on probation.
 
 Borrower totals are an aggregate joined back on (cut-off, borrower), which
 adaptive execution splits when one borrower holds a large share of rows.
@@ -25,9 +27,9 @@ from hypotheca.functions.rounding import round_half_away
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, month_end
-from hypotheca.plans.sqltext import book_a_tape_sql, with_ctes
+from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
 from hypotheca.session import new_work_dir
-from hypotheca.sources.sinks import replace_partitions
+from hypotheca.sources.sinks import replace_months
 from hypotheca.sources.tables import Tables
 
 STATE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "consecutive_months_in_arrears",
@@ -71,28 +73,63 @@ def book_b_arrears_inputs(esma_loans: DataFrame) -> DataFrame:
         round_half_away(F.try_divide(100 * F.col("part_arrears"), F.col("_net_sum")), 1).alias("ratio"))
 
 
-def _step(cut: Column, status: Column, total: Column, part: Column, ratio: Column,
-          prev_date: Column, prev_n: Column, prev_label: Column, prev_first: Column) -> dict[str, Column]:
-    """One month of the state machine for one part.
+PROBATION_MONTHS = 12
+STATE_TYPE = "struct<cut: date, n: int, label: string, first: date, info: date>"
 
-    ``prev_n`` is NULL when the part had no row in its previous state month.
-    Returns the month's counter (NULL when the part has no row), label and
-    first arrears date.
-    """
-    cont = (prev_date == F.last_day(F.add_months(cut, -1))) & prev_n.isNotNull()
-    n = F.when(cont, prev_n + 1).when(total > 5, F.lit(1))
-    has_row = status.isNotNull() & n.isNotNull() & part.isNotNull() & (part >= 5)
-    has_row = F.coalesce(has_row, F.lit(False))
-    in_arrears = status.isin(2, 3)
-    label = (F.when(~has_row, F.lit(None).cast("string"))
-             .when(in_arrears & (n == 3) & (ratio < 1), F.lit("3"))
+
+def next_state(now: Column, before: Column, counts_small_arrears: Column, probation: bool = False) -> Column:
+    """A part's arrears state (``STATE_TYPE``) in one month; ``n`` is NULL when it has none.
+
+    ``now`` has the month's inputs, ``before`` the state of the part's last month,
+    NULL or of any earlier month. With ``probation``, a part in default whose
+    borrower owes nothing any more stays on probation for ``PROBATION_MONTHS``
+    after the first such month, or until there are arrears again."""
+    cut, total, part, ratio = (now[c] for c in ("pool_cut_off_date", "total_arrears", "part_arrears", "ratio"))
+    goes_on = F.coalesce((before["cut"] == F.last_day(F.add_months(cut, -1))) & before["n"].isNotNull(), F.lit(False))
+    n = F.when(goes_on, before["n"] + 1).when(counts_small_arrears | (total > 5), F.lit(1))
+    first = F.coalesce(F.when(goes_on, before["first"]), F.when(total > 5, cut))
+    in_arrears = now["account_status"].isin(2, 3)
+    label = (F.when(in_arrears & (n == 3) & (ratio < 1), F.lit("3"))
              .when(in_arrears & (n >= 3) & (ratio >= 1), F.lit("default"))
              .when(in_arrears & (n >= 3), F.lit(">3"))
-             .when(F.coalesce(cont & (prev_label == "default") & (total > 5), F.lit(False)), F.lit("default"))
+             .when(goes_on & (before["label"] == "default") & (total > 5), F.lit("default"))
              .otherwise(n.cast("string")))
-    first = F.when(cont, prev_first).otherwise(cut)
-    return {"n": F.when(has_row, n).cast("int"), "label": label,
-            "first": F.when(has_row, first).cast("date")}
+
+    def state(n: Column, label: Column, first: Column, info: Column) -> Column:
+        return F.struct(cut.alias("cut"), n.alias("n"), label.alias("label"), first.alias("first"), info.alias("info")).cast(STATE_TYPE)
+
+    none = F.lit(None)
+    result = (F.when(now["account_status"].isNotNull() & n.isNotNull() & (part >= 5), state(n, label, first, cut))
+              .otherwise(state(none, none, none, none)))
+    if not probation:
+        return result
+    cured = goes_on & (total == 0)
+    on_probation = (before["label"] == "probation") & (cut <= F.last_day(F.add_months(before["info"], PROBATION_MONTHS)))
+    name = F.lit("probation")
+    return (F.when(cured & (before["label"] == "default"), state(before["n"] + 1, name, before["first"], cut))
+            .when(cured & on_probation, state(F.lit(0), name, before["first"], before["info"])).otherwise(result))
+
+
+def probation_states(inputs: DataFrame) -> DataFrame:
+    """Arrears states at every cut-off under the rules with probation.
+
+    ``inputs`` are both books' ``arrears_inputs`` with their ``book``. A part has one
+    row a month, so its months fit one array, and the states are a fold over it."""
+    part = ["pool_cut_off_date", "borrower_identifier", "account_status", "total_arrears", "part_arrears", "ratio"]
+
+    def with_next(states: Column, month: Column) -> Column:
+        # The last state is bound once by the inner function; there is none before the first month.
+        last = F.array(F.get(states, F.size(states) - 1))
+        return F.concat(states, F.transform(last, lambda before: next_state(month, before, F.col("book") == "B", True)))
+
+    folded = inputs.groupBy("book", "loan_identifier").agg(F.sort_array(F.collect_list(F.struct(*part))).alias("month"))
+    folded = folded.withColumn("state", F.aggregate("month", F.array().cast(f"array<{STATE_TYPE}>"), with_next))
+    months = folded.select("book", "loan_identifier", F.explode(F.arrays_zip("month", "state")).alias("m")).where("m.state.n IS NOT NULL")
+    return months.select(
+        "book", F.col("m.state.cut").alias("pool_cut_off_date"), "loan_identifier",
+        F.col("m.month.borrower_identifier").alias("borrower_identifier"), F.col("m.state.label").alias("months_in_arrears"),
+        F.col("m.state.n").alias("consecutive_months_in_arrears"), F.col("m.state.first").alias("first_date_in_arrears"),
+        F.col("m.state.info").alias("last_arrears_info_date"))
 
 
 def arrears_history(tape: DataFrame) -> DataFrame:
@@ -125,7 +162,7 @@ def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:
       had borrower arrears above 5.
 
     Every window is partitioned by part, so one shuffle on the part key
-    serves them all. ``roll_arrears`` advances the same machine one month.
+    serves them all. ``next_state`` is the same machine for one month.
     """
     by_part = Window.partitionBy("loan_identifier").orderBy("pool_cut_off_date")
     cut = F.col("pool_cut_off_date")
@@ -171,33 +208,6 @@ def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:
         F.col("pool_cut_off_date").alias("last_arrears_info_date"))
 
 
-def roll_arrears(tape: DataFrame, previous: DataFrame | None, cut_off) -> DataFrame:
-    """One month of the state machine from the stored previous month's state
-    (``None`` or an empty frame for the first month)."""
-    d = as_date(cut_off)
-    inp = arrears_inputs(tape.where(F.col("pool_cut_off_date") == F.lit(d)))
-    if previous is None:
-        prev = inp.sparkSession.createDataFrame([], "loan_identifier string, p_date date, p_n int, "
-                                                    "p_label string, p_first date")
-    else:
-        prev = previous.where(F.col("pool_cut_off_date") == F.lit(month_end(d, -1))).select(
-            "loan_identifier", F.col("pool_cut_off_date").alias("p_date"),
-            F.col("consecutive_months_in_arrears").alias("p_n"), F.col("months_in_arrears").alias("p_label"),
-            F.col("first_date_in_arrears").alias("p_first"))
-    j = inp.join(prev, "loan_identifier", "left")
-    s = _step(F.col("pool_cut_off_date"), F.col("account_status"), F.col("total_arrears"), F.col("part_arrears"),
-              F.col("ratio"), F.col("p_date"), F.col("p_n"), F.col("p_label"), F.col("p_first"))
-    return (j.withColumns({"_n": s["n"], "_label": s["label"], "_first": s["first"]})
-            .where(F.col("_n").isNotNull())
-            .select("pool_cut_off_date", "loan_identifier", "borrower_identifier",
-                    F.col("_n").alias("consecutive_months_in_arrears"), F.col("_label").alias("months_in_arrears"),
-                    F.col("ratio").alias("arrears_balance_ratio"),
-                    F.col("total_arrears").alias("arrears_balance_customer_level"),
-                    F.col("part_arrears").alias("arrears_balance_loan_level"),
-                    F.col("_first").alias("first_date_in_arrears"),
-                    F.col("pool_cut_off_date").alias("last_arrears_info_date")))
-
-
 def default_dates(history: DataFrame) -> DataFrame:
     """First and last month each borrower was labelled default."""
     return (history.where(F.col("months_in_arrears") == "default").groupBy("borrower_identifier")
@@ -237,10 +247,10 @@ def forbearance_candidates(history: DataFrame, tape: DataFrame, cut_off) -> Data
                     .alias("forborne_exposure")))
 
 
-def store_forbearance_candidates(candidates: DataFrame, register_path: str) -> DataFrame:
+def store_forbearance_candidates(candidates: DataFrame, register_path: str, cut_off) -> DataFrame:
     """Replace the cut-off's candidates in the stored register; earlier
     cut-offs, with their hand-set flags, are untouched."""
-    return replace_partitions(candidates, register_path, "pool_cut_off_date")
+    return replace_months(candidates, register_path, "pool_cut_off_date", [as_date(cut_off)])
 
 
 def arrears_incidence(history: DataFrame, start, end) -> DataFrame:
@@ -284,6 +294,13 @@ def arrears_register_build_job(spark: SparkSession, data_dir: str, path: str | N
     return arrears_register(*stored)
 
 
+def probation_register_build_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Both books' monthly arrears states with probation, stored per cut-off at ``path`` (default: a new table)."""
+    inputs = arrears_inputs(_tape(spark, data_dir)).withColumn("book", F.lit("A")).unionByName(
+        book_b_arrears_inputs(Tables(spark, data_dir).esma_loans_raw).withColumn("book", F.lit("B")))
+    return replace_months(probation_states(inputs), path or new_work_dir(spark, "probation_register"), "pool_cut_off_date")
+
+
 def default_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_dates(arrears_history(_tape(spark, data_dir)))
 
@@ -302,7 +319,7 @@ def forbearance_candidates_job(spark: SparkSession, data_dir: str, cut_off=None,
     tape = _tape(spark, data_dir)
     d = cut_off or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     stored = store_forbearance_candidates(forbearance_candidates(arrears_history(tape), tape, d),
-                                          path or new_work_dir(spark, "forbearance_register"))
+                                          path or new_work_dir(spark, "forbearance_register"), d)
     return stored.where(F.col("pool_cut_off_date") == F.lit(as_date(d)))
 
 
@@ -324,14 +341,11 @@ def store_arrears_history(history: DataFrame, path: str, from_cut_off=None) -> D
     """Store the monthly states so the next month's run can read its previous
     month. With ``from_cut_off``, only that month and later months are
     rewritten (a rerun from a corrected month); earlier months stay."""
-    if from_cut_off is not None:
-        history = history.where(F.col("pool_cut_off_date") >= F.lit(as_date(from_cut_off)))
-    return replace_partitions(history, path, "pool_cut_off_date")
+    return replace_months(history, path, "pool_cut_off_date", since=as_date(from_cut_off))
 
 
 # ---------------------------------------------------------------- reference SQL
 
-_TAPE_SQL = book_a_tape_sql(tapes.EXPOSURE_TAPE_COLUMNS)
 
 # Book A parts first in default status within the last six cut-offs.
 NEW_DEFAULTS_SQL = with_ctes("""
@@ -342,7 +356,7 @@ SELECT loan_identifier, borrower_identifier, first_default_date, current_balance
   FROM tape WHERE account_status = 3 GROUP BY loan_identifier)
 WHERE first_default_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 5 MONTH) FROM tape)
                              AND (SELECT max(pool_cut_off_date) FROM tape)
-""", tape=_TAPE_SQL)
+""", tape=BOOK_A_TAPE_SQL)
 
 _INPUTS_SQL = with_ctes("""
 SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_status,
@@ -351,7 +365,7 @@ SELECT p.pool_cut_off_date, p.loan_identifier, p.borrower_identifier, p.account_
        row_number() OVER (PARTITION BY p.loan_identifier ORDER BY p.pool_cut_off_date) AS pos
 FROM pos p JOIN (SELECT pool_cut_off_date, borrower_identifier, count(*) AS parts, sum(current_balance) AS gross
                  FROM pos GROUP BY 1, 2) b USING (pool_cut_off_date, borrower_identifier)
-""", tape=_TAPE_SQL, pos="""
+""", tape=BOOK_A_TAPE_SQL, pos="""
 SELECT * FROM tape WHERE account_status IS NOT NULL AND account_status <> 4 AND current_balance > 0""")
 
 
@@ -406,7 +420,7 @@ SELECT count(DISTINCT borrower_identifier) AS defaulted_borrowers FROM ({ARREARS
 WHERE months_in_arrears = 'default'
   AND pool_cut_off_date BETWEEN (SELECT last_day(max(pool_cut_off_date) - INTERVAL 12 MONTH) FROM tape)
                             AND (SELECT max(pool_cut_off_date) FROM tape)
-""", tape=_TAPE_SQL)
+""", tape=BOOK_A_TAPE_SQL)
 
 # Forbearance candidates at the latest cut-off.
 FORBEARANCE_CANDIDATES_SQL = with_ctes(f"""
@@ -417,4 +431,4 @@ FROM (SELECT * FROM ({ARREARS_HISTORY_SQL}) WHERE consecutive_months_in_arrears
 JOIN tape t ON t.loan_identifier = h.loan_identifier AND t.pool_cut_off_date = h.pool_cut_off_date
 WHERE t.pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
   AND t.account_status IS NOT NULL AND t.account_status <> 4 AND t.current_balance <> 0
-""", tape=_TAPE_SQL)
+""", tape=BOOK_A_TAPE_SQL)

@@ -19,7 +19,7 @@ from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off
-from hypotheca.sources.sinks import replace_partitions
+from hypotheca.sources.sinks import replace_months
 from hypotheca.sources.tables import Tables
 
 # Nationalities that pass: EU member states, then the EFTA states.
@@ -28,6 +28,11 @@ EU_EFTA = ["AT", "BE", "BG", "HR", "CY", "CZ", "DK", "EE", "FI", "FR", "DE", "GR
            "IS", "LI", "NO", "CH"]
 
 
+# What the controls need of book B's loan records.
+CONTROL_COLUMNS = ["current_balance", "deposit_amount", "borrower_identifier", "payment_type", "original_balance",
+                   "loan_origination_date", "loan_term"]
+
+
 def assembled_book_b(records_b: DataFrame, esma_collateral: DataFrame, cut_off) -> DataFrame:
     """Book B records of a cut-off with their collateral records of that delivery."""
     d = F.lit(as_date(cut_off))
@@ -107,7 +112,7 @@ def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> D
     Of the parts that look like bridge loans those with a longer term are breaches,
     of the account-status codes those outside the domain."""
     t = Tables(spark, data_dir)
-    recs = tapes.book_b_records(t.esma_loans_raw)
+    recs = tapes.book_b_records(t.esma_loans_raw, [*CONTROL_COLUMNS, "loss_on_sale"])
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     asm = assembled_book_b(recs, t.esma_collateral_raw, d)
     booked = source.booked_loans(recs, d)
@@ -145,16 +150,16 @@ def monthly_control_suite(spark: SparkSession, data_dir: str, cut_off=None) -> D
     return out
 
 
-def store_control_breaches(breaches: DataFrame, path: str) -> DataFrame:
-    """Replace the cut-off's breaches in the dashboard table; returns what is stored."""
-    return replace_partitions(breaches, path, "cut_off")
+def store_control_breaches(breaches: DataFrame, path: str, cut_off) -> DataFrame:
+    """Replace the cut-off's breaches in the dashboard table, also when none are left; returns what is stored."""
+    return replace_months(breaches, path, "cut_off", [as_date(cut_off)])
 
 
 # ---------------------------------------------------------------- jobs
 
 def _recs(spark, data_dir, cut_off):
     t = Tables(spark, data_dir)
-    recs = tapes.book_b_records(t.esma_loans_raw)
+    recs = tapes.book_b_records(t.esma_loans_raw, CONTROL_COLUMNS)
     return t, recs, (as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw))
 
 
@@ -189,8 +194,8 @@ def energy_label_from_register_job(spark: SparkSession, data_dir: str, cut_off=N
 
 def monthly_control_suite_job(spark: SparkSession, data_dir: str, cut_off=None, path: str | None = None) -> DataFrame:
     """Every control's breaches of one cut-off, stored at ``path`` (default: a new table)."""
-    return store_control_breaches(monthly_control_suite(spark, data_dir, cut_off),
-                                  path or new_work_dir(spark, "control_breaches"))
+    d = cut_off or tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
+    return store_control_breaches(monthly_control_suite(spark, data_dir, d), path or new_work_dir(spark, "control_breaches"), d)
 
 
 # ---------------------------------------------------------------- reference SQL

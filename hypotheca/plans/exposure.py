@@ -265,64 +265,68 @@ def loan_history(tape: DataFrame, prefixes: DataFrame, borrowers: DataFrame) ->
 
 # ---------------------------------------------------------------- jobs
 
-def _tape_and_date(spark, data_dir, cut_off):
-    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
+# What the jobs need of book A's tape, each list with all before it.
+ENERGY_LABEL_INPUTS = ["property_type", "construction_year"]
+FEATURE_INPUTS = ["date_of_loan_maturity", "date_last_current", "date_last_in_arrears", "borrowers_employment_status"]
+AFFORDABILITY_INPUTS = ["payment_due", "current_interest_rate"]
+RISK_BAND_INPUTS = ["original_loan_to_value", "interest_revision_date_1"]
+LOAN_HISTORY_INPUTS = ["loan_origination_date", "payment_type", "number_months_in_arrears"]
+
+
+def _tape_and_date(spark, data_dir, cut_off, columns):
+    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, columns)
     return tape, as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
 
 
 def exposure_features_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, FEATURE_INPUTS)
     return exposure_features(tape, d).select(*EXPOSURE_FEATURE_COLUMNS)
 
 
 def energy_label_from_property_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, ENERGY_LABEL_INPUTS)
     return energy_label_from_property(tape, d).drop("pool_cut_off_date")
 
 
 def borrower_totals_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, FEATURE_INPUTS)
     return borrower_totals(tape, d)
 
 
 def risk_weighted_assets_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, ENERGY_LABEL_INPUTS)
     act = tapes.active_exposures(tape, d)
     return act.select("loan_identifier", "net_balance", risk_weighted_assets(act).alias("rwa"))
 
 
 def affordability_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, AFFORDABILITY_INPUTS)
     return affordability(exposure_features(tape, d)).select(*AFFORDABILITY_COLUMNS)
 
 
 def risk_bands_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, RISK_BAND_INPUTS)
     return risk_bands(affordability(exposure_features(tape, d)), d).select(*RISK_BAND_COLUMNS)
 
 
 def exposure_by_risk_class_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, FEATURE_INPUTS)
     return exposure_by_risk_class(tape, d)
 
 
-def quarter_ends(tape: DataFrame) -> DataFrame:
-    return tape.select("pool_cut_off_date").distinct().where(F.month("pool_cut_off_date").isin(3, 6, 9, 12))
-
-
 def volume_development_job(spark: SparkSession, data_dir: str, cut_offs=None) -> DataFrame:
     """Volume at every delivered cut-off (or at the given ones)."""
-    return volume_development(tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw), cut_offs)
+    return volume_development(tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, FEATURE_INPUTS), cut_offs)
 
 
 def loan_to_income_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, FEATURE_INPUTS)
     return loan_to_income(exposure_features(tape, d))
 
 
 def new_loans_job(spark: SparkSession, data_dir: str, cut_off=None, since=None) -> DataFrame:
     """Parts originated in the twelve months up to the cut-off (or since a date)."""
-    tape, d = _tape_and_date(spark, data_dir, cut_off)
+    tape, d = _tape_and_date(spark, data_dir, cut_off, LOAN_HISTORY_INPUTS)
     import datetime as dt
     f = as_date(since) if since else month_end(d, -12) + dt.timedelta(days=1)
     return new_loans(tape, d, f)
@@ -332,7 +336,7 @@ def loan_history_job(spark: SparkSession, data_dir: str, prefixes=None, borrower
     """History of chosen loans and borrowers. By default: the loans with a
     part in default and the borrowers with a part in arrears at the latest
     cut-off, as an audit request would choose them."""
-    tape, d = _tape_and_date(spark, data_dir, None)
+    tape, d = _tape_and_date(spark, data_dir, None, LOAN_HISTORY_INPUTS)
     latest = tape.where(F.col("pool_cut_off_date") == F.lit(d))
     if prefixes is None:
         prefixes = latest.where(F.col("account_status") == 3).select(

@@ -41,7 +41,7 @@ def model_history(spark: SparkSession, t: Tables, book: str) -> DataFrame:
         profile = risk.BOOK_A
     else:
         tape = materialize(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B"), "book_b_tape")
-        labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw), t.source_collateral)
+        labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral)
         hist = materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears")
         profile = risk.BOOK_B
     r = risk.risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, profile,

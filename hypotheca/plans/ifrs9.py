@@ -2,8 +2,8 @@
 
 All functions work on many cut-offs at once, keyed by ``cut_off``: a history
 run is one plan, not a loop of monthly plans. As-of lookups (forbearance,
-insurance evidence) join records to the bounded list of cut-offs, which is
-broadcast, and keep the latest record per key with a combining aggregate.
+insurance evidence) sort records and register together per key and carry the
+latest register row forward.
 
 The probability of default used for staging here is a stand-in derived from
 the delivered records (months in arrears and default status), with fixed
@@ -12,10 +12,10 @@ scenario LGDs; ``risk.py`` holds the full foreclosure-frequency model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hypotheca.operators.relational import greatest_per_key
+from hypotheca.operators.relational import as_of, greatest_per_key
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.functions.parsing import esma_number, iso_date
@@ -77,9 +77,13 @@ def lifetime_pd(p: Column, years: Column) -> Column:
     return F.when(p == 0, F.lit(0.0)).otherwise(100 * (1 - F.pow(1 - p / 100, years)))
 
 
+STAGING_COLUMNS = ["borrower_identifier", "account_status", "payment_type", "number_months_in_arrears", "arrears_balance",
+                   "current_balance", "deposit_amount", "current_interest_rate", "date_of_loan_maturity"]
+
+
 def staging_records(esma_loans: DataFrame) -> DataFrame:
     """Book B records with the numeric fields staging reads and the stand-in PD."""
-    r = tapes.book_b_records(esma_loans)
+    r = tapes.book_b_records(esma_loans, STAGING_COLUMNS)
     m = esma_number("number_months_in_arrears")
     return r.select(
         "loan_identifier", "borrower_identifier", "cut_off", "pool", "account_status", "payment_type",
@@ -88,8 +92,6 @@ def staging_records(esma_loans: DataFrame) -> DataFrame:
         esma_number("deposit_amount").alias("deposit_amount"),
         esma_number("current_interest_rate").alias("rate"),
         iso_date("date_of_loan_maturity").alias("maturity"),
-        iso_date("pool_additional_date").alias("pool_added"),
-        esma_number("original_balance").alias("original_balance"),
         standin_pd(F.col("account_status"), m).alias("pd"))
 
 
@@ -102,7 +104,7 @@ def initial_recognition(records: DataFrame) -> DataFrame:
 
 def backfill_rate(esma_loans: DataFrame) -> DataFrame:
     """A NULL rate takes the part's rate of its earliest record with a rate."""
-    r = tapes.book_b_records(esma_loans).select(
+    r = tapes.book_b_records(esma_loans, ["current_interest_rate"]).select(
         "loan_identifier", "cut_off", esma_number("current_interest_rate").alias("rate"))
     earliest = (r.where(F.col("rate").isNotNull()).groupBy("loan_identifier")
                 .agg(F.min(F.struct("cut_off", "rate"))["rate"].alias("_first_rate")))
@@ -157,26 +159,19 @@ def insurance_register(sheets: DataFrame) -> DataFrame:
                          provided.alias("provided")).distinct()
 
 
-def cut_off_list(records: DataFrame) -> DataFrame:
-    """The distinct cut-offs of a history: one row per month, small by construction."""
-    return records.select("cut_off").distinct()
-
-
-def forbearance_as_of(register: DataFrame, cut_offs: DataFrame) -> DataFrame:
-    """Per cut-off and part, the latest forbearance record on or before the cut-off."""
-    joined = register.distinct().join(F.broadcast(cut_offs), F.col("pool_cut_off_date") <= F.col("cut_off"))
-    return greatest_per_key(joined, ["cut_off", "loan_identifier"],
+def forbearance_as_of(register: DataFrame, date) -> DataFrame:
+    """Per part, the latest forbearance record on or before ``date``."""
+    return greatest_per_key(register.where(F.col("pool_cut_off_date") <= F.lit(as_date(date))), ["loan_identifier"],
                             [F.col("pool_cut_off_date"), F.col("etl_updated"), F.col("forbearance_date")])
 
 
-def insurance_as_of(register: DataFrame, cut_offs: DataFrame, months_back: int) -> DataFrame:
-    """Per cut-off and borrower, the evidence row with the latest month on or
-    before the month-end ``months_back`` months before the cut-off."""
-    limits = cut_offs.withColumn("_limit", F.last_day(F.add_months("cut_off", -months_back)))
-    joined = register.join(F.broadcast(limits), F.col("as_of_date") <= F.col("_limit"))
-    picked = joined.groupBy("cut_off", "borrower_identifier").agg(
-        F.max(F.struct("as_of_date", "provided")).alias("_r"))
-    return picked.select("cut_off", "borrower_identifier", F.col("_r.provided").alias("provided"))
+def insurance_as_of(register: DataFrame, records: DataFrame, months_back: int) -> DataFrame:
+    """Per cut-off and borrower of ``records``, the evidence flag of the latest month on
+    or before the month-end ``months_back`` months before the cut-off."""
+    points = records.select("cut_off", "borrower_identifier").distinct().withColumn(
+        "_limit", F.last_day(F.add_months("cut_off", -months_back)))
+    return as_of(points, register, "borrower_identifier", "_limit", "as_of_date", ["provided"]).select(
+        "cut_off", "borrower_identifier", F.col("event.provided").alias("provided"))
 
 
 def ifrs9_stage_with_reason(records: DataFrame, forbearance: DataFrame, insurance: DataFrame) -> DataFrame:
@@ -184,15 +179,12 @@ def ifrs9_stage_with_reason(records: DataFrame, forbearance: DataFrame, insuranc
 
     ``forbearance`` is the raw register, ``insurance`` the cleaned register.
     """
-    cuts = cut_off_list(records)
-    s = _staging_terms(records)
-    lags = tapes.arrears_lags(records.select("loan_identifier", "cut_off",
-                                             F.col("arrears").cast("string").alias("arrears_balance")))
-    f = forbearance_as_of(forbearance, cuts).select("cut_off", "loan_identifier", "forbearance_flag")
-    y = insurance_as_of(insurance, cuts, 1)
-    s = (s.join(lags.select("loan_identifier", "cut_off", "arrears_lag_1"), ["loan_identifier", "cut_off"], "left")
-         .join(f, ["cut_off", "loan_identifier"], "left")
-         .join(y, ["cut_off", "borrower_identifier"], "left"))
+    by_part = Window.partitionBy("loan_identifier").orderBy("cut_off")
+    s = _staging_terms(records).withColumn("arrears_lag_1", F.lag("arrears").over(by_part))
+    s = as_of(s, forbearance, "loan_identifier", "cut_off", "pool_cut_off_date", [
+        "etl_updated", "forbearance_date", "borrower_identifier", "eligibility_reason", "forbearance_flag", "forborne_exposure"])
+    s = s.withColumn("forbearance_flag", F.col("event.forbearance_flag")).drop("event").join(
+        insurance_as_of(insurance, records, 1), ["cut_off", "borrower_identifier"], "left")
     p, fl = F.col("p"), F.col("forbearance_flag")
     arrears_rule = (F.col("mpd") >= 2) & (p < 100) & (F.col("arrears") > 0)
     reported = (F.col("arrears") > 0) & (F.col("arrears_lag_1") > 0)
@@ -356,7 +348,7 @@ def ecl_vs_peak(ecl: DataFrame, start, end) -> DataFrame:
 
 
 def uninsured_stage_impact(staged_original: DataFrame, insurance: DataFrame) -> DataFrame:
-    flagged = insurance_as_of(insurance, cut_off_list(staged_original), 0).where(F.col("provided") != "Yes")
+    flagged = insurance_as_of(insurance, staged_original, 0).where(F.col("provided") != "Yes")
     s = staged_original.join(flagged.select("cut_off", "borrower_identifier"),
                              ["cut_off", "borrower_identifier"], "left_semi")
     return s.select("loan_identifier", "borrower_identifier", F.col("stage").alias("old_stage"),
@@ -483,8 +475,7 @@ def forbearance_as_of_job(spark: SparkSession, data_dir: str, date=None) -> Data
     """Latest forbearance record per part as of a date (default: the latest register date)."""
     reg = Tables(spark, data_dir).forbearance_register
     d = as_date(date) if date else latest_value(reg, "pool_cut_off_date")
-    cuts = spark.createDataFrame([(d,)], "cut_off date")
-    return forbearance_as_of(reg, cuts).select(
+    return forbearance_as_of(reg, d).select(
         "loan_identifier", "borrower_identifier", "pool_cut_off_date", "eligibility_reason", "forbearance_date",
         "forbearance_flag", "forborne_exposure")
 

@@ -12,10 +12,9 @@ from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans import tapes
 from hypotheca.plans.params import as_date, latest_value, month_end
 from hypotheca.sources.files import file_cut_off
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, book_a_tape_sql,
-                                     book_b_records_sql, esma_num, file_cut_off_sql,
-                                     file_pool_sql, iso_date_sql, tiebreak, with_ctes)
-from hypotheca.sources.tables import Tables
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, file_cut_off_sql, file_pool_sql, iso_date_sql,
+                                     tiebreak, with_ctes)
+from hypotheca.sources.tables import ESMA_TIE_ORDER, Tables
 
 
 # What balance checks need of the two books.
@@ -38,7 +37,7 @@ def control_totals(ecb_raw: DataFrame, esma_loans: DataFrame) -> DataFrame:
     raw = ecb_raw.select(F.lit("ecb_raw").alias("layer"), _book_of_key().alias("book"),
                          day_month_year("pool_cut_off_date").alias("cut_off"), "loan_identifier",
                          _text_amount("current_balance").alias("balance"))
-    typed = tapes.book_a_tape(ecb_raw).select(
+    typed = tapes.book_a_tape(ecb_raw, BALANCES_A).select(
         F.lit("ecb_typed").alias("layer"), _book_of_key().alias("book"),
         F.col("pool_cut_off_date").alias("cut_off"), "loan_identifier", F.col("current_balance").alias("balance"))
     esma = esma_loans.select(F.lit("esma_raw").alias("layer"), _book_of_key().alias("book"),
@@ -131,7 +130,8 @@ def compare_feeds(tape_a: DataFrame, esma_loans: DataFrame, cut_off) -> DataFram
         "loan_identifier", F.col("current_balance").alias("old_balance"),
         F.col("current_interest_rate").alias("old_rate"),
         F.col("number_months_in_arrears").alias("old_months_arrears"), F.col("account_status").alias("old_status"))
-    new = tapes.book_a_esma_records(esma_loans).where(F.col("cut_off") == d).select(
+    new = tapes.book_a_esma_records(esma_loans, [
+        "current_balance", "account_status", "current_interest_rate", "number_months_in_arrears"]).where(F.col("cut_off") == d).select(
         "loan_identifier", esma_number("current_balance").alias("new_balance"),
         esma_number("current_interest_rate").alias("new_rate"),
         round_half_away(esma_number("number_months_in_arrears") / 30).cast("int").alias("new_months_arrears"),
@@ -208,9 +208,9 @@ def realised_losses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feeds_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Legacy tape against the ESMA feed in the latest month both exist (or a given month)."""
     t = Tables(spark, data_dir)
-    tape = tapes.book_a_tape(t.ecb_tape_raw)
+    tape = tapes.book_a_tape(t.ecb_tape_raw, ["account_status", "current_interest_rate", "number_months_in_arrears"])
     if cut_off is None:
-        cut_off = latest_value(tapes.book_a_esma_records(t.esma_loans_raw), "cut_off")
+        cut_off = latest_value(tapes.book_a_esma_records(t.esma_loans_raw, []), "cut_off")
     return compare_feeds(tape, t.esma_loans_raw, cut_off)
 
 
@@ -218,8 +218,8 @@ def attach_source_balance_job(spark: SparkSession, data_dir: str, cut_off=None,
     """Balances for a list of parts. By default the list is every part named in
     the forbearance register and every book A part in default at the cut-off."""
     t = Tables(spark, data_dir)
-    tape = tapes.book_a_tape(t.ecb_tape_raw)
-    recs = tapes.book_b_records(t.esma_loans_raw)
+    tape = tapes.book_a_tape(t.ecb_tape_raw, ["account_status", "pool_identifier"])
+    recs = tapes.book_b_records(t.esma_loans_raw, ["current_balance"])
     d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     if keys is None:
         keys = (t.forbearance_register.select("loan_identifier")
@@ -231,7 +231,8 @@ def attach_source_balance_job(spark: SparkSession, data_dir: str, cut_off=None,
 
 
 def purchase_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw)
+    recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw, [
+        "current_balance", "deposit_amount", "borrower_identifier", "original_balance", "pool_additional_date"])
     d = cut_off or tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     return purchase_summary(recs, d)
 
@@ -258,13 +259,13 @@ SELECT loan_identifier, cut_off, bal AS current_balance, dep AS deposit, bal - d
   SELECT loan_identifier, cut_off, {esma_num('current_balance')} AS bal,
          coalesce({esma_num('deposit_amount')}, 0) AS dep FROM recs)
 WHERE bal < 0
-""", recs=book_b_records_sql(BALANCES_B))
+""", recs=BOOK_B_RECORDS_SQL)
 
 # Book B records reporting a realised loss on sale.
 REALISED_LOSSES_SQL = with_ctes("""
 SELECT loan_identifier, cut_off, TRY_CAST(trim(loss_on_sale) AS DOUBLE) AS loss_on_sale FROM recs
 WHERE loss_on_sale IS NOT NULL AND loss_on_sale <> 'ND5' AND TRY_CAST(trim(loss_on_sale) AS DOUBLE) <> 0
-""", recs=book_b_records_sql(["loss_on_sale"]))
+""", recs=BOOK_B_RECORDS_SQL)
 
 # Parts, gross and net balance per book and month, as exact decimals.
 GROSS_NET_BALANCES_SQL = with_ctes(f"""
@@ -277,7 +278,7 @@ FROM (
   SELECT 'B', cut_off, {esma_num('current_balance', 'DECIMAL(18,2)')},
          coalesce({esma_num('deposit_amount', 'DECIMAL(18,2)')}, 0) FROM recs)
 GROUP BY book, cut_off
-""", tape=book_a_tape_sql(BALANCES_A), recs=book_b_records_sql(BALANCES_B))
+""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL)
 
 # Purchases of the latest book B month: parts added to the pool in that month.
 PURCHASE_SUMMARY_SQL = with_ctes(f"""
@@ -313,8 +314,7 @@ GROUP BY layer, book, cut_off
 _BOOK_A_ESMA_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off
-                               ORDER BY etl_updated DESC, {tiebreak(ESMA_LOAN_COLUMNS, ('loan_identifier',))},
-                                        pool DESC NULLS LAST) AS rn
+                               ORDER BY etl_updated DESC, {tiebreak(ESMA_TIE_ORDER)}) AS rn
   FROM (SELECT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool FROM esma_loans_raw
         WHERE regexp_matches(etl_source_file, '^[0-9]{{6}}')))
 WHERE rn = 1
@@ -364,7 +364,7 @@ JOIN (SELECT DISTINCT book, loan_identifier FROM parts) l ON l.book = m.book
 LEFT JOIN parts o ON o.book = m.book AND o.cut_off = m.prev AND o.loan_identifier = l.loan_identifier AND o.gross <> 0
 LEFT JOIN parts c ON c.book = m.book AND c.cut_off = m.cut_off AND c.loan_identifier = l.loan_identifier AND c.gross <> 0
 WHERE m.prev IS NOT NULL GROUP BY ALL
-""", tape=book_a_tape_sql(BALANCES_A), recs=book_b_records_sql(BALANCES_B), parts=f"""
+""", tape=BOOK_A_TAPE_SQL, recs=BOOK_B_RECORDS_SQL, parts=f"""
 SELECT 'A' AS book, pool_cut_off_date AS cut_off, loan_identifier, CAST(current_balance AS DECIMAL(18,2)) AS gross
 FROM tape WHERE pool_cut_off_date IS NOT NULL
 UNION ALL SELECT 'B', cut_off, loan_identifier, {esma_num('current_balance', 'DECIMAL(18,2)')} FROM recs

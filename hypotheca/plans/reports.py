@@ -40,14 +40,14 @@ def energy_cohort_outcomes(tape: DataFrame, history: DataFrame, base) -> DataFra
 
 
 def arrears_stats_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
+    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, exposure.FEATURE_INPUTS)
     d = cut_off or tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
     return arrears_stats(arrears.arrears_history(tape), exposure.exposure_features(tape, d), d)
 
 
 def energy_cohort_outcomes_job(spark: SparkSession, data_dir: str, base=None) -> DataFrame:
     """Outcomes of the cohort six months before the latest cut-off (or a given base)."""
-    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw)
+    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, exposure.FEATURE_INPUTS)
     d = as_date(base) if base else month_end(tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw), -6)
     return energy_cohort_outcomes(tape, arrears.arrears_history(tape), d)
 

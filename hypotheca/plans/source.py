@@ -300,7 +300,7 @@ def consumer_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _booked(spark, data_dir, cut_off):
-    recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw)
+    recs = tapes.book_b_records(Tables(spark, data_dir).esma_loans_raw, ["current_balance", "payment_type", "original_balance"])
     d = cut_off or tapes.latest_book_b_cut_off(Tables(spark, data_dir).esma_loans_raw)
     return recs, d
 

@@ -9,6 +9,8 @@ unions) on purpose, so that they check the Spark plans' rewrites.
 
 from __future__ import annotations
 
+from hypotheca.sources.tables import ECB_TIE_ORDER, ESMA_TIE_ORDER
+
 _ND = "('ND','ND,1','ND,2','ND,3','ND,4','ND,5','ND,6')"
 
 
@@ -61,14 +63,13 @@ _typed_cols = ",\n    ".join(
     + ["etl_updated"])
 
 
-def tiebreak(columns, skip=()) -> str:
-    """ORDER BY items that break ties by the whole row, greatest first."""
-    return ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in skip)
+def tiebreak(columns) -> str:
+    """ORDER BY items that take the greatest row."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
 
 
-def book_a_tape_sql(columns) -> str:
-    """Book A's typed tape, with ties within one load broken by ``columns``."""
-    return f"""
+# Book A's typed tape: one row per (cut-off, part), latest load wins.
+BOOK_A_TAPE_SQL = f"""
 WITH typed AS (
   SELECT
     {_typed_cols}
@@ -78,39 +79,17 @@ WITH typed AS (
   SELECT * FROM typed WHERE current_balance > 0 OR retained_amount > 0
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY pool_cut_off_date, loan_identifier
-                               ORDER BY etl_updated DESC, {tiebreak([c for c in _ALL if c in columns])}) AS rn
+                               ORDER BY etl_updated DESC, {tiebreak(ECB_TIE_ORDER)}) AS rn
   FROM kept
 )
-SELECT {", ".join(columns)} FROM ranked WHERE rn = 1
+SELECT {", ".join(_ALL)} FROM ranked WHERE rn = 1
 """
 
-
-# Book A's typed tape: one row per (cut-off, part), latest load wins.
-BOOK_A_TAPE_SQL = book_a_tape_sql(_ALL)
-
-# Columns of the ESMA loan files, in stored order.
-ESMA_LOAN_COLUMNS = [
-    "loan_identifier", "loan_identifier_number", "loan_identifier_part", "borrower_identifier",
-    "pool_additional_date", "redemption_date", "borrowers_employment_status", "primary_income",
-    "secondary_income", "income_verification_for_primary_income", "income_verification_for_secondary_income",
-    "loan_origination_date", "date_of_loan_maturity", "loan_term", "origination_channel", "purpose",
-    "original_balance", "current_balance", "deposit_amount", "payment_type", "principal_payment_frequency",
-    "payment_due", "debt_to_income", "interest_rate_type", "current_interest_rate",
-    "current_interest_rate_margin", "interest_rate_reset_interval", "interest_revision_date_1",
-    "date_last_in_arrears", "arrears_balance", "number_months_in_arrears", "account_status", "loss_on_sale",
-    "cumulative_recoveries", "etl_source_file", "etl_updated"]
-
-
-
-def book_b_records_sql(columns) -> str:
-    """Book B's ESMA loan records, latest load per (part, cut-off), with ties
-    within one load broken by ``columns`` and the file."""
-    used = [c for c in ESMA_LOAN_COLUMNS if c in columns or c == "etl_source_file"]
-    return f"""
+# Book B's ESMA loan records: one per (part, cut-off), latest load wins.
+BOOK_B_RECORDS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off
-                               ORDER BY etl_updated DESC, {tiebreak(used, ('loan_identifier',))},
-                                        pool DESC NULLS LAST) AS rn
+                               ORDER BY etl_updated DESC, {tiebreak(ESMA_TIE_ORDER)}) AS rn
   FROM (
     SELECT *, last_day(CAST(try_strptime(substr(etl_source_file, 42, 7), '%Y_%m') AS DATE)) AS cut_off,
            substr(etl_source_file, 38, 3) AS pool
@@ -119,9 +98,6 @@ WHERE rn = 1
 """
 
 
-BOOK_B_RECORDS_SQL = book_b_records_sql(ESMA_LOAN_COLUMNS)
-
-
 def esma_num(c: str, t: str = "DOUBLE") -> str:
     return f"CASE WHEN starts_with({c}, 'ND') THEN NULL ELSE TRY_CAST(trim({c}) AS {t}) END"
 

@@ -22,9 +22,9 @@ from hypotheca.plans.params import as_date, earliest_value, latest_value
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
 from hypotheca.sources.sinks import replace_partitions, replace_table
-from hypotheca.sources.tables import Tables
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, ESMA_LOAN_COLUMNS, book_a_tape_sql, book_b_records_sql, esma_num, file_cut_off_sql,
-                                     file_pool_sql, tiebreak, with_ctes)
+from hypotheca.sources.tables import ECB_TIE_ORDER, ESMA_TIE_ORDER, Tables, up_to_last
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, file_cut_off_sql, file_pool_sql, tiebreak,
+                                     with_ctes)
 
 # Typed columns of the ECB layout, by type, in the stored order.
 ECB_TEXT = ["pool_identifier", "loan_identifier", "borrower_identifier", "property_identifier",
@@ -84,12 +84,12 @@ def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
     Rows with an over-long cut-off text are dropped; no-data codes become NULL
     (zero for the two balances); only rows with a positive balance or
     construction deposit stay; of several deliveries of one part-month the
-    latest load wins, and of different rows of one load the greatest one. Only
-    ``columns`` (which include the key, both balances and, with the months in
-    arrears, their amount) are read, typed and moved.
+    latest load wins, and of different rows of one load the greatest one. No more
+    columns are read, typed and moved than ``columns`` and that comparison need.
     """
-    typed = typed_ecb_columns(raw, columns).where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
-    return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*columns)
+    read = ["pool_cut_off_date", "loan_identifier", *up_to_last(ECB_TIE_ORDER, [*columns, "retained_amount"])]
+    typed = typed_ecb_columns(raw, read).where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
+    return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*[c for c in ECB_COLUMNS if c in read])
 
 
 def book_a_tape_drop_counts(raw: DataFrame) -> DataFrame:
@@ -130,23 +130,24 @@ ACTIVE_EXPOSURE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ide
                            "gross_balance", "deposit", "net_balance"]
 
 
+def _records(files: DataFrame, columns, keys: list[str]) -> DataFrame:
+    """One loan record per key with its file period: the latest load. With
+    ``columns``, no more is read and moved than those and the choice need."""
+    read = ESMA_TIE_ORDER if columns is None else up_to_last(ESMA_TIE_ORDER, [*columns, "etl_source_file"])
+    recs = latest_per_key(with_file_period(files.select("loan_identifier", *read, "etl_updated")), keys)
+    return recs if columns is None else recs.select(
+        "loan_identifier", *columns, "etl_source_file", "etl_updated", "book", "cut_off", "pool")
+
+
 def book_b_records(esma_loans: DataFrame, columns=None) -> DataFrame:
     """Book B's ESMA loan records: files named ``ANNEX2_...``, with cut-off and
-    pool from the name, one record per (part, cut-off): the latest load. With
-    ``columns``, only those and the key are read and moved."""
-    if columns is not None:
-        esma_loans = esma_loans.select("loan_identifier", *columns, "etl_source_file", "etl_updated")
-    recs = (esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
-            .withColumns({"cut_off": file_cut_off("etl_source_file"), "pool": file_pool("etl_source_file")}))
-    return latest_per_key(recs, ["loan_identifier", "cut_off"])
+    pool from the name, one record per (part, cut-off). ``columns``: those needed besides."""
+    return _records(esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_")), columns, ["loan_identifier", "cut_off"])
 
 
-def book_a_esma_records(esma_loans: DataFrame) -> DataFrame:
-    """Book A's ESMA loan records (file names starting with ``YYYYMM``), one
-    per (part, cut-off): the latest load."""
-    recs = (esma_loans.where(F.col("etl_source_file").rlike("^[0-9]{6}"))
-            .withColumns({"cut_off": file_cut_off("etl_source_file"), "pool": file_pool("etl_source_file")}))
-    return latest_per_key(recs, ["loan_identifier", "cut_off"])
+def book_a_esma_records(esma_loans: DataFrame, columns=None) -> DataFrame:
+    """Book A's ESMA loan records (file names starting with ``YYYYMM``), one per (part, cut-off)."""
+    return _records(esma_loans.where(F.col("etl_source_file").rlike("^[0-9]{6}")), columns, ["loan_identifier", "cut_off"])
 
 
 def arrears_lags(records: DataFrame) -> DataFrame:
@@ -162,6 +163,9 @@ def arrears_lags(records: DataFrame) -> DataFrame:
                           "arrears_lag_2": F.lag("arrears", 2).over(w)}))
 
 
+CODED_COLUMNS = ["account_status", "payment_type", "purpose", "borrowers_employment_status", "origination_channel"]
+
+
 def esma_code_translation(records: DataFrame) -> DataFrame:
     """Four-letter ESMA codes to numeric ECB codes for the main categorical fields."""
     return records.select(
@@ -179,9 +183,9 @@ ASSEMBLY_COLUMNS = ["cut_off", "pool", "loan_identifier", "property_identifier",
                     "current_loan_to_value", "type_of_guarantee_provider"]
 
 
-def esma_loan_records(esma_loans: DataFrame) -> DataFrame:
+def esma_loan_records(esma_loans: DataFrame, columns=None) -> DataFrame:
     """All ESMA loan records with file period, latest per (part, cut-off, pool)."""
-    return latest_per_key(with_file_period(esma_loans), ["loan_identifier", "cut_off", "pool"])
+    return _records(esma_loans, columns, ["loan_identifier", "cut_off", "pool"])
 
 
 def esma_collateral_records(esma_collateral: DataFrame) -> DataFrame:
@@ -193,17 +197,14 @@ def esma_tape_assembly(esma_loans: DataFrame, esma_collateral: DataFrame, full:
     """Loan and collateral records of the same delivery, one row per part and
     property. A part without collateral is dropped; two properties give two
     rows. Values stay text."""
-    loans = esma_loan_records(esma_loans)
+    assembled = ["borrower_identifier", "current_balance", "account_status", "payment_type"]
+    loans = esma_loan_records(esma_loans, None if full else assembled)
     coll = esma_collateral_records(esma_collateral).select(
         "loan_identifier", "cut_off", "pool", "property_identifier", "current_valuation_amount",
         "current_loan_to_value", "type_of_guarantee_provider", *(
             ["occupancy_type", "property_type", "original_loan_to_value", "valuation_amount", "valuation_date",
              "original_valuation_type", "current_valuation_type", "current_valuation_date"] if full else []))
-    keep = ["book", "loan_identifier", "cut_off", "pool", "borrower_identifier", "current_balance",
-            "account_status", "payment_type"]
-    if full:
-        keep = loans.columns
-    joined = loans.select(*keep).join(coll, ["loan_identifier", "cut_off", "pool"], "inner")
+    joined = loans.join(coll, ["loan_identifier", "cut_off", "pool"], "inner")
     return joined if full else joined.select(*ASSEMBLY_COLUMNS)
 
 
@@ -345,10 +346,6 @@ def book_a_esma_tape_load_job(spark: SparkSession, data_dir: str, path: str | No
                               path or new_work_dir(spark, "book_a_esma_tape"), "pool_cut_off_date")
 
 
-def latest_book_a_cut_off(tape: DataFrame):
-    return latest_value(tape, "pool_cut_off_date")
-
-
 def _book_b_cut_offs(esma_loans: DataFrame) -> DataFrame:
     """Book B's delivery months, read from the distinct file names only."""
     names = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_")).select("etl_source_file").distinct()
@@ -368,6 +365,11 @@ def latest_raw_cut_off(raw: DataFrame):
     return raw.agg(F.max(day_month_year("pool_cut_off_date"))).first()[0]
 
 
+def first_raw_cut_off(raw: DataFrame):
+    """The earliest cut-off delivered in the raw text tape."""
+    return raw.agg(F.min(day_month_year("pool_cut_off_date"))).first()[0]
+
+
 def active_exposures_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book A exposures at a cut-off (default: the latest delivered)."""
     raw = Tables(spark, data_dir).ecb_tape_raw
@@ -381,7 +383,7 @@ def arrears_lags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def esma_code_translation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return esma_code_translation(book_b_records(Tables(spark, data_dir).esma_loans_raw))
+    return esma_code_translation(book_b_records(Tables(spark, data_dir).esma_loans_raw, CODED_COLUMNS))
 
 
 def esma_tape_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +413,7 @@ SELECT pool_cut_off_date, loan_identifier, borrower_identifier, account_status,
 FROM tape
 WHERE pool_cut_off_date = (SELECT max(pool_cut_off_date) FROM tape)
   AND account_status IS NOT NULL AND account_status <> 4 AND current_balance <> 0
-""", tape=book_a_tape_sql(EXPOSURE_TAPE_COLUMNS))
+""", tape=BOOK_A_TAPE_SQL)
 
 # Arrears one and two deliveries earlier per book B part.
 ARREARS_LAGS_SQL = with_ctes(f"""
@@ -419,7 +421,7 @@ SELECT loan_identifier, cut_off, arrears,
        lag(arrears, 1) OVER (PARTITION BY loan_identifier ORDER BY cut_off) AS arrears_lag_1,
        lag(arrears, 2) OVER (PARTITION BY loan_identifier ORDER BY cut_off) AS arrears_lag_2
 FROM (SELECT loan_identifier, cut_off, {esma_num('arrears_balance')} AS arrears FROM recs)
-""", recs=book_b_records_sql(["arrears_balance"]))
+""", recs=BOOK_B_RECORDS_SQL)
 
 # Month-end and pool of every ESMA source file.
 FILE_PERIOD_PARSE_SQL = """
@@ -463,8 +465,7 @@ WITH loans AS (
 rl AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY loan_identifier, cut_off, pool
-                                 ORDER BY etl_updated DESC, {tiebreak(ESMA_LOAN_COLUMNS, ('loan_identifier',))},
-                                          book DESC NULLS LAST) AS rn
+                                 ORDER BY etl_updated DESC, {tiebreak(ESMA_TIE_ORDER)}) AS rn
     FROM loans) WHERE rn = 1),
 coll AS (SELECT DISTINCT *, {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool FROM esma_collateral_raw)
 """

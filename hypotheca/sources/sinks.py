@@ -3,10 +3,19 @@ tables that cut a long lineage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from hypotheca.session import new_work_dir
 
+# Marks the row that stands for a stored month as such; it keeps a month without rows in place.
+MONTH_MARK = "_month_mark"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a stage result as Parquet under the cluster's shared folder and
@@ -30,3 +39,42 @@ def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
     file) and leave all others; returns the whole stored table."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_months(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table stored by ``replace_months``. A filter on its month prunes to the
+    months' folders; columns that a month was stored without are NULL there."""
+    schema = spark.createDataFrame([], schema).schema
+    stored = spark.read.schema(StructType([*schema.fields]).add(MONTH_MARK, BooleanType())).parquet(path)
+    return stored.where(F.col(MONTH_MARK).isNull()).select(*schema.names)
+
+
+def stored_months(spark: SparkSession, path: str, column: str) -> list[dt.date]:
+    """The months stored at ``path``, also those without rows, in order."""
+    try:
+        months = spark.read.schema(f"{column} date, {MONTH_MARK} boolean").parquet(path).select(column).distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(row[0] for row in months.collect() if row[0])  # one row per month
+
+
+def replace_months(df: DataFrame, path: str, column: str, months: Iterable[dt.date] | None = None,
+                   since: dt.date | None = None) -> DataFrame:
+    """Replace months of a stored table and leave all others; returns the whole table.
+
+    Replaced are the named ``months``, or every month from ``since`` on, or all. A
+    month for which ``df`` has no rows any more is empty afterwards: each replaced
+    month gets a mark of its own, so that it is written even then."""
+    spark = df.sparkSession
+    if months is not None:
+        months = list(months)
+        df = df.where(F.col(column).isin(months))
+    else:
+        months = [m for m in stored_months(spark, path, column) if since is None or m >= since]
+        df = df if since is None else df.where(F.col(column) >= F.lit(since))
+    marks = spark.createDataFrame([(m, True) for m in months], f"{column} date, {MONTH_MARK} boolean")
+    (df.withColumn(MONTH_MARK, F.lit(None).cast("boolean")).unionByName(marks, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    return read_months(spark, path, df.schema)

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from hypotheca.operators.relational import latest_per_key
-from hypotheca.plans.sqltext import ESMA_LOAN_COLUMNS
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_book, file_cut_off, file_pool
 from hypotheca.sources.sinks import materialize, replace_partitions
+from hypotheca.sources.tables import ESMA_TIE_ORDER
 
 ESMA_LOAN_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ESMA_LOAN_COLUMNS if c != "etl_updated"]
+    [StructField(c, StringType()) for c in ["loan_identifier", *ESMA_TIE_ORDER]]
     + [StructField("etl_updated", TimestampType())])
 
 KEY = ["etl_source_file", "loan_identifier"]
@@ -94,14 +94,13 @@ def esma_file_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _reference_sql() -> str:
     from hypotheca.plans.sqltext import file_cut_off_sql, file_pool_sql, tiebreak
-    order = tiebreak(ESMA_LOAN_COLUMNS, ("loan_identifier", "etl_source_file"))
     return f"""
 SELECT etl_source_file, loan_identifier,
        CASE WHEN starts_with(etl_source_file, 'ANNEX2_') THEN 'B' ELSE 'A' END AS book,
        {file_cut_off_sql()} AS cut_off, {file_pool_sql()} AS pool, borrower_identifier, current_balance,
        arrears_balance, account_status, etl_updated
 FROM (SELECT *, row_number() OVER (PARTITION BY etl_source_file, loan_identifier
-                                   ORDER BY etl_updated DESC, {order}) AS rn
+                                   ORDER BY etl_updated DESC, {tiebreak(ESMA_TIE_ORDER)}) AS rn
       FROM esma_loans_raw
       WHERE loan_identifier IS NOT NULL AND etl_updated IS NOT NULL AND ({file_cut_off_sql()}) IS NOT NULL)
 WHERE rn = 1

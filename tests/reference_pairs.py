@@ -1,9 +1,13 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, provisions, quality, registers, reports, source, tapes
+from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, portfolio, provisions, quality, registers, reports, source, tapes
 from hypotheca.streaming import esma_ingest
 
 PAIRS = {
+    "largest_borrowers": (portfolio.largest_borrowers_job, portfolio.LARGEST_BORROWERS_SQL),
+    "vintage_default_curves": (portfolio.vintage_default_curves_job, portfolio.VINTAGE_DEFAULT_CURVES_SQL),
+    "restatements": (portfolio.restatement_report_job, portfolio.RESTATEMENT_SQL),
+    "contractual_cash_flows": (portfolio.contractual_cash_flows_job, portfolio.CONTRACTUAL_CASH_FLOWS_SQL),
     "book_a_esma_tape": (tapes.book_a_esma_tape_load_job, tapes.BOOK_A_ESMA_TAPE_SQL),
     "provision_movement_by_stage": (provisions.provision_movement_by_stage_job, provisions.PROVISION_MOVEMENT_BY_STAGE_SQL),
     "provision_history": (provisions.provision_history_build_job, provisions.PROVISION_HISTORY_SQL),

@@ -6,8 +6,10 @@ The balances, statuses and arrears below are made up for the test.
 import datetime as dt
 import random
 
-from hypotheca.plans import arrears
+from hypotheca.plans import arrears, ifrs9, monthly_state
 from hypotheca.plans.params import month_end
+from hypotheca.sources.sinks import read_months, replace_months, stored_months
+from hypotheca.sources.tables import Tables
 
 SCHEMA = ("pool_cut_off_date date, loan_identifier string, borrower_identifier string, account_status int, "
           "current_balance double, arrears_balance double")
@@ -88,20 +90,96 @@ def test_history_matches_month_by_month_rules(spark):
     assert got == brute_force(rows)
 
 
-def test_one_month_roll_equals_history(spark):
-    rng = random.Random(11)
-    months = _months(6)
-    rows = [(d, f"L{b}-1", f"B{b}", rng.choice([1, 2, 3]), 80000.0, rng.choice([0.0, 6.0, 900.0]))
-            for b in range(20) for d in months]
-    df = spark.createDataFrame(rows, SCHEMA)
-    state = None
-    rolled = []
+def test_single_months_add_up_to_the_whole_history(spark, odd_dir, tmp_path):
+    """Each month from the stored month before, on tables with nulls, repeated rows and repeated keys."""
+    path, t = str(tmp_path / "state"), Tables(spark, odd_dir)
+    register = arrears.arrears_register_build_job(spark, odd_dir).cache()
+    first = {r.loan_identifier: (r.first_cut_off, r.initial_pd) for r in ifrs9.initial_recognition_job(spark, odd_dir).collect()}
+    states, months = {}, _months(12)
+    for r in register.collect():
+        states[r.book, r.pool_cut_off_date, r.loan_identifier] = (
+            r.consecutive_months_in_arrears, r.months_in_arrears, r.first_date_in_arrears)
+    defaults = {r.borrower_identifier: r.first_default_date for r in register.where("months_in_arrears = 'default'").collect()}
+    records = monthly_state.month_records(t.ecb_tape_raw, t.esma_loans_raw, months[0], months[-1])
+    records = replace_months(records, str(tmp_path / "records"), "pool_cut_off_date")
+    seen = {}
     for d in months:
-        step = arrears.roll_arrears(df, state, d).collect()
-        rolled += step
-        state = spark.createDataFrame(step, arrears.arrears_history(df).schema) if step else None
-    key = lambda r: (r.pool_cut_off_date, r.loan_identifier, r.consecutive_months_in_arrears, r.months_in_arrears)
-    assert sorted(map(key, rolled)) == sorted(map(key, arrears.arrears_history(df).collect()))
+        rows = monthly_state.add_month(records, path, d).collect()
+        assert len(rows) == records.where(f"pool_cut_off_date = '{d}'").count() > 0
+        for r in rows:
+            seen.setdefault((r.book, r.loan_identifier), d)
+            assert (r.consecutive_months_in_arrears, r.months_in_arrears, r.first_date_in_arrears) == states.get(
+                (r.book, d, r.loan_identifier), (None, None, None))
+            default = defaults.get(r.borrower_identifier)
+            assert r.first_default_date == (default if default and default <= d else None)
+            assert (r.first_cut_off, r.initial_pd) == (first[r.loan_identifier] if r.book == "B" else (seen[r.book, r.loan_identifier], None))
+    again = monthly_state.monthly_state_run_job(spark, odd_dir, months[-1], path)
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
+
+
+def test_a_month_reads_its_own_records_and_the_month_before(spark, odd_dir, tmp_path):
+    monthly_state.monthly_state_run_job(spark, odd_dir, _months(3)[-1], str(tmp_path))
+    parts = read_months(spark, f"{tmp_path}/parts", monthly_state.PARTS)
+    plan = parts.where(f"pool_cut_off_date = '{_months(2)[-1]}'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pool_cut_off_date" in plan
+
+
+def test_a_rerun_without_rows_leaves_none_behind(spark, tmp_path):
+    schema, months = "pool_cut_off_date date, loan_identifier string", _months(4)
+    all_months = spark.createDataFrame([(d, "1-1") for d in months], schema)
+    assert replace_months(all_months, str(tmp_path / "t"), "pool_cut_off_date").count() == 4
+    left = arrears.store_arrears_history(all_months.where(f"pool_cut_off_date < '{months[2]}'"), str(tmp_path / "t"), months[1])
+    assert [r[0] for r in left.select("pool_cut_off_date").orderBy("pool_cut_off_date").collect()] == months[:2]
+    left = arrears.store_forbearance_candidates(all_months.limit(0), str(tmp_path / "t"), months[0])
+    assert [r[0] for r in left.select("pool_cut_off_date").collect()] == [months[1]]
+    assert stored_months(spark, str(tmp_path / "t"), "pool_cut_off_date") == months
+
+
+def probation_rules(rows, book):
+    """Arrears states with probation, month by month. ``rows``: cut-off, part, status, total, part arrears, ratio."""
+    state, out = {}, []
+    for cut in sorted({r[0] for r in rows}):
+        new = {}
+        for _, part, status, total, a, ratio in [r for r in rows if r[0] == cut]:
+            last = state.get(part)
+            last = last if last and last["cut"] == month_end(cut, -1) else None
+            label = last and last["label"]
+            if total == 0 and label == "default":
+                new[part] = dict(cut=cut, n=last["n"] + 1, label="probation", first=last["first"], info=cut)
+            elif total == 0 and label == "probation" and cut <= month_end(last["info"], 12):
+                new[part] = dict(last, cut=cut, n=0)
+            else:
+                n = last["n"] + 1 if last else 1 if book == "B" or (total or 0) > 5 else None
+                if None in (status, n, a) or a < 5:
+                    continue
+                if status in (2, 3) and n >= 3:
+                    name = "default" if ratio >= 1 else "3" if n == 3 else ">3"
+                else:
+                    name = "default" if label == "default" and total > 5 else str(n)
+                first = last and last["first"] or (cut if (total or 0) > 5 else None)
+                new[part] = dict(cut=cut, n=n, label=name, first=first, info=cut)
+        state = new
+        out += [(part, cut, s["n"], s["label"], s["first"], s["info"]) for part, s in new.items()]
+    return sorted(out, key=str)
+
+
+def test_probation_matches_month_by_month_rules(spark):
+    rng, rows = random.Random(9), {"A": [], "B": []}
+    for book in rows:
+        for p in range(40):
+            for i, d in enumerate(_months(36)):
+                late = i % 20 < rng.choice([4, 5, 6]) if p % 2 else rng.random() < 0.6
+                total = rng.choice([5.0, 900.0, 900.0, 900.0]) if late else rng.choice([0.0] * 40 + [None, 3.0])
+                if rng.random() > 0.01:
+                    rows[book].append((d, f"{book}{p}", rng.choice([2, 3, 3, 3, 1, None]) if late else 1, total, total, 2.0))
+    inputs = spark.createDataFrame(
+        [(book, r[0], r[1], "b", *r[2:]) for book, some in rows.items() for r in some],
+        "book string, pool_cut_off_date date, loan_identifier string, borrower_identifier string, account_status int, "
+        "total_arrears double, part_arrears double, ratio double")
+    got = [(r.loan_identifier, r.pool_cut_off_date, r.consecutive_months_in_arrears, r.months_in_arrears, r.first_date_in_arrears,
+            r.last_arrears_info_date) for r in arrears.probation_states(inputs).collect()]
+    assert sorted(got, key=str) == sorted(probation_rules(rows["A"], "A") + probation_rules(rows["B"], "B"), key=str)
+    assert sum(g[3] == "probation" for g in got) > 200
 
 
 def book_b_rules(rows):

@@ -22,7 +22,7 @@ from hypotheca.functions.parsing import esma_number, iso_date
 from hypotheca.functions.rounding import round_half_away
 from hypotheca.plans.sqltext import BOOK_B_RECORDS_SQL, esma_num, with_ctes
 from hypotheca.session import new_work_dir
-from hypotheca.sources.sinks import replace_table
+from hypotheca.sources.sinks import store_version
 from hypotheca.sources.tables import Tables
 
 # Master rating scale: upper PD bound (percent, inclusive) of classes 2-17;
@@ -468,7 +468,7 @@ def ecl_vs_peak_job(spark: SparkSession, data_dir: str, start=None, end=None) ->
 def insurance_register_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Replace the whole register stored at ``path`` (default: a new one)."""
     register = insurance_register(Tables(spark, data_dir).insurance_sheets)
-    return replace_table(register, path or new_work_dir(spark, "insurance_register"))
+    return store_version(register, path or new_work_dir(spark, "insurance_register"))
 
 
 def forbearance_as_of_job(spark: SparkSession, data_dir: str, date=None) -> DataFrame:

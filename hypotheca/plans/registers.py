@@ -9,7 +9,7 @@ from hypotheca.functions.parsing import esma_number
 from hypotheca.plans import arrears, tapes
 from hypotheca.plans.params import as_date, latest_value
 from hypotheca.session import new_work_dir
-from hypotheca.sources.sinks import replace_table
+from hypotheca.sources.sinks import replace_table, store_version
 from hypotheca.sources.tables import Tables
 
 KEY = ["pool_cut_off_date", "loan_identifier"]
@@ -32,7 +32,7 @@ def amended_register(register: DataFrame, amendments: DataFrame) -> DataFrame:
 def forbearance_amendments_apply_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Apply all entries and store the amended register at ``path`` (default: a new one)."""
     t = Tables(spark, data_dir)
-    return replace_table(amended_register(t.forbearance_register, t.forbearance_amendments),
+    return store_version(amended_register(t.forbearance_register, t.forbearance_amendments),
                          path or new_work_dir(spark, "forbearance_register"))
 
 

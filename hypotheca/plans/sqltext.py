@@ -68,15 +68,17 @@ def tiebreak(columns) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
 
 
+# Every row of book A's raw tape with typed columns.
+TYPED_ECB_SQL = f"""
+SELECT
+    {_typed_cols}, etl_source_file, length(trim(pool_cut_off_date)) = 10 AS cut_off_ok
+FROM ecb_tape_raw
+"""
+
 # Book A's typed tape: one row per (cut-off, part), latest load wins.
 BOOK_A_TAPE_SQL = f"""
-WITH typed AS (
-  SELECT
-    {_typed_cols}
-  FROM ecb_tape_raw
-  WHERE length(trim(pool_cut_off_date)) = 10
-), kept AS (
-  SELECT * FROM typed WHERE current_balance > 0 OR retained_amount > 0
+WITH typed AS ({TYPED_ECB_SQL}), kept AS (
+  SELECT * FROM typed WHERE cut_off_ok AND (current_balance > 0 OR retained_amount > 0)
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY pool_cut_off_date, loan_identifier
                                ORDER BY etl_updated DESC, {tiebreak(ECB_TIE_ORDER)}) AS rn

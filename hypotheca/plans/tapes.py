@@ -9,8 +9,7 @@ reads one schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypotheca.functions import codes
@@ -23,7 +22,7 @@ from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
 from hypotheca.sources.sinks import replace_partitions, replace_table
 from hypotheca.sources.tables import ECB_TIE_ORDER, ESMA_TIE_ORDER, Tables, up_to_last
-from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, esma_num, file_cut_off_sql, file_pool_sql, tiebreak,
+from hypotheca.plans.sqltext import (BOOK_A_TAPE_SQL, BOOK_B_RECORDS_SQL, TYPED_ECB_SQL, esma_num, file_cut_off_sql, file_pool_sql, tiebreak,
                                      with_ctes)
 
 # Typed columns of the ECB layout, by type, in the stored order.
@@ -49,7 +48,7 @@ EXPOSURE_TAPE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ident
 ZERO_WHEN_NO_DATA = ("original_balance", "current_balance")
 
 
-def typed_ecb_columns(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
+def typed_ecb_columns(raw: DataFrame, columns=ECB_COLUMNS, *as_delivered: str) -> DataFrame:
     """Type fields of the raw ECB text tape; no rows are dropped here."""
     cut = F.trim(F.col("pool_cut_off_date"))
     cols = {"pool_cut_off_date": F.when(F.length(cut) == 10, day_month_year(cut)),
@@ -65,7 +64,7 @@ def typed_ecb_columns(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
     for c in ECB_DOUBLES:
         cols[c] = ecb_number(c, "double", 0.0 if c in ZERO_WHEN_NO_DATA else None)
     typed = raw.select(*[cols[k].alias(k) for k in columns], cols["_cut_off_ok"].alias("_cut_off_ok"),
-                       "etl_updated")
+                       "etl_updated", *as_delivered)
     # Months in arrears only count when the arrears amount exceeds five.
     if "number_months_in_arrears" not in columns:
         return typed
@@ -78,7 +77,7 @@ def _kept():
     return (F.col("current_balance") > 0) | (F.col("retained_amount") > 0)
 
 
-def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
+def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS, seen: Observation | None = None) -> DataFrame:
     """Book A's clean tape: one typed row per (cut-off, part).
 
     Rows with an over-long cut-off text are dropped; no-data codes become NULL
@@ -86,32 +85,50 @@ def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS) -> DataFrame:
     construction deposit stay; of several deliveries of one part-month the
     latest load wins, and of different rows of one load the greatest one. No more
     columns are read, typed and moved than ``columns`` and that comparison need.
+    ``seen`` counts the rows read by what becomes of them.
     """
     read = ["pool_cut_off_date", "loan_identifier", *up_to_last(ECB_TIE_ORDER, [*columns, "retained_amount"])]
-    typed = typed_ecb_columns(raw, read).where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
+    typed = typed_ecb_columns(raw, read)
+    if seen is not None:
+        typed = typed.observe(seen, *[F.count_if(_outcome() == o).alias(o) for o in (UNREADABLE, NO_EXPOSURE, KEPT)])
+    typed = typed.where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
     return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*[c for c in ECB_COLUMNS if c in read])
 
 
-def book_a_tape_drop_counts(raw: DataFrame) -> DataFrame:
-    """Rows dropped by the book A load, per reason, in one pass."""
-    typed = typed_ecb_columns(raw)
-    kept = typed.where(F.col("_cut_off_ok")).where(_kept())
-    reasons = typed.select(
-        F.when(~F.col("_cut_off_ok"), F.lit("cut-off text not 10 characters"))
-        .when(~F.coalesce(_kept(), F.lit(False)), F.lit("no balance and no deposit"))
-        .alias("reason")).where(F.col("reason").isNotNull()).groupBy("reason").count()
-    superseded = (kept.groupBy("pool_cut_off_date", "loan_identifier").count()
-                  .agg(F.sum(F.col("count") - 1).alias("count"))
-                  .select(F.lit("superseded or repeated delivery").alias("reason"), "count"))
-    return reasons.unionByName(superseded).select("reason", F.col("count").cast("bigint").alias("rows"))
+UNREADABLE, NO_EXPOSURE, SUPERSEDED, KEPT = "unreadable cut-off", "no exposure", "superseded", "kept"
+
+
+def _outcome() -> Column:
+    """What becomes of a typed row before rows of one part and cut-off compete."""
+    return (F.when(~F.col("_cut_off_ok") | F.col("pool_cut_off_date").isNull(), UNREADABLE)
+            .when(~F.coalesce(_kept(), F.lit(False)), NO_EXPOSURE).otherwise(KEPT))
+
+
+def tape_load_audit(raw: DataFrame) -> DataFrame:
+    """How many rows of each source file were kept or left out, per reason."""
+    files = raw.withColumn("etl_source_file", F.coalesce("etl_source_file", F.lit("")))
+    read = ["pool_cut_off_date", "loan_identifier", *ECB_TIE_ORDER]
+    rows = typed_ecb_columns(files, read, "etl_source_file").withColumn("outcome", _outcome())
+    order = [F.col(c).desc_nulls_last() for c in ["etl_updated", *ECB_TIE_ORDER, "etl_source_file"]]
+    # Only rows that may be kept compete; the others are counted as they are.
+    rival = rows.where(F.col("outcome") == KEPT).withColumn(
+        "_place", F.row_number().over(Window.partitionBy("pool_cut_off_date", "loan_identifier").orderBy(*order)))
+    outcomes = rows.where(F.col("outcome") != KEPT).select("etl_source_file", "outcome").unionByName(
+        rival.select("etl_source_file", F.when(F.col("_place") == 1, KEPT).otherwise(SUPERSEDED).alias("outcome")))
+    return outcomes.groupBy("etl_source_file", "outcome").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def store_book_a_tape(raw: DataFrame, folder: str) -> DataFrame:
     """Store the typed tape by cut-off below ``folder``, and beside it how many
-    rows were dropped for which reason; returns the stored tape. Rerunning a
-    month replaces that month only."""
-    replace_table(book_a_tape_drop_counts(raw), f"{folder}/dropped_rows")
-    return replace_partitions(book_a_tape(raw), f"{folder}/tape", "pool_cut_off_date")
+    rows were left out for which reason, counted while the tape is written;
+    returns the stored tape. Rerunning a month replaces that month only."""
+    read, written = Observation("rows read"), Observation("rows written")
+    tape = book_a_tape(raw, seen=read).observe(written, F.count(F.lit(1)).alias(KEPT))
+    stored = replace_partitions(tape, f"{folder}/tape", "pool_cut_off_date")
+    counts = read.get | {SUPERSEDED: read.get[KEPT] - written.get[KEPT]}
+    left_out = [(reason, counts[reason]) for reason in (UNREADABLE, NO_EXPOSURE, SUPERSEDED)]
+    replace_table(raw.sparkSession.createDataFrame(left_out, "reason string, rows bigint"), f"{folder}/dropped_rows")
+    return stored
 
 
 def active_exposures(tape: DataFrame, cut_off=None) -> DataFrame:
@@ -272,7 +289,7 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame, book: str = "
         F.when(F.col("arrears_balance") > 5, F.col("number_months_in_arrears"))).select(*ECB_COLUMNS)
 
 
-def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
+def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame, *as_delivered: str) -> DataFrame:
     """Book A's ESMA deliveries in the ECB layout, one row per part and property.
 
     Records without a readable pool-addition date are dropped. The balance is net of
@@ -318,7 +335,7 @@ def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataF
         (esma_number("current_loan_to_value") * 100).alias("current_loan_to_value"), number("current_valuation_amount"),
         coded("current_valuation_type", codes.VALUATION_METHOD), day("current_valuation_date"),
         coded("account_status", codes.ACCOUNT_STATUS), day("date_last_in_arrears"), arrears.alias("arrears_balance"),
-        F.when(arrears > 5, months).alias("number_months_in_arrears"), day("redemption_date"))
+        F.when(arrears > 5, months).alias("number_months_in_arrears"), day("redemption_date"), *as_delivered)
 
 
 # ---------------------------------------------------------------- jobs
@@ -330,6 +347,10 @@ def book_a_tape_load_job(spark: SparkSession, data_dir: str, folder: str | None
     return store_book_a_tape(raw, folder or new_work_dir(spark, "book_a_tape"))
 
 
+def tape_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tape_load_audit(Tables(spark, data_dir).ecb_tape_raw)
+
+
 def book_b_tape_load_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Book B's ESMA deliveries converted to the typed ECB layout and stored per
     cut-off at ``path`` (default: a new table)."""
@@ -405,6 +426,19 @@ def file_period_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+# What became of every raw row, per source file.
+TAPE_LOAD_AUDIT_SQL = f"""
+SELECT etl_source_file, outcome, count(*) AS row_count FROM (
+  SELECT etl_source_file, CASE WHEN outcome = 'kept' AND place > 1 THEN 'superseded' ELSE outcome END AS outcome
+  FROM (SELECT *, row_number() OVER (PARTITION BY pool_cut_off_date, loan_identifier, outcome
+                                     ORDER BY etl_updated DESC, {tiebreak(ECB_TIE_ORDER)}, etl_source_file DESC) AS place
+        FROM (SELECT *, CASE WHEN NOT cut_off_ok OR pool_cut_off_date IS NULL THEN 'unreadable cut-off'
+                             WHEN coalesce(current_balance > 0 OR retained_amount > 0, false) THEN 'kept'
+                             ELSE 'no exposure' END AS outcome
+              FROM ({TYPED_ECB_SQL}))))
+GROUP BY ALL
+"""
+
 # Book A exposures on the books at the latest cut-off.
 ACTIVE_EXPOSURES_SQL = with_ctes("""
 SELECT pool_cut_off_date, loan_identifier, borrower_identifier, account_status,

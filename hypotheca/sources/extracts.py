@@ -78,3 +78,42 @@ def extract_catalog(spark: SparkSession, folder: str, mapping: DataFrame) -> Dat
     return cat.select("file_name", F.coalesce("table_name", F.lit(UNMAPPED)).alias("table_name"), "columns",
                       "types", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), "sample_rows",
                       error.alias("error"))
+
+
+# How extracts write text and load times: RFC 4180 quotes, blanks as they are, microseconds.
+EXTRACT_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                  "nullValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
+UNREADABLE = "_unreadable"
+
+
+def encodings(spark: SparkSession, files: str) -> dict[str, list[str]]:
+    """The files by encoding: UTF-8, or Latin-1 for those that are not valid UTF-8."""
+    valid = F.bool_and(F.is_valid_utf8("value"))
+    found = (spark.read.text(files).groupBy(F.col("_metadata.file_path").alias("path"))
+             .agg(F.when(valid, "UTF-8").otherwise("ISO-8859-1").alias("encoding")).collect())  # one row per file
+    return {e: sorted(r["path"] for r in found if r["encoding"] == e) for e in {r["encoding"] for r in found}}
+
+
+def load_extracts(spark: SparkSession, files: str, schema: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load semicolon-separated extracts with a header into a typed table.
+
+    Returns what is stored below ``folder``: the readable records in the columns of
+    ``schema`` (empty text as NULL), and the others as (``file_name``, ``raw_record``):
+    records with too few or too many fields, or with a value that is not of its
+    column's type. Quoted text may contain line breaks, so a file is read by one task;
+    large extracts come as folders of part files."""
+    columns = spark.createDataFrame([], schema).schema
+    records = None
+    for encoding, paths in encodings(spark, files).items():
+        read = (spark.read.schema(f"{schema}, {UNREADABLE} string").options(**EXTRACT_FORMAT).option("encoding", encoding)
+                .option("header", True).option("multiLine", True).option("lineSep", "\n").option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", UNREADABLE).csv(paths)
+                .withColumn("file_name", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))))
+        records = read if records is None else records.unionByName(read)
+    if records is None:
+        records = spark.createDataFrame([], f"{schema}, {UNREADABLE} string, file_name string")
+    # Stored first, as both tables need every column parsed.
+    records.withColumn("readable", F.col(UNREADABLE).isNull()).write.partitionBy("readable").parquet(folder)
+    stored = spark.read.schema(f"{schema}, {UNREADABLE} string, file_name string, readable boolean").parquet(folder)
+    typed = [F.nullif(F.col(c.name), F.lit("")).alias(c.name) if c.dataType.typeName() == "string" else F.col(c.name) for c in columns]
+    return stored.where("readable").select(*typed), stored.where("NOT readable").select("file_name", F.col(UNREADABLE).alias("raw_record"))

@@ -4,6 +4,7 @@ tables that cut a long lineage."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df`` as the newest version of the table at ``path``; returns what is stored.
+
+    Every version is a folder of its own, which counts once Spark has marked it complete.
+    So readers see the old version until the new one is whole, and a failed write
+    leaves the old one in place. Old versions are kept."""
+    done = _complete_versions(df.sparkSession, path)
+    df.write.mode("errorifexists").parquet(f"{path}/{max(done, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
+    return latest_version(df.sparkSession, path)
+
+
+def _complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder per version number; a version counts when it has Spark's mark of success."""
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(status.getPath().getParent().toString() for status in found or [])
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+
+
+def latest_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The newest complete version of a table stored by ``store_version``, or an earlier one by number."""
+    versions = _complete_versions(spark, path)
+    return spark.read.parquet(versions[max(versions) if version is None else version])
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a stored table as a whole; returns what is stored."""
     df.write.mode("overwrite").parquet(path)

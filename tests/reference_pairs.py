@@ -1,9 +1,11 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from hypotheca.plans import arrears, controls, exposure, ifrs9, macro, portfolio, provisions, quality, registers, reports, source, tapes
+from hypotheca.plans import arrears, book_a_history, controls, exposure, ifrs9, macro, portfolio, provisions, quality, registers, reports, source, tapes
 from hypotheca.streaming import esma_ingest
 
 PAIRS = {
+    "tape_load_audit": (tapes.tape_load_audit_job, tapes.TAPE_LOAD_AUDIT_SQL),
+    "book_a_history": (book_a_history.book_a_history_build_job, book_a_history.BOOK_A_HISTORY_SQL),
     "largest_borrowers": (portfolio.largest_borrowers_job, portfolio.LARGEST_BORROWERS_SQL),
     "vintage_default_curves": (portfolio.vintage_default_curves_job, portfolio.VINTAGE_DEFAULT_CURVES_SQL),
     "restatements": (portfolio.restatement_report_job, portfolio.RESTATEMENT_SQL),

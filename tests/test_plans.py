@@ -52,6 +52,8 @@ def test_arrears_over_forty_months(spark, long_history, tmp_path):
 def test_a_rerun_replaces_its_month_only(spark, long_history, tmp_path):
     stored = tapes.store_book_a_tape(long_history, str(tmp_path))
     assert stored.count() == 80
+    assert dict(map(tuple, spark.read.parquet(f"{tmp_path}/dropped_rows").collect())) == {
+        "unreadable cut-off": 0, "no exposure": 0, "superseded": 0}
     month = long_history.where("pool_cut_off_date = '31-03-2023' AND loan_identifier = '1-1'")
     stored = tapes.store_book_a_tape(month.replace("1000", "777", ["current_balance"]), str(tmp_path))
     assert stored.count() == 79

@@ -22,6 +22,7 @@ gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,7 +36,9 @@ from hypotheca.sources.tables import read_table
 ORDER = 4
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
-LETTERS = re.compile(r"[^\W\d_]+")
+# Number signs such as one half count as word characters, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 CALIBRATION_ROWS = 4_000  # training documents that set the score's scale and the acceptance limits
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
@@ -220,10 +223,13 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
                 share = 1 / np.exp((entropy[best] - entropy) * models.scale).sum()
                 rows.append((models.langs[best], float(share), bool(entropy[best] <= models.limits[best])))
             out = pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+            out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, lang_pred string, score double, accepted boolean")
+    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+            .mapInPandas(run, "doc_id string, lang_pred string, score double, accepted boolean")
+            .withColumn("doc_id", F.col("doc_id").cast("bigint")))
 
 
 def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ rewritten a logarithmic number of times and few runs are read per batch.
 
 Keys are compared by two independent 64-bit hashes. Defined results for odd
 input: a null text is one empty line; rows with a null identifier lose no lines
-and own none; rows that repeat an identifier are the same document; an empty
-table gives an empty result; other columns are ignored.
+and own none; rows that repeat an identifier are the same document, but each text
+loses its own lines; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -94,12 +94,12 @@ def _batch_bounds(keyed: DataFrame) -> list[int]:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Positions (from 0, ascending) of the lines that each document loses."""
+    """Positions (from 0, ascending) of the lines that each document's text, told by its hash, loses."""
     spark = docs.sparkSession
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
-    keyed = (lines.select("doc_id", "pos", line_key(F.col("line")).alias("key"))
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
+    keyed = (lines.select("doc_id", "text_hash", "pos", line_key(F.col("line")).alias("key"))
              .where(F.length("key") >= SHORTEST_KEY)
-             .select("doc_id", "pos", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")))
+             .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")))
     keyed = materialize(keyed, "line_keys")
     runs = SortedRuns(spark, int(spark.conf.get("spark.sql.shuffle.partitions")), new_work_dir(spark, "line_runs"))
     bounds = _batch_bounds(keyed)
@@ -108,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         runs.add(batch.groupBy(*KEY).agg(F.min("doc_id").alias("owner")))
     dropped = keyed.join(runs.owners(), KEY).where(F.col("doc_id") != F.col("owner"))
-    return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
+    return dropped.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
 
 
 def without_positions(lines: Column, dropped: Column) -> Column:
@@ -124,7 +124,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """Every document with its remaining text: ``doc_id``, ``n_lines`` (before),
     ``n_dropped`` and ``kept_text``."""
     docs = docs.select("doc_id", "text")
-    joined = docs.join(repeated_lines(docs), "doc_id", "left").withColumn("lines", lines_of(F.col("text")))
+    joined = docs.withColumn("text_hash", F.xxhash64("text")).join(repeated_lines(docs), ["doc_id", "text_hash"], "left").withColumn("lines", lines_of(F.col("text")))
     kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(
         F.array_join(without_positions(F.col("lines"), F.col("dropped")), "\n"))
     return joined.select("doc_id", F.size("lines").cast("bigint").alias("n_lines"),

@@ -35,6 +35,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hypotheca.sources.tables import read_table
 
@@ -43,7 +44,7 @@ END_ID = 1
 SLACK = 1 / 40
 SHORTEST = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+SCHEMA = ("doc_id string, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 # How a byte-level BPE of this kind splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,8 +122,7 @@ class Packer:
 
     def take(self) -> pd.DataFrame:
         rows, self.done = self.done, []
-        frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
-        return frame.astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -135,7 +135,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Data
         encoder = encoding(spec.value)
         packer = Packer(TaskContext.get().partitionId() << 32, capacity)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], "<u4")
                 start = 0
                 for length in cuts(len(ids), capacity):
@@ -146,7 +146,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Data
         packer.finish()
         yield packer.take()
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, SCHEMA)
+            .withColumn("doc_id", F.col("doc_id").cast("bigint")))
 
 
 def packed_sequences_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

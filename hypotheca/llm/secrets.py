@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hypotheca.sources.tables import read_table
 
@@ -120,11 +121,13 @@ def scan(docs: DataFrame) -> DataFrame:
                 kinds = Counter(kind for _, kind, _ in base)
                 rows.append((kinds[0], kinds[1], kinds[2], hashlib.sha256(joined(base).encode()).hexdigest(), joined(spans)))
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+            out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
+    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        run, "doc_id string, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ group. Either way a group hands on a spanning set of links, not all its pairs.
 
 Defined results for odd input: a null text or one without words has fingerprint
 zero, linked like any other; rows with a null identifier take the group of
-their fingerprint but link no others; an empty table gives an empty result;
+their fingerprint but link no others; an identifier repeated with different texts
+names a document each; an empty table gives an empty result;
 other columns are ignored.
 """
 
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypotheca.llm.graph import connected_components
+from hypotheca.operators.relational import with_group_totals
 from hypotheca.sources.sinks import materialize
 from hypotheca.sources.tables import read_table
 
@@ -66,12 +68,14 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` of every document."""
+    """``doc_id``, ``text_hash`` and ``fp`` of every document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
                                 "fp": [fingerprint(t, words_per_shingle) for t in batch["text"]]})
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, fp bigint")
+    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInPandas(run, "doc_id string, text_hash bigint, fp bigint").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 @cache
@@ -214,20 +218,29 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` (the smallest identifier reachable) of every document."""
+    """``doc_id``, ``text_hash``, ``fp`` and ``component_id`` (the smallest identifier reachable) of every document."""
     prints = materialize(fingerprints(docs, words_per_shingle), "fingerprints")
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
     roots = connected_components(links(distinct.where("node IS NOT NULL"), max_bits))
     groups = materialize(distinct.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id")),
                          "fingerprint_groups")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(groups, "fp").select("doc_id", "text_hash", "fp", "component_id")
 
 
 def deduplicate(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with one document of each group left, all columns as they came."""
+    """The documents with one row of each group left, all columns as they came: that of the
+    smallest identifier (none counts as largest) and, of its texts, the one with the smallest hash."""
     groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(materialize(dropped, "near_duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    # Without any identifier, a group is that of one fingerprint.
+    groups = groups.withColumns({"_group": F.coalesce("component_id", "fp"), "_nameless": F.col("component_id").isNull()})
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    ranked = with_group_totals(groups, ["_group", "_nameless"], [F.min(rank).alias("_first")])
+    dropped = materialize(ranked.where(rank != F.col("_first")).select("doc_id", "text_hash").distinct(), "near_duplicates")
+    same = F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")) & (F.xxhash64("d.text") == F.col("x.text_hash"))
+    left = docs.alias("d").join(dropped.alias("x"), same, "left_anti")
+    # Rows that agree in identifier and text are one document.
+    repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

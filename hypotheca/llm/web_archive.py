@@ -94,7 +94,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages = pages.select("page_id", "url", "html")
     # By digest too: pages repeated with the same identifier can have different payloads.
     planned = (pages.withColumn("digest", F.sha2("html", 256))
-               .join(materialize(_revisits(pages), "revisits"), ["page_id", "digest"], "left").drop("digest"))
+               .join(materialize(_revisits(pages), "revisits"), ["page_id", "digest"], "left").drop("digest")
+               # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+               .withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -103,9 +105,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         try:
             for batch in batches:
                 index = []
-                ids, refers = (batch[c].astype("Int64") for c in ("page_id", "refers_to"))
-                for page_id, url, html, refers_to in zip(ids, batch["url"], batch["html"], refers):
-                    page_id, refers_to = (None if x is pd.NA else int(x) for x in (page_id, refers_to))
+                for page_id, url, html, refers_to in zip(*(batch[c] for c in ("page_id", "url", "html", "refers_to"))):
+                    page_id, refers_to = (None if x is None else int(x) for x in (page_id, refers_to))
                     data, digest = record(page_id, url, html, refers_to)
                     packed = gzip.compress(data, 6, mtime=0)
                     out = out or store.open_output_stream(f"{root}/{name}", compression=None)
@@ -122,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
     kinds = dict(c.split() for c in schema.split(", "))
-    return pd.DataFrame(rows, columns=list(kinds)).astype({c: "Int64" for c, kind in kinds.items() if kind == "bigint"})
+    return pd.DataFrame(rows, columns=list(kinds), dtype=object).astype({c: "Int64" for c, kind in kinds.items() if kind == "bigint"})
 
 
 def joined_ranges(rows: list[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:

@@ -22,7 +22,6 @@ gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -36,9 +35,16 @@ from hypotheca.sources.tables import read_table
 ORDER = 4
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
-# Number signs such as one half count as word characters, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters. Number signs such as one half pass for word characters, but are none."""
+    words = LETTERS.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
 CALIBRATION_ROWS = 4_000  # training documents that set the score's scale and the acceptance limits
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
@@ -161,7 +167,7 @@ class Scorer:
 
     def __call__(self, text: str | None) -> np.ndarray | None:
         """Mean negative log probability per character and language; None without letters."""
-        words = LETTERS.findall((text or "").lower())
+        words = words_of((text or "").lower())
         if not words:
             return None
         if len(self.places) > 300_000:

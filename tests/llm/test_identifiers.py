@@ -53,4 +53,4 @@ def test_near_duplicates_keep_one_row_per_group_and_all_clean_texts(spark):
 
 
 def test_number_signs_are_no_letters():
-    assert not language_id.LETTERS.search("½ ² 12 Ⅷ") and language_id.LETTERS.findall("½cup naïve") == ["cup", "naïve"]
+    assert language_id.words_of("½ ² 12 Ⅷ") == [] and language_id.words_of("½cup naïve") == ["cup", "naïve"]

@@ -10,12 +10,13 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from hypotheca.session import new_work_dir
 
-# Marks the row that stands for a stored month as such; it keeps a month without rows in place.
-MONTH_MARK = "_month_mark"
+# Names the run that wrote a row; in a month without rows, one row with NO_ROWS keeps the month in place.
+WRITTEN_BY = "_written_by"
+NO_ROWS = "no rows"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -72,14 +73,14 @@ def read_months(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """A table stored by ``replace_months``. A filter on its month prunes to the
     months' folders; columns that a month was stored without are NULL there."""
     schema = spark.createDataFrame([], schema).schema
-    stored = spark.read.schema(StructType([*schema.fields]).add(MONTH_MARK, BooleanType())).parquet(path)
-    return stored.where(F.col(MONTH_MARK).isNull()).select(*schema.names)
+    stored = spark.read.schema(StructType([*schema.fields]).add(WRITTEN_BY, StringType())).parquet(path)
+    return stored.where(~F.col(WRITTEN_BY).eqNullSafe(F.lit(NO_ROWS))).select(*schema.names)
 
 
 def stored_months(spark: SparkSession, path: str, column: str) -> list[dt.date]:
     """The months stored at ``path``, also those without rows, in order."""
     try:
-        months = spark.read.schema(f"{column} date, {MONTH_MARK} boolean").parquet(path).select(column).distinct()
+        months = spark.read.schema(f"{column} date, {WRITTEN_BY} string").parquet(path).select(column).distinct()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -92,8 +93,7 @@ def replace_months(df: DataFrame, path: str, column: str, months: Iterable[dt.da
     """Replace months of a stored table and leave all others; returns the whole table.
 
     Replaced are the named ``months``, or every month from ``since`` on, or all. A
-    month for which ``df`` has no rows any more is empty afterwards: each replaced
-    month gets a mark of its own, so that it is written even then."""
+    month for which ``df`` has no rows any more is empty afterwards."""
     spark = df.sparkSession
     if months is not None:
         months = list(months)
@@ -101,7 +101,16 @@ def replace_months(df: DataFrame, path: str, column: str, months: Iterable[dt.da
     else:
         months = [m for m in stored_months(spark, path, column) if since is None or m >= since]
         df = df if since is None else df.where(F.col(column) >= F.lit(since))
-    marks = spark.createDataFrame([(m, True) for m in months], f"{column} date, {MONTH_MARK} boolean")
-    (df.withColumn(MONTH_MARK, F.lit(None).cast("boolean")).unionByName(marks, allowMissingColumns=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+    def write(rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+    run = uuid.uuid4().hex
+    write(df.withColumn(WRITTEN_BY, F.lit(run)))
+    # Only months with rows have been written; what the other ones held before goes now.
+    names = spark.read.schema(f"{column} date, {WRITTEN_BY} string").parquet(path).where(F.col(WRITTEN_BY) == run)
+    written = {row[0] for row in names.select(column).distinct().collect()} if months else set()
+    empty = [(m, NO_ROWS) for m in months if m not in written]
+    if empty:
+        write(spark.createDataFrame(empty, f"{column} date, {WRITTEN_BY} string"))
     return read_months(spark, path, df.schema)

@@ -204,13 +204,13 @@ def _volume_measures(bridge_months: int = BRIDGE_TERM_MONTHS):
             F.round(F.sum("deposit") / 1000, 2).alias("off_balance_k")]
 
 
-def exposure_by_risk_class(tape: DataFrame, cut_off) -> DataFrame:
+def exposure_by_risk_class(tape: DataFrame, cut_off, bridge_months: int = BRIDGE_TERM_MONTHS) -> DataFrame:
     act = tapes.active_exposures(tape, cut_off)
     return (act.withColumn("risk_class", report_risk_class()).groupBy("risk_class")
-            .agg(F.count(F.lit(1)).alias("parts"), *_volume_measures()))
+            .agg(F.count(F.lit(1)).alias("parts"), *_volume_measures(bridge_months)))
 
 
-def volume_development(tape: DataFrame, cut_offs=None) -> DataFrame:
+def volume_development(tape: DataFrame, cut_offs=None, bridge_months: int = BRIDGE_TERM_MONTHS) -> DataFrame:
     """Volume per cut-off, of all or of a set of cut-offs, in one aggregation."""
     if cut_offs is not None:
         tape = tape.where(F.col("pool_cut_off_date").isin([as_date(x) for x in cut_offs]))
@@ -220,7 +220,7 @@ def volume_development(tape: DataFrame, cut_offs=None) -> DataFrame:
         "net_balance", F.col("current_balance") - F.col("deposit"))
     return act.groupBy("pool_cut_off_date").agg(
         F.count(F.lit(1)).alias("parts"), F.count_distinct("borrower_identifier").alias("borrowers"),
-        *_volume_measures())
+        *_volume_measures(bridge_months))
 
 
 def loan_to_income(features: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ scenario-weighted LGD.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,24 +35,34 @@ MODEL_DRIVERS = ["segment", "energy_label", "province_name", "is_bridge", "loan_
                  "current_interest_rate", "current_loan_to_value", "recovery", "rwa"]
 
 
-def model_history(spark: SparkSession, t: Tables, book: str) -> DataFrame:
-    """The full risk model of one book at every delivered cut-off."""
+class Book(NamedTuple):
+    """A book's stored tape and arrears states, its energy labels and its rules."""
+    rules: risk.BookProfile
+    tape: DataFrame
+    arrears: DataFrame
+    labels: DataFrame
+
+
+def load_book(t: Tables, book: str) -> Book:
+    """Type a book's deliveries and work out its arrears states, both stored for the steps that follow."""
     if book == "A":
         tape = materialize(tapes.book_a_tape(t.ecb_tape_raw), "book_a_tape")
-        labels = exposure.energy_label_from_property(tape)
-        hist = materialize(arrears.arrears_history(tape), "book_a_arrears")
-        profile = risk.BOOK_A
-    else:
-        tape = materialize(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B"), "book_b_tape")
-        labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral)
-        hist = materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears")
-        profile = risk.BOOK_B
-    r = risk.risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, profile,
-                      forced=t.forced_defaults)
-    extra = tape.select("pool_cut_off_date", "loan_identifier", "date_of_loan_maturity", "number_months_in_arrears",
-                        "arrears_balance", "current_balance", "pool_identifier", *TAPE_DRIVERS)
-    out = r.join(extra, ["pool_cut_off_date", "loan_identifier"], "left").withColumn("book", F.lit(book))
-    return materialize(out, f"book_{book.lower()}_risk")
+        return Book(risk.BOOK_A, tape, materialize(arrears.arrears_history(tape), "book_a_arrears"),
+                    exposure.energy_label_from_property(tape))
+    return Book(risk.BOOK_B, materialize(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw), "book_b_tape"),
+                materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears"),
+                controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral))
+
+
+def model_history(t: Tables, book: Book) -> DataFrame:
+    """The full risk model of one book at every delivered cut-off."""
+    name = book.rules.book
+    r = risk.risk_run(book.tape, book.arrears, book.labels, t.macro_series, t.model_parameters, t.ff_lookup, None, book.rules,
+                      forced=None if name == "A" else t.forced_defaults)
+    extra = book.tape.select("pool_cut_off_date", "loan_identifier", "date_of_loan_maturity", "number_months_in_arrears",
+                             "arrears_balance", "current_balance", "pool_identifier", *TAPE_DRIVERS)
+    out = r.join(extra, ["pool_cut_off_date", "loan_identifier"], "left").withColumn("book", F.lit(name))
+    return materialize(out, f"book_{name.lower()}_risk")
 
 
 def model_records(history: DataFrame) -> DataFrame:
@@ -86,6 +99,15 @@ def expected_credit_loss(records: DataFrame, forbearance: DataFrame, insurance:
     return s.withColumn("ecl", ifrs9.ecl_column(lgd)).select(*cols)
 
 
+def original_credit_loss(records: DataFrame) -> DataFrame:
+    """ECL per part and cut-off under the original staging rules, which read no register."""
+    staged = ifrs9.ifrs9_stage(records.drop("rating_class"))
+    s = staged.withColumns({"pd": F.when(F.col("stage") == 3, F.lit(100.0)).otherwise(F.col("p")),
+                            "ead": ifrs9.exposure_at_default()})
+    return s.withColumn("ecl", ifrs9.ecl_column(F.col("lgd_w") / 100)).select(
+        "book", "cut_off", "loan_identifier", "borrower_identifier", "stage", "rating_class", "pd", "p0", "lgd_w", "ead", "ecl")
+
+
 def finance_feed(ecl: DataFrame, report_date, entities: DataFrame) -> DataFrame:
     """Last month's ECL per instrument, as fractions, with off-balance EAD
     and ECL and days past due. ``calcdate`` is the month-end before the report
@@ -175,10 +197,28 @@ def kri_report(reg: DataFrame, history: DataFrame) -> DataFrame:
     return g.withColumns(pct)
 
 
+def compare_rule_sets(original: DataFrame, later: DataFrame) -> DataFrame:
+    """Stage and ECL of each part under the original and the later rules."""
+    keys = ["book", "cut_off", "loan_identifier"]
+    old = original.select(*keys, F.col("stage").alias("original_stage"), F.col("ecl").alias("original_ecl"))
+    return later.select(*keys, "stage", "reason", "ecl").join(old, keys, "left").withColumns({
+        "stage_changed": ~F.col("stage").eqNullSafe(F.col("original_stage")),
+        "ecl_change": F.coalesce(F.col("ecl"), F.lit(0.0)) - F.coalesce(F.col("original_ecl"), F.lit(0.0))})
+
+
+def stacked(tables: dict[str, DataFrame], name: str, date: str, key: str) -> DataFrame:
+    """Results of different columns as one table: the name of each in column ``name``,
+    its columns ``date`` and ``key``, and the whole row as JSON."""
+    rows = [df.select(F.lit(label).alias(name), date, key,
+                      F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
+            for label, df in tables.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- jobs
 
-def model_histories(spark: SparkSession, t: Tables) -> DataFrame:
-    return model_history(spark, t, "A").unionByName(model_history(spark, t, "B"))
+def model_histories(t: Tables) -> DataFrame:
+    return model_history(t, load_book(t, "A")).unionByName(model_history(t, load_book(t, "B")))
 
 
 def ecl_of(t: Tables, history: DataFrame) -> DataFrame:
@@ -189,7 +229,7 @@ def ecl_of(t: Tables, history: DataFrame) -> DataFrame:
 
 def ecl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return materialize(ecl_of(t, model_histories(spark, t)), "ecl_history")
+    return materialize(ecl_of(t, model_histories(t)), "ecl_history")
 
 
 def arrears_histories(t: Tables) -> DataFrame:
@@ -226,7 +266,7 @@ def regulatory_feed_build_job(spark: SparkSession, data_dir: str, report_date=No
 def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist = model_histories(spark, t)
+    hist = model_histories(t)
     reg = regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities), arrears_histories(t))
     series = t.macro_series
     return loan_tape(reg, macro.macro_triggers(series, latest_value(series, "scenario_date")), hist)
@@ -235,7 +275,7 @@ def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=
 def kri_report_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist = model_histories(spark, t)
+    hist = model_histories(t)
     return kri_report(regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities)), hist)
 
 
@@ -245,24 +285,44 @@ def monthly_provision_run_job(spark: SparkSession, data_dir: str, report_date=No
     report date, instrument, JSON row)."""
     t = Tables(spark, data_dir)
     feed = finance_feed(ecl_history(spark, data_dir), _report_date(spark, data_dir, report_date), t.pool_entities)
-    regulatory = regulatory_feed(feed, arrears_histories(t))
-
-    def rows(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("feed"), "reportdate", "instrument_id",
-                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
-    return rows("finance", feed).unionByName(rows("regulatory", regulatory))
+    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(t))}, "feed", "reportdate", "instrument_id")
 
 
 def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
-    """The later rule set beside the original one: the v2 regulatory feed with
-    each instrument's stage under the original rules and whether it changed."""
+    """The provision under the later rule set: both feeds of the report date, and each
+    instrument's stage and ECL beside those under the original rules, stacked as
+    (section, report date, instrument, JSON row)."""
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    calc = month_end(rd, -1)
-    hist = model_histories(spark, t)
-    reg = regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities))
+    history = model_histories(t)
     # The initial PD is that of a part's first month, so the whole history is staged before the month is picked.
-    old = ifrs9.ifrs9_stage(model_records(hist).drop("rating_class")).where(F.col("cut_off") == F.lit(calc)).select(
-        F.col("loan_identifier").alias("instrument_id"), F.col("stage").alias("original_stage"))
-    return reg.join(old, "instrument_id", "left").withColumn(
-        "stage_changed", ~F.col("stage").eqNullSafe(F.col("original_stage")))
+    ecl = materialize(ecl_of(t, history), "ecl_history")
+    feed = finance_feed(ecl, rd, t.pool_entities)
+    at = F.col("cut_off") == F.lit(month_end(rd, -1))
+    comparison = compare_rule_sets(original_credit_loss(model_records(history)).where(at), ecl.where(at)).withColumnRenamed(
+        "loan_identifier", "instrument_id").withColumn("reportdate", F.lit(rd))
+    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(t)), "comparison": comparison},
+                   "section", "reportdate", "instrument_id")
+
+
+def _book_run(t: Tables, book: str, cut_off) -> DataFrame:
+    """One book's month: the risk table and ECL per part, and statistics per segment,
+    stacked as (step, cut-off, part or segment, JSON row)."""
+    history = model_history(t, load_book(t, book))
+    d = F.lit(as_date(cut_off))
+    parts = history.where(F.col("pool_cut_off_date") == d).select(*risk.RISK_COLUMNS)
+    ecl = original_credit_loss(model_records(history)).where(F.col("cut_off") == d)
+    statistics = risk.portfolio_stats(parts, t.model_parameters, book)
+    keyed = {"risk": (parts, "loan_identifier"), "ecl": (ecl, "loan_identifier"), "statistics": (statistics, "segment")}
+    return stacked({step: df.withColumns({"cut_off": d, "key": F.col(key)}) for step, (df, key) in keyed.items()},
+                   "step", "cut_off", "key")
+
+
+def book_a_risk_run_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _book_run(t, "A", cut_off or tapes.latest_raw_cut_off(t.ecb_tape_raw))
+
+
+def book_b_risk_run_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _book_run(t, "B", cut_off or tapes.latest_book_b_cut_off(t.esma_loans_raw))

@@ -1,13 +1,16 @@
-"""Book A reports that combine the arrears state with exposure features."""
+"""Reports that combine the arrears state with exposure features, and the quarterly pack."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypotheca.plans import arrears, exposure, tapes
+from hypotheca.plans import arrears, exposure, feeds, ifrs9, tapes
 from hypotheca.plans.params import as_date, month_end
 from hypotheca.plans.sqltext import BOOK_A_TAPE_SQL, with_ctes
+from hypotheca.sources.sinks import materialize
 from hypotheca.sources.tables import Tables
 
 
@@ -52,37 +55,51 @@ def energy_cohort_outcomes_job(spark: SparkSession, data_dir: str, base=None) ->
     return energy_cohort_outcomes(tape, arrears.arrears_history(tape), d)
 
 
-def quarterly_report_pack(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    """The quarterly pack as one table of (report, book, row JSON): exposure by
-    risk class and volume development of both books, loan-to-income and
-    arrears statistics of book A, and ECL by stage and reason of book B."""
-    from hypotheca.plans import ifrs9
-    t = Tables(spark, data_dir)
-    tape = tapes.book_a_tape(t.ecb_tape_raw)
-    d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(t.ecb_tape_raw)
+def arrears_risk(states: DataFrame, parts: DataFrame, cut_off) -> DataFrame:
+    """Balance-weighted PD and LGD per arrears label, per segment and in total. ``parts`` is the risk table."""
+    at = F.col("pool_cut_off_date") == F.lit(as_date(cut_off))
+    j = states.where(at).select("loan_identifier", "months_in_arrears").join(
+        parts.where(at).select("loan_identifier", "segment", "net_balance", "scale_pd", "lgd"), "loan_identifier")
+    balance = F.col("net_balance")
+    g = j.groupingSets([["segment", "months_in_arrears"], ["months_in_arrears"]], "segment", "months_in_arrears").agg(
+        F.grouping("segment").alias("_total"),
+        *[F.round(F.try_divide(F.sum(balance * F.col(c)), F.sum(balance)), 2).alias(f"weighted_{name}")
+          for c, name in (("scale_pd", "pd"), ("lgd", "lgd"))])
+    return g.withColumn("segment", F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.col("segment"))).drop("_total")
+
+
+def quarterly_report_pack(t: Tables, cut_off) -> DataFrame:
+    """The quarterly pack of both books as one table of (report, book, cut-off, row JSON):
+    key risk indicators, exposure by risk class, volume of the last four quarters,
+    loan-to-income, ECL by stage and reason, and arrears with their PD and LGD."""
+    d = as_date(cut_off)
     quarters = [month_end(d, -3 * k) for k in range(4)]
-    staged = ifrs9.staged_with_reason(spark, data_dir)
-    staged = staged.where(F.col("cut_off") == F.lit(d))
-    tape_b = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
-    parts = {
-        ("exposure_by_risk_class", "A"): exposure.exposure_by_risk_class(tape, d),
-        ("volume_development", "A"): exposure.volume_development(tape, quarters),
-        ("loan_to_income", "A"): exposure.loan_to_income(exposure.exposure_features(tape, d)),
-        ("arrears_stats", "A"): arrears_stats(arrears.arrears_history(tape), exposure.exposure_features(tape, d), d),
-        ("ecl_by_stage", "B"): ifrs9.ecl_by_stage(ifrs9.ecl_per_part(staged)),
-        ("exposure_by_risk_class", "B"): exposure.exposure_by_risk_class(tape_b, d),
-        ("volume_development", "B"): exposure.volume_development(tape_b, quarters),
-    }
-    out = None
-    for (name, book), df in parts.items():
-        rows = df.select(F.lit(name).alias("report"), F.lit(book).alias("book"), F.lit(d).alias("cut_off"),
-                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    books = {name: feeds.load_book(t, name) for name in ("A", "B")}
+    models = {name: feeds.model_history(t, book) for name, book in books.items()}
+    both = models["A"].unionByName(models["B"])
+    ecl = materialize(feeds.ecl_of(t, both).where(F.col("cut_off") == F.lit(d)), "ecl_at_cut_off")
+    indicators = feeds.kri_report(feeds.regulatory_feed(feeds.finance_feed(ecl, month_end(d, 1), t.pool_entities)), both)
+    reports = []
+    for name, book in books.items():
+        bridge = book.rules.bridge_months
+        features = exposure.exposure_features(book.tape, d, bridge)
+        of_book = F.col("book") == name
+        reports += [(report, name, df) for report, df in {
+            "key_risk_indicators": indicators.where(of_book).drop("book"),
+            "exposure_by_risk_class": exposure.exposure_by_risk_class(book.tape, d, bridge),
+            "volume_development": exposure.volume_development(book.tape, quarters, bridge),
+            "loan_to_income": exposure.loan_to_income(features),
+            "ecl_by_stage": ifrs9.ecl_by_stage(ecl.where(of_book)),
+            "arrears_stats": arrears_stats(book.arrears, features, d),
+            "arrears_risk": arrears_risk(book.arrears, models[name], d)}.items()]
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(report).alias("report"), F.lit(name).alias("book"), F.lit(d).alias("cut_off"),
+                  F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")) for report, name, df in reports])
 
 
 def quarterly_report_pack_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    return quarterly_report_pack(spark, data_dir, cut_off)
+    t = Tables(spark, data_dir)
+    return quarterly_report_pack(t, cut_off or tapes.latest_raw_cut_off(t.ecb_tape_raw))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -304,7 +304,7 @@ def book_b_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book B's risk steps on its ESMA deliveries converted to the ECB layout."""
     from hypotheca.plans import controls
     t = Tables(spark, data_dir)
-    tape = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B")
+    tape = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw)
     recs = tapes.book_b_records(t.esma_loans_raw)
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw)
     labels = controls.energy_label_from_register(recs, t.source_collateral, d)
@@ -362,11 +362,3 @@ def portfolio_stats_job(spark: SparkSession, data_dir: str, cut_off=None) -> Dat
 def portfolio_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     t, tape, d = book_a_inputs(spark, data_dir, cut_off)
     return portfolio_summary(portfolio_stats(book_a_risk(spark, data_dir, d), t.model_parameters, "A"), d)
-
-
-def book_a_risk_run_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    return book_a_risk(spark, data_dir, cut_off)
-
-
-def book_b_risk_run_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    return book_b_risk(spark, data_dir, cut_off)

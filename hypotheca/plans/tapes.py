@@ -225,68 +225,77 @@ def esma_tape_assembly(esma_loans: DataFrame, esma_collateral: DataFrame, full:
     return joined if full else joined.select(*ASSEMBLY_COLUMNS)
 
 
-def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame, book: str = "B") -> DataFrame:
-    """Convert a book's ESMA deliveries to the typed ECB layout of book A.
-
-    One row per (cut-off, part). A part's properties are summed (valuations)
-    and its lowest property identifier is kept. Book A's ESMA files give LTV
-    as a fraction and arrears in days; book B gives percent and months.
-    Records with no pool-addition date are dropped.
-    """
-    assembled = esma_tape_assembly(esma_loans, esma_collateral, full=True).where(F.col("book") == book)
-    ltv_scale = 100.0 if book == "A" else 1.0
-    per_property = assembled.select(
-        F.col("cut_off").alias("pool_cut_off_date"),
-        F.col("pool").alias("pool_identifier"),
-        "loan_identifier", "borrower_identifier", "property_identifier",
-        F.lit(codes.REGION).alias("geographic_region_list"),
-        any_esma_date("loan_origination_date").alias("loan_origination_date"),
-        any_esma_date("date_of_loan_maturity").alias("date_of_loan_maturity"),
-        F.lit(None).cast("date").alias("date_last_current"),
-        any_esma_date("date_last_in_arrears").alias("date_last_in_arrears"),
-        F.date_format(any_esma_date("interest_revision_date_1"), "yyyy-MM").alias("interest_revision_date_1"),
-        esma_number("loan_term", "int").alias("loan_term"),
-        recode(F.col("payment_type"), codes.PAYMENT_TYPE).alias("payment_type"),
-        F.when(F.col("payment_type") == codes.BULLET_CODE, 1).otherwise(2).alias("repayment_method"),
-        recode(F.col("purpose"), codes.PURPOSE).alias("purpose"),
-        recode(F.col("account_status"), codes.ACCOUNT_STATUS).alias("account_status"),
-        recode(F.col("type_of_guarantee_provider"), codes.GUARANTOR).alias("type_of_guarantee_provider"),
-        recode(F.col("borrowers_employment_status"), codes.EMPLOYMENT).alias("borrowers_employment_status"),
-        recode(F.col("property_type"), codes.PROPERTY_TYPE).alias("property_type"),
-        F.lit(None).cast("int").alias("construction_year"),
-        (F.round(esma_number("number_months_in_arrears") / 30).cast("int") if book == "A"
-         else esma_number("number_months_in_arrears", "int")).alias("number_months_in_arrears"),
-        esma_number("interest_rate_reset_interval", "int").alias("interest_rate_reset_interval"),
-        esma_number("original_balance").alias("original_balance"),
-        F.coalesce(esma_number("current_balance"), F.lit(0.0)).alias("current_balance"),
-        esma_number("deposit_amount").alias("retained_amount"),
-        esma_number("payment_due").alias("payment_due"),
-        esma_number("arrears_balance").alias("arrears_balance"),
-        esma_number("primary_income").alias("primary_income"),
-        esma_number("secondary_income").alias("secondary_income"),
-        esma_number("debt_to_income").alias("debt_to_income"),
-        esma_number("current_interest_rate").alias("current_interest_rate"),
-        (esma_number("original_loan_to_value") * ltv_scale).alias("original_loan_to_value"),
-        (esma_number("current_loan_to_value") * ltv_scale).alias("current_loan_to_value"),
-        esma_number("valuation_amount").alias("valuation_amount"),
-        esma_number("current_valuation_amount").alias("current_valuation_amount"),
-        F.lit(None).cast("double").alias("debt_service_coverage_ratio"),
-        any_esma_date("pool_additional_date").alias("_pool_added"),
-    ).where(F.col("_pool_added").isNotNull())
-    props = ["property_identifier", "valuation_amount", "current_valuation_amount", "original_loan_to_value",
-             "current_loan_to_value", "property_type"]
-    part_cols = [c for c in ECB_COLUMNS if c not in props and c not in ("pool_cut_off_date", "loan_identifier")]
-    merged = per_property.groupBy("pool_cut_off_date", "loan_identifier").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in part_cols],
-        F.min("property_identifier").alias("property_identifier"),
-        F.sum("valuation_amount").alias("valuation_amount"),
+# What book B's tape holds beyond the ECB layout that the risk model reads.
+BOOK_B_EXTRA_COLUMNS = ["origination_channel", "interest_rate_type", "current_interest_rate_margin", "principal_payment_frequency",
+                        "income_verification_for_primary_income", "income_verification_for_secondary_income", "redemption_date",
+                        "occupancy_type", "original_valuation_type", "valuation_date", "current_valuation_type",
+                        "current_valuation_date"]
+PROPERTY_CODES = {"property_type": codes.PROPERTY_TYPE, "type_of_guarantee_provider": codes.GUARANTOR,
+                  "occupancy_type": codes.OCCUPANCY, "original_valuation_type": codes.VALUATION_METHOD,
+                  "current_valuation_type": codes.VALUATION_METHOD}
+
+
+def collateral_per_part(esma_collateral: DataFrame) -> DataFrame:
+    """Typed collateral of each part in each delivery: valuations are summed, the
+    highest loan-to-values kept, and codes and dates are those of the property with
+    the lowest identifier."""
+    dates = ["valuation_date", "current_valuation_date"]
+    described = [*PROPERTY_CODES, *dates]
+    rows = esma_collateral_records(esma_collateral).select(
+        "loan_identifier", "cut_off", "pool", "property_identifier",
+        *[esma_number(c).alias(c) for c in ("valuation_amount", "current_valuation_amount", "original_loan_to_value",
+                                            "current_loan_to_value")],
+        *[recode(F.col(c), code_list).alias(c) for c, code_list in PROPERTY_CODES.items()],
+        *[any_esma_date(c).alias(c) for c in dates])
+    first = F.min(F.struct(F.col("property_identifier").isNull(), "property_identifier", *described)).alias("_first")
+    return rows.groupBy("loan_identifier", "cut_off", "pool").agg(
+        first, F.sum("valuation_amount").alias("valuation_amount"),
         F.sum("current_valuation_amount").alias("current_valuation_amount"),
         F.max("original_loan_to_value").alias("original_loan_to_value"),
-        F.max("current_loan_to_value").alias("current_loan_to_value"),
-        F.min("property_type").alias("property_type"))
-    return merged.withColumn(
-        "number_months_in_arrears",
-        F.when(F.col("arrears_balance") > 5, F.col("number_months_in_arrears"))).select(*ECB_COLUMNS)
+        F.max("current_loan_to_value").alias("current_loan_to_value")).select(
+        "*", *[F.col(f"_first.{c}").alias(c) for c in ["property_identifier", *described]]).drop("_first")
+
+
+def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
+    """Convert book B's ESMA deliveries to the typed ECB layout of book A, with the
+    other fields of the delivery behind it.
+
+    One row per (cut-off, part), from one loan record and the collateral delivered with
+    it: of a part in several pools, the record loaded last counts. Records without
+    collateral or a pool-addition date are dropped."""
+    files = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
+    loans = esma_loan_records(files).where(any_esma_date("pool_additional_date").isNotNull())
+    delivered = loans.join(collateral_per_part(esma_collateral), ["loan_identifier", "cut_off", "pool"], "inner")
+    held = [c for c in delivered.columns if c not in ("loan_identifier", "cut_off", *ESMA_TIE_ORDER)]
+    t = latest_per_key(delivered.select("loan_identifier", "cut_off", *ESMA_TIE_ORDER, *held), ["loan_identifier", "cut_off"])
+    rate, arrears = esma_number("current_interest_rate"), esma_number("arrears_balance")
+    converted = {
+        "pool_cut_off_date": F.col("cut_off"), "pool_identifier": F.col("pool"),
+        "geographic_region_list": F.lit(codes.REGION),
+        "date_last_current": F.lit(None).cast("date"), "construction_year": F.lit(None).cast("int"),
+        "debt_service_coverage_ratio": F.lit(None).cast("double"),
+        "interest_revision_date_1": F.date_format(any_esma_date("interest_revision_date_1"), "yyyy-MM"),
+        "repayment_method": F.when(F.col("payment_type") == codes.BULLET_CODE, 1).otherwise(2),
+        # Months in arrears only count when the arrears amount exceeds five.
+        "number_months_in_arrears": F.when(arrears > 5, esma_number("number_months_in_arrears", "int")),
+        "current_balance": F.coalesce(esma_number("current_balance"), F.lit(0.0)),
+        "retained_amount": esma_number("deposit_amount"),
+        "current_interest_rate_margin": F.when(F.col("interest_rate_type").isin(codes.FIXED_RATE_TYPES), rate)
+        .when(F.col("interest_rate_type").isin(codes.MARGIN_RATE_TYPES), esma_number("current_interest_rate_margin"))}
+    for c in ("loan_origination_date", "date_of_loan_maturity", "date_last_in_arrears", "redemption_date"):
+        converted[c] = any_esma_date(c)
+    for c in ("loan_term", "interest_rate_reset_interval"):
+        converted[c] = esma_number(c, "int")
+    for c in ("original_balance", "payment_due", "arrears_balance", "primary_income", "secondary_income", "debt_to_income",
+              "current_interest_rate"):
+        converted[c] = esma_number(c)
+    for c, code_list in {"payment_type": codes.PAYMENT_TYPE, "purpose": codes.PURPOSE, "account_status": codes.ACCOUNT_STATUS,
+                         "borrowers_employment_status": codes.EMPLOYMENT, "origination_channel": codes.CHANNEL,
+                         "interest_rate_type": codes.RATE_TYPE, "principal_payment_frequency": codes.FREQUENCY,
+                         "income_verification_for_primary_income": codes.INCOME_VERIFICATION,
+                         "income_verification_for_secondary_income": codes.INCOME_VERIFICATION}.items():
+        converted[c] = recode(F.col(c), code_list)
+    return t.select(*[converted.get(c, F.col(c)).alias(c) for c in [*ECB_COLUMNS, *BOOK_B_EXTRA_COLUMNS]])
 
 
 def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame, *as_delivered: str) -> DataFrame:
@@ -355,7 +364,7 @@ def book_b_tape_load_job(spark: SparkSession, data_dir: str, path: str | None =
     """Book B's ESMA deliveries converted to the typed ECB layout and stored per
     cut-off at ``path`` (default: a new table)."""
     t = Tables(spark, data_dir)
-    return replace_partitions(esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw, "B"),
+    return replace_partitions(esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw),
                               path or new_work_dir(spark, "book_b_tape"), "pool_cut_off_date")
 
 

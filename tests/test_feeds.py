@@ -1,10 +1,12 @@
 """The feed layer on a few hand-computed parts. All parts, rates and balances are made up for the test."""
 
 import datetime as dt
+import json
+import os
 
 import pytest
 
-from hypotheca.plans import feeds
+from hypotheca.plans import feeds, reports
 
 JULY, AUGUST = dt.date(2026, 7, 31), dt.date(2026, 8, 31)
 RECORDS = ("book string, loan_identifier string, borrower_identifier string, cut_off date, pool string, account_status string, "
@@ -75,3 +77,40 @@ def test_key_risk_indicators(spark, finance):
     row = feeds.kri_report(feeds.regulatory_feed(finance), history).first()
     assert (row.exposure, row.stage3, row.nhg, row.non_nhg_ltv80) == (404000.0, 101000.0, 101000.0, 101000.0)
     assert (row.stage3_pct, row.nhg_pct) == (25.0, 25.0)
+
+
+def test_rule_sets_side_by_side(spark, ecl):
+    rows = [part("forborne", "x", JULY), part("forborne", "x", AUGUST), part("other", "x", AUGUST, pd=100.0, status="DFLT")]
+    original = feeds.original_credit_loss(spark.createDataFrame(rows, RECORDS)).where(f"cut_off = '{AUGUST}'")
+    got = {r.loan_identifier: r for r in original.collect()}
+    # One part in default puts all parts of its borrower in stage 3, where the whole LGD is lost.
+    assert {k: (r.stage, r.ecl) for k, r in got.items()} == {"forborne": (3, 20000.0), "other": (3, 20000.0)}
+    row, = feeds.compare_rule_sets(original, ecl.where(f"cut_off = '{AUGUST}' AND loan_identifier = 'forborne'")).collect()
+    assert (row.original_stage, row.stage, row.stage_changed) == (3, 2, True)
+    assert row.ecl_change == pytest.approx(row.ecl - 20000.0)
+
+
+def test_risk_of_parts_in_arrears(spark):
+    states = spark.createDataFrame([(AUGUST, "a", "1"), (AUGUST, "b", "1"), (AUGUST, "c", "default"), (JULY, "a", "default")],
+                                   "pool_cut_off_date date, loan_identifier string, months_in_arrears string")
+    parts = spark.createDataFrame([(AUGUST, "a", "NHG", 100.0, 1.0, 10.0), (AUGUST, "b", "Non-NHG", 300.0, 5.0, 30.0),
+                                   (AUGUST, "c", "NHG", 50.0, 100.0, 20.0), (AUGUST, "current", "NHG", 50.0, 1.0, 20.0)],
+                                  "pool_cut_off_date date, loan_identifier string, segment string, net_balance double, scale_pd double, lgd double")
+    got = {(r.segment, r.months_in_arrears): (r.weighted_pd, r.weighted_lgd) for r in reports.arrears_risk(states, parts, AUGUST).collect()}
+    assert got == {("NHG", "1"): (1.0, 10.0), ("Non-NHG", "1"): (5.0, 30.0), ("total", "1"): (4.0, 25.0),
+                   ("NHG", "default"): (100.0, 20.0), ("total", "default"): (100.0, 20.0)}
+
+
+def test_the_quarterly_pack_reports_on_both_books(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pack = reports.quarterly_report_pack_job(spark, folder).cache()
+    found = {(r.report, r.book) for r in pack.select("report", "book").distinct().collect()}
+    assert found == {(report, book) for book in "AB" for report in (
+        "key_risk_indicators", "exposure_by_risk_class", "volume_development", "loan_to_income", "ecl_by_stage", "arrears_stats",
+        "arrears_risk")}
+    # The exposure by risk class adds up to the volume at the cut-off.
+    for book in "AB":
+        rows = pack.where(f"book = '{book}'").select("report", "cut_off", "row").collect()
+        volume, = [json.loads(r.row)["parts"] for r in rows if r.report == "volume_development"
+                   and json.loads(r.row)["pool_cut_off_date"] == str(r.cut_off)]
+        assert volume == sum(json.loads(r.row)["parts"] for r in rows if r.report == "exposure_by_risk_class")

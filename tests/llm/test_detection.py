@@ -61,6 +61,30 @@ def test_common_national_numbers_are_found_one_by_one(spark):
     assert got == {200: "phone:5:17,phone:18:30", 201: "card:4:23", 202: "email:4:35", 203: ""}
 
 
+def test_trees_judge_candidates_of_every_kind(spark):
+    """Precision and recall of the spans beyond the strict patterns, on made-up texts with known personal data."""
+    rng = random.Random(7)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+    part = lambda: str(rng.randint(1, 255))
+    card = lambda: next(c for c in iter(lambda: "4" + digits(15), None) if luhn(c))
+    dotted = lambda c: ".".join(c[i:i + 4] for i in range(0, 16, 4))
+    written = [lambda: f"ann{digits(2)}@mail.example.org", lambda: ".".join(part() for _ in range(4)), card,
+               lambda: f"+1 {digits(3)}-{digits(3)}-{digits(4)}"]
+    hidden = [lambda: f"ann{digits(2)} (at) mail.example (dot) org", lambda: "[.]".join(part() for _ in range(4)), lambda: dotted(card()),
+              lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"]
+    others = [lambda: f"part {digits(10)}", lambda: f"row {digits(2)} {digits(2)} {digits(2)} {digits(3)}", lambda: f"v{digits(1)}.{digits(1)}.{digits(1)}"]
+    texts, want = [], set()
+    for i in range(400):
+        kind, value = i % 4, hidden[i % 4]()
+        start = f"see {written[kind]()} and {rng.choice(others)()} or "
+        texts.append(start + value + " today")
+        want.add((i, f"{personal_data.KINDS[kind]}:{len(start)}:{len(start) + len(value)}"))
+    got = {(r["doc_id"], span) for r in personal_data.find_personal_data(documents(spark, texts)).collect()
+           for span in set(r["spans"].split(",")) - set(strict_spans(texts[r["doc_id"]]).split(","))}
+    assert len(got & want) / len(want) >= 0.95
+    assert len(got & want) / len(got) >= 0.9
+
+
 def test_secrets_follow_constants_to_sensitive_names(spark):
     text = 'K = "q7Rz81LmPx02Vt"\nretries = 3\nDB_PASSWD_VALUE = K\ncolour = "q7Rz81LmPx02Vu"\napi_key: abcdefgh1234\nhash deadbeefdeadbeef'
     start = text.index("q7Rz81LmPx02Vt")

@@ -125,6 +125,19 @@ class Packer:
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
 
 
+def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The documents with the number of ``tokens`` of their texts, without the end token."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("bigint")
+    def count(texts: pd.Series) -> pd.Series:
+        encoder = encoding(spec.value)
+        return pd.Series([len(encoder.encode(text or "", allowed_special="all")) for text in texts], dtype="int64")
+
+    return docs.withColumn("tokens", count("text"))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: the document, the piece's start and length in it and the
     CRC-32 of its ids, the document's tokens, and the piece's sequence and offset."""

@@ -36,7 +36,8 @@ ORDER = 4
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
-CALIBRATION_ROWS = 4_000  # training documents that set the score's scale and the acceptance limits
+LEFT_OUT_OF = 20  # the scale of scores and the acceptance limits come from one document in so many,
+CALIBRATION_ROWS = 4_000  # at most this many, judged by models that have not seen them
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,14 +56,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def ngram_counts(training: DataFrame) -> pd.DataFrame:
-    """``lang``, ``gram`` and ``n`` of the character n-grams of order ``ORDER``."""
-    words = (training.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+", -1)).alias("word"))
-             .where("word != ''").groupBy("lang", "word").count())
+def ngram_counts(training: DataFrame, left_out: Column | None = None) -> pd.DataFrame:
+    """``lang``, ``gram`` and ``n`` of the character n-grams of order ``ORDER``, and how
+    many are ``seen`` outside the documents for which ``left_out`` holds."""
+    out = F.lit(False) if left_out is None else left_out
+    words = (training.select("lang", out.alias("out"), F.explode(F.split(F.lower("text"), r"[^\p{L}]+", -1)).alias("word"))
+             .where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count"), F.count_if(~F.col("out")).alias("seen")))
     padded = F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END))
     places = F.sequence(F.lit(1), F.length("word") + 1)
-    return (words.select("lang", "count", padded.alias("padded"), F.explode(places).alias("at"))
-            .groupBy("lang", F.expr(f"substring(padded, at, {ORDER})").alias("gram")).agg(F.sum("count").alias("n"))
+    return (words.select("lang", "count", "seen", padded.alias("padded"), F.explode(places).alias("at"))
+            .groupBy("lang", F.expr(f"substring(padded, at, {ORDER})").alias("gram")).agg(F.sum("count").alias("n"), F.sum("seen").alias("seen"))
             .toPandas())
 
 
@@ -183,13 +186,9 @@ class Scorer:
         return -total[:-1] / total[-1]
 
 
-def calibrate(models: Models, sample: pd.DataFrame) -> None:
-    """Set the scale that makes scores probabilities, and each language's limit."""
-    scorer = Scorer(models)
-    scored = [(e, models.langs.index(lang)) for text, lang in zip(sample["text"], sample["lang"])
-              if (e := scorer(text)) is not None]
-    entropy = np.array([e for e, _ in scored]).reshape(-1, len(models.langs))
-    truth = np.array([t for _, t in scored], int)
+def calibrate(models: Models, entropy: np.ndarray, truth: np.ndarray) -> None:
+    """Set the scale that makes scores probabilities, and each language's limit, from the
+    cross-entropies of documents and the places of their languages."""
     models.limits = np.array([np.quantile(entropy[truth == i, i], ACCEPTED_SHARE) if (truth == i).any() else np.inf
                               for i in range(len(models.langs))])
     if len(truth):
@@ -199,15 +198,34 @@ def calibrate(models: Models, sample: pd.DataFrame) -> None:
         models.scale = float(min(np.geomspace(0.5, 200, 40), key=loss))
 
 
+def cross_entropies(docs: DataFrame, models: Models) -> tuple[np.ndarray, np.ndarray]:
+    """Per document with a letter and a language of the models: its cross-entropies, and its language's place."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            scored = [(shared.value.langs.index(lang), e) for lang, text in zip(batch["lang"], batch["text"]) if (e := scorer(text)) is not None]
+            yield pd.DataFrame(scored, columns=["truth", "entropy"])
+
+    known = docs.where(F.col("lang").isin(models.langs)).select("lang", "text")
+    found = known.mapInPandas(run, "truth int, entropy array<double>").toPandas()
+    return np.array(found["entropy"].tolist()).reshape(-1, len(models.langs)), found["truth"].to_numpy(int)
+
+
 def fitted_models(docs: DataFrame) -> Models:
     """Models from the documents that have a language and are not held out."""
     training = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    models = train(ngram_counts(training.select("lang", "text")))
+    left_out = F.pmod(F.xxhash64("doc_id"), F.lit(LEFT_OUT_OF)) == 0
+    counts = ngram_counts(training, left_out)
+    models = train(counts)
     if models.langs:
-        sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(CALIBRATION_ROWS)
+        sample = training.where(left_out).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(CALIBRATION_ROWS)
         # At most CALIBRATION_ROWS identifiers, so every task can hold them.
-        texts = training.join(F.broadcast(sample.distinct()), "doc_id").select("lang", "text")
-        calibrate(models, texts.toPandas())
+        unseen = training.join(F.broadcast(sample.distinct()), "doc_id")
+        judges = train(counts.assign(n=counts["seen"])[counts["seen"] > 0])
+        entropy, truth = cross_entropies(unseen, judges) if judges.langs == models.langs else cross_entropies(unseen, models)
+        calibrate(models, entropy, truth)
     return models
 
 

@@ -36,7 +36,7 @@ ORDER = 4
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
-LEFT_OUT_OF = 20  # the scale of scores and the acceptance limits come from one document in so many,
+LEFT_OUT_OF = 4  # the scale of scores and the acceptance limits come from one document in so many,
 CALIBRATION_ROWS = 4_000  # at most this many, judged by models that have not seen them
 ACCEPTED_SHARE = 0.995
 UNKNOWN = "und"

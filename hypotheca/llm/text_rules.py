@@ -2,10 +2,11 @@
 
 Two fixed rules reject texts that are too short or repeat themselves. An isolation
 forest judges the rest: trees split the statistics at random places, and a document
-that a few splits set apart from the others is unusual. The forest and the limit on its
-score come from at most ``TRAINING_ROWS`` labelled documents; the limit is the one that
-tells poor from good documents best while it rejects no more than ``GOOD_REJECTED`` of
-the good ones. Every document is then scored by its whole text.
+that a few splits set apart from the others is unusual. Each tree grows from a few random
+documents, as the method asks, drawn from all labelled ones. The limit on the score is
+set on all labelled documents: it is the one that tells poor from good documents best
+while it rejects no more than ``GOOD_REJECTED`` of the good ones. Every document is
+measured once, by its whole text, and the statistics are stored for the steps after.
 
 Words are runs of characters other than ASCII white space.
 
@@ -26,14 +27,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypotheca.sources.sinks import materialize
 from hypotheca.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of the words
 GOOD_REJECTED = 0.01
 TREES = 200
 TREE_ROWS = 256
+SCORE_STEPS = 10_000  # scores count in steps, so that those of any number of documents fit a short table
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -129,14 +131,16 @@ def grow(x: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS) -> Fores
     return Forest(feature, value, max(float(_usual_depth(np.array(size))), 1.0))
 
 
-def calibrated_limit(scores: np.ndarray, good: np.ndarray, good_rejected: float = GOOD_REJECTED) -> float:
+def calibrated_limit(scores: np.ndarray, good: np.ndarray, good_rejected: float = GOOD_REJECTED,
+                     documents: np.ndarray | None = None) -> float:
     """The score from which documents are rejected: of the limits that reject at most
-    ``good_rejected`` of the good ones, that which tells both kinds apart best."""
+    ``good_rejected`` of the good ones, that which tells both kinds apart best.
+    ``documents`` says how many each entry stands for (default: one)."""
     if good.all() or not good.any():
         return np.inf
     order = np.argsort(-scores, kind="stable")
-    scores, good = scores[order], good[order]
-    lost, caught = np.cumsum(good) / good.sum(), np.cumsum(~good) / (~good).sum()
+    scores, good, times = scores[order], good[order], np.ones(len(scores)) if documents is None else documents[order]
+    lost, caught = np.cumsum(good * times) / (good * times).sum(), np.cumsum(~good * times) / (~good * times).sum()
     whole = np.r_[scores[1:] < scores[:-1], True] & (lost <= good_rejected)
     if not whole.any():
         return np.inf
@@ -144,42 +148,64 @@ def calibrated_limit(scores: np.ndarray, good: np.ndarray, good_rejected: float
     return float(scores[best]) if caught[best] > lost[best] else np.inf
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[Forest | None, float]:
-    """Forest and score limit from labelled documents (``labels``: ``doc_id``, ``quality``)."""
-    sample = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def measured(docs: DataFrame) -> DataFrame:
+    """Per document: its counts, and in ``x`` what the forest looks at."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "x": list(_table(batch["text"])[:, len(COUNTS):])})
+            table = _table(batch["text"])
+            out = pd.DataFrame(table[:, :len(COUNTS)].astype("int64"), columns=COUNTS)
+            yield out.assign(doc_id=batch["doc_id"], x=list(table[:, len(COUNTS):]))
+
+    counts = ", ".join(f"{c} bigint" for c in COUNTS)
+    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, f"doc_id string, {counts}, x array<double>")
+            .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+
+
+def _steps(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * SCORE_STEPS)
 
-    # The sample has at most TRAINING_ROWS rows, so every task can hold it.
-    known = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
-             .mapInPandas(measure, "quality int, x array<double>").toPandas())
-    if known.empty:
+
+def fit(table: DataFrame, labels: DataFrame) -> tuple[Forest | None, float]:
+    """Forest and limit, in steps of its score, from all labelled documents.
+
+    ``table`` has the documents as ``measured``, ``labels`` their ``doc_id`` and ``quality``."""
+    quality = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = materialize(table.select("doc_id", "x").join(quality, "doc_id"), "labelled_documents")
+    rows = known.count()
+    if not rows:
+        return None, np.inf
+    # Random rows for all trees; their number does not grow with that of the documents.
+    share = min(1.0, TREES * TREE_ROWS / rows)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 31)) <= int(share * 2 ** 31)).select("x").toPandas()
+    if drawn.empty:
         return None, np.inf
-    x = np.stack(known["x"])
-    order = np.lexsort((*x.T, known["quality"]))  # the same forest whatever the order of arrival
-    x, good = x[order], known["quality"].to_numpy()[order] > 0
-    forest = grow(x)
-    return forest, calibrated_limit(forest.scores(x), good)
+    x = np.stack(drawn["x"])
+    forest = grow(x[np.lexsort(x.T)])  # the same forest whatever the order of arrival
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"step": _steps(forest.scores(np.stack(batch["x"]))), "good": batch["quality"] > 0})
+
+    steps = (known.select("quality", "x").mapInPandas(score, "step double, good boolean").groupBy("step", "good")
+             .agg(F.count(F.lit(1)).alias("documents")).toPandas())
+    return forest, calibrated_limit(steps["step"].to_numpy(), steps["good"].to_numpy(bool), documents=steps["documents"].to_numpy())
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: its counts, ``base_failed`` by the fixed rules, ``unusual`` (the forest's score) and ``kept``."""
-    forest, limit = fit(docs, labels)
+    table = materialize(measured(docs), "text_statistics")
+    forest, limit = fit(table, labels)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            table = _table(batch["text"])
-            out = pd.DataFrame(table[:, :len(COUNTS)].astype("int64"), columns=COUNTS)
-            score = forest.scores(table[:, len(COUNTS):]) if forest and len(table) else np.zeros(len(table))
-            failed = (out["n_words"] < LEAST_WORDS) | (100 * out["n_repeat_words"] > MOST_REPEATED * out["n_words"])
-            yield out.assign(doc_id=batch["doc_id"], base_failed=failed, unusual=score, kept=~failed & (score < limit))
+            score = forest.scores(np.stack(batch["x"])) if forest and len(batch) else np.zeros(len(batch))
+            failed = (batch["n_words"] < LEAST_WORDS) | (100 * batch["n_repeat_words"] > MOST_REPEATED * batch["n_words"])
+            yield batch[["doc_id", *COUNTS]].assign(base_failed=failed, unusual=score, kept=~failed & (_steps(score) < limit))
 
     counts = ", ".join(f"{c} bigint" for c in COUNTS)
-    # Identifiers travel as text, as pandas would turn large ones beside a null into floating point.
-    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return (table.withColumn("doc_id", F.col("doc_id").cast("string"))
             .mapInPandas(run, f"doc_id string, {counts}, base_failed boolean, kept boolean, unusual double")
             .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
 

@@ -9,6 +9,7 @@ import random
 import re
 from functools import cache
 
+import numpy as np
 import pytest
 
 from hypotheca.llm import conversations, hard_negatives, text_rules
@@ -95,6 +96,14 @@ def test_forest_rejects_unusual_texts_that_it_has_not_seen_labelled(spark):
     assert sum(not k for k, q in new if not q) >= 0.9 * sum(not q for _, q in new)
 
 
+def test_limit_counts_every_labelled_document():
+    scores, good = np.array([0.9, 0.8, 0.7]), np.array([False, True, False])
+    # The good documents at 0.8 are one in a hundred of all good ones, or more.
+    steps, kinds = np.r_[scores, 0.1], np.r_[good, True]
+    assert text_rules.calibrated_limit(steps, kinds, documents=np.array([10, 1, 50, 99])) == 0.7
+    assert text_rules.calibrated_limit(steps, kinds, documents=np.array([10, 2, 50, 98])) == 0.9
+
+
 # ---------------------------------------------------------------- conversations
 
 def plain_repair(rows):

@@ -103,8 +103,14 @@ def code_domain(esma_loans: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(ecb_raw: DataFrame) -> DataFrame:
-    """Keys of the raw tape delivered more than once, with copies and distinct versions."""
-    versions = ecb_raw.groupBy(*ecb_raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Keys of the raw tape delivered more than once, with copies and distinct versions.
+
+    Versions are told apart by the SHA-256 of their text, so whole rows are not moved."""
+    keys = ["pool_cut_off_date", "loan_identifier"]
+    text = [c for c, kind in ecb_raw.dtypes if kind == "string" and c not in keys]
+    others = [c for c in ecb_raw.columns if c not in [*keys, *text]]
+    content = F.unhex(F.sha2(F.to_json(F.struct(*text)), 256)).alias("_content")
+    versions = ecb_raw.select(*keys, *others, content).groupBy(*keys, *others, "_content").agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("pool_cut_off_date", "loan_identifier")
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") > 1))

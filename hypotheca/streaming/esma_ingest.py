@@ -24,7 +24,7 @@ from hypotheca.operators.relational import latest_per_key
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_book, file_cut_off, file_pool
 from hypotheca.sources.sinks import materialize, replace_partitions
-from hypotheca.sources.tables import ESMA_TIE_ORDER
+from hypotheca.sources.tables import ESMA_TIE_ORDER, up_to_last
 
 ESMA_LOAN_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ["loan_identifier", *ESMA_TIE_ORDER]]
@@ -49,15 +49,18 @@ def _upsert_batch(target: str, quarantine: str):
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
         good = batch.where(F.coalesce(_fits(batch), F.lit(False)))
         book = F.when(file_book("etl_source_file") == "B", F.lit("B")).otherwise(F.lit("A"))
-        shaped = latest_per_key(good, KEY).select(
+        # Columns after the last stored one can't change what is stored.
+        read = good.select("loan_identifier", *up_to_last(ESMA_TIE_ORDER, OUTPUT_COLUMNS), "etl_updated")
+        shaped = latest_per_key(read, KEY).select(
             "etl_source_file", "loan_identifier", book.alias("book"), file_cut_off("etl_source_file").alias("cut_off"),
             file_pool("etl_source_file").alias("pool"), "borrower_identifier", "current_balance", "arrears_balance",
             "account_status", "etl_updated")
         files = shaped.select("etl_source_file").distinct()
         held = ingested_records(batch.sparkSession, target).join(files, "etl_source_file", "left_semi")
         merged = latest_per_key(shaped.unionByName(held), KEY)
-        # Stored apart first: the target can't be read and replaced in one step.
-        replace_partitions(materialize(merged, "ingest_batch"), target, "etl_source_file")
+        # Stored apart first: the target can't be read and replaced in one step. Tasks sort their rows by file
+        # to write them, so they get shares of a bounded size.
+        replace_partitions(materialize(merged, "ingest_batch").hint("rebalance", "etl_source_file"), target, "etl_source_file")
     return run
 
 

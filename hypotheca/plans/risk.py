@@ -10,6 +10,7 @@ after a size check, with a shuffle join past the limit.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import arrears, exposure, ifrs9, macro, tapes
 from hypotheca.plans.params import as_date
+from hypotheca.sources.files import file_cut_off
+from hypotheca.sources.sinks import materialize
 from hypotheca.sources.tables import Tables
 
 SCENARIOS = ["down", "neu", "up"]
@@ -216,17 +219,18 @@ RISK_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "
 
 def risk_run(tape: DataFrame, history: DataFrame, labels: DataFrame, series: DataFrame, params: DataFrame,
              grids: DataFrame, cut_off, profile: BookProfile, vintage=None,
-             forced: DataFrame | None = None) -> DataFrame:
+             forced: DataFrame | None = None, with_columns: Sequence[str] = ()) -> DataFrame:
     """The monthly risk steps of one book at one cut-off, or at every cut-off
     of the history when ``cut_off`` is ``None``, as one plan. Each cut-off reads the
-    macro vintage that was the latest then, unless a ``vintage`` is given."""
+    macro vintage that was the latest then, unless a ``vintage`` is given.
+    ``with_columns`` names columns of the tape to return as well."""
     factors = macro.macro_factors(macro.macro_features(series, vintage), params, profile.book)
     if vintage is None:
         factors = macro.factors_as_known(factors, profile.macro_lag_months)
     inputs = model_inputs(tape, history, cut_off, profile)
     ff = foreclosure_frequency(inputs, grids, labels, profile, forced)
     pd = point_in_time_pd(ff, factors, portfolio_parameters(params, profile.book), profile)
-    return risk_table(pd, grids).select(*RISK_COLUMNS)
+    return risk_table(pd, grids).select(*RISK_COLUMNS, *with_columns)
 
 
 def portfolio_stats(risk: DataFrame, params: DataFrame, book: str) -> DataFrame:
@@ -286,31 +290,29 @@ def scenario_divergence(risk: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def book_a_inputs(spark: SparkSession, data_dir: str, cut_off=None):
+def book_a_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
+    """Book A's risk steps at a cut-off (default: the latest delivered).
+
+    Only the arrears states need the months before; they read the tape's few columns on
+    exposures. The whole rows of the cut-off are typed once and stored, as several steps read them."""
     t = Tables(spark, data_dir)
-    tape = tapes.book_a_tape(t.ecb_tape_raw)
     d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(t.ecb_tape_raw)
-    return t, tape, d
-
-
-def book_a_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    t, tape, d = book_a_inputs(spark, data_dir, cut_off)
-    labels = exposure.energy_label_from_property(tape, d)
-    return risk_run(tape, arrears.arrears_history(tape), labels, t.macro_series, t.model_parameters, t.ff_lookup,
-                    d, BOOK_A)
+    month = materialize(tapes.book_a_tape(t.ecb_tape_raw).where(F.col("pool_cut_off_date") == F.lit(d)), "book_a_month")
+    exposures = materialize(tapes.book_a_tape(t.ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS), "book_a_exposures")
+    return risk_run(month, arrears.arrears_history(exposures), exposure.energy_label_from_property(month, d), t.macro_series,
+                    t.model_parameters, t.ff_lookup, d, BOOK_A)
 
 
 def book_b_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     """Book B's risk steps on its ESMA deliveries converted to the ECB layout."""
     from hypotheca.plans import controls
     t = Tables(spark, data_dir)
-    tape = tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw)
-    recs = tapes.book_b_records(t.esma_loans_raw)
     d = as_date(cut_off) if cut_off else tapes.latest_book_b_cut_off(t.esma_loans_raw)
-    labels = controls.energy_label_from_register(recs, t.source_collateral, d)
-    hist = arrears.book_b_arrears_history(t.esma_loans_raw)
-    return risk_run(tape, hist, labels, t.macro_series, t.model_parameters, t.ff_lookup, d, BOOK_B,
-                    forced=t.forced_defaults)
+    delivered = file_cut_off("etl_source_file") == F.lit(d)
+    month = materialize(tapes.esma_to_ecb(t.esma_loans_raw.where(delivered), t.esma_collateral_raw.where(delivered)), "book_b_month")
+    labels = controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral, d)
+    return risk_run(month, arrears.book_b_arrears_history(t.esma_loans_raw), labels, t.macro_series, t.model_parameters, t.ff_lookup,
+                    d, BOOK_B, forced=t.forced_defaults)
 
 
 def foreclosure_frequency_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
@@ -354,11 +356,16 @@ def scenario_divergence_job(spark: SparkSession, data_dir: str, cut_off=None) ->
     return scenario_divergence(book_a_risk(spark, data_dir, cut_off))
 
 
+def _book_a_stats(spark: SparkSession, data_dir: str, cut_off) -> DataFrame:
+    # The statistics read the risk table several times, so it is stored first.
+    parts = materialize(book_a_risk(spark, data_dir, cut_off), "book_a_risk")
+    return portfolio_stats(parts, Tables(spark, data_dir).model_parameters, "A")
+
+
 def portfolio_stats_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return portfolio_stats(book_a_risk(spark, data_dir, cut_off), t.model_parameters, "A")
+    return _book_a_stats(spark, data_dir, cut_off)
 
 
 def portfolio_summary_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
-    t, tape, d = book_a_inputs(spark, data_dir, cut_off)
-    return portfolio_summary(portfolio_stats(book_a_risk(spark, data_dir, d), t.model_parameters, "A"), d)
+    d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw)
+    return portfolio_summary(_book_a_stats(spark, data_dir, d), d)

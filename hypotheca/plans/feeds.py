@@ -1,7 +1,8 @@
 """ECL under the full risk model, the finance and regulatory feeds, the
 investor loan tape, key risk indicators and the monthly provision run.
 
-The risk model runs over every cut-off of the history in one plan; the IFRS 9
+The risk model runs over every cut-off of the history in one plan, or over one
+month and each part's first month, whose PD staging compares with; the IFRS 9
 steps (rate backfill, initial recognition, staging with reasons, point and
 lifetime ECL) are the ones in ``ifrs9`` applied to the model's PD and
 scenario-weighted LGD.
@@ -46,43 +47,64 @@ class Book(NamedTuple):
 def load_book(t: Tables, book: str) -> Book:
     """Type a book's deliveries and work out its arrears states, both stored for the steps that follow."""
     if book == "A":
-        tape = materialize(tapes.book_a_tape(t.ecb_tape_raw), "book_a_tape")
+        tape = materialize(with_part_history(tapes.book_a_tape(t.ecb_tape_raw)), "book_a_tape")
         return Book(risk.BOOK_A, tape, materialize(arrears.arrears_history(tape), "book_a_arrears"),
                     exposure.energy_label_from_property(tape))
-    return Book(risk.BOOK_B, materialize(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw), "book_b_tape"),
+    tape = materialize(with_part_history(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw)), "book_b_tape")
+    return Book(risk.BOOK_B, tape,
                 materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears"),
                 controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral))
 
 
-def model_history(t: Tables, book: Book) -> DataFrame:
-    """The full risk model of one book at every delivered cut-off."""
+def load_books(t: Tables) -> dict[str, Book]:
+    return {name: load_book(t, name) for name in ("A", "B")}
+
+
+# What a month's provision needs of the part's other months.
+PART_HISTORY = ["is_first_month", "first_known_rate", "arrears_lag_1"]
+
+
+def with_part_history(tape: DataFrame) -> DataFrame:
+    """The tape with ``PART_HISTORY``: whether a row is the part's first active one, the part's
+    earliest known rate, and the arrears of its active row before."""
+    part = Window.partitionBy("loan_identifier")
+    before = part.orderBy("pool_cut_off_date").rowsBetween(Window.unboundedPreceding, -1)
+    active = tapes.is_active()
+    month, rate = F.col("pool_cut_off_date"), F.col("current_interest_rate")
+    return tape.withColumns({
+        "is_first_month": active & F.struct(month.alias("m")).eqNullSafe(F.min(F.when(active, F.struct(month.alias("m")))).over(part)),
+        "first_known_rate": F.min(F.when(active & rate.isNotNull(), F.struct(month.alias("m"), rate.alias("r")))).over(part)["r"],
+        "arrears_lag_1": F.last(F.when(active, F.struct(F.col("arrears_balance").alias("a"))), ignorenulls=True).over(before)["a"]})
+
+
+def model_history(t: Tables, book: Book, month=None) -> DataFrame:
+    """The full risk model of one book at every delivered cut-off, or at the cut-off
+    ``month`` and in each part's first month."""
     name = book.rules.book
     r = risk.risk_run(book.tape, book.arrears, book.labels, t.macro_series, t.model_parameters, t.ff_lookup, None, book.rules,
-                      forced=None if name == "A" else t.forced_defaults)
-    extra = book.tape.select("pool_cut_off_date", "loan_identifier", "date_of_loan_maturity", "number_months_in_arrears",
-                             "arrears_balance", "current_balance", "pool_identifier", *TAPE_DRIVERS)
-    out = r.join(extra, ["pool_cut_off_date", "loan_identifier"], "left").withColumn("book", F.lit(name))
-    return materialize(out, f"book_{name.lower()}_risk")
+                      forced=None if name == "A" else t.forced_defaults,
+                      with_columns=["date_of_loan_maturity", "number_months_in_arrears", "arrears_balance", "current_balance",
+                                    "pool_identifier", *TAPE_DRIVERS, *PART_HISTORY])
+    if month is not None:
+        # Borrowers' totals still span all their parts; the filter only reaches the rows that they are joined to.
+        r = r.where(F.col("is_first_month") | (F.col("pool_cut_off_date") == F.lit(as_date(month))))
+    return materialize(r.withColumn("book", F.lit(name)), f"book_{name.lower()}_risk")
 
 
 def model_records(history: DataFrame) -> DataFrame:
     """The model history in the shape the IFRS 9 steps read, with each part's
     missing rate backfilled from its earliest known rate."""
     pay = F.create_map(*[x for k, v in PAYMENT_CODES.items() for x in (F.lit(k), F.lit(v))])
-    first_rate = (history.where(F.col("current_interest_rate").isNotNull()).groupBy("loan_identifier")
-                  .agg(F.min(F.struct("pool_cut_off_date", "current_interest_rate"))["current_interest_rate"]
-                       .alias("_first_rate")))
-    h = history.join(first_rate, "loan_identifier", "left")
-    return h.select(
+    return history.select(
         "book", "loan_identifier", "borrower_identifier", F.col("pool_cut_off_date").alias("cut_off"),
         F.col("pool_identifier").alias("pool"),
         F.when(F.col("account_status") == 3, F.lit("DFLT")).otherwise(F.col("account_status").cast("string"))
         .alias("account_status"),
         F.try_element_at(pay, F.col("payment_type")).alias("payment_type"),
         F.col("number_months_in_arrears").cast("double").alias("mpd"),
-        F.col("arrears_balance").alias("arrears"),
+        F.col("arrears_balance").alias("arrears"), "arrears_lag_1",
         F.col("net_balance").alias("current_balance"), F.lit(0.0).alias("deposit_amount"),
-        F.coalesce(F.col("current_interest_rate"), F.col("_first_rate")).alias("rate"),
+        F.coalesce(F.col("current_interest_rate"), F.col("first_known_rate")).alias("rate"),
         F.col("date_of_loan_maturity").alias("maturity"),
         F.col("pd_pit").alias("pd"), F.col("lgd_weighted").alias("lgd_w"), "undrawn", "rating_class",
         F.col("current_balance").alias("gross_balance"))
@@ -217,8 +239,8 @@ def stacked(tables: dict[str, DataFrame], name: str, date: str, key: str) -> Dat
 
 # ---------------------------------------------------------------- jobs
 
-def model_histories(t: Tables) -> DataFrame:
-    return model_history(t, load_book(t, "A")).unionByName(model_history(t, load_book(t, "B")))
+def model_histories(t: Tables, books: dict[str, Book], month=None) -> DataFrame:
+    return model_history(t, books["A"], month).unionByName(model_history(t, books["B"], month))
 
 
 def ecl_of(t: Tables, history: DataFrame) -> DataFrame:
@@ -227,15 +249,15 @@ def ecl_of(t: Tables, history: DataFrame) -> DataFrame:
                                 ifrs9.insurance_register(t.insurance_sheets))
 
 
-def ecl_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return materialize(ecl_of(t, model_histories(t)), "ecl_history")
+def arrears_histories(books: dict[str, Book]) -> DataFrame:
+    """Monthly arrears states of both books, for their borrowers' default dates."""
+    return books["A"].arrears.unionByName(books["B"].arrears)
 
 
-def arrears_histories(t: Tables) -> DataFrame:
-    """Monthly arrears states of both books, for their borrowers' default dates."""
-    book_a = tapes.book_a_tape(t.ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS)
-    return arrears.arrears_history(book_a).unionByName(arrears.book_b_arrears_history(t.esma_loans_raw))
+def month_feed(t: Tables, history: DataFrame, report_date) -> DataFrame:
+    """The finance feed of a report date from a model history that has its month, stored as the regulatory feed reads it too."""
+    ecl = ecl_of(t, history).where(F.col("cut_off") == F.lit(month_end(report_date, -1)))
+    return finance_feed(materialize(ecl, "ecl_at_cut_off"), report_date, t.pool_entities)
 
 
 def _report_date(spark, data_dir, report_date):
@@ -247,27 +269,31 @@ def _report_date(spark, data_dir, report_date):
 
 
 def expected_credit_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ecl_history(spark, data_dir).select("book", "cut_off", "loan_identifier", "borrower_identifier", "stage",
-                                               "reason", "pd", "lgd_w", "ead", "ecl")
+    t = Tables(spark, data_dir)
+    return ecl_of(t, model_histories(t, load_books(t))).select("book", "cut_off", "loan_identifier", "borrower_identifier", "stage",
+                                                               "reason", "pd", "lgd_w", "ead", "ecl")
 
 
 def finance_feed_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """The feed reported the month after the latest cut-off (or at a given date)."""
     rd = _report_date(spark, data_dir, report_date)
-    return finance_feed(ecl_history(spark, data_dir), rd, Tables(spark, data_dir).pool_entities)
+    t = Tables(spark, data_dir)
+    return month_feed(t, model_histories(t, load_books(t), month_end(rd, -1)), rd)
 
 
 def regulatory_feed_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    return regulatory_feed(finance_feed(ecl_history(spark, data_dir), rd, t.pool_entities), arrears_histories(t))
+    books = load_books(t)
+    return regulatory_feed(month_feed(t, model_histories(t, books, month_end(rd, -1)), rd), arrears_histories(books))
 
 
 def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist = model_histories(t)
-    reg = regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities), arrears_histories(t))
+    books = load_books(t)
+    hist = model_histories(t, books, month_end(rd, -1))
+    reg = regulatory_feed(month_feed(t, hist, rd), arrears_histories(books))
     series = t.macro_series
     return loan_tape(reg, macro.macro_triggers(series, latest_value(series, "scenario_date")), hist)
 
@@ -275,17 +301,19 @@ def monthly_loan_tape_build_job(spark: SparkSession, data_dir: str, report_date=
 def kri_report_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    hist = model_histories(t)
-    return kri_report(regulatory_feed(finance_feed(ecl_of(t, hist), rd, t.pool_entities)), hist)
+    hist = model_histories(t, load_books(t), month_end(rd, -1))
+    return kri_report(regulatory_feed(month_feed(t, hist, rd)), hist)
 
 
 def monthly_provision_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
     """The month-end run: macro features, both books' tapes, arrears, risk,
     staging and ECL, ending in both feeds of the report date, stacked as (feed,
     report date, instrument, JSON row)."""
+    rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    feed = finance_feed(ecl_history(spark, data_dir), _report_date(spark, data_dir, report_date), t.pool_entities)
-    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(t))}, "feed", "reportdate", "instrument_id")
+    books = load_books(t)
+    feed = month_feed(t, model_histories(t, books, month_end(rd, -1)), rd)
+    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(books))}, "feed", "reportdate", "instrument_id")
 
 
 def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -> DataFrame:
@@ -294,21 +322,22 @@ def provision_v2_run_job(spark: SparkSession, data_dir: str, report_date=None) -
     (section, report date, instrument, JSON row)."""
     rd = _report_date(spark, data_dir, report_date)
     t = Tables(spark, data_dir)
-    history = model_histories(t)
-    # The initial PD is that of a part's first month, so the whole history is staged before the month is picked.
-    ecl = materialize(ecl_of(t, history), "ecl_history")
+    books = load_books(t)
+    month = month_end(rd, -1)
+    history = model_histories(t, books, month)
+    at = F.col("cut_off") == F.lit(month)
+    ecl = materialize(ecl_of(t, history).where(at), "ecl_at_cut_off")
     feed = finance_feed(ecl, rd, t.pool_entities)
-    at = F.col("cut_off") == F.lit(month_end(rd, -1))
-    comparison = compare_rule_sets(original_credit_loss(model_records(history)).where(at), ecl.where(at)).withColumnRenamed(
+    comparison = compare_rule_sets(original_credit_loss(model_records(history)).where(at), ecl).withColumnRenamed(
         "loan_identifier", "instrument_id").withColumn("reportdate", F.lit(rd))
-    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(t)), "comparison": comparison},
+    return stacked({"finance": feed, "regulatory": regulatory_feed(feed, arrears_histories(books)), "comparison": comparison},
                    "section", "reportdate", "instrument_id")
 
 
 def _book_run(t: Tables, book: str, cut_off) -> DataFrame:
     """One book's month: the risk table and ECL per part, and statistics per segment,
     stacked as (step, cut-off, part or segment, JSON row)."""
-    history = model_history(t, load_book(t, book))
+    history = model_history(t, load_book(t, book), cut_off)
     d = F.lit(as_date(cut_off))
     parts = history.where(F.col("pool_cut_off_date") == d).select(*risk.RISK_COLUMNS)
     ecl = original_credit_loss(model_records(history)).where(F.col("cut_off") == d)

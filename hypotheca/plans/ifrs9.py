@@ -177,10 +177,12 @@ def insurance_as_of(register: DataFrame, records: DataFrame, months_back: int) -
 def ifrs9_stage_with_reason(records: DataFrame, forbearance: DataFrame, insurance: DataFrame) -> DataFrame:
     """Later rules with forbearance and insurance evidence, and a reason.
 
-    ``forbearance`` is the raw register, ``insurance`` the cleaned register.
+    ``forbearance`` is the raw register, ``insurance`` the cleaned register. Records that
+    lack months in between bring the arrears of the month before as ``arrears_lag_1``.
     """
-    by_part = Window.partitionBy("loan_identifier").orderBy("cut_off")
-    s = _staging_terms(records).withColumn("arrears_lag_1", F.lag("arrears").over(by_part))
+    s = _staging_terms(records)
+    if "arrears_lag_1" not in s.columns:
+        s = s.withColumn("arrears_lag_1", F.lag("arrears").over(Window.partitionBy("loan_identifier").orderBy("cut_off")))
     s = as_of(s, forbearance, "loan_identifier", "cut_off", "pool_cut_off_date", [
         "etl_updated", "forbearance_date", "borrower_identifier", "eligibility_reason", "forbearance_flag", "forborne_exposure"])
     s = s.withColumn("forbearance_flag", F.col("event.forbearance_flag")).drop("event").join(

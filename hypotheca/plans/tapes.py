@@ -16,7 +16,7 @@ from hypotheca.functions import codes
 from hypotheca.functions.banding import recode
 from hypotheca.functions.parsing import (any_esma_date, day_month_year, ecb_date, ecb_number, ecb_text,
                                          esma_number)
-from hypotheca.operators.relational import latest_per_key
+from hypotheca.operators.relational import greatest_per_key, latest_per_key
 from hypotheca.plans.params import as_date, earliest_value, latest_value
 from hypotheca.session import new_work_dir
 from hypotheca.sources.files import file_cut_off, file_pool, with_file_period
@@ -92,7 +92,9 @@ def book_a_tape(raw: DataFrame, columns=ECB_COLUMNS, seen: Observation | None =
     if seen is not None:
         typed = typed.observe(seen, *[F.count_if(_outcome() == o).alias(o) for o in (UNREADABLE, NO_EXPOSURE, KEPT)])
     typed = typed.where(F.col("_cut_off_ok")).where(_kept()).drop("_cut_off_ok")
-    return latest_per_key(typed, ["pool_cut_off_date", "loan_identifier"]).select(*[c for c in ECB_COLUMNS if c in read])
+    # Dealt by part alone, a part's months stay together: they compress well, and windows over them need no other shuffle.
+    return latest_per_key(typed.repartition("loan_identifier"), ["loan_identifier", "pool_cut_off_date"]).select(
+        *[c for c in ECB_COLUMNS if c in read])
 
 
 UNREADABLE, NO_EXPOSURE, SUPERSEDED, KEPT = "unreadable cut-off", "no exposure", "superseded", "kept"
@@ -131,13 +133,17 @@ def store_book_a_tape(raw: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
+def is_active() -> Column:
+    """Whether a row of the tape is on the books, with a balance."""
+    return F.coalesce((F.col("account_status") != 4) & (F.col("current_balance") != 0), F.lit(False))
+
+
 def active_exposures(tape: DataFrame, cut_off=None) -> DataFrame:
     """Parts on the books at the cut-off (every cut-off when ``None``), with
     the balance net of the undrawn construction deposit. Negative balances stay."""
     if cut_off is not None:
         tape = tape.where(F.col("pool_cut_off_date") == F.lit(as_date(cut_off)))
-    return (tape.where(F.col("account_status").isNotNull()
-                       & (F.col("account_status") != 4) & (F.col("current_balance") != 0))
+    return (tape.where(is_active())
             .withColumns({"gross_balance": F.col("current_balance"),
                           "deposit": F.coalesce(F.col("retained_amount"), F.lit(0.0))})
             .withColumn("net_balance", F.col("gross_balance") - F.col("deposit")))
@@ -147,11 +153,13 @@ ACTIVE_EXPOSURE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_ide
                            "gross_balance", "deposit", "net_balance"]
 
 
-def _records(files: DataFrame, columns, keys: list[str]) -> DataFrame:
+def _records(files: DataFrame, columns, keys: list[str], by_part: bool = True) -> DataFrame:
     """One loan record per key with its file period: the latest load. With
-    ``columns``, no more is read and moved than those and the choice need."""
+    ``columns``, no more is read and moved than those and the choice need. The
+    months of a part stay together, unless ``by_part`` is off."""
     read = ESMA_TIE_ORDER if columns is None else up_to_last(ESMA_TIE_ORDER, [*columns, "etl_source_file"])
-    recs = latest_per_key(with_file_period(files.select("loan_identifier", *read, "etl_updated")), keys)
+    files = with_file_period(files.select("loan_identifier", *read, "etl_updated"))
+    recs = latest_per_key(files.repartition("loan_identifier") if by_part else files, keys)
     return recs if columns is None else recs.select(
         "loan_identifier", *columns, "etl_source_file", "etl_updated", "book", "cut_off", "pool")
 
@@ -200,14 +208,15 @@ ASSEMBLY_COLUMNS = ["cut_off", "pool", "loan_identifier", "property_identifier",
                     "current_loan_to_value", "type_of_guarantee_provider"]
 
 
-def esma_loan_records(esma_loans: DataFrame, columns=None) -> DataFrame:
+def esma_loan_records(esma_loans: DataFrame, columns=None, by_part: bool = False) -> DataFrame:
     """All ESMA loan records with file period, latest per (part, cut-off, pool)."""
-    return _records(esma_loans, columns, ["loan_identifier", "cut_off", "pool"])
+    return _records(esma_loans, columns, ["loan_identifier", "cut_off", "pool"], by_part)
 
 
-def esma_collateral_records(esma_collateral: DataFrame) -> DataFrame:
-    """ESMA collateral records with file period; identical rows count once."""
-    return with_file_period(esma_collateral.distinct())
+def esma_collateral_records(esma_collateral: DataFrame, *dealt_by: str) -> DataFrame:
+    """ESMA collateral records with file period; identical rows count once. The shuffle
+    that finds them serves what follows when it is by the same keys, ``dealt_by``."""
+    return with_file_period(esma_collateral).repartition(*(dealt_by or ["loan_identifier", "cut_off", "pool"])).distinct()
 
 
 def esma_tape_assembly(esma_loans: DataFrame, esma_collateral: DataFrame, full: bool = False) -> DataFrame:
@@ -241,7 +250,7 @@ def collateral_per_part(esma_collateral: DataFrame) -> DataFrame:
     the lowest identifier."""
     dates = ["valuation_date", "current_valuation_date"]
     described = [*PROPERTY_CODES, *dates]
-    rows = esma_collateral_records(esma_collateral).select(
+    rows = esma_collateral_records(esma_collateral, "loan_identifier").select(
         "loan_identifier", "cut_off", "pool", "property_identifier",
         *[esma_number(c).alias(c) for c in ("valuation_amount", "current_valuation_amount", "original_loan_to_value",
                                             "current_loan_to_value")],
@@ -264,10 +273,15 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
     it: of a part in several pools, the record loaded last counts. Records without
     collateral or a pool-addition date are dropped."""
     files = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
-    loans = esma_loan_records(files).where(any_esma_date("pool_additional_date").isNotNull())
-    delivered = loans.join(collateral_per_part(esma_collateral), ["loan_identifier", "cut_off", "pool"], "inner")
-    held = [c for c in delivered.columns if c not in ("loan_identifier", "cut_off", *ESMA_TIE_ORDER)]
-    t = latest_per_key(delivered.select("loan_identifier", "cut_off", *ESMA_TIE_ORDER, *held), ["loan_identifier", "cut_off"])
+    loans = esma_loan_records(files, by_part=True).where(any_esma_date("pool_additional_date").isNotNull())
+    # A part has one delivery a month and pool, so they fit one map; then everything here needs each table dealt once, by part.
+    delivery = F.struct("cut_off", "pool")
+    collateral = collateral_per_part(esma_collateral).where(F.col("cut_off").isNotNull() & F.col("pool").isNotNull())
+    held = [c for c in collateral.columns if c not in ("loan_identifier", "cut_off", "pool")]
+    per_part = collateral.groupBy("loan_identifier").agg(
+        F.map_from_entries(F.collect_list(F.struct(delivery.alias("delivery"), F.struct(*held).alias("held")))).alias("_collateral"))
+    delivered = (loans.join(per_part, "loan_identifier").withColumn("_held", F.try_element_at("_collateral", delivery))
+                 .where(F.col("_held").isNotNull()).select(*loans.columns, "_held.*"))
     rate, arrears = esma_number("current_interest_rate"), esma_number("arrears_balance")
     converted = {
         "pool_cut_off_date": F.col("cut_off"), "pool_identifier": F.col("pool"),
@@ -295,7 +309,11 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
                          "income_verification_for_primary_income": codes.INCOME_VERIFICATION,
                          "income_verification_for_secondary_income": codes.INCOME_VERIFICATION}.items():
         converted[c] = recode(F.col(c), code_list)
-    return t.select(*[converted.get(c, F.col(c)).alias(c) for c in [*ECB_COLUMNS, *BOOK_B_EXTRA_COLUMNS]])
+    columns = [*ECB_COLUMNS, *BOOK_B_EXTRA_COLUMNS]
+    # Records of one part and month differ in their pool, so in their file: load time and file put them in order.
+    typed = delivered.select("etl_updated", "etl_source_file", *[converted.get(c, F.col(c)).alias(c) for c in columns])
+    return greatest_per_key(typed, ["loan_identifier", "pool_cut_off_date"],
+                            [F.col("etl_updated"), F.col("etl_source_file")]).select(*columns)
 
 
 def book_a_esma_tape(esma_loans: DataFrame, esma_collateral: DataFrame, *as_delivered: str) -> DataFrame:

@@ -114,3 +114,15 @@ def test_the_quarterly_pack_reports_on_both_books(spark):
         volume, = [json.loads(r.row)["parts"] for r in rows if r.report == "volume_development"
                    and json.loads(r.row)["pool_cut_off_date"] == str(r.cut_off)]
         assert volume == sum(json.loads(r.row)["parts"] for r in rows if r.report == "exposure_by_risk_class")
+
+
+def test_a_month_knows_what_staging_needs_of_earlier_months(spark):
+    months = [dt.date(2026, m, 28) for m in range(1, 6)]
+    # The part is off the books in its first month and in its fourth.
+    rows = [("1-1", months[0], 4, 100.0, 9.0, 1.0), ("1-1", months[1], 1, 100.0, None, 2.0), ("1-1", months[2], 1, 90.0, 3.0, None),
+            ("1-1", months[3], 1, 0.0, 4.0, 5.0), ("1-1", months[4], 2, 80.0, 5.0, 6.0), ("2-1", months[4], 1, 70.0, None, 7.0)]
+    tape = spark.createDataFrame(rows, "loan_identifier string, pool_cut_off_date date, account_status int, current_balance double, "
+                                       "current_interest_rate double, arrears_balance double")
+    got = feeds.with_part_history(tape).orderBy("loan_identifier", "pool_cut_off_date").select(*feeds.PART_HISTORY).collect()
+    assert [tuple(r) for r in got] == [(False, 3.0, None), (True, 3.0, None), (False, 3.0, 2.0), (False, 3.0, None), (False, 3.0, None),
+                                       (True, None, None)]

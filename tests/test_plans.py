@@ -8,8 +8,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from hypotheca.plans import arrears, macro, quality, risk, tapes
+from hypotheca.plans import arrears, feeds, macro, quality, risk, tapes
 from hypotheca.plans.params import month_end
 from tests.compare import assert_same_rows
 
@@ -72,3 +73,21 @@ def test_scenario_divergence_reports_a_planted_difference(spark):
     parts = spark.createDataFrame([("same", 1.0, 1.0, 1.0), ("other", 1.0, 1.0, 2.5), ("none", None, None, None)],
                                   "loan_identifier string, pd_down double, pd_neu double, pd_up double")
     assert [tuple(r) for r in risk.scenario_divergence(parts).collect()] == [("other", 1.0, 1.0, 2.5)]
+
+
+def shuffled_columns(df):
+    """The columns that each shuffle of the plan deals rows by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*)\), ", plan)]
+
+
+def test_a_part_with_its_history_is_shuffled_once(spark, long_history):
+    assert shuffled_columns(feeds.with_part_history(tapes.book_a_tape(long_history))) == [{"loan_identifier"}]
+
+
+def test_repeated_keys_are_found_without_moving_whole_rows(spark, long_history):
+    other = F.when(F.col("loan_identifier") == "1-1", "7").otherwise(F.col("loan_term"))
+    tape = long_history.unionByName(long_history).unionByName(long_history.withColumn("loan_term", other).where("loan_identifier = '1-1'"))
+    repeated = quality.duplicate_keys(tape)
+    assert not any("loan_term" in keys for keys in shuffled_columns(repeated))
+    assert {(r.loan_identifier, r.copies, r.versions) for r in repeated.collect()} == {("1-1", 3, 2), ("2-1", 2, 1)}

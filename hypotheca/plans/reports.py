@@ -74,8 +74,8 @@ def quarterly_report_pack(t: Tables, cut_off) -> DataFrame:
     loan-to-income, ECL by stage and reason, and arrears with their PD and LGD."""
     d = as_date(cut_off)
     quarters = [month_end(d, -3 * k) for k in range(4)]
-    books = {name: feeds.load_book(t, name) for name in ("A", "B")}
-    models = {name: feeds.model_history(t, book) for name, book in books.items()}
+    books = feeds.load_books(t)
+    models = {name: feeds.model_history(t, book, d) for name, book in books.items()}
     both = models["A"].unionByName(models["B"])
     ecl = materialize(feeds.ecl_of(t, both).where(F.col("cut_off") == F.lit(d)), "ecl_at_cut_off")
     indicators = feeds.kri_report(feeds.regulatory_feed(feeds.finance_feed(ecl, month_end(d, 1), t.pool_entities)), both)

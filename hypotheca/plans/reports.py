@@ -50,9 +50,11 @@ def arrears_stats_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataF
 
 def energy_cohort_outcomes_job(spark: SparkSession, data_dir: str, base=None) -> DataFrame:
     """Outcomes of the cohort six months before the latest cut-off (or a given base)."""
-    tape = tapes.book_a_tape(Tables(spark, data_dir).ecb_tape_raw, exposure.FEATURE_INPUTS)
-    d = as_date(base) if base else month_end(tapes.latest_raw_cut_off(Tables(spark, data_dir).ecb_tape_raw), -6)
-    return energy_cohort_outcomes(tape, arrears.arrears_history(tape), d)
+    raw = Tables(spark, data_dir).ecb_tape_raw
+    d = as_date(base) if base else month_end(tapes.latest_raw_cut_off(raw), -6)
+    # The arrears states read the tape more than once, but only its few columns on exposures.
+    exposures = materialize(tapes.book_a_tape(raw, tapes.EXPOSURE_TAPE_COLUMNS), "book_a_exposures")
+    return energy_cohort_outcomes(tapes.book_a_tape(raw, exposure.ENERGY_LABEL_INPUTS), arrears.arrears_history(exposures), d)
 
 
 def arrears_risk(states: DataFrame, parts: DataFrame, cut_off) -> DataFrame:

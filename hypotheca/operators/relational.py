@@ -51,17 +51,25 @@ def table_latest(df: DataFrame, ts: str = "etl_updated") -> DataFrame:
     return df.join(F.broadcast(latest), F.col(ts) == F.col("_latest"), "inner").drop("_latest")
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Attach per-group aggregates to every row of the group.
+def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], rows: Column | None = None) -> DataFrame:
+    """Attach per-group aggregates to every row of the group, or only to the ``rows``
+    wanted; the aggregates span the whole group either way.
 
     An aggregate then an equi-join back, rather than a window: the aggregate
     combines map-side, and a hot group's rows can be spread over tasks in the
     join, where a window would hold the whole group in one. Adaptive execution
-    only splits a join between two shuffles, so the hash of the keys is a join
+    only splits a join between two shuffles, so a mark made from the keys is a join
     key too: the totals, partitioned by the keys alone, get a shuffle of their own.
+    The mark is nearly always false, so it takes next to no room in the shuffles.
     """
-    totals = df.groupBy(*keys).agg(*aggs).withColumn("_keys_hash", F.xxhash64(*keys))
-    return df.withColumn("_keys_hash", F.xxhash64(*keys)).join(totals, [*keys, "_keys_hash"], "left").drop("_keys_hash")
+    mark = F.xxhash64(*keys) == 0
+    if rows is None:
+        totals = df.groupBy(*keys).agg(*aggs)
+    else:
+        totals = df.groupBy(*keys).agg(*aggs, F.bool_or(rows).alias("_wanted")).where("_wanted").drop("_wanted")
+        df = df.where(rows)
+    totals = totals.withColumn("_keys_mark", mark)
+    return df.withColumn("_keys_mark", mark).join(totals, [*keys, "_keys_mark"], "left").drop("_keys_mark")
 
 
 def as_of(points: DataFrame, events: DataFrame, key: str, at: str, event_at: str, values: Sequence[str]) -> DataFrame:

@@ -37,16 +37,21 @@ STATE_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier",
                  "arrears_balance_loan_level", "first_date_in_arrears", "last_arrears_info_date"]
 
 
-def arrears_inputs(tape: DataFrame) -> DataFrame:
+# Below this amount of arrears a part has no arrears state.
+LEAST_ARREARS = 5
+
+
+def arrears_inputs(tape: DataFrame, in_arrears_only: bool = False) -> DataFrame:
     """Book A's parts on the books with a positive balance, per cut-off, with the
     arrears ratio. The tape repeats the borrower's arrears on every part; they are
-    split evenly here."""
+    split evenly here. ``in_arrears_only`` leaves out parts that cannot have a state."""
     parts = (tape.where(F.col("account_status").isNotNull() & (F.col("account_status") != 4)
                         & (F.col("current_balance") > 0))
              .select("pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
                      F.col("current_balance").alias("gross_balance"), "arrears_balance"))
     parts = with_group_totals(parts, ["pool_cut_off_date", "borrower_identifier"],
-                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross")])
+                              [F.count(F.lit(1)).alias("_parts"), F.sum("gross_balance").alias("_gross")],
+                              F.col("arrears_balance") >= LEAST_ARREARS if in_arrears_only else None)
     return parts.select(
         "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status",
         F.col("arrears_balance").alias("total_arrears"),
@@ -57,9 +62,10 @@ def arrears_inputs(tape: DataFrame) -> DataFrame:
 BOOK_B_COLUMNS = ["borrower_identifier", "account_status", "current_balance", "deposit_amount", "arrears_balance"]
 
 
-def book_b_arrears_inputs(esma_loans: DataFrame) -> DataFrame:
+def book_b_arrears_inputs(esma_loans: DataFrame, in_arrears_only: bool = False) -> DataFrame:
     """Book B's parts with a positive net balance, per cut-off. Its files give each
-    part's own arrears, which are summed to the borrower."""
+    part's own arrears, which are summed to the borrower. ``in_arrears_only`` leaves out
+    parts that cannot have a state."""
     records = tapes.book_b_records(esma_loans, BOOK_B_COLUMNS)
     parts = records.select(
         F.col("cut_off").alias("pool_cut_off_date"), "loan_identifier", "borrower_identifier",
@@ -67,7 +73,8 @@ def book_b_arrears_inputs(esma_loans: DataFrame) -> DataFrame:
         esma_number("arrears_balance").alias("part_arrears"),
         (esma_number("current_balance") - F.coalesce(esma_number("deposit_amount"), F.lit(0.0))).alias("_net"))
     parts = with_group_totals(parts.where(F.col("_net") > 0), ["pool_cut_off_date", "borrower_identifier"],
-                              [F.sum("part_arrears").alias("total_arrears"), F.sum("_net").alias("_net_sum")])
+                              [F.sum("part_arrears").alias("total_arrears"), F.sum("_net").alias("_net_sum")],
+                              F.col("part_arrears") >= LEAST_ARREARS if in_arrears_only else None)
     return parts.select(
         "pool_cut_off_date", "loan_identifier", "borrower_identifier", "account_status", "total_arrears", "part_arrears",
         round_half_away(F.try_divide(100 * F.col("part_arrears"), F.col("_net_sum")), 1).alias("ratio"))
@@ -134,14 +141,14 @@ def probation_states(inputs: DataFrame) -> DataFrame:
 
 def arrears_history(tape: DataFrame) -> DataFrame:
     """Book A's arrears states at every cut-off."""
-    return _states(arrears_inputs(tape), counts_small_arrears=False)
+    return _states(arrears_inputs(tape, in_arrears_only=True), counts_small_arrears=False)
 
 
 def book_b_arrears_history(esma_loans: DataFrame) -> DataFrame:
     """Book B's arrears states at every cut-off. Its counter starts with the part's
     first month in arrears, whatever the borrower's total; the first arrears date
     is only set once that total exceeds five."""
-    return _states(book_b_arrears_inputs(esma_loans), counts_small_arrears=True)
+    return _states(book_b_arrears_inputs(esma_loans, in_arrears_only=True), counts_small_arrears=True)
 
 
 def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:
@@ -162,12 +169,13 @@ def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:
       had borrower arrears above 5.
 
     Every window is partitioned by part, so one shuffle on the part key
-    serves them all. ``next_state`` is the same machine for one month.
+    serves them all. A month that is not eligible ends a block just as a missing one
+    does, so ``inp`` may lack such months. ``next_state`` is the same machine for one month.
     """
     by_part = Window.partitionBy("loan_identifier").orderBy("pool_cut_off_date")
     cut = F.col("pool_cut_off_date")
     eligible = (F.col("account_status").isNotNull() & F.col("part_arrears").isNotNull()
-                & (F.col("part_arrears") >= 5))
+                & (F.col("part_arrears") >= LEAST_ARREARS))
     x = inp.withColumns({
         "_eligible": F.coalesce(eligible, F.lit(False)),
         "_consecutive": F.coalesce(F.lag(cut, 1).over(by_part) == F.last_day(F.add_months(cut, -1)), F.lit(False))})

@@ -7,6 +7,8 @@ large share of the parts is split across tasks by adaptive execution.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +143,10 @@ def _greatest0(x: Column) -> Column:
     return F.when(x.isNotNull(), F.greatest(F.lit(0.0), x))
 
 
-def affordability(features: DataFrame) -> DataFrame:
-    """Interest, paydown, redemption, borrower debt service and DTI per part."""
+def affordability(features: DataFrame, borrower_sums: Sequence[Column] = (), rows: Column | None = None) -> DataFrame:
+    """Interest, paydown, redemption, borrower debt service and DTI per part, and
+    whatever else is to be summed per borrower and month: one join attaches all sums.
+    ``rows`` chooses the parts and months to return; the sums span all parts."""
     bal, u = F.col("net_balance"), F.col("undrawn")
     i = F.col("current_interest_rate") / 1200
     f = features.withColumns({"next_interest": (bal - u) * i})
@@ -153,7 +157,7 @@ def affordability(features: DataFrame) -> DataFrame:
         .otherwise(round_half_away(F.try_divide(F.col("original_balance"), F.col("loan_term")), 2))})
     f = with_group_totals(f, ["pool_cut_off_date", "borrower_identifier"],
                           [F.sum("redemption").alias("_sum_redemption"),
-                           F.sum("prev_interest").alias("_sum_prev_interest")])
+                           F.sum("prev_interest").alias("_sum_prev_interest"), *borrower_sums], rows)
     f = f.withColumn("debt_service", F.when(F.col("is_bridge"), F.lit(0.0))
                      .otherwise(F.col("_sum_redemption") + F.col("_sum_prev_interest")))
     return f.withColumn(

@@ -10,6 +10,7 @@ scenario-weighted LGD.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -37,23 +38,24 @@ MODEL_DRIVERS = ["segment", "energy_label", "province_name", "is_bridge", "loan_
 
 
 class Book(NamedTuple):
-    """A book's stored tape and arrears states, its energy labels and its rules."""
+    """A book's stored tape and arrears states, the energy labels of rows of the tape, and its rules."""
     rules: risk.BookProfile
     tape: DataFrame
     arrears: DataFrame
-    labels: DataFrame
+    labels: Callable[[DataFrame], DataFrame]
 
 
 def load_book(t: Tables, book: str) -> Book:
     """Type a book's deliveries and work out its arrears states, both stored for the steps that follow."""
     if book == "A":
-        tape = materialize(with_part_history(tapes.book_a_tape(t.ecb_tape_raw)), "book_a_tape")
+        tape = materialize(with_part_history(tapes.book_a_tape(t.ecb_tape_raw, risk.MODEL_TAPE_COLUMNS)), "book_a_tape")
         return Book(risk.BOOK_A, tape, materialize(arrears.arrears_history(tape), "book_a_arrears"),
-                    exposure.energy_label_from_property(tape))
+                    exposure.energy_label_from_property)
     tape = materialize(with_part_history(tapes.esma_to_ecb(t.esma_loans_raw, t.esma_collateral_raw)), "book_b_tape")
     return Book(risk.BOOK_B, tape,
                 materialize(arrears.book_b_arrears_history(t.esma_loans_raw), "book_b_arrears"),
-                controls.energy_label_from_register(tapes.book_b_records(t.esma_loans_raw, []), t.source_collateral))
+                lambda rows: controls.energy_label_from_register(
+                    rows.select("loan_identifier", F.col("pool_cut_off_date").alias("cut_off")), t.source_collateral))
 
 
 def load_books(t: Tables) -> dict[str, Book]:
@@ -81,13 +83,12 @@ def model_history(t: Tables, book: Book, month=None) -> DataFrame:
     """The full risk model of one book at every delivered cut-off, or at the cut-off
     ``month`` and in each part's first month."""
     name = book.rules.book
-    r = risk.risk_run(book.tape, book.arrears, book.labels, t.macro_series, t.model_parameters, t.ff_lookup, None, book.rules,
+    rows = None if month is None else F.col("is_first_month") | (F.col("pool_cut_off_date") == F.lit(as_date(month)))
+    labels = book.labels(book.tape if rows is None else book.tape.where(rows))
+    r = risk.risk_run(book.tape, book.arrears, labels, t.macro_series, t.model_parameters, t.ff_lookup, None, book.rules,
                       forced=None if name == "A" else t.forced_defaults,
                       with_columns=["date_of_loan_maturity", "number_months_in_arrears", "arrears_balance", "current_balance",
-                                    "pool_identifier", *TAPE_DRIVERS, *PART_HISTORY])
-    if month is not None:
-        # Borrowers' totals still span all their parts; the filter only reaches the rows that they are joined to.
-        r = r.where(F.col("is_first_month") | (F.col("pool_cut_off_date") == F.lit(as_date(month))))
+                                    "pool_identifier", *TAPE_DRIVERS, *PART_HISTORY], rows=rows)
     return materialize(r.withColumn("book", F.lit(name)), f"book_{name.lower()}_risk")
 
 

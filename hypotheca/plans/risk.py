@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypotheca.operators.relational import with_group_totals
 from hypotheca.plans import arrears, exposure, ifrs9, macro, tapes
 from hypotheca.plans.params import as_date
 from hypotheca.sources.files import file_cut_off
@@ -73,19 +72,18 @@ def _grid(grids: DataFrame, book: str, grid: str, k1: str, k2: str | None, value
     return g.select(*cols)
 
 
-def model_inputs(tape: DataFrame, history: DataFrame, cut_off, profile: BookProfile) -> DataFrame:
+def model_inputs(tape: DataFrame, history: DataFrame, cut_off, profile: BookProfile, rows: Column | None = None) -> DataFrame:
     """Exposure features, affordability, bands, borrower sums and arrears
-    counter, for one cut-off or (``None``) every cut-off at once."""
-    f = exposure.affordability(exposure.exposure_features(tape, cut_off, profile.bridge_months))
-    f = exposure.risk_bands(f)
-    f = with_group_totals(f, ["pool_cut_off_date", "borrower_identifier"],
-                          [F.sum("net_balance").alias("borrower_balance"),
-                           F.sum("current_valuation_amount").alias("borrower_valuation")])
+    counter, for one cut-off or (``None``) every cut-off at once, or for chosen ``rows``."""
+    f = exposure.affordability(exposure.exposure_features(tape, cut_off, profile.bridge_months),
+                               [F.sum("net_balance").alias("borrower_balance"),
+                                F.sum("current_valuation_amount").alias("borrower_valuation")], rows)
     h = history.select("pool_cut_off_date", "loan_identifier",
                        F.col("consecutive_months_in_arrears").alias("_hist_n"), "months_in_arrears")
     if cut_off is not None:
         h = h.where(F.col("pool_cut_off_date") == F.lit(as_date(cut_off)))
-    f = f.join(h, ["pool_cut_off_date", "loan_identifier"], "left")
+    # The bands come after the join, so that they are not shuffled.
+    f = exposure.risk_bands(f.join(h, ["pool_cut_off_date", "loan_identifier"], "left"))
     n = F.col("arrears_counter") if profile.book == "A" else F.coalesce(F.col("_hist_n"), F.lit(0))
     ratio = F.round(F.try_divide(100 * F.col("arrears_balance"), F.col("borrower_balance")), 1)
     return f.withColumns({"n": n, "arrears_ratio": ratio})
@@ -145,7 +143,7 @@ def point_in_time_pd(ff: DataFrame, factors: DataFrame, params_row: DataFrame,
     ``factors`` has a ``pd_factor_<scenario>``, and the base PD otherwise."""
     month = F.last_day(F.add_months(F.col("pool_cut_off_date"), -profile.macro_lag_months))
     x = ff.crossJoin(F.broadcast(params_row)).join(
-        factors, month == F.col("reference_date"), "left").drop("reference_date")
+        F.broadcast(factors), month == F.col("reference_date"), "left").drop("reference_date")
     hundred = F.col("annual_ff") == 100
     ttc = F.when(hundred, F.lit(100.0)).otherwise(F.col("annual_ff") / (1 - F.col("cure_rate")))
     pit = F.when(hundred, F.lit(100.0)).otherwise(ttc * F.col("pd_factor"))
@@ -217,17 +215,22 @@ RISK_COLUMNS = ["pool_cut_off_date", "loan_identifier", "borrower_identifier", "
                 "performance_trigger", "province_name", "province_code", "rwa"]
 
 
+# The last column that the model reads in the order by which book A's tape is read; so all before it are read too.
+MODEL_TAPE_COLUMNS = ["geographic_region_list"]
+
+
 def risk_run(tape: DataFrame, history: DataFrame, labels: DataFrame, series: DataFrame, params: DataFrame,
              grids: DataFrame, cut_off, profile: BookProfile, vintage=None,
-             forced: DataFrame | None = None, with_columns: Sequence[str] = ()) -> DataFrame:
+             forced: DataFrame | None = None, with_columns: Sequence[str] = (), rows: Column | None = None) -> DataFrame:
     """The monthly risk steps of one book at one cut-off, or at every cut-off
     of the history when ``cut_off`` is ``None``, as one plan. Each cut-off reads the
     macro vintage that was the latest then, unless a ``vintage`` is given.
-    ``with_columns`` names columns of the tape to return as well."""
+    ``with_columns`` names columns of the tape to return as well, ``rows`` chooses the
+    rows of the tape to model; borrowers' totals span all their parts."""
     factors = macro.macro_factors(macro.macro_features(series, vintage), params, profile.book)
     if vintage is None:
         factors = macro.factors_as_known(factors, profile.macro_lag_months)
-    inputs = model_inputs(tape, history, cut_off, profile)
+    inputs = model_inputs(tape, history, cut_off, profile, rows)
     ff = foreclosure_frequency(inputs, grids, labels, profile, forced)
     pd = point_in_time_pd(ff, factors, portfolio_parameters(params, profile.book), profile)
     return risk_table(pd, grids).select(*RISK_COLUMNS, *with_columns)
@@ -297,7 +300,7 @@ def book_a_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     exposures. The whole rows of the cut-off are typed once and stored, as several steps read them."""
     t = Tables(spark, data_dir)
     d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(t.ecb_tape_raw)
-    month = materialize(tapes.book_a_tape(t.ecb_tape_raw).where(F.col("pool_cut_off_date") == F.lit(d)), "book_a_month")
+    month = materialize(tapes.book_a_tape(t.ecb_tape_raw, MODEL_TAPE_COLUMNS).where(F.col("pool_cut_off_date") == F.lit(d)), "book_a_month")
     exposures = materialize(tapes.book_a_tape(t.ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS), "book_a_exposures")
     return risk_run(month, arrears.arrears_history(exposures), exposure.energy_label_from_property(month, d), t.macro_series,
                     t.model_parameters, t.ff_lookup, d, BOOK_A)

@@ -25,6 +25,12 @@ def test_group_totals_with_a_hot_key(spark):
     assert all(got[n] == (sums[k], counts[k]) for k, n, _, _ in rows)
 
 
+def test_group_totals_of_wanted_rows_span_the_group(spark):
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 7.0), ("b", 3, 1.0), (None, 4, 2.0)], "key string, n int, x double")
+    got = with_group_totals(df, ["key"], [F.sum("x").alias("total")], F.col("n").isin(1, 4)).select("key", "n", "total").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 1, 12.0), (None, 4, None)]
+
+
 def test_group_totals_spread_a_hot_key(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",

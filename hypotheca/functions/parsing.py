@@ -41,16 +41,22 @@ def ecb_number(col, dtype: str = "double", no_data_value=None) -> Column:
     return F.when(has_letter(c), fallback).otherwise(c.try_cast(dtype))
 
 
+def _date(year: Column, month: Column, day: Column) -> Column:
+    """The date of a four-digit year, two-digit month and day, or NULL if there is none.
+    A cast from ISO text takes a fraction of the time of a date pattern."""
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
 def day_month_year(col) -> Column:
     """``DD-MM-YYYY`` with '.', '-' or '/' as separator, to a date; else NULL."""
-    c = F.regexp_replace(F.trim(_c(col)), "[./]", "-")
-    return F.when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, "dd-MM-yyyy"))
+    c = F.trim(_c(col))
+    return F.when(c.rlike(r"^[0-9]{2}[./-][0-9]{2}[./-][0-9]{4}\z"), _date(c.substr(7, 4), c.substr(4, 2), c.substr(1, 2)))
 
 
 def year_month_start(col) -> Column:
     """``YYYY-MM`` to the first day of that month; else NULL."""
     c = F.trim(_c(col))
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}\z"), _date(c.substr(1, 4), c.substr(6, 2), F.lit("01")))
 
 
 def ecb_date(col, style: str) -> Column:
@@ -74,7 +80,7 @@ def esma_number(col, dtype: str = "double") -> Column:
 def iso_date(col) -> Column:
     """ISO ``YYYY-MM-DD`` text to a date, else NULL."""
     c = F.trim(_c(col))
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _date(c.substr(1, 4), c.substr(6, 2), c.substr(9, 2)))
 
 
 def any_esma_date(col) -> Column:

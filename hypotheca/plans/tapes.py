@@ -158,8 +158,9 @@ def _records(files: DataFrame, columns, keys: list[str], by_part: bool = True) -
     ``columns``, no more is read and moved than those and the choice need. The
     months of a part stay together, unless ``by_part`` is off."""
     read = ESMA_TIE_ORDER if columns is None else up_to_last(ESMA_TIE_ORDER, [*columns, "etl_source_file"])
-    files = with_file_period(files.select("loan_identifier", *read, "etl_updated"))
-    recs = latest_per_key(files.repartition("loan_identifier") if by_part else files, keys)
+    files = files.select("loan_identifier", *read, "etl_updated")
+    # The period is read from the file name after the shuffle by part, which then need not carry it.
+    recs = latest_per_key(with_file_period(files.repartition("loan_identifier") if by_part else files), keys)
     return recs if columns is None else recs.select(
         "loan_identifier", *columns, "etl_source_file", "etl_updated", "book", "cut_off", "pool")
 
@@ -216,7 +217,9 @@ def esma_loan_records(esma_loans: DataFrame, columns=None, by_part: bool = False
 def esma_collateral_records(esma_collateral: DataFrame, *dealt_by: str) -> DataFrame:
     """ESMA collateral records with file period; identical rows count once. The shuffle
     that finds them serves what follows when it is by the same keys, ``dealt_by``."""
-    return with_file_period(esma_collateral).repartition(*(dealt_by or ["loan_identifier", "cut_off", "pool"])).distinct()
+    if dealt_by:
+        return with_file_period(esma_collateral.repartition(*dealt_by).distinct())
+    return with_file_period(esma_collateral).repartition("loan_identifier", "cut_off", "pool").distinct()
 
 
 def esma_tape_assembly(esma_loans: DataFrame, esma_collateral: DataFrame, full: bool = False) -> DataFrame:
@@ -408,14 +411,19 @@ def first_book_b_cut_off(esma_loans: DataFrame):
     return earliest_value(_book_b_cut_offs(esma_loans), "cut_off")
 
 
+def raw_cut_offs(raw: DataFrame) -> DataFrame:
+    """The cut-offs of the raw text tape; each distinct text is read as a date once."""
+    return raw.select("pool_cut_off_date").distinct().select(day_month_year("pool_cut_off_date").alias("cut_off"))
+
+
 def latest_raw_cut_off(raw: DataFrame):
     """The latest cut-off delivered in the raw text tape (a one-column scan)."""
-    return raw.agg(F.max(day_month_year("pool_cut_off_date"))).first()[0]
+    return latest_value(raw_cut_offs(raw), "cut_off")
 
 
 def first_raw_cut_off(raw: DataFrame):
     """The earliest cut-off delivered in the raw text tape."""
-    return raw.agg(F.min(day_month_year("pool_cut_off_date"))).first()[0]
+    return earliest_value(raw_cut_offs(raw), "cut_off")
 
 
 def active_exposures_job(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from hypotheca.functions import parsing
 from hypotheca.plans import arrears, feeds, macro, quality, risk, tapes
 from hypotheca.plans.params import month_end
 from tests.compare import assert_same_rows
@@ -85,6 +86,28 @@ def test_a_part_with_its_history_is_shuffled_once(spark, long_history):
     assert shuffled_columns(feeds.with_part_history(tapes.book_a_tape(long_history))) == [{"loan_identifier"}]
 
 
+def test_the_risk_model_sums_borrowers_once(spark, long_history):
+    tape = tapes.book_a_tape(long_history)
+    states = spark.createDataFrame([], "pool_cut_off_date date, loan_identifier string, consecutive_months_in_arrears int, months_in_arrears string")
+    first = F.col("pool_cut_off_date") == "2023-01-31"
+    inputs = risk.model_inputs(tape, states, None, risk.BOOK_A, first)
+    assert shuffled_columns(inputs).count({"pool_cut_off_date", "borrower_identifier"}) == 1
+    assert {(r.loan_identifier, r.borrower_balance) for r in inputs.collect()} == {("1-1", 1000.0), ("2-1", 1000.0)}
+
+
+def test_dates_of_delivered_texts(spark):
+    texts = spark.createDataFrame([("31.01.2024", "2024-01", "2024-01-31"), (" 29/02/2024 ", "2024-13", "2023-02-29"),
+                                   ("31-04-2024", "2024-1", "2024-01-31x"), ("31-01-2024\n", "ND,5", None)], "day string, month string, iso string")
+    got = texts.select(parsing.day_month_year("day"), parsing.year_month_start("month"), parsing.iso_date("iso")).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2024, 1, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (dt.date(2024, 2, 29), None, None),
+                                       (None, None, None), (None, None, None)]
+
+
+def test_the_latest_cut_off_reads_each_text_once(spark, long_history):
+    assert shuffled_columns(tapes.raw_cut_offs(long_history)) == [{"pool_cut_off_date"}]
+    assert tapes.latest_raw_cut_off(long_history) == dt.date(2026, 4, 30)
+
+
 def test_repeated_keys_are_found_without_moving_whole_rows(spark, long_history):
     other = F.when(F.col("loan_identifier") == "1-1", "7").otherwise(F.col("loan_term"))
     tape = long_history.unionByName(long_history).unionByName(long_history.withColumn("loan_term", other).where("loan_identifier = '1-1'"))

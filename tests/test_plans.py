@@ -95,6 +95,11 @@ def test_the_risk_model_sums_borrowers_once(spark, long_history):
     assert {(r.loan_identifier, r.borrower_balance) for r in inputs.collect()} == {("1-1", 1000.0), ("2-1", 1000.0)}
 
 
+def test_book_a_is_modelled_without_a_shuffle_for_its_states(spark, long_history):
+    inputs = risk.model_inputs(tapes.book_a_tape(long_history), None, None, risk.BOOK_A)
+    assert {"pool_cut_off_date", "loan_identifier"} not in shuffled_columns(inputs)
+
+
 def test_dates_of_delivered_texts(spark):
     texts = spark.createDataFrame([("31.01.2024", "2024-01", "2024-01-31"), (" 29/02/2024 ", "2024-13", "2023-02-29"),
                                    ("31-04-2024", "2024-1", "2024-01-31x"), ("31-01-2024\n", "ND,5", None)], "day string, month string, iso string")

@@ -148,7 +148,10 @@ def book_b_arrears_history(esma_loans: DataFrame) -> DataFrame:
     """Book B's arrears states at every cut-off. Its counter starts with the part's
     first month in arrears, whatever the borrower's total; the first arrears date
     is only set once that total exceeds five."""
-    return _states(book_b_arrears_inputs(esma_loans, in_arrears_only=True), counts_small_arrears=True)
+    # A record without a month has no state. Left out here, it is missing from the rows and from the
+    # borrowers' totals alike, so that one shuffle of the records serves both.
+    inputs = book_b_arrears_inputs(esma_loans, in_arrears_only=True).where(F.col("pool_cut_off_date").isNotNull())
+    return _states(inputs, counts_small_arrears=True)
 
 
 def _states(inp: DataFrame, counts_small_arrears: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hypotheca.functions import parsing
 from hypotheca.plans import arrears, feeds, macro, quality, risk, tapes
 from hypotheca.plans.params import month_end
+from hypotheca.sources.tables import ESMA_TIE_ORDER
 from tests.compare import assert_same_rows
 
 
@@ -119,3 +120,25 @@ def test_repeated_keys_are_found_without_moving_whole_rows(spark, long_history):
     repeated = quality.duplicate_keys(tape)
     assert not any("loan_term" in keys for keys in shuffled_columns(repeated))
     assert {(r.loan_identifier, r.copies, r.versions) for r in repeated.collect()} == {("1-1", 3, 2), ("2-1", 2, 1)}
+
+
+@pytest.fixture(scope="module")
+def book_b_loans(spark):
+    """One late part of book B in two months, and one delivery without a readable month."""
+    row = dict.fromkeys(["loan_identifier", *ESMA_TIE_ORDER], "ND1") | {
+        "loan_identifier": "1-1", "borrower_identifier": "b1", "account_status": "ARRE", "current_balance": "1000", "deposit_amount": "0",
+        "arrears_balance": "50", "pool_additional_date": "2020-01-31"}
+    files = [f"{'ANNEX2_':_<37}P01_{month}.csv" for month in ("2024_01", "2024_02", "2024_xx")]
+    return spark.createDataFrame([(*(row | {"etl_source_file": f}).values(), dt.datetime(2026, 1, 1)) for f in files],
+                                 ", ".join(f"{c} string" for c in row) + ", etl_updated timestamp")
+
+
+def test_book_b_records_are_shuffled_once_for_its_arrears(spark, book_b_loans):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows what is reused only after its run
+    try:
+        history = arrears.book_b_arrears_history(book_b_loans)
+        assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert [(r.pool_cut_off_date, r.consecutive_months_in_arrears) for r in history.orderBy("pool_cut_off_date").collect()] == [
+        (dt.date(2024, 1, 31), 1), (dt.date(2024, 2, 29), 2)]

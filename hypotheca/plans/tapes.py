@@ -275,11 +275,11 @@ def esma_to_ecb(esma_loans: DataFrame, esma_collateral: DataFrame) -> DataFrame:
     One row per (cut-off, part), from one loan record and the collateral delivered with
     it: of a part in several pools, the record loaded last counts. Records without
     collateral or a pool-addition date are dropped."""
-    files = esma_loans.where(F.col("etl_source_file").startswith("ANNEX2_"))
-    loans = esma_loan_records(files, by_part=True).where(any_esma_date("pool_additional_date").isNotNull())
+    of_book_b = F.col("etl_source_file").startswith("ANNEX2_")
+    loans = esma_loan_records(esma_loans.where(of_book_b), by_part=True).where(any_esma_date("pool_additional_date").isNotNull())
     # A part has one delivery a month and pool, so they fit one map; then everything here needs each table dealt once, by part.
     delivery = F.struct("cut_off", "pool")
-    collateral = collateral_per_part(esma_collateral).where(F.col("cut_off").isNotNull() & F.col("pool").isNotNull())
+    collateral = collateral_per_part(esma_collateral.where(of_book_b)).where(F.col("cut_off").isNotNull() & F.col("pool").isNotNull())
     held = [c for c in collateral.columns if c not in ("loan_identifier", "cut_off", "pool")]
     per_part = collateral.groupBy("loan_identifier").agg(
         F.map_from_entries(F.collect_list(F.struct(delivery.alias("delivery"), F.struct(*held).alias("held")))).alias("_collateral"))

@@ -57,3 +57,10 @@ def test_properties_are_summed_and_described_by_the_first(spark):
 def test_parts_without_collateral_or_pool_addition_are_left_out(spark):
     records = [("P01", MARCH, {"loan_identifier": "bare"}), ("P01", MARCH, {"loan_identifier": "undated", "pool_additional_date": "ND1"})]
     assert tapes.esma_to_ecb(loans(spark, *records), collateral(spark, ("P01", {"loan_identifier": "undated"}))).count() == 0
+
+
+def test_collateral_delivered_for_the_other_book_is_left_out(spark):
+    other = {"loan_identifier": "x", "property_identifier": "h0", "valuation_amount": "5", "etl_source_file": "202603_RREC".ljust(17, "0") + "P01.csv"}
+    held = collateral(spark, ("P01", other), ("P01", {"loan_identifier": "x", "property_identifier": "h1", "valuation_amount": "10"}))
+    row, = tapes.esma_to_ecb(loans(spark, ("P01", MARCH, {"loan_identifier": "x"})), held).collect()
+    assert (row.property_identifier, row.valuation_amount) == ("h1", 10.0)

@@ -308,7 +308,7 @@ def book_a_risk(spark: SparkSession, data_dir: str, cut_off=None) -> DataFrame:
     exposures. The whole rows of the cut-off are typed once and stored, as several steps read them."""
     t = Tables(spark, data_dir)
     d = as_date(cut_off) if cut_off else tapes.latest_raw_cut_off(t.ecb_tape_raw)
-    month = materialize(tapes.book_a_tape(t.ecb_tape_raw, MODEL_TAPE_COLUMNS).where(F.col("pool_cut_off_date") == F.lit(d)), "book_a_month")
+    month = materialize(tapes.book_a_tape(t.ecb_tape_raw.where(tapes.delivered_at(d)), MODEL_TAPE_COLUMNS), "book_a_month")
     exposures = materialize(tapes.book_a_tape(t.ecb_tape_raw, tapes.EXPOSURE_TAPE_COLUMNS), "book_a_exposures")
     return risk_run(month, arrears.arrears_history(exposures), exposure.energy_label_from_property(month, d), t.macro_series,
                     t.model_parameters, t.ff_lookup, d, BOOK_A)

@@ -416,6 +416,14 @@ def raw_cut_offs(raw: DataFrame) -> DataFrame:
     return raw.select("pool_cut_off_date").distinct().select(day_month_year("pool_cut_off_date").alias("cut_off"))
 
 
+def delivered_at(cut_off) -> Column:
+    """Whether a row of the raw text tape is of the cut-off. The few texts that read as its
+    date are compared, so that no date is parsed for the rows of other months."""
+    d = as_date(cut_off)
+    texts = [f"{d.day:02}{a}{d.month:02}{b}{d.year:04}" for a in "./-" for b in "./-"] if d else []
+    return F.trim("pool_cut_off_date").isin(texts)
+
+
 def latest_raw_cut_off(raw: DataFrame):
     """The latest cut-off delivered in the raw text tape (a one-column scan)."""
     return latest_value(raw_cut_offs(raw), "cut_off")

@@ -114,6 +114,14 @@ def test_the_latest_cut_off_reads_each_text_once(spark, long_history):
     assert tapes.latest_raw_cut_off(long_history) == dt.date(2026, 4, 30)
 
 
+def test_rows_of_a_cut_off_are_found_by_its_texts(spark):
+    texts = ["31.01.2024", "31-01/2024", " 31/01/2024 ", "31-01-2024\n", "2024-01-31", "31-01-20240", "31-12-2024", "ND", None]
+    tape = spark.createDataFrame([(t,) for t in texts], "pool_cut_off_date string")
+    found = {r[0] for r in tape.where(tapes.delivered_at("2024-01-31")).collect()}
+    assert found == {r[0] for r in tape.where(parsing.day_month_year("pool_cut_off_date") == "2024-01-31").collect()} == set(texts[:3])
+    assert tape.where(tapes.delivered_at(None)).count() == 0
+
+
 def test_repeated_keys_are_found_without_moving_whole_rows(spark, long_history):
     other = F.when(F.col("loan_identifier") == "1-1", "7").otherwise(F.col("loan_term"))
     tape = long_history.unionByName(long_history).unionByName(long_history.withColumn("loan_term", other).where("loan_identifier = '1-1'"))

@@ -23,7 +23,10 @@ def is_ecb_no_data(col) -> Column:
 
 
 def has_letter(col) -> Column:
-    return _c(col).rlike("[A-Za-z]")
+    """Whether a text has a letter from A to Z. Texts that are the same in either case have
+    none, and comparing those takes less time than a pattern."""
+    c = _c(col)
+    return (F.lower(c) != F.upper(c)) & c.rlike("[A-Za-z]")
 
 
 def ecb_text(col) -> Column:

@@ -122,6 +122,11 @@ def test_rows_of_a_cut_off_are_found_by_its_texts(spark):
     assert tape.where(tapes.delivered_at(None)).count() == 0
 
 
+def test_letters_are_found_in_either_case(spark):
+    texts = spark.createDataFrame([("12.5",), ("ND,1",), ("1e5",), ("é",), ("",), (None,)], "t string")
+    assert [r[0] for r in texts.select(parsing.has_letter("t")).collect()] == [False, True, True, False, False, None]
+
+
 def test_repeated_keys_are_found_without_moving_whole_rows(spark, long_history):
     other = F.when(F.col("loan_identifier") == "1-1", "7").otherwise(F.col("loan_term"))
     tape = long_history.unionByName(long_history).unionByName(long_history.withColumn("loan_term", other).where("loan_identifier = '1-1'"))
